@@ -24,6 +24,7 @@ from fundwright.functions.parsing import (
     whole_part,
 )
 from fundwright.functions.sql import exprs
+from fundwright.operators.frames import largest_group, with_computed
 from fundwright.operators.screening import Rule, Screening, present, readable
 from fundwright.sources import schemas
 from fundwright.sources.schemas import FILE_ORDER, VENDOR_METRICS, Dataset
@@ -49,6 +50,9 @@ ANOMALY_FLAGS = {
     "expense_ratio_out_of_range": f"NOT {EXPENSE_IN_RANGE}",
 }
 
+# Forty years of daily prices. A scheme with more raw rows than this is treated as a hot key.
+MAX_RAW_ROWS_PER_SCHEME = 15_000
+
 
 @dataclass(frozen=True)
 class Cleaned:
@@ -66,10 +70,7 @@ class Cleaned:
 def _screen(
     dataset: Dataset, raw: DataFrame, parsers: Mapping[str, str], rules: Sequence[Rule], strict: bool
 ) -> Screening:
-    screening = Screening(dataset.name, dataset.conform(raw), parsers, rules)
-    if strict:
-        screening.enforce()
-    return screening
+    return Screening(dataset.name, dataset.conform(raw), parsers, rules, strict=strict)
 
 
 def _finite_measures(dataset: Dataset) -> dict[str, str]:
@@ -99,8 +100,7 @@ def clean_funds(raw: DataFrame, *, strict: bool = False, date_formats: Sequence[
     return Cleaned(keep_first(screening.valid(_finite_measures(schemas.FUND_MASTER)), "amfi_code"), screening)
 
 
-def nav_versions(raw: DataFrame, *, strict: bool = False, date_formats: Sequence[str] = DATE_FORMATS) -> Cleaned:
-    """The last readable price per scheme and date, positive or not, and the number of `versions`."""
+def _screen_nav(raw: DataFrame, strict: bool, date_formats: Sequence[str]) -> Screening:
     parsers = {"nav_date": parse_date("nav_date", date_formats), "nav": parse_number("nav")}
     rules = [
         present("amfi_code", fatal=False),
@@ -110,13 +110,19 @@ def nav_versions(raw: DataFrame, *, strict: bool = False, date_formats: Sequence
         readable("nav", "bad_number", fatal=False),
         Rule("nav", "not_positive", "(_nav <= 0) IS TRUE", fatal=False),
     ]
-    screening = _screen(schemas.NAV_HISTORY, raw, parsers, rules, strict)
-    latest = (
-        screening.valid(despite=["not_positive"])
-        .groupBy("amfi_code", "nav_date")
-        .agg(*exprs("max_by(nav, ingest_seq) AS nav", "max(ingest_seq) AS ingest_seq", "count(*) AS versions"))
+    return _screen(schemas.NAV_HISTORY, raw, parsers, rules, strict)
+
+
+def _last_versions(prices: DataFrame) -> DataFrame:
+    return prices.groupBy("amfi_code", "nav_date").agg(
+        *exprs("max_by(nav, ingest_seq) AS nav", "max(ingest_seq) AS ingest_seq", "count(*) AS versions")
     )
-    return Cleaned(latest, screening)
+
+
+def nav_versions(raw: DataFrame, *, date_formats: Sequence[str] = DATE_FORMATS) -> Cleaned:
+    """The last readable price per scheme and date, positive or not, and the number of `versions`."""
+    screening = _screen_nav(raw, False, date_formats)
+    return Cleaned(_last_versions(screening.valid(despite=["not_positive"])), screening)
 
 
 def clean_nav(raw: DataFrame, *, strict: bool = False, date_formats: Sequence[str] = DATE_FORMATS) -> Cleaned:
@@ -124,12 +130,22 @@ def clean_nav(raw: DataFrame, *, strict: bool = False, date_formats: Sequence[st
 
     Corrections are settled before the sign is checked, so a later 0 withdraws a price while later
     junk leaves it standing. Strict mode stops on an unreadable date or if no price is left.
+
+    Nearly every analysis sorts each scheme's prices by date, and settling corrections in that same
+    sort halves its cost. That is only safe while no scheme has very many raw rows, so the codes
+    are counted first. If one has, the copies are collapsed per date before any scheme is gathered.
     """
-    versions = nav_versions(raw, strict=strict, date_formats=date_formats)
-    observed = versions.rows.where("nav > 0").drop("versions")
+    screening = _screen_nav(raw, strict, date_formats)
+    prices = screening.valid(despite=["not_positive"])
+    if largest_group(screening.raw, "amfi_code") > MAX_RAW_ROWS_PER_SCHEME:
+        latest = _last_versions(prices).drop("versions")
+    else:
+        next_date = "lead(nav_date) OVER (PARTITION BY amfi_code ORDER BY nav_date, ingest_seq)"
+        latest = prices.selectExpr("*", f"{next_date} <=> nav_date AS superseded").where("NOT superseded")
+    observed = latest.where("nav > 0").selectExpr("amfi_code", "nav_date", "nav", "ingest_seq")
     if strict and observed.isEmpty():
         raise DataQualityError("nav_history has no valid price")
-    return Cleaned(observed, versions.screening)
+    return Cleaned(observed, screening)
 
 
 def clean_transactions(
@@ -174,8 +190,11 @@ def clean_performance(raw: DataFrame, *, strict: bool = False) -> Cleaned:
         *(Rule(metric, "bad_number", f"_{metric} IS NULL") for metric in VENDOR_METRICS),
         *(Rule(name, "too_large", f"_{name} IS NOT NULL AND {whole} IS NULL") for name, whole in integers.items()),
     ]
-    parsers = {metric: parse_number(metric) for metric in VENDOR_METRICS}
-    screening = _screen(schemas.SCHEME_PERFORMANCE, raw, parsers, rules, strict)
+    # Thirteen inlined copies of the parser would make a method too long for the JVM to compile.
+    numbers = f"transform(array({', '.join(VENDOR_METRICS)}), cell -> {parse_number('cell')})"
+    cells = with_computed(schemas.SCHEME_PERFORMANCE.conform(raw), {"_numbers": numbers})
+    parsers = {metric: f"_numbers[{n}]" for n, metric in enumerate(VENDOR_METRICS)}
+    screening = Screening("scheme_performance", cells, parsers, rules, strict=strict)
     flags = ", ".join(f"IF({applies}, '{flag}', NULL)" for flag, applies in ANOMALY_FLAGS.items())
     schemes = keep_first(screening.valid(integers), "amfi_code")
     return Cleaned(schemes.selectExpr("*", f"concat_ws('|', {flags}) AS anomaly_flags"), screening)

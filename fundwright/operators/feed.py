@@ -113,16 +113,20 @@ def newest_prices(prices: DataFrame) -> DataFrame:
     )
 
 
-def merge_report(history: DataFrame, feed_prices: DataFrame) -> DataFrame:
-    """The history after `feed_prices` are merged into it, with what happened to each price."""
-    stored = history.selectExpr("amfi_code", "nav_date", "nav AS stored_nav")
+def merge_report(stored_prices: DataFrame, feed_prices: DataFrame) -> DataFrame:
+    """The stored prices after `feed_prices` are merged into them, with what happened to each.
+
+    A price that came from a later download than the one now merged is kept.
+    """
+    stored = stored_prices.selectExpr("amfi_code", "nav_date", "nav AS old", "struct(fetched_at, fetch_id) AS origin")
+    applies = "nav IS NOT NULL AND (old IS NULL OR struct(fetched_at, fetch_id) >= origin)"
     return stored.join(feed_prices, ["amfi_code", "nav_date"], "full").selectExpr(
         "amfi_code",
         "nav_date",
-        "coalesce(nav, stored_nav) AS nav",
-        """CASE WHEN nav IS NULL THEN 'kept' WHEN stored_nav IS NULL THEN 'inserted'
-                WHEN nav = stored_nav THEN 'confirmed' ELSE 'updated' END AS merge_action""",
-        "fetch_id",
+        f"IF({applies}, nav, old) AS nav",
+        f"""CASE WHEN NOT ({applies}) THEN 'kept' WHEN old IS NULL THEN 'inserted'
+                 WHEN nav = old THEN 'confirmed' ELSE 'updated' END AS merge_action""",
+        f"IF({applies}, fetch_id, NULL) AS fetch_id",
     )
 
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundwright.functions.sql import text
 
@@ -31,6 +32,12 @@ def with_computed(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame
     return frame.selectExpr("*", f"inline(array(named_struct({fields})))")
 
 
+def largest_group(frame: DataFrame, key: str) -> int:
+    """The most rows that share one non-null value of `key`. Only that column is read."""
+    sizes = frame.where(f"{key} IS NOT NULL").groupBy(key).count()
+    return max((row["count"] for row in sizes.orderBy(F.desc("count")).take(1)), default=0)
+
+
 def report_rows(spark: SparkSession, rows: Sequence[Sequence[str | int]], ddl: str) -> DataFrame:
     """A job's account of itself, such as a row count per output, as a frame that needs no task."""
     if not rows:

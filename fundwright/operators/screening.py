@@ -38,13 +38,22 @@ def readable(column: str, reason: str, *, fatal: bool = True, rejecting: bool =
 
 
 class Screening:
-    """A raw table under a set of rules. `parsers` maps text columns to the SQL that reads them."""
+    """A raw table under a set of rules. `parsers` maps text columns to the SQL that reads them.
 
-    def __init__(self, dataset: str, raw: DataFrame, parsers: Mapping[str, str], rules: Sequence[Rule]):
+    Columns of `raw` that start with an underscore are only there for the parsers to use.
+    """
+
+    def __init__(
+        self, dataset: str, raw: DataFrame, parsers: Mapping[str, str], rules: Sequence[Rule], *, strict: bool = False
+    ):
+        self.raw = raw
         self._dataset = dataset
-        self._columns = raw.columns
+        self._columns = [column for column in raw.columns if not column.startswith("_")]
+        self._parsed_columns = {column: f"_{column}" for column in parsers}
         self._rules = rules
         self.parsed = with_computed(raw, {f"_{column}": parser for column, parser in parsers.items()})
+        if strict:
+            self.enforce()
 
     def passes(self, despite: Sequence[str] = ()) -> str:
         """The condition that a parsed row breaks no rejecting rule, other than for reasons `despite`."""
@@ -53,8 +62,7 @@ class Screening:
 
     def valid(self, replacements: Mapping[str, str] | None = None, despite: Sequence[str] = ()) -> DataFrame:
         """The passing rows, with parsed values or the given `replacements` in place of raw ones."""
-        parsed = {column: f"_{column}" for column in self._columns if f"_{column}" in self.parsed.columns}
-        values = {**parsed, **(replacements or {})}
+        values = {**self._parsed_columns, **(replacements or {})}
         return self.parsed.where(self.passes(despite)).selectExpr(
             *(f"{values.get(column, column)} AS {column}" for column in self._columns)
         )

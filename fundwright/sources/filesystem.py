@@ -32,6 +32,10 @@ class FileSystem:
     def exists(self, location: str) -> bool:
         return self.hadoop.exists(self.path(location))
 
+    def qualified(self, location: str) -> str:
+        """The absolute URI, in which two spellings of one location are equal."""
+        return self.hadoop.makeQualified(self.path(location)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in `folder`, without those that Spark treats as hidden."""
         if not self.exists(folder):
