@@ -49,25 +49,24 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _risk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the risk, investor and concentration tables."""
-    report = risk.run_risk_analytics(spark, read_tables(spark, args.source), args.output)["risk_report"]
+    report = risk.run_risk_analytics(spark, args.source, args.output)["risk_report"]
     return report.orderBy("var_95_daily_return_pct")
 
 
 def _scorecard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the fund scorecard, the regression report and the tracking errors."""
-    tables = read_tables(spark, args.source)
-    reports = performance.run_performance_analytics(spark, tables, args.output, strict=args.strict)
-    return reports["fund_scorecard"].select("score_rank", "amfi_code", "scheme_name", "fund_score").orderBy("score_rank")
+    card = performance.run_performance_analytics(spark, args.source, args.output, strict=args.strict)["fund_scorecard"]
+    return card.select("score_rank", "amfi_code", "scheme_name", "fund_score").orderBy("score_rank")
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the tables behind the dashboard."""
-    return dashboard.export_dashboard(spark, read_tables(spark, args.source), args.output)
+    return dashboard.export_dashboard(spark, args.source, args.output)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the executive summary and the leaderboards."""
-    return summary.write_report(spark, read_tables(spark, args.source), args.output)["leaderboards"]
+    return summary.write_report(spark, args.source, args.output)["leaderboards"]
 
 
 def _extract_feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -93,7 +92,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the three schemes with the best Sharpe ratio for a risk appetite."""
-    return risk.recommend(read_tables(spark, args.source), args.appetite).orderBy("pick_rank")
+    return risk.recommend(spark, args.source, args.appetite).orderBy("pick_rank")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -2,59 +2,66 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from fundwright.jobs.outputs import Recipes, row_counts, write_tables
+from fundwright.jobs.outputs import row_counts, write_tables
 from fundwright.operators import comparison, industry, investors, reports, screens
 from fundwright.operators.frames import report_rows
-from fundwright.runtime import concurrently
+from fundwright.runtime import checkpoint, concurrently
 from fundwright.sources.filesystem import FileSystem
 from fundwright.sources.schemas import EXTRACTS
-from fundwright.tables import FundTables
+from fundwright.tables import FundTables, Source, read_tables
 
 SOURCES = tuple(dataset for dataset in EXTRACTS if dataset != "portfolio_holdings")
 CHARTED_SCHEMES = 10
 
 
-def _industry_page(tables: FundTables) -> Recipes:
-    return {
+def _industry_page(tables: FundTables, folder: str) -> dict[str, DataFrame]:
+    recipes = {
         "industry_kpis": lambda: industry.industry_kpis(tables.aum, tables.sip_months, tables.folio_months),
         "aum_trend": lambda: industry.aum_trend(tables.aum),
         "latest_aum_ranking": lambda: industry.latest_aum_ranking(tables.aum),
         "year_end_aum": lambda: industry.year_end_aum(tables.aum),
     }
+    return write_tables(tables.spark, recipes, folder)
 
 
-def _performance_page(tables: FundTables) -> Recipes:
-    card, nav, closes = tables.scorecard, tables.nav, tables.closes
-    return {
+def _performance_page(tables: FundTables, folder: str) -> dict[str, DataFrame]:
+    card = checkpoint(tables.scorecard.select("amfi_code", "scheme_name", *screens.SCORE_FIGURES))
+    history = (tables.nav, tables.closes)
+    recipes = {
         "fund_screen": lambda: screens.fund_screen(tables.performance, tables.funds, card),
-        "indexed_history": lambda: comparison.indexed_history(
-            nav, closes, comparison.best_scored(card, CHARTED_SCHEMES)
-        ),
+        "indexed_history": lambda: comparison.indexed_history(*history, comparison.best_scored(card, CHARTED_SCHEMES)),
         "trailing_comparison": lambda: comparison.trailing_comparison(
-            nav, closes, comparison.best_reported(tables.performance)
+            *history, comparison.best_reported(tables.performance)
         ),
     }
+    return write_tables(tables.spark, recipes, folder)
 
 
-def _investors_page(tables: FundTables) -> Recipes:
-    return {
-        "segment_kpis": lambda: investors.segment_kpis(tables.transactions),
-        "top_sip_states": lambda: investors.top_sip_states(tables.transactions),
-        "transactions_by_type": lambda: reports.transactions_by_type(tables.transactions),
-        "sip_by_age": lambda: investors.sip_by_age(tables.transactions),
-        "monthly_volume_dense": lambda: investors.monthly_volume_dense(tables.transactions),
+def _investors_page(tables: FundTables, folder: str) -> dict[str, DataFrame]:
+    analyses = {
+        "segment_kpis": investors.segment_kpis,
+        "top_sip_states": investors.top_sip_states,
+        "transactions_by_type": reports.transactions_by_type,
+        "sip_by_age": investors.sip_by_age,
+        "monthly_volume_dense": investors.monthly_volume_dense,
     }
+    columns = ("transaction_date", "transaction_type", "amount_inr", "state", "age_group", "city_tier")
+    with tables.cleaned_once("investor_transactions", *columns) as transactions:
+        return write_tables(tables.spark, {name: partial(analyses[name], transactions) for name in analyses}, folder)
 
 
-def _trends_page(tables: FundTables) -> Recipes:
-    return {
+def _trends_page(tables: FundTables, folder: str) -> dict[str, DataFrame]:
+    recipes = {
         "sip_vs_market": lambda: industry.sip_vs_market(tables.sip_months, tables.closes),
         "category_flow_matrix": lambda: industry.category_flow_matrix(tables.category_flows),
         "fiscal_top_categories": lambda: industry.fiscal_top_categories(tables.category_flows),
         "folio_growth": lambda: industry.folio_growth(tables.folio_months),
     }
+    return write_tables(tables.spark, recipes, folder)
 
 
 PAGES = {
@@ -82,17 +89,16 @@ def _notes(kpis: Row) -> str:
     return "\n".join(lines) + "\n"
 
 
-def export_dashboard(spark: SparkSession, tables: FundTables, output_dir: str) -> DataFrame:
+def export_dashboard(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
     """Replace `<output_dir>/<page>/<table>` and `notes.md`; return each table's page and row count.
 
-    The scorecard comes from `tables` like everything else, so it can't be stale.
+    The scorecard comes from `source` like everything else, so it can't be stale.
     """
-    tables.require(spark, SOURCES)
-    pages = concurrently(
-        spark,
-        {page: lambda page=page: write_tables(spark, PAGES[page](tables), f"{output_dir}/{page}") for page in PAGES},
-    )
-    FileSystem(spark, output_dir).write_text(f"{output_dir}/notes.md", _notes(pages["industry"]["industry_kpis"].first()))
+    tables = read_tables(spark, source)
+    tables.require(SOURCES)
+    pages = concurrently(spark, {page: partial(write, tables, f"{output_dir}/{page}") for page, write in PAGES.items()})
+    notes = _notes(pages["industry"]["industry_kpis"].first())
+    FileSystem(spark, output_dir).write_text(f"{output_dir}/notes.md", notes)
     counts = row_counts({name: table for written in pages.values() for name, table in written.items()})
     listing = [(name, page, counts[name]) for page, written in pages.items() for name in written]
     return report_rows(spark, listing, "table_name STRING, page STRING, row_count BIGINT")

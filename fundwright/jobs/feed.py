@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundwright.errors import MAX_EXAMPLES
 from fundwright.operators import feed
@@ -44,9 +45,10 @@ def write_extracts(spark: SparkSession, landed: DataFrame, output_dir: str) -> D
     records = feed.latest_extracts(responses)
 
     def extracts() -> None:
+        # The cost lies in the number of files, so few bytes must not be coalesced into few tasks.
         (
             records.selectExpr("*", "scheme_code AS scheme")
-            .repartition(parallelism(spark), "scheme")
+            .repartition(parallelism(spark), F.xxhash64("scheme"))
             .sortWithinPartitions("scheme", "record_no")
             .write.mode("overwrite")
             .options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)

@@ -105,11 +105,13 @@ def predict_lapses(transactions: DataFrame) -> DataFrame:
     sips = instalments(transactions)
     (last_day,) = sips.selectExpr("coalesce(max(unix_date(transaction_date)), 0)").first()
     examples = measure(
-        _examples(_periods(sips, last_day)), "count_if(is_training) AS cases", "count_if(is_training AND lapsed) lapses"
+        _examples(_periods(sips, last_day)),
+        "count_if(is_training) AS cases",
+        "count_if(is_training AND lapsed) AS lapses",
     )
     cases, lapses = examples.figures["cases"], examples.figures["lapses"]
     if 0 < lapses < cases:
-        scored = _with_probability(examples.frame)
+        scored = _with_probability(examples.compact())
     else:
         scored = examples.frame.withColumn("lapse_probability", F.lit((lapses + 1) / (cases + 2)))
     cutoff = f"date_from_unix_date({last_day - HORIZON_DAYS}) AS cutoff_date"

@@ -54,7 +54,7 @@ def peer_clusters(metrics: DataFrame, clusters: int = 5) -> DataFrame:
     if schemes.frame.select(*FEATURES).distinct().limit(clusters + 1).count() <= clusters:
         assigned = schemes.frame.withColumn("prediction", F.expr(point))
     else:
-        points = schemes.frame.withColumn("features", array_to_vector(F.expr(point)))
+        points = schemes.compact().withColumn("features", array_to_vector(F.expr(point)))
         assigned = _fit(points, clusters).transform(points)
     one_per_cluster = (
         assigned.groupBy("prediction")

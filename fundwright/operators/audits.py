@@ -9,7 +9,7 @@ from fundwright.operators.cleaning import clean_performance, clean_transactions,
 from fundwright.operators.frames import side_by_side
 from fundwright.operators.market import NIFTY, Indices, market_alignment, quoted_closes
 from fundwright.operators.quantiles import exact_quantiles
-from fundwright.runtime import measure
+from fundwright.runtime import checkpoint, staged
 
 EXTREME_RETURN_LEVEL = 0.999
 EXTREME_RETURN_LIMIT = 0.25
@@ -95,12 +95,11 @@ def result_checks(
 
     The scorecard holds the complete schemes, so listed schemes missing from it are the incomplete.
     """
-    sizes = measure(
-        aligned.where("daily_return IS NOT NULL").selectExpr("abs(daily_return) AS size"),
-        "count_if(NOT size < double('Infinity')) AS not_finite",
-    )
+    magnitudes = aligned.where("daily_return IS NOT NULL").selectExpr("abs(daily_return) AS size")
+    with staged(magnitudes, "count_if(NOT size < double('Infinity')) AS not_finite") as sizes:
+        extreme = checkpoint(exact_quantiles(sizes, "size", {"extreme": EXTREME_RETURN_LEVEL}))
     figures = side_by_side(
-        exact_quantiles(sizes, "size", {"extreme": EXTREME_RETURN_LEVEL}),
+        extreme,
         funds.selectExpr("count(*) AS listed"),
         scorecard.selectExpr(
             "count(*) AS scored",

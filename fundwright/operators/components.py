@@ -7,8 +7,6 @@ long chain, loses a fixed share of its nodes on average, so the number of passes
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from fundwright.functions.sql import exprs
@@ -22,22 +20,21 @@ def connected_components(nodes: DataFrame, edges: Measured) -> DataFrame:
     `nodes` has a BIGINT column `node`; `edges` has `a` and `b`, two different nodes in any order.
     """
     labelled = nodes.selectExpr("*", "node AS component")
-    for seed in count():
-        if not edges.rows:
-            return labelled
-        ends = edges.frame.selectExpr("stack(2, a, b, b, a) AS (component, other)")
-
-        def priority(node: str) -> str:
-            return f"struct(xxhash64({seed}, {node}) AS draw, {node} AS node)"
-
-        first = f"min(least({priority('component')}, {priority('other')})).node"
-        merges = measure(ends.groupBy("component").agg(*exprs(f"{first} AS merged")))
+    seed = 0
+    while edges.rows:
+        seed += 1
+        draws = (f"struct(xxhash64({seed}, {node}) AS draw, {node} AS node)" for node in ("component", "other"))
+        merges = measure(
+            edges.frame.selectExpr("stack(2, a, b, b, a) AS (component, other)")
+            .groupBy("component")
+            .agg(*exprs(f"min(least({', '.join(draws)})).node AS merged"))
+        )
         labelled = checkpoint(_merge(labelled, merges, spread_by="node"))
         one_end = _merge(edges.frame.selectExpr("a AS component", "b"), merges, spread_by="b")
         both_ends = _merge(one_end.selectExpr("component AS a", "b AS component").distinct(), merges, spread_by="a")
-        edges = measure(
-            both_ends.where("a <> component").selectExpr("least(a, component) a", "greatest(a, component) b").distinct()
-        )
+        between = both_ends.selectExpr("least(a, component) AS a", "greatest(a, component) AS b")
+        edges = measure(between.where("a <> b").distinct())
+    return labelled
 
 
 def _merge(rows: DataFrame, merges: Measured, spread_by: str) -> DataFrame:

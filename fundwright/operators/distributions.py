@@ -10,7 +10,7 @@ from fundwright.functions.sql import double, exprs
 from fundwright.functions.stats import box_fences, deviation, sorted_quantile
 from fundwright.operators.frames import report_rows, side_by_side, stacked
 from fundwright.operators.quantiles import exact_quantiles
-from fundwright.runtime import measure
+from fundwright.runtime import checkpoint, measure, staged
 
 SCHEME_LEVELS = {"p01": 0.01, "p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 POOLED_LEVELS = {"p001": 0.001, "p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99, "p999": 0.999}
@@ -81,37 +81,30 @@ def summary_across_funds(by_fund: DataFrame, statistics: Sequence[str] = COMPARE
 
 def summary_pooled(aligned: DataFrame) -> DataFrame:
     """One row over all scheme-days, with exact percentiles far into both tails."""
-    returns = measure(_returns(aligned).select("daily_return"))
-    summary = side_by_side(
-        returns.frame.selectExpr(*_MOMENTS, "max(daily_return) AS max_return"),
-        exact_quantiles(returns, "daily_return", POOLED_LEVELS),
-    )
-    return summary.selectExpr("* EXCEPT (max_return)", "max_return")
+    with staged(_returns(aligned).select("daily_return")) as returns:
+        summary = side_by_side(
+            returns.frame.selectExpr(*_MOMENTS, "max(daily_return) AS max_return"),
+            exact_quantiles(returns, "daily_return", POOLED_LEVELS),
+        )
+        return checkpoint(summary.selectExpr("* EXCEPT (max_return)", "max_return"))
 
 
 def histogram(aligned: DataFrame, bins: int = 120) -> DataFrame:
     """Scheme-days per equal bin of percentage return; the last bin includes its upper edge."""
-    values = measure(
-        _returns(aligned).selectExpr("100 * daily_return AS pct"),
-        "coalesce(min(pct), 0) AS low",
-        "coalesce(max(pct), 0) AS high",
-    )
-    margin = 0.5 if values.figures["low"] == values.figures["high"] else 0
-    low, high = double(values.figures["low"] - margin), double(values.figures["high"] + margin)
-    hits = values.frame.selectExpr(
-        f"least(floor((pct - {low}) / ({high} - {low}) * {bins}) + 1, {bins}) AS bin_no", "1 AS hit"
-    )
-    every_bin = aligned.sparkSession.range(1, bins + 1 if values.rows else 1, numPartitions=1).toDF("bin_no")
-    return (
-        stacked([hits, every_bin])
-        .groupBy("bin_no")
-        .agg(*exprs("count(hit) AS fund_days"))
-        .selectExpr(
-            "int(bin_no) AS bin_no",
-            f"{low} + (bin_no - 1) * ({high} - {low}) / {bins} AS lower_pct",
-            f"{low} + bin_no * ({high} - {low}) / {bins} AS upper_pct",
-            "fund_days",
+    percentages = _returns(aligned).selectExpr("100 * daily_return AS pct")
+    with staged(percentages, "coalesce(min(pct), 0) AS low", "coalesce(max(pct), 0) AS high") as values:
+        margin = 0.5 if values.figures["low"] == values.figures["high"] else 0
+        low, high = double(values.figures["low"] - margin), double(values.figures["high"] + margin)
+        hits = values.frame.selectExpr(
+            f"least(floor((pct - {low}) / ({high} - {low}) * {bins}) + 1, {bins}) AS bin_no", "1 AS hit"
         )
+        every_bin = aligned.sparkSession.range(1, bins + 1 if values.rows else 1, numPartitions=1).toDF("bin_no")
+        counts = checkpoint(stacked([hits, every_bin]).groupBy("bin_no").agg(*exprs("count(hit) AS fund_days")))
+    return counts.selectExpr(
+        "int(bin_no) AS bin_no",
+        f"{low} + (bin_no - 1) * ({high} - {low}) / {bins} AS lower_pct",
+        f"{low} + bin_no * ({high} - {low}) / {bins} AS upper_pct",
+        "fund_days",
     )
 
 
@@ -120,11 +113,12 @@ def approximate_quantiles(
 ) -> DataFrame:
     """Percentiles overall and per year from mergeable sketches, within 1/`accuracy` in rank."""
     levels = ", ".join(double(level / 1000) for level in levels_per_mille)
+    estimates = f"percentile_approx(daily_return, array({levels}), {accuracy})"
     return (
         _returns(aligned)
         .selectExpr("year(nav_date) AS year", "daily_return")
         .rollup("year")
-        .agg(*exprs("count(*) AS observations", f"percentile_approx(daily_return, array({levels}), {accuracy}) found"))
+        .agg(*exprs("count(*) AS observations", f"{estimates} AS found"))
         .selectExpr("year", "observations", "posexplode(found) AS (level_no, estimate)")
         .selectExpr(
             "coalesce(lpad(string(year), 4, '0'), 'all') AS period",

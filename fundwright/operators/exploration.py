@@ -34,7 +34,7 @@ def investor_age_distribution(transactions: DataFrame) -> DataFrame:
 
 def transaction_breakdowns(transactions: DataFrame) -> DataFrame:
     """Transactions, their value and the SIP part of it by each payer attribute, in one pass."""
-    attributes = ", ".join(f"'transactions_by_{name}', coalesce({name}, '{UNKNOWN}')" for name in TRANSACTION_BREAKDOWNS)
+    attributes = ", ".join(f"'transactions_by_{by}', coalesce({by}, '{UNKNOWN}')" for by in TRANSACTION_BREAKDOWNS)
     totals = (
         transactions.selectExpr(
             "amount_inr",

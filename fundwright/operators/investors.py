@@ -224,6 +224,7 @@ def sip_by_age(transactions: DataFrame, segment: Segment = EVERYONE) -> DataFram
     levels = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     quartiles = measure(exact_quantiles(amounts, "amount_inr", levels, by=["age_group"], weight="sips"))
     low_fence, high_fence = box_fences("q1", "q3")
+    within_reach = f"FILTER (WHERE amount_inr >= {low_fence} AND amount_inr <= {high_fence})"
     groups = (
         lookup(amounts.frame, quartiles, ["age_group"], spread_by="amount_inr")
         .groupBy("age_group", *levels)
@@ -232,8 +233,8 @@ def sip_by_age(transactions: DataFrame, segment: Segment = EVERYONE) -> DataFram
                 "sum(sips) AS sip_count",
                 "sum(double(amount_inr) * sips) / sum(sips) AS average_sip_inr",
                 *(f"{level} / {LAKH} AS {level}_lakh" for level in levels),
-                f"least(q1, min(amount_inr) FILTER (WHERE amount_inr >= {low_fence})) / {LAKH} AS whisker_low_lakh",
-                f"greatest(q3, max(amount_inr) FILTER (WHERE amount_inr <= {high_fence})) / {LAKH} whisker_high_lakh",
+                f"least(q1, min(amount_inr) {within_reach}) / {LAKH} AS whisker_low_lakh",
+                f"greatest(q3, max(amount_inr) {within_reach}) / {LAKH} AS whisker_high_lakh",
             )
         )
     )
@@ -258,7 +259,9 @@ def monthly_volume_dense(transactions: DataFrame) -> DataFrame:
         .agg(*exprs("count(*) AS transaction_count"))
         .selectExpr("*", "lead(month_date) OVER (ORDER BY month_date) AS next_month")
         .selectExpr("*", f"explode(sequence(0, {months_to_next} - 1)) AS later")
-        .selectExpr("add_months(month_date, later) AS month_date", "IF(later = 0, transaction_count, 0) transaction_count")
+        .selectExpr(
+            "add_months(month_date, later) AS month_date", "IF(later = 0, transaction_count, 0) AS transaction_count"
+        )
     )
 
 
@@ -270,7 +273,10 @@ def active_investors(transactions: DataFrame, funds: DataFrame, precision_bits:
     """
     houses = measure(funds.select("amfi_code", "fund_house").where("fund_house IS NOT NULL"))
     activity = transactions.where("investor_id IS NOT NULL").selectExpr(
-        "amfi_code", f"{month_start('transaction_date')} AS month_date", "xxhash64(investor_id) investor", "ingest_seq"
+        "ingest_seq",
+        "amfi_code",
+        f"{month_start('transaction_date')} AS month_date",
+        "xxhash64(investor_id) AS investor",
     )
     return (
         lookup(activity, houses, ["amfi_code"], spread_by="ingest_seq")

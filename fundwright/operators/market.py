@@ -114,7 +114,7 @@ def market_alignment(
         funds.select("amfi_code")
         .join(spans, "amfi_code", "left")
         .withColumn("market", market.selectExpr("sort_array(collect_list(nav_date))").scalar())
-        .selectExpr("*", "filter(market, day -> (day >= first_nav_date AND day <= last_nav_date) IS NOT TRUE) AS missed")
+        .selectExpr("*", "filter(market, d -> (d >= first_nav_date AND d <= last_nav_date) IS NOT TRUE) AS missed")
         .selectExpr("*", "bigint(size(market) - size(missed)) AS covered_dates")
         .selectExpr(
             "amfi_code",

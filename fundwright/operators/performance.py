@@ -39,9 +39,15 @@ def measure_schemes(aligned: DataFrame, *measures: Measure) -> DataFrame:
     return aligned.groupBy("amfi_code").agg(*exprs(*aggregates)).selectExpr("amfi_code", *columns)
 
 
-def completeness() -> Measure:
-    """Whether the scheme has a price in force on every market date."""
-    return Measure({"complete": "count(*) = max(market_dates)"}, {"complete": "complete"})
+def coverage() -> Measure:
+    """The market dates on which the scheme has a price in force, and whether that is all of them."""
+    figures = {
+        "first_market_date": "min(nav_date)",
+        "last_market_date": "max(nav_date)",
+        "covered_dates": "count(*)",
+        "complete": "count(*) = max(market_dates)",
+    }
+    return Measure(figures, {name: name for name in figures})
 
 
 def trailing_cagr(horizons: Sequence[int] = (1, 3, 5)) -> Measure:

@@ -40,7 +40,14 @@ def sector_hhi(holdings: DataFrame, funds: DataFrame, by: str = "sector") -> Dat
     concentration = (
         latest_weights(holdings, by, positive_only=False)
         .groupBy("amfi_code")
-        .agg(*exprs("sum(weight * weight) hhi", "count(*) sectors", "sum(holdings) holdings", "sum(weight) disclosed"))
+        .agg(
+            *exprs(
+                "sum(weight * weight) AS hhi",
+                "count(*) AS sectors",
+                "sum(holdings) AS holdings",
+                "sum(weight) AS disclosed",
+            )
+        )
     )
     return (
         funds.where("lower(category) = 'equity'")
@@ -90,7 +97,8 @@ def _house_stocks(holdings: DataFrame, funds: DataFrame) -> DataFrame:
 
 def _with_holder_count(stocks: DataFrame) -> DataFrame:
     keys = ["fund_house", "stock_symbol"]
-    return lookup(stocks, measure(stocks.groupBy(*keys).agg(*exprs("count(*) holders"))), keys, spread_by="amfi_code")
+    counts = measure(stocks.groupBy(*keys).agg(*exprs("count(*) AS holders")))
+    return lookup(stocks, counts, keys, spread_by="amfi_code")
 
 
 def _co_holdings(stocks: DataFrame) -> DataFrame:
@@ -166,7 +174,9 @@ def overlap_groups(holdings: DataFrame, funds: DataFrame, threshold: float = LOO
         .selectExpr("amfi_code", "fund_house", "stocks", "sha2(to_json(struct(fund_house, stocks)), 256) AS portfolio")
     )
     portfolios = checkpoint(
-        schemes.groupBy("portfolio", "fund_house", "stocks").agg(*exprs("min(amfi_code) amfi_code", "count(*) copies"))
+        schemes.groupBy("portfolio", "fund_house", "stocks").agg(
+            *exprs("min(amfi_code) AS amfi_code", "count(*) AS copies")
+        )
     )
     links = measure(_look_alikes(portfolios, threshold))
     nodes = portfolios.selectExpr("amfi_code AS node", "portfolio", "copies")

@@ -73,7 +73,13 @@ def sip_xirr(transactions: DataFrame, prices: Measured) -> DataFrame:
         .where("transaction_date BETWEEN first_nav_date AND last_nav_date")
         # One cash flow per day keeps each list within the calendar, even for a pooled account.
         .groupBy("investor_id", "amfi_code", "last_nav_date", "transaction_date")
-        .agg(*exprs("sum(amount_inr) AS amount", "count(*) paid", f"max(last_nav / {price_on('transaction_date')}) gain"))
+        .agg(
+            *exprs(
+                "sum(amount_inr) AS amount",
+                "count(*) AS paid",
+                f"max(last_nav / {price_on('transaction_date')}) AS gain",
+            )
+        )
         .selectExpr("*", "datediff(last_nav_date, transaction_date) AS days")
         .groupBy("investor_id", "amfi_code")
         .agg(

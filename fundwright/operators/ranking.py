@@ -79,15 +79,28 @@ def with_standings(frame: DataFrame, metrics: Sequence[str], *, key: str, rows:
     if rows <= rows_per_task(frame.sparkSession):
         return frame.selectExpr("*", *(f"{_standing(metric)} AS {metric}_standing" for metric in metrics))
 
-    ranked = frame
-    for metric in metrics:
-        ties = frame.where(f"{metric} IS NOT NULL").groupBy(metric).agg(*exprs("count(*) AS tied"))
-        values = measure(ties, "coalesce(sum(tied), 0) AS total")
-        standings = with_preceding_total(
-            values.frame, "below", [F.asc(metric)], weight="tied", rows=values.rows
-        ).selectExpr(metric, f"struct(below, tied, {values.figures['total']}L AS total) AS {metric}_standing")
-        ranked = checkpoint(lookup(ranked, measure(standings), [metric], spread_by=key, how="left"))
-    return ranked.select(*frame.columns, *(f"{metric}_standing" for metric in metrics))
+    # All metrics are ranked together in long form. Ties are counted first, so a common value is one row.
+    frame = checkpoint(frame)
+    cells = frame.selectExpr(key, f"posexplode(array({', '.join(metrics)})) AS (metric, value)").dropna(subset="value")
+    values = measure(
+        cells.groupBy("metric", "value").agg(*exprs("count(*) AS tied")),
+        *(f"coalesce(sum(IF(metric = {n}, tied, 0)), 0) AS {metric}" for n, metric in enumerate(metrics)),
+    )
+    standings = with_preceding_total(
+        values.frame, "below", [F.asc("value")], weight="tied", within=["metric"], rows=values.rows
+    )
+
+    def standing(n: int, metric: str) -> str:
+        below, tied = (f"max({count}) FILTER (WHERE metric = {n})" for count in ("below", "tied"))
+        fields = f"{below} AS below, {tied} AS tied, {values.figures[metric]}L AS total"
+        return f"IF({tied} IS NULL, NULL, struct({fields})) AS {metric}_standing"
+
+    per_row = (
+        lookup(cells, measure(standings), ["metric", "value"], spread_by=key)
+        .groupBy(key)
+        .agg(*exprs(*(standing(n, metric) for n, metric in enumerate(metrics))))
+    )
+    return frame.join(per_row, key, "left").select(*frame.columns, *per_row.columns[1:])
 
 
 def _standing(metric: str) -> str:

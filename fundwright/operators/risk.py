@@ -18,7 +18,7 @@ from fundwright.functions.stats import (
     quantile_position,
     sorted_quantile,
 )
-from fundwright.operators.timeseries import BY_SCHEME_AND_DATE
+from fundwright.operators.timeseries import with_rolling_moments
 
 # The vendor's risk grades from lowest to highest, and the appetite that each one suits.
 APPETITE_FOR_GRADE = {
@@ -88,15 +88,12 @@ def rolling_sharpe(
         returns = returns.where(F.col("amfi_code").isin(*schemes))
         if returns.isEmpty():
             raise DataQualityError(f"None of the schemes {list(schemes)} has returns")
-    recent = f"OVER ({BY_SCHEME_AND_DATE} ROWS {window - 1} PRECEDING)"
-    ratio = annualised_ratio(f"sum(daily_return) {recent} / {window}", f"stddev_samp(daily_return) {recent}")
-    return returns.selectExpr(
-        "amfi_code",
-        "nav_date",
-        "nav",
-        "daily_return",
-        f"IF(row_number() OVER ({BY_SCHEME_AND_DATE}) >= {window}, {ratio}, NULL) AS rolling_sharpe_{window}d",
-    ).join(funds.selectExpr("amfi_code", "scheme_name AS fund_label"), "amfi_code", "left")
+    series = returns.select("amfi_code", "nav_date", "nav", "daily_return")
+    return (
+        with_rolling_moments(series, "daily_return", window)
+        .selectExpr(*series.columns, f"{annualised_ratio('rolling_mean', 'rolling_std')} AS rolling_sharpe_{window}d")
+        .join(funds.selectExpr("amfi_code", "scheme_name AS fund_label"), "amfi_code", "left")
+    )
 
 
 def sharpe_by_scheme(returns: DataFrame, performance: DataFrame, risk_free_rate: float = RISK_FREE_RATE) -> DataFrame:
@@ -156,6 +153,7 @@ def var_forecasts(returns: DataFrame, history: int = TRADING_DAYS, confidence_pc
     """
     block = min(_WINDOWS_PER_BLOCK, history)
     whole, fraction = quantile_position(str(history), (100 - confidence_pct) / 100)
+    in_every_window = f"slice(values, start + {block - 1}, {history - block + 1})"
     return (
         returns.groupBy("amfi_code")
         .agg(*exprs("sort_array(collect_list(struct(nav_date, coalesce(daily_return, 0) AS value))) AS series"))
@@ -167,7 +165,7 @@ def var_forecasts(returns: DataFrame, history: int = TRADING_DAYS, confidence_pc
             f"slice(dates, start + {history}, {block}) AS tested",
             f"slice(values, start, {block - 1}) AS leaving",
             f"slice(values, start + {history}, {block}) AS entering",
-            f"slice(sort_array(slice(values, start + {block - 1}, {history - block + 1})), 1, int({whole}) + 2) shared",
+            f"slice(sort_array({in_every_window}), 1, int({whole}) + 2) AS shared",
         )
         .selectExpr("*", "posexplode(tested) AS (step, nav_date)")
         .selectExpr(

@@ -12,7 +12,6 @@ from fundwright.functions.stats import RISK_FREE_RATE
 from fundwright.operators import performance
 from fundwright.operators.market import NIFTY
 from fundwright.operators.ranking import with_preceding_total, with_row_number, with_standings
-from fundwright.runtime import Measured, measure
 
 # The weight of each percentile rank in the fund score, in the order in which they are added.
 SCORE_WEIGHTS = {
@@ -38,21 +37,21 @@ _SCORE_TOLERANCE = 1e-9
 
 def fund_metrics(
     aligned: DataFrame, funds: DataFrame, risk_free_rate: float = RISK_FREE_RATE, benchmark: str = NIFTY.benchmark
-) -> Measured:
-    """Every performance measure, for the listed schemes whose prices span all market dates."""
+) -> DataFrame:
+    """Every listed scheme with all performance measures, and whether it spans every market date."""
     measures = performance.measure_schemes(
         aligned,
         performance.trailing_cagr(),
         performance.max_drawdown(),
         performance.alpha_beta(benchmark),
         performance.sharpe_sortino(risk_free_rate),
-        performance.completeness(),
+        performance.coverage(),
     )
-    return measure(
+    return (
         funds.select(*DESCRIPTION, "expense_ratio_pct")
-        .join(measures.where("complete"), "amfi_code")
+        .join(measures, "amfi_code", "left")
         .selectExpr(
-            "* EXCEPT (as_of_date, return_count, complete, daily_return_mean, daily_return_std)",
+            "* EXCEPT (as_of_date, return_count, daily_return_mean, daily_return_std)",
             "daily_return_mean",
             "daily_return_std",
             f"{double(risk_free_rate)} AS annual_risk_free_rate",
@@ -61,11 +60,23 @@ def fund_metrics(
     )
 
 
-def with_percentile_ranks(metrics: Measured) -> DataFrame:
-    """`fund_metrics` with the five percentile ranks and the Sharpe and Sortino league positions.
+def comparable_schemes(metrics: DataFrame) -> DataFrame:
+    """The rows of `fund_metrics` that cover the same dates, and can thus be ranked against each other."""
+    return metrics.where("complete").drop(*performance.coverage().columns)
+
+
+def excluded_schemes(metrics: DataFrame) -> DataFrame:
+    """The other schemes of `fund_metrics`, with the market dates that they do cover."""
+    excluded = metrics.where("complete IS NOT TRUE").select("amfi_code", "scheme_name", *performance.coverage().columns)
+    return excluded.drop("complete").fillna({"covered_dates": 0})
+
+
+def with_percentile_ranks(metrics: DataFrame, *, rows: int) -> DataFrame:
+    """The comparable schemes with five percentile ranks and their Sharpe and Sortino positions.
 
     A percentile rank runs up to 100 for the best scheme, and ties share their mean position: the
-    values 1, 2, 2, 3 give 25, 62.5, 62.5, 100. A null metric has no rank.
+    values 1, 2, 2, 3 give 25, 62.5, 62.5, 100. A null metric has no rank. Here and below, `rows`
+    is the number of schemes in `metrics`, which decides how they are sorted.
     """
 
     def below(metric: str) -> str:
@@ -79,8 +90,9 @@ def with_percentile_ranks(metrics: Measured) -> DataFrame:
         return f"({worse} + ({metric}_standing.tied + 1) / 2) / {metric}_standing.total * 100"
 
     ranked = list(dict.fromkeys([*RANKED_METRICS.values(), *RATIO_RANKS.values()]))
-    return with_standings(metrics.frame, ranked, key="amfi_code", rows=metrics.rows).selectExpr(
-        *metrics.frame.columns,
+    schemes = comparable_schemes(metrics)
+    return with_standings(schemes, ranked, key="amfi_code", rows=rows).selectExpr(
+        *schemes.columns,
         *(f"{percentile(metric)} AS {name}" for name, metric in RANKED_METRICS.items()),
         *(f"{above(metric)} + 1 AS {name}" for name, metric in RATIO_RANKS.items()),
     )
@@ -95,13 +107,13 @@ def fund_score(weights: Mapping[str, float] = SCORE_WEIGHTS) -> str:
     return f"rint({_weighted_sum(weights)} * 100) / 100"
 
 
-def scorecard(metrics: Measured, weights: Mapping[str, float] = SCORE_WEIGHTS) -> DataFrame:
-    """`fund_metrics` with their ranks, the `fund_score` and its `score_rank`; null scores come last."""
-    scored = with_percentile_ranks(metrics).selectExpr(
+def scorecard(metrics: DataFrame, *, rows: int, weights: Mapping[str, float] = SCORE_WEIGHTS) -> DataFrame:
+    """The comparable schemes with their ranks, the `fund_score` and its `score_rank`; null scores come last."""
+    scored = with_percentile_ranks(metrics, rows=rows).selectExpr(
         f"* EXCEPT ({', '.join(RATIO_RANKS)})", f"{fund_score(weights)} AS fund_score", *RATIO_RANKS
     )
     order = [F.desc_nulls_last("fund_score"), F.asc_nulls_last("scheme_name"), F.asc("amfi_code")]
-    return with_row_number(scored, "score_rank", order, rows=metrics.rows)
+    return with_row_number(scored, "score_rank", order, rows=rows)
 
 
 def regression_report(card: DataFrame) -> DataFrame:
@@ -111,7 +123,7 @@ def regression_report(card: DataFrame) -> DataFrame:
     )
 
 
-def weight_sensitivity(metrics: Measured, weights: Mapping[str, float] = SCORE_WEIGHTS) -> DataFrame:
+def weight_sensitivity(metrics: DataFrame, *, rows: int, weights: Mapping[str, float] = SCORE_WEIGHTS) -> DataFrame:
     """The range of each scheme's score and rank when any one weight is halved or doubled.
 
     A rank counts the schemes that score more than 1e-9 higher. To count them without pairing
@@ -120,7 +132,7 @@ def weight_sensitivity(metrics: Measured, weights: Mapping[str, float] = SCORE_W
     scenarios = [weights, *({**weights, rank: weights[rank] * factor} for rank in weights for factor in (0.5, 2))]
     scores = ", ".join(f"{_weighted_sum(scenario)} / {double(sum(scenario.values()))}" for scenario in scenarios)
     points = (
-        with_percentile_ranks(metrics)
+        with_percentile_ranks(metrics, rows=rows)
         .dropna(subset=list(weights))
         .selectExpr("amfi_code", f"posexplode(array({scores})) AS (scenario, score)")
         .selectExpr("*", f"stack(2, 1, score, 0, score + {double(_SCORE_TOLERANCE)}) AS (is_score, level)")
@@ -131,7 +143,7 @@ def weight_sensitivity(metrics: Measured, weights: Mapping[str, float] = SCORE_W
         [F.desc("level"), F.asc("is_score"), F.asc("amfi_code")],
         weight="is_score",
         within=["scenario"],
-        rows=2 * metrics.rows,
+        rows=2 * rows,
     )
     return (
         counted.where("is_score = 0")

@@ -6,6 +6,9 @@ bounded by the calendar however many raw rows it had, and one task can safely ho
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from fundwright.functions.dates import date_key
@@ -47,6 +50,43 @@ def fill_calendar(nav: DataFrame, max_gap_days: int | None = None) -> DataFrame:
     )
 
 
+def with_rolling_moments(series: DataFrame, column: str, window: int) -> DataFrame:
+    """Add the `rolling_mean` and sample `rolling_std` of each scheme's last `window` rows, once it has them.
+
+    Spark would aggregate every sliding frame afresh, and running sums lose their precision after
+    one outlier. Instead each row sums up a short block that ends on it, and a window is put
+    together from about sqrt(window) such blocks.
+    """
+
+    def back(value: str, rows: int) -> str:
+        return f"lag({value}, {rows}) OVER ({BY_SCHEME_AND_DATE})" if rows else value
+
+    block = math.isqrt(window)
+    recent = window % block or block
+    earlier_blocks = range(recent, window, block)
+    values = [(1, f"_value_{n}", "0") for n in range(block)]
+    blocks = [(recent, "_recent_mean", "_recent_m2"), *((block, f"_mean_{n}", f"_m2_{n}") for n in earlier_blocks)]
+    return (
+        series.selectExpr("*", *(f"{back(column, n)} AS _value_{n}" for n in range(block)))
+        .selectExpr(*series.columns, *_pooled(values, "_block"), *_pooled(values[:recent], "_recent"))
+        .selectExpr("*", *(f"{back(f'_block_{m}', n)} AS _{m}_{n}" for n in earlier_blocks for m in ("mean", "m2")))
+        .selectExpr(*series.columns, *_pooled(blocks, "rolling"))
+        .selectExpr("* EXCEPT (rolling_m2)", f"sqrt(try_divide(rolling_m2, {window - 1})) AS rolling_std")
+    )
+
+
+def _pooled(parts: Sequence[tuple[int, str, str]], name: str) -> tuple[str, str]:
+    """The mean and the sum of squared deviations (m2) of groups given as (size, mean, m2).
+
+    Means are taken relative to the first, which avoids cancellation and gives equal values an m2
+    of exactly 0.
+    """
+    origin, count = parts[0][1], sum(size for size, _, _ in parts)
+    shift = " + ".join(f"{size} * ({mean} - {origin})" for size, mean, _ in parts)
+    squares = " + ".join(f"{m2} + {size} * ({mean} - {origin}) * ({mean} - {origin})" for size, mean, m2 in parts)
+    return f"{origin} + ({shift}) / {count} AS {name}_mean", f"{squares} - ({shift}) * ({shift}) / {count} AS {name}_m2"
+
+
 def price_lists(nav: DataFrame) -> DataFrame:
     """One row per scheme with `prices`: the NAV in force on each day from its first date to its last.
 

@@ -25,5 +25,6 @@ def sql_definition(name: str) -> str:
         if step not in graph:
             graph[step] = _inputs(step)
             pending += graph[step]
-    steps = (f"{step} AS MATERIALIZED (\n{SQL_FILES[step].read_text()})" for step in TopologicalSorter(graph).static_order())
+    in_order = TopologicalSorter(graph).static_order()
+    steps = (f"{step} AS MATERIALIZED (\n{SQL_FILES[step].read_text()})" for step in in_order)
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

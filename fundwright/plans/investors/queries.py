@@ -19,7 +19,8 @@ def investor_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 def sip_continuity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write regular investors, flagged if their instalments average over 35 days apart, and a summary."""
     folder = new_folder(spark, "continuity")
-    flagged = write_table(investors.sip_continuity(read_tables(spark, source_dir).transactions), folder, "sip_continuity")
+    transactions = read_tables(spark, source_dir).transactions
+    flagged = write_table(investors.sip_continuity(transactions), folder, "sip_continuity")
     write_table(investors.continuity_summary(flagged), folder, "continuity_summary")
     return flagged
 

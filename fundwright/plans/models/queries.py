@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.models import lapse, peers, risk_grades
+from fundwright.operators.scorecard import comparable_schemes
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
 from fundwright.tables import read_tables
@@ -27,4 +28,4 @@ def risk_grade_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fund_peer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Comparable schemes in five peer groups by return, volatility, beta and drawdown."""
-    return peers.peer_clusters(read_tables(spark, source_dir).metrics.frame)
+    return peers.peer_clusters(comparable_schemes(read_tables(spark, source_dir).metrics))

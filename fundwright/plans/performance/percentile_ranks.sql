@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT amfi_code, unnest(['growth', 'sharpe', 'alpha', 'expense', 'drawdown', 'sortino']) AS metric,
-           unnest([cagr_3yr, sharpe_ratio, annualized_alpha, -expense_ratio_pct, d.max_drawdown, sortino_ratio]) AS value
+           unnest([cagr_3yr, sharpe_ratio, annualized_alpha, -expense_ratio_pct, d.max_drawdown, sortino_ratio])
+               AS value
     FROM market_alignment
     JOIN dim_fund USING (amfi_code)
     JOIN trailing_cagr USING (amfi_code)

@@ -14,8 +14,7 @@ from fundwright.tables import read_tables
 
 def fund_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the performance job; its growth, ratios, regression, drawdown and score per scheme."""
-    reports = run_performance_analytics(spark, read_tables(spark, source_dir), new_folder(spark, "performance"))
-    return reports["fund_scorecard"]
+    return run_performance_analytics(spark, source_dir, new_folder(spark, "performance"))["fund_scorecard"]
 
 
 def market_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,13 +76,15 @@ def max_drawdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def percentile_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Comparable schemes ranked on growth, Sharpe ratio, alpha, expense and drawdown."""
-    ranked = scorecard.with_percentile_ranks(read_tables(spark, source_dir).metrics)
+    tables = read_tables(spark, source_dir)
+    ranked = scorecard.with_percentile_ranks(tables.metrics, rows=tables.scheme_count)
     return ranked.select("amfi_code", *scorecard.RANKED_METRICS, *scorecard.RATIO_RANKS)
 
 
 def score_weight_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each scheme's score and rank depend on the scorecard's weights."""
-    return scorecard.weight_sensitivity(read_tables(spark, source_dir).metrics)
+    tables = read_tables(spark, source_dir)
+    return scorecard.weight_sensitivity(tables.metrics, rows=tables.scheme_count)
 
 
 def _leaders_and_window(spark: SparkSession, source_dir: str) -> tuple[list[comparison.Scheme], DataFrame]:

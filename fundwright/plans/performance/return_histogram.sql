@@ -11,4 +11,5 @@ WITH points AS (
 )
 SELECT bins.*, coalesce(hits, 0) AS fund_days
 FROM bins
-LEFT JOIN (SELECT bin_no, count(*) AS hits FROM points ASOF JOIN bins ON pct >= lower_pct GROUP BY bin_no) USING (bin_no)
+LEFT JOIN (SELECT bin_no, count(*) AS hits FROM points ASOF JOIN bins ON pct >= lower_pct GROUP BY bin_no)
+    USING (bin_no)

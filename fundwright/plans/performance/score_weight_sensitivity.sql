@@ -1,6 +1,7 @@
 WITH scenarios AS (
     SELECT amfi_code,
-           [score_3yr_return_rank, score_sharpe_rank, score_alpha_rank, score_expense_rank, score_drawdown_rank] AS ranks,
+           [score_3yr_return_rank, score_sharpe_rank, score_alpha_rank, score_expense_rank, score_drawdown_rank]
+               AS ranks,
            unnest(range(11)) AS scenario
     FROM percentile_ranks
 ), weighted AS (

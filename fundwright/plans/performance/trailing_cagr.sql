@@ -4,7 +4,8 @@ WITH horizons AS (
 ), rates AS (
     SELECT amfi_code, as_of_date, horizon,
            max(nav_date) FILTER (nav_date <= as_of_date - to_years(horizon)) AS start_date,
-           arg_max(nav, nav_date) / arg_max(nav, nav_date) FILTER (nav_date <= as_of_date - to_years(horizon)) AS growth,
+           arg_max(nav, nav_date) / arg_max(nav, nav_date) FILTER (nav_date <= as_of_date - to_years(horizon))
+               AS growth,
            pow(growth, 365.2425 / nullif(max(nav_date) - start_date, 0)) - 1 AS rate
     FROM horizons
     GROUP BY amfi_code, as_of_date, horizon

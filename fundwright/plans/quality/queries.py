@@ -65,7 +65,7 @@ def constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def foreign_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows whose scheme or date is missing from its dimension, before any quarantine."""
-    tables = FundTables(RawSources(spark, source_dir).require())
+    tables = FundTables(spark, RawSources(spark, source_dir).require())
     built = _star_tables(tables, star.keyed_transactions(tables.transactions))
     return constraints.foreign_key_audit({**built, "dim_date": star.dim_date(tables.raw)})
 

@@ -7,7 +7,8 @@ WITH cells(dataset, column_name, bad_value, reason) AS (
     UNION ALL SELECT 'category_inflows', 'report_month', report_month, 'bad_month' FROM category_inflows
     UNION ALL SELECT 'industry_folio_count', 'report_month', report_month, 'bad_month' FROM industry_folio_count
     UNION ALL SELECT 'scheme_performance', metric, spelling, 'bad_number' FROM vendor_metric_cells
-    UNION ALL SELECT 'investor_transactions', 'transaction_date', transaction_date, 'bad_date' FROM investor_transactions
+    UNION ALL SELECT 'investor_transactions', 'transaction_date', transaction_date, 'bad_date'
+              FROM investor_transactions
     UNION ALL SELECT 'investor_transactions', 'amount_inr', amount_inr, 'bad_number' FROM investor_transactions
     UNION ALL SELECT 'investor_transactions', 'transaction_type', transaction_type, 'unknown_category'
               FROM investor_transactions

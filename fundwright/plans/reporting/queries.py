@@ -21,7 +21,7 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dashboard_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the tables behind the four dashboard pages; the rows in each."""
-    return export_dashboard(spark, read_tables(spark, source_dir), new_folder(spark, "dashboard"))
+    return export_dashboard(spark, source_dir, new_folder(spark, "dashboard"))
 
 
 def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,12 +12,12 @@ from fundwright.tables import read_tables
 
 def risk_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the risk and investor job; its 95% value at risk and tail loss per scheme."""
-    return run_risk_analytics(spark, read_tables(spark, source_dir), new_folder(spark, "risk"))["risk_report"]
+    return run_risk_analytics(spark, source_dir, new_folder(spark, "risk"))["risk_report"]
 
 
 def fund_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three schemes with the best Sharpe ratio for each risk appetite."""
-    return recommend(read_tables(spark, source_dir))
+    return recommend(spark, source_dir)
 
 
 def daily_returns(spark: SparkSession, source_dir: str) -> DataFrame:

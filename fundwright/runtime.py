@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from fundwright.functions.sql import exprs, identifier
 from fundwright.sources.filesystem import FileSystem
+from fundwright.sources.parquet_files import write_table
 
 Result = TypeVar("Result")
 
@@ -28,6 +29,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.fundwright.rowsPerTask"
 BROADCAST_BYTES = "spark.fundwright.broadcastBytes"
 
+_BYTES_PER_CELL = 16
 _checkpoint_setup = threading.Lock()
 
 
@@ -87,32 +89,47 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed frame with its row count, its approximate size and any figures asked for."""
+    """A stored frame with its row count, its approximate size and any figures asked for."""
 
     frame: DataFrame
     rows: int
     bytes: int
     figures: Mapping[str, Any]
 
+    def compact(self) -> DataFrame:
+        """The frame in no more partitions than its size calls for, for work that rereads it many times."""
+        return self.frame.coalesce(self.rows // rows_per_task(self.frame.sparkSession) + 1)
+
 
 def measure(frame: DataFrame, *figures: str) -> Measured:
     """Checkpoint `frame` and, in the same pass, take its size and the aliased aggregates `figures`."""
-    width = " + ".join(_width(identifier(field.name), field.dataType) for field in frame.schema)
+    return _measure(frame, figures, checkpoint)
+
+
+@contextmanager
+def staged(frame: DataFrame, *figures: str) -> Iterator[Measured]:
+    """Like `measure`, but as Parquet that lasts for a `with` block: far cheaper to reread when large."""
+    with scratch_folder(frame.sparkSession, "staged") as folder:
+        yield _measure(frame, figures, lambda rows: write_table(rows, folder, "rows"))
+
+
+def _measure(frame: DataFrame, figures: Sequence[str], store: Callable[[DataFrame], DataFrame]) -> Measured:
+    widths = (_extra_bytes(identifier(field.name), field.dataType) for field in frame.schema)
+    row_bytes = " + ".join([f"{_BYTES_PER_CELL * len(frame.columns)}L", *filter(None, widths)])
     observation = Observation()
-    observed = frame.observe(observation, *exprs("count(*) AS _rows", f"sum({width}) AS _bytes", *figures))
-    stored = checkpoint(observed)
+    stored = store(frame.observe(observation, *exprs("count(*) AS _rows", f"sum({row_bytes}) AS _bytes", *figures)))
     taken = dict(observation.get)
     return Measured(stored, taken.pop("_rows"), taken.pop("_bytes") or 0, taken)
 
 
-def _width(column: str, kind: T.DataType) -> str:
+def _extra_bytes(column: str, kind: T.DataType) -> str | None:
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return f"16L + coalesce(octet_length({column}), 0)"
+        return f"coalesce(octet_length({column}), 0)"
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        return f"24L + 8L * coalesce(array_size({column}), 0)"
+        return f"8L * coalesce(array_size({column}), 0)"
     if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
-        return f"24L + 2L * coalesce(octet_length(to_json({column})), 0)"
-    return "16L"
+        return f"2L * coalesce(octet_length(to_json({column})), 0)"
+    return None
 
 
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

@@ -19,7 +19,9 @@ FLOW_SCHEMA = """amfi_code BIGINT, transaction_date DATE, transaction_count BIGI
 STREAK_SCHEMA = "investor_id STRING, streak_start DATE, streak_end DATE, instalments BIGINT, total_amount_inr BIGINT"
 
 
-def _track(raw: DataFrame, table: UpsertTable, sum_up: Callable[[DataFrame], DataFrame], every: str | None) -> LiveTable:
+def _track(
+    raw: DataFrame, table: UpsertTable, sum_up: Callable[[DataFrame], DataFrame], every: str | None
+) -> LiveTable:
     def changes_of(batch: DataFrame) -> Changes:
         cleaned = clean_transactions(batch)
         return Changes(sum_up(cleaned.rows), cleaned.rejects)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundwright.errors import SourceError
 from fundwright.operators.cleaning import CLEANERS, Cleaned
 from fundwright.operators.market import align_to_market, index_returns
 from fundwright.operators.scorecard import fund_metrics, scorecard
 from fundwright.operators.timeseries import daily_returns, fill_calendar, price_lists
-from fundwright.runtime import Measured, checkpoint, concurrently, measure
+from fundwright.runtime import Measured, concurrently, measure, staged
 from fundwright.sources.raw import RawSources
 from fundwright.sources.schemas import EXTRACTS
 
@@ -19,7 +21,8 @@ from fundwright.sources.schemas import EXTRACTS
 class FundTables:
     """Cleaned tables and the results that many analyses share. Each is built on first use."""
 
-    def __init__(self, raw: RawSources | Mapping[str, DataFrame], *, strict: bool = False):
+    def __init__(self, spark: SparkSession, raw: RawSources | Mapping[str, DataFrame], *, strict: bool = False):
+        self.spark = spark
         self.raw = raw
         self._strict = strict
         self._cleaned: dict[str, Cleaned] = {}
@@ -30,9 +33,9 @@ class FundTables:
             self._cleaned[dataset] = CLEANERS[dataset](self.raw[dataset], strict=self._strict)
         return self._cleaned[dataset]
 
-    def require(self, spark: SparkSession, datasets: Iterable[str] = EXTRACTS) -> None:
+    def require(self, datasets: Iterable[str] = EXTRACTS) -> None:
         """Open the datasets now, so that a missing or, in strict mode, invalid one stops a job early."""
-        concurrently(spark, {dataset: partial(self.rows, dataset) for dataset in datasets})
+        concurrently(self.spark, {dataset: partial(self.rows, dataset) for dataset in datasets})
 
     def rows(self, dataset: str) -> DataFrame:
         """The cleaned rows of a dataset."""
@@ -44,9 +47,11 @@ class FundTables:
             return fill_calendar(self.nav)
         return index_returns(self.closes) if dataset == "benchmark_indices" else self.rows(dataset)
 
-    def reuse(self, table: str, *columns: str) -> None:
-        """Clean a table once for all later uses, keeping only `columns` if any are named."""
-        setattr(self, table, checkpoint(getattr(self, table).select(*columns or "*")))
+    @contextmanager
+    def cleaned_once(self, dataset: str, *columns: str) -> Iterator[DataFrame]:
+        """Some cleaned columns of a dataset, for several outputs to share within a `with` block."""
+        with staged(self.rows(dataset).select(*columns)) as stored:
+            yield stored.frame
 
     @cached_property
     def funds(self) -> DataFrame:
@@ -102,6 +107,7 @@ class FundTables:
     @cached_property
     def aligned(self) -> DataFrame:
         """Prices and returns on market dates, the input of the performance measures."""
+        self.require(["nav_history", "fund_master", "benchmark_indices"])
         return align_to_market(self.nav, self.funds, self.closes)
 
     @cached_property
@@ -110,20 +116,39 @@ class FundTables:
         return measure(price_lists(self.nav))
 
     @cached_property
-    def metrics(self) -> Measured:
+    def scheme_count(self) -> int:
+        return self.funds.count()
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        """The performance measures of every listed scheme."""
         return fund_metrics(self.aligned, self.funds)
 
     @cached_property
     def scorecard(self) -> DataFrame:
-        return scorecard(self.metrics)
+        return scorecard(self.metrics, rows=self.scheme_count)
 
 
 class StoredTables(FundTables):
-    """`FundTables` over processed tables that were written earlier, keyed by dataset name."""
+    """`FundTables` over processed tables that were written earlier, keyed by dataset name.
 
-    def __init__(self, processed: Mapping[str, DataFrame]):
-        super().__init__({})
+    A `scorecard` that was made from the same tables may be passed in, to be used as it is.
+    """
+
+    def __init__(self, spark: SparkSession, processed: Mapping[str, DataFrame], scorecard: DataFrame | None = None):
+        super().__init__(spark, {})
         self._processed = processed
+        if scorecard is not None:
+            self.scorecard = scorecard
+
+    def require(self, datasets: Iterable[str] = EXTRACTS) -> None:
+        missing = [dataset for dataset in datasets if dataset not in self._processed]
+        if missing:
+            raise SourceError(f"No processed table for {', '.join(missing)}")
+
+    @contextmanager
+    def cleaned_once(self, dataset: str, *columns: str) -> Iterator[DataFrame]:
+        yield self.rows(dataset).select(*columns)
 
     def processed(self, dataset: str) -> DataFrame:
         return self._processed[dataset]
@@ -135,6 +160,9 @@ class StoredTables(FundTables):
         return table.drop("index_return", "is_market_date") if dataset == "benchmark_indices" else table
 
 
-def read_tables(spark: SparkSession, source_dir: str, *, strict: bool = False) -> FundTables:
-    """The cleaned tables for the raw Parquet or CSV datasets in `source_dir`."""
-    return FundTables(RawSources(spark, source_dir), strict=strict)
+Source = str | FundTables
+
+
+def read_tables(spark: SparkSession, source: Source) -> FundTables:
+    """The cleaned tables for a folder of raw Parquet or CSV datasets; tables are passed through."""
+    return source if isinstance(source, FundTables) else FundTables(spark, RawSources(spark, source))

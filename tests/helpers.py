@@ -58,7 +58,7 @@ def returns_frame(spark: SparkSession, by_scheme: dict[int, Sequence[float]]) ->
     return frame(spark, "amfi_code BIGINT, nav_date DATE, nav DOUBLE, daily_return DOUBLE", values)
 
 
-def transactions_frame(spark: SparkSession, values: Iterable[tuple[str | None, date, int | None, str, int]]) -> DataFrame:
+def transactions_frame(spark: SparkSession, values: Iterable[Sequence]) -> DataFrame:
     """Cleaned transactions from (investor, date, scheme, type, amount)."""
     ddl = """ingest_seq BIGINT, investor_id STRING, transaction_date DATE, amfi_code BIGINT,
              transaction_type STRING, amount_inr BIGINT, payment_mode STRING, age_group STRING"""

@@ -100,7 +100,8 @@ def tidy_tables() -> Tables:
     market = [draw.gauss(0.0004, 0.01) for _ in MARKET_DAYS]
 
     def walk(start: float, beta: float, noise: float) -> list[tuple[date, float]]:
-        return [(day, start := start * (1 + beta * move + draw.gauss(0, noise))) for day, move in zip(MARKET_DAYS, market)]
+        moves = (1 + beta * move + draw.gauss(0, noise) for move in market)
+        return [(day, start := start * move) for day, move in zip(MARKET_DAYS, moves)]
 
     months = [f"{year}-{month:02d}" for year in (2023, 2024) for month in range(1, 13)]
     return {
@@ -132,19 +133,24 @@ def tidy_tables() -> Tables:
             holding(code, f"S{stock}", "20") for n, code in enumerate(SCHEMES[:5]) for stock in range(n, n + 5)
         ],
         "aum_by_fund_house": [
-            {"report_date": when, "fund_house": f"House {n}", "aum_lakh_crore": 1.5, "aum_crore": size, "num_schemes": n}
+            {"report_date": when, "fund_house": f"House {n}", "aum_lakh_crore": 2, "aum_crore": size, "num_schemes": n}
             for n in range(5)
             for when, size in (("2022-12-31", 140_000 + n), ("2023-03-31", 150_000), ("2023-12-31", 149_000))
         ],
-        "monthly_sip_inflows": [{"report_month": m, "sip_inflow_crore": 900 + 37 * n % 200} for n, m in enumerate(months)],
-        "industry_folio_count": [{"report_month": m, "total_folios_crore": 12 + n * 0.67} for n, m in enumerate(months)],
+        "monthly_sip_inflows": [
+            {"report_month": month, "sip_inflow_crore": 900 + 37 * n % 200} for n, month in enumerate(months)
+        ],
+        "industry_folio_count": [
+            {"report_month": month, "total_folios_crore": 12 + n * 0.67} for n, month in enumerate(months)
+        ],
         "category_inflows": [
             {"report_month": month, "category": f"Category {n}", "net_inflow_crore": draw.randint(-50, 200) / 4}
             for n in range(10)
             for month in months[n:]
         ],
         "nav_feed": [
-            response(code, code, payload(code, [quote("01-03-2024", "31.5"), quote("29-02-2024", "30")])) for code in SCHEMES
+            response(code, code, payload(code, [quote("01-03-2024", "31.5"), quote("29-02-2024", "30")]))
+            for code in SCHEMES
         ],
     }
 
@@ -209,9 +215,15 @@ def awkward_tables() -> Tables:
             )
         ],
         "investor_transactions": [
-            *(payment("pooled", LAST_DAY - timedelta(n % 90), SCHEMES[n % 3], state=f"State {n % 5}") for n in range(150)),
+            *(
+                payment("pooled", LAST_DAY - timedelta(n % 90), SCHEMES[n % 3], state=f"State {n % 5}")
+                for n in range(150)
+            ),
             *(payment("same day", "2023-03-01", 112) for _ in range(6)),
-            *(payment("I1", "2022-01-10", amount_inr=a) for a in ("0.5", "12.9", "0", "-3", "NaN", "1e19", " 7 ", None)),
+            *(
+                payment("I1", "2022-01-10", amount_inr=amount)
+                for amount in ("0.5", "12.9", "0", "-3", "NaN", "1e19", " 7 ", None)
+            ),
             *(payment("I2", "03-04-2022", transaction_type=t) for t in (" S.I.P.\t", "One-Time", "One Time", "", None)),
             *(payment("I3", "13-04-2022", kyc_status=status) for status in ("APPROVED", "Pending...", "On Hold", None)),
             payment("redeemer", "2019-12-31", transaction_type="REDEEM", state=None, city='Flat 1, "Rose",\nLane'),
@@ -238,18 +250,18 @@ def awkward_tables() -> Tables:
         ],
         "aum_by_fund_house": [
             {"report_date": "31-12-2023", "fund_house": "House 1", "aum_lakh_crore": math.nan, "aum_crore": 5},
-            {"report_date": "2022-12-31", "fund_house": "House 2", "aum_lakh_crore": 0.0, "aum_crore": 0, "num_schemes": 1},
+            {"report_date": "2022-12-31", "fund_house": "House 2", "aum_lakh_crore": 0.0, "aum_crore": 0},
             {"report_date": "2021-06-30", "fund_house": "Closed house", "aum_lakh_crore": 9.0},
             {"report_date": "2024-06-30", "fund_house": None, "aum_lakh_crore": 9.0},
             {"report_date": "soon", "fund_house": "House 3"},
         ],
         "monthly_sip_inflows": [
             {"report_month": month, "sip_inflow_crore": inflow, "sip_aum_lakh_crore": math.inf}
-            for month, inflow in ((" 2023-2 ", 0), ("2023-03", None), ("2025-4", 5000), ("2025-06", 5000), ("2024-13", 1))
+            for month, inflow in {" 2023-2 ": 0, "2023-03": None, "2025-4": 5000, "2025-06": 5000, "2024-13": 1}.items()
         ],
         "industry_folio_count": [
             {"report_month": month, "total_folios_crore": total}
-            for month, total in (("2022-6", None), ("2025-02", 25.0), ("2025-03", 25.0), ("2025-04", math.nan), (None, 1.0))
+            for month, total in {"2022-6": None, "2025-02": 25, "2025-03": 25, "2025-04": math.nan, None: 1}.items()
         ],
         "category_inflows": [
             {"report_month": month, "category": category, "net_inflow_crore": inflow}

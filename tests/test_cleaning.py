@@ -109,7 +109,8 @@ def test_a_later_zero_withdraws_a_price_and_later_junk_does_not(spark, monkeypat
 
 
 def test_nav_accepts_other_column_names_and_requires_its_columns(spark):
-    renamed = frame(spark, "ingest_seq BIGINT, scheme_code STRING, date STRING, nav DOUBLE", [(1, " 7.0", "2024-01-01", 2)])
+    ddl = "ingest_seq BIGINT, scheme_code STRING, date STRING, nav DOUBLE"
+    renamed = frame(spark, ddl, [(1, " 7.0", "2024-01-01", 2)])
     assert rows(cleaning.clean_nav(renamed).rows) == [(7, day(1), 2.0, 1)]
     with pytest.raises(SourceError, match="nav_history lacks required columns: nav_date, nav"):
         cleaning.clean_nav(renamed.drop("date", "nav"))
@@ -147,7 +148,8 @@ def test_amounts_are_truncated_after_the_sign_check(spark):
     payments = raw(spark, "investor_transactions", [payment("A", day(1), amount_inr=amount) for amount in amounts])
     cleaned = cleaning.clean_transactions(payments, strict=True)
     assert rows(cleaned.rows, "amount_inr") == [(0,), (12,)]
-    assert {amount: reason.partition(":")[0] for amount, reason in rows(cleaned.rejects, "amount_inr", "reject_reason")} == {
+    rejects = rows(cleaned.rejects, "amount_inr", "reject_reason")
+    assert {amount: reason.removesuffix(":amount_inr") for amount, reason in rejects} == {
         "0": "not_positive",
         "-3": "not_positive",
         "NaN": "bad_number",

@@ -59,7 +59,7 @@ def test_segment_filters_take_lists(spark, awkward_dir):
     transactions = read_tables(spark, awkward_dir).transactions
     segment = Segment(states=["State 1", "State 2"], age_groups=["25-34", "60+"], city_tiers=["Tier 1"])
     table = defined("transactions_clean", awkward_dir).to_pandas()
-    chosen = table[table.state.isin(segment.states) & table.age_group.isin(segment.age_groups) & (table.city_tier == "Tier 1")]
+    chosen = table.query("state in @segment.states and age_group in @segment.age_groups and city_tier == 'Tier 1'")
     paid = chosen[chosen.transaction_type == "SIP"]
     totals = (len(chosen), paid.amount_inr.sum() / 1e7, paid.amount_inr.mean())
 
@@ -121,8 +121,9 @@ def test_xirr_equals_bisection(spark, awkward_dir, data_dir, sources):
 def test_xirr_is_null_for_young_holdings_and_absurd_rates(spark):
     final_navs = {1: 1e-4, 2: 0.02, 3: 1.0, 4: 90.0, 5: 1e9}
     prices = [row for code, nav in final_navs.items() for row in ((code, day(-9000), 1.0), (code, day(365), nav))]
-    plans = {"year": [(365, 100)], "young": [(29, 100)], "month": [(30, 100)], "lopsided": [(9000, 1), (1, 9), (0, 500)]}
-    history = [(name, day(365 - d), code, "SIP", a) for name, flows in plans.items() for d, a in flows for code in final_navs]
+    plans = {"year": [(365, 10)], "young": [(29, 10)], "month": [(30, 10)], "lopsided": [(9000, 1), (1, 9), (0, 500)]}
+    flows = [(name, day(365 - days), amount) for name in plans for days, amount in plans[name]]
+    history = [(name, when, code, "SIP", amount) for name, when, amount in flows for code in final_navs]
     result = positions.sip_xirr(transactions_frame(spark, history), measure(price_lists(nav_frame(spark, prices))))
     found = rows(result, "investor_id", "amfi_code", "value_inr", "annual_growth_factor")
     assert [code for name, code, _, growth in found if name == "year" and growth] == [2, 3, 4]
@@ -138,7 +139,8 @@ def test_estimated_investor_counts_are_close_to_exact_ones(spark, awkward_dir, d
     for row in defined("transactions_clean", folder).to_pylist():
         house, month = houses.get(row["amfi_code"]), f"{row['transaction_date']:%Y-%m}"
         if house is not None and row["investor_id"] is not None:
-            for key in (("house_month", house, month), ("house", house, "All"), ("month", "All", month), ("all", "All", "All")):
+            totals = [("house", house, "All"), ("month", "All", month), ("all", "All", "All")]
+            for key in [("house_month", house, month), *totals]:
                 groups[key].append(row["investor_id"])
     found = rows(queries.active_investors_approx(spark, folder))
     assert [row[:4] for row in found] == [(*key, len(groups[key])) for key in sorted(groups)]

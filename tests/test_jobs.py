@@ -15,7 +15,6 @@ from fundwright.jobs.warehouse import Warehouse
 from fundwright.sources.csv_files import read_csv
 from fundwright.sources.raw import land_as_csv
 from fundwright.sources.versions import Versions
-from fundwright.tables import read_tables
 from tests.compare import assert_matches_definition
 from tests.helpers import day, frame, nav_frame, raw, rows
 from tests.sample_data import payload, quote, response
@@ -130,14 +129,14 @@ def test_a_load_whose_stored_keys_repeat_is_not_published(spark, tidy_dir, tmp_p
 def test_a_missing_source_is_named_before_anything_is_written(spark, tidy_dir, tmp_path, job):
     sources = shutil.copytree(tidy_dir, tmp_path / "raw", ignore=shutil.ignore_patterns("nav_history*"))
     with pytest.raises(SourceError, match="nav_history"):
-        job(spark, read_tables(spark, str(sources)), str(tmp_path / "out"))
+        job(spark, str(sources), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
 
 def test_strict_scoring_passes_complete_schemes_only(spark, tidy_dir, awkward_dir, tmp_path):
-    reports = performance.run_performance_analytics(spark, read_tables(spark, tidy_dir), str(tmp_path), strict=True)
+    reports = performance.run_performance_analytics(spark, tidy_dir, str(tmp_path), strict=True)
     with pytest.raises(DataQualityError, match="lack a price on market dates.*112"):
-        performance.run_performance_analytics(spark, read_tables(spark, awkward_dir), str(tmp_path), strict=True)
+        performance.run_performance_analytics(spark, awkward_dir, str(tmp_path), strict=True)
     counts = {name: report.count() for name, report in reports.items()}
     assert counts == {"fund_scorecard": 7, "alpha_beta": 7, "tracking_error": 10, "excluded_schemes": 0}
 
@@ -199,7 +198,8 @@ def test_processed_files_and_stored_sources_hold_the_cleaned_rows(spark, refresh
     }.items():
         stored = loaded.table(f"src_{file_stem[3:]}")
         assert_matches_definition(stored, query, awkward_dir)
-        assert_matches_definition(read_csv(spark, f"{output}/processed/{file_stem}.csv", stored.schema), query, awkward_dir)
+        processed = read_csv(spark, f"{output}/processed/{file_stem}.csv", stored.schema)
+        assert_matches_definition(processed, query, awkward_dir)
     rejects = spark.read.parquet(f"{output}/processed/quarantine/category_inflows")
     assert rows(rejects, "report_month", "reject_reason") == [("FY total", "bad_month:report_month")]
 
@@ -269,9 +269,10 @@ def test_a_merge_can_be_stopped_rerun_and_fed_an_older_download(spark, tmp_path,
     def stored():
         return [nav for _, nav in rows(feed.price_table(spark, root).read(), "nav_date", "nav")]
 
-    download = (quote("02-01-2024", "1e1"), quote("03-01-2024", "11"), quote("04-01-2024", "12"), quote("05-01-2024", "0"))
+    download = [quote(f"0{n}-01-2024", nav) for n, nav in enumerate(["1e1", "11", "12", "0"], 2)]
     assert merge(5, *download) == ["kept", "confirmed", "updated", "inserted"]
-    assert rows(spark.read.parquet(f"{root}/quarantine/records"), "record_no", "reject_reason") == [(4, "not_positive:nav")]
+    skipped = spark.read.parquet(f"{root}/quarantine/records")
+    assert rows(skipped, "record_no", "reject_reason") == [(4, "not_positive:nav")]
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Versions, "commit", stop)
         merge(6, quote("01-01-2024", "99"))

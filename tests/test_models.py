@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundwright.models import lapse, peers, risk_grades
+from fundwright.operators.scorecard import comparable_schemes
 from fundwright.plans.catalog import all_queries
 from fundwright.tables import read_tables
 from tests.compare import defined
@@ -56,7 +57,8 @@ def test_lapse_probabilities_ignore_everything_after_the_cutoff(spark, data_dir)
 
 
 def test_lapse_probability_is_a_constant_without_history_to_learn_from(spark):
-    history = [("A", day(n), 1, "SIP", 0) for n in range(6)] + [("B", day(185), None, "SIP", 5), (None, day(999), 1, "SIP", 5)]
+    history = [("A", day(n), 1, "SIP", 0) for n in range(6)]
+    history += [("B", day(185), None, "SIP", 5), (None, day(999), 1, "SIP", 5)]
     assert rows(lapse.predict_lapses(transactions_frame(spark, history))) == [("A", day(5), 6, True, 0.5)]
 
 
@@ -92,7 +94,7 @@ def metrics_frame(spark, points):
 
 
 def test_peer_clusters_are_settled_compact_and_ordered_by_volatility(large):
-    table = peers.peer_clusters(large.metrics.frame).toArrow().to_pandas()
+    table = peers.peer_clusters(comparable_schemes(large.metrics)).toArrow().to_pandas()
     features = table[list(peers.FEATURES)]
     scaled = (features - features.mean()) / features.std()
     centres = scaled.groupby(table.cluster_id).mean()
@@ -106,7 +108,8 @@ def test_peer_clusters_are_settled_compact_and_ordered_by_volatility(large):
 
 def test_few_distinct_points_each_get_a_cluster(spark):
     points = [(0.1, 0.3, 1, 0), (0.1, 0.1, 1, 0), (0.1, 0.3, 1, 0), (0.1, 0.2, None, 0)]
-    assert rows(peers.peer_clusters(metrics_frame(spark, points)), "amfi_code", "cluster_id") == [(0, 2), (1, 1), (2, 2)]
+    clusters = peers.peer_clusters(metrics_frame(spark, points))
+    assert rows(clusters, "amfi_code", "cluster_id") == [(0, 2), (1, 1), (2, 2)]
 
 
 def test_no_cluster_is_empty_when_most_schemes_coincide(spark):

@@ -42,7 +42,7 @@ def random_house():
     """Made-up portfolios with one stock that all hold, many exact copies and some tiny portfolios."""
     draw = random.Random(5)
     weights = {
-        code: {"everywhere": 5.0, **{f"S{n}": 5.0 * draw.randint(1, 7) for n in draw.sample(range(11), draw.randint(1, 5))}}
+        code: {"all": 5.0} | {f"S{n}": 5.0 * draw.randint(1, 7) for n in draw.sample(range(11), draw.randint(1, 5))}
         for code in range(60)
     }
     weights |= {code: weights[code % 6] for code in range(60, 90)}
@@ -52,7 +52,8 @@ def random_house():
         for a, b in combinations(weights, 2)
         if houses[a] == houses[b]
     }
-    return [(code, stock, "Any", weight) for code in weights for stock, weight in weights[code].items()], houses, overlaps
+    held = [(code, stock, "Any", weight) for code in weights for stock, weight in weights[code].items()]
+    return held, houses, overlaps
 
 
 def test_overlap_is_the_same_when_popular_stocks_are_split_into_blocks(spark, monkeypatch, random_house):
@@ -70,6 +71,8 @@ def test_overlap_groups_equal_a_search_of_all_pairs(spark, random_house, thresho
     for a, b in links:
         groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
     expected = [
-        (code, houses[code], min(groups[code]), len(groups[code]), sum(code in link for link in links)) for code in houses
+        (code, house, min(groups[code]), len(groups[code]), sum(code in link for link in links))
+        for code, house in houses.items()
     ]
-    assert rows(portfolios.overlap_groups(holdings_frame(spark, held), funds_frame(spark, houses), threshold)) == expected
+    result = portfolios.overlap_groups(holdings_frame(spark, held), funds_frame(spark, houses), threshold)
+    assert rows(result) == expected

@@ -87,13 +87,15 @@ def test_the_wide_flow_table_has_its_months_in_order(spark):
 def test_exploratory_charts_add_up_to_their_sources(spark, awkward_dir, empty_dir):
     points = rows(exploratory_tables(spark, awkward_dir))
     transactions = defined("transactions_clean", awkward_dir).to_pandas().fillna({"age_group": "Unknown"})
-    held = defined("latest_holdings", awkward_dir).to_pandas().query("weight > 0").dropna(subset=["amfi_code", "sector"])
+    held = defined("latest_holdings", awkward_dir).to_pandas().query("weight > 0")
+    held = held.dropna(subset=["amfi_code", "sector"])
 
     def series(chart, measure):
         return {label: value for name, label, shown, value in points if (name, shown) == (chart, measure)}
 
     assert len({point[:3] for point in points}) == len(points)
-    assert series("investor_age_distribution", "investors") == dict(transactions.groupby("age_group").investor_id.nunique())
+    by_age = transactions.groupby("age_group").investor_id.nunique()
+    assert series("investor_age_distribution", "investors") == by_age.to_dict()
     assert sum(series("transactions_by_state", "transactions").values()) == len(transactions)
     shares = 100 * held.groupby("sector").weight.sum() / held.weight.sum()
     assert series("sector_allocation", "allocation_pct") == pytest.approx(shares.to_dict())

@@ -33,7 +33,8 @@ def test_value_at_risk_interpolates_and_its_tail_includes_ties(spark):
 
 def test_rolling_sharpe_waits_for_a_full_window_and_skips_a_flat_one(spark):
     returns = returns_frame(spark, {1: [0.01, 0.02, 0.03, 0.03, 0.03]})
-    ratios = [ratio for _, ratio in rows(risk.rolling_sharpe(returns, vendor(spark), window=3), "nav_date", "rolling_sharpe_3d")]
+    result = risk.rolling_sharpe(returns, vendor(spark), window=3)
+    ratios = [ratio for _, ratio in rows(result, "nav_date", "rolling_sharpe_3d")]
     assert ratios == [None, None, pytest.approx(31.749016), pytest.approx(73.321211), None]
 
 

@@ -20,7 +20,8 @@ from tests.helpers import day, frame, rows
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
-    cells = [None, "", " ", " padded\t", 'a,"b"', '"', '""', "x\ny", "x\r\ny", "x\ry", "\n", "\\", '\\"', "#x", "null", "निधि"]
+    cells = [None, "", " ", " padded\t", 'a,"b"', '"', '""', "\\", '\\"', "#x", "null", "निधि"]
+    cells += ["x\ny", "x\r\ny", "x\ry", "\n"]
     numbers = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 5e-324]
     values = [(cell, n, numbers[n % 6], day(n) if n % 2 else None, cell) for n, cell in enumerate(cells)]
     table = frame(spark, "lead STRING, id BIGINT, number DOUBLE, day DATE, tail STRING", [*values, (None,) * 5])
