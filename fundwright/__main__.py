@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundwright.jobs import clean, dashboard, feed, performance, profile, refresh, risk, summary, warehouse
 from fundwright.plans.catalog import all_queries
 from fundwright.session import session_builder
+from fundwright.sources.parquet_files import write_table
 from fundwright.sources.raw import RawSources
 from fundwright.streaming import prices, transactions
 from fundwright.streaming.arrivals import read_arrivals
@@ -96,8 +97,9 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Show the result of a ready-made query."""
-    return all_queries()[args.name](spark, args.source)
+    """Show the result of a ready-made query, and optionally save it."""
+    result = all_queries()[args.name](spark, args.source)
+    return write_table(result, args.save_in, args.name) if args.save_in else result
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -127,7 +129,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--prices", help="folder that holds the raw price history")
     add(_recommend, writes=False).add_argument("appetite", help="Low, Moderate or High")
-    add(_query, writes=False).add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query = add(_query, writes=False)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("--save-in", metavar="FOLDER", help="also write the result to FOLDER/<name> as Parquet")
     return parser
 
 

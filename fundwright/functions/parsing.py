@@ -1,8 +1,8 @@
 """Read dates, months, numbers, categories and codes out of raw text.
 
 Unreadable text gives null and never an error, whether or not ANSI mode is on. Spark's own casts
-are too lenient for this (`12d`, `NaN` and `2024` all pass), so every cast sits behind a pattern.
-The usual spelling is tested first, which leaves one cheap match per cell on nearly all rows.
+are too lenient for this (`12d`, `NaN` and `2024` all pass), so every cast sits behind a check.
+The usual spelling is recognised by a few of its bytes; only other text pays for a regular expression.
 """
 
 from __future__ import annotations
@@ -18,17 +18,16 @@ DAY_FIRST = "dd-MM-yyyy"
 DATE_FORMATS = (ISO_DATE, MONTH_FIRST, DAY_FIRST)
 
 _SPACE = r"\p{IsWhite_Space}"
-_DATE_FIELDS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "0[1-9]|1[0-2]", "dd": "[0-3][0-9]"}
-_PLAIN_DATE = r"^(?!0000)\d\d\d\d-\d\d-\d\d\z"
+_OUTER_SPACE = rf"^{_SPACE}+|{_SPACE}+\z"
+_DATE_FIELDS = {"yyyy": "((?!0000)[0-9]{4})", "MM": "(0[1-9]|1[0-2])", "dd": "([0-3][0-9])"}
 _MONTH = r"(?!0000)[0-9]{4}-(?:0?[1-9]|1[0-2])"
 _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_PLAIN_NUMBER = r"^\d{1,20}+(?:\.\d++)?\z"
 _LARGEST_EXACT_INTEGER = 2**53
 
 
 def trimmed(value: str) -> str:
     """`value` without outer white space of any kind; Spark's `trim` removes spaces only."""
-    return rf"regexp_replace({value}, r'^{_SPACE}+|{_SPACE}+\z', '')"
+    return f"regexp_replace({value}, r'{_OUTER_SPACE}', '')"
 
 
 def finite(number: str) -> str:
@@ -36,25 +35,41 @@ def finite(number: str) -> str:
     return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
+def _byte(value: str, position: int) -> str:
+    return f"substring(binary({value}), {position}, 1)"
+
+
+def _between_digits(value: str) -> str:
+    """The text starts with 1-9 and ends with 0-9; ':' is the character after '9'."""
+    last = _byte(value, -1)
+    return f"{value} >= '1' AND {value} < ':' AND {last} >= binary('0') AND {last} <= binary('9')"
+
+
 def parse_date(value: str, formats: Sequence[str] = DATE_FORMATS) -> str:
     """The real date that `value` spells in the first of `formats` that fits.
 
     A format is any arrangement of `yyyy`, `MM` and `dd` with literal separators.
     """
-    attempts = f"coalesce({', '.join(_date_in_format(value, layout) for layout in formats)})"
+    by_pattern = _any_format(value, formats)
     if formats[0] != ISO_DATE:
-        return attempts
-    return f"IF({value} RLIKE r'{_PLAIN_DATE}', try_cast({value} AS DATE), {attempts})"
-
-
-def _date_in_format(value: str, layout: str) -> str:
-    pieces = re.split("(yyyy|MM|dd)", layout)
-    fields = pieces[1::2]
-    if sorted(fields) != sorted(_DATE_FIELDS):
-        raise ValueError(f"A date format needs yyyy, MM and dd once each, got {layout!r}")
-    body = "".join(f"({_DATE_FIELDS[piece]})" if piece in fields else re.escape(piece) for piece in pieces)
-    as_iso = "-".join(f"${fields.index(field) + 1}" for field in _DATE_FIELDS)
-    pattern = _padded(body)
+        return by_pattern
+    # Of all text with this outline, Spark's cast accepts only real yyyy-MM-dd dates.
+    dashes = " AND ".join(f"{_byte(value, position)} = binary('-')" for position in (5, 8))
+    usual = f"octet_length({value}) = 10 AND {dashes} AND {_between_digits(value)}"
+    return f"coalesce(IF({usual}, try_cast({value} AS DATE), NULL), {by_pattern})"
+
+
+def _any_format(value: str, formats: Sequence[str]) -> str:
+    """One pattern with a branch per format. The groups of the other branches expand to nothing."""
+    branches, groups = [], []
+    for layout in formats:
+        pieces = re.split("(yyyy|MM|dd)", layout)
+        if sorted(pieces[1::2]) != sorted(_DATE_FIELDS):
+            raise ValueError(f"A date format needs yyyy, MM and dd once each, got {layout!r}")
+        branches.append("".join(_DATE_FIELDS.get(piece, re.escape(piece)) for piece in pieces))
+        groups += pieces[1::2]
+    as_iso = "-".join("".join(f"${n}" for n, group in enumerate(groups, 1) if group == field) for field in _DATE_FIELDS)
+    pattern = _padded(f"(?:{'|'.join(branches)})")
     return f"IF({value} RLIKE {pattern}, try_cast(regexp_replace({value}, {pattern}, '{as_iso}') AS DATE), NULL)"
 
 
@@ -69,8 +84,11 @@ def parse_month(value: str) -> str:
 
 def parse_number(value: str) -> str:
     """The finite ASCII decimal in `value`, with optional sign, fraction and exponent, as a DOUBLE."""
+    # With digits at both ends and no exponent, Spark's cast accepts only plain, finite decimals.
+    usual = f"""{_between_digits(value)} AND octet_length({value}) < 300
+                AND NOT contains({value}, 'e') AND NOT contains({value}, 'E')"""
     unusual = finite(f"try_cast({trimmed(value)} AS DOUBLE)")
-    return f"""CASE WHEN {value} RLIKE r'{_PLAIN_NUMBER}' THEN try_cast({value} AS DOUBLE)
+    return f"""CASE WHEN {usual} THEN try_cast({value} AS DOUBLE)
                     WHEN {value} RLIKE {_padded(_NUMBER)} THEN {unusual} END"""
 
 
@@ -89,7 +107,7 @@ def parse_category(value: str, synonyms: Mapping[str, str]) -> str:
 
     The token is the trimmed, lower-cased text with everything but a-z, 0-9 and spaces removed.
     """
-    token = f"regexp_replace(lower({trimmed(value)}), '[^a-z0-9 ]', '')"
+    token = f"regexp_replace(lower({value}), r'{_OUTER_SPACE}|[^a-z0-9 ]', '')"
     by_token = f"try_element_at(map({texts(part for pair in synonyms.items() for part in pair)}), {token})"
     canonical = sorted(name for key, name in synonyms.items() if key == name.lower())
     return f"IF({value} IN ({texts(canonical)}), {value}, {by_token})" if canonical else by_token

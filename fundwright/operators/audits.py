@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from fundwright.functions.sql import double, exprs
@@ -9,7 +11,7 @@ from fundwright.operators.cleaning import clean_performance, clean_transactions,
 from fundwright.operators.frames import side_by_side
 from fundwright.operators.market import NIFTY, Indices, market_alignment, quoted_closes
 from fundwright.operators.quantiles import exact_quantiles
-from fundwright.runtime import checkpoint, staged
+from fundwright.runtime import checkpoint, concurrently, staged
 
 EXTREME_RETURN_LEVEL = 0.999
 EXTREME_RETURN_LIMIT = 0.25
@@ -88,6 +90,13 @@ def coverage_summary(
     )
 
 
+def _return_figures(aligned: DataFrame) -> DataFrame:
+    magnitudes = aligned.where("daily_return IS NOT NULL").selectExpr("abs(daily_return) AS size")
+    with staged(magnitudes, "count_if(NOT size < double('Infinity')) AS not_finite") as sizes:
+        extreme = exact_quantiles(sizes, "size", {"extreme": EXTREME_RETURN_LEVEL})
+        return checkpoint(extreme.selectExpr("*", f"{sizes.figures['not_finite']} AS not_finite"))
+
+
 def result_checks(
     aligned: DataFrame, funds: DataFrame, scorecard: DataFrame, extreme_limit: float = EXTREME_RETURN_LIMIT
 ) -> DataFrame:
@@ -95,21 +104,16 @@ def result_checks(
 
     The scorecard holds the complete schemes, so listed schemes missing from it are the incomplete.
     """
-    magnitudes = aligned.where("daily_return IS NOT NULL").selectExpr("abs(daily_return) AS size")
-    with staged(magnitudes, "count_if(NOT size < double('Infinity')) AS not_finite") as sizes:
-        extreme = checkpoint(exact_quantiles(sizes, "size", {"extreme": EXTREME_RETURN_LEVEL}))
-    figures = side_by_side(
-        extreme,
-        funds.selectExpr("count(*) AS listed"),
-        scorecard.selectExpr(
-            "count(*) AS scored",
-            "count(DISTINCT amfi_code) AS schemes",
-            "count(DISTINCT sharpe_rank) AS sharpe_ranks",
-            "count_if((fund_score BETWEEN 0 AND 100) IS NOT TRUE) AS bad_scores",
-        ),
+    ranks = scorecard.selectExpr(
+        "count(*) AS scored",
+        "count(DISTINCT amfi_code) AS schemes",
+        "count(DISTINCT sharpe_rank) AS sharpe_ranks",
+        "count_if((fund_score BETWEEN 0 AND 100) IS NOT TRUE) AS bad_scores",
     )
+    passes = {"returns": partial(_return_figures, aligned), "ranks": partial(checkpoint, ranks)}
+    figures = side_by_side(*concurrently(aligned.sparkSession, passes).values(), funds.selectExpr("count(*) AS listed"))
     counts = {
-        "returns_finite": str(sizes.figures["not_finite"]),
+        "returns_finite": "not_finite",
         "returns_complete": "listed - schemes",
         "unique_schemes": "scored - schemes",
         "score_range": "bad_scores",

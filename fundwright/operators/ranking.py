@@ -1,13 +1,12 @@
 """Ranks and running totals over a whole table, without sorting a large table in one task.
 
-Callers pass `rows`, a measured upper bound on the frame's size. Up to `rows_per_task` a plain
-window does the work. Beyond it the table is cut into ranges of the sort key; each range is ranked
-by its own task and shifted by the total of the ranges before it.
+Callers pass `rows`, a measured upper bound on the rows that are ordered together. Up to
+`rows_per_task` a plain window does the work. Beyond it the table is cut into ranges of the sort key;
+each range is ranked by its own task and shifted by the total of the ranges before it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,8 +36,7 @@ def with_preceding_total(
     `order` must break all ties, and the `within` columns must not be null.
     """
     spark = frame.sparkSession
-    ranges = math.ceil(rows / rows_per_task(spark))
-    if ranges <= 1:
+    if rows <= rows_per_task(spark):
         return frame.withColumn(name, _sum_before(weight, within, order))
 
     # Range boundaries come from a sample, so they are pinned before two branches depend on them.

@@ -1,6 +1,6 @@
 """Ready-made queries. Each is a function of `(spark, source_dir)` that returns a DataFrame.
 
 `source_dir` holds the raw datasets. A query that also writes something, such as a quarantine or a
-report, puts it in a new folder under `spark.checkpoint.dir`; call the job itself to choose where.
+report, puts it in `output_dir` or, without one, in a new folder under `spark.checkpoint.dir`.
 Beside each package's `queries.py`, a `.sql` file states the same result independently.
 """

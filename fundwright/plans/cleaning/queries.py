@@ -5,42 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.jobs import clean
-from fundwright.jobs.outputs import quarantine
 from fundwright.operators import industry
+from fundwright.operators.cleaning import CLEANERS
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
-from fundwright.sources.raw import landed_as_csv
-from fundwright.tables import read_tables
+from fundwright.sources.raw import RawSources, landed_as_csv
+from fundwright.tables import FundTables, read_tables
 
 
-def _valid_rows(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
-    return quarantine(read_tables(spark, source_dir).cleaned(dataset), new_folder(spark, "cleaning"), dataset)
+def _valid_rows(spark: SparkSession, source_dir: str, dataset: str, output_dir: str | None, strict: bool) -> DataFrame:
+    """Clean one dataset. Its invalid rows are quarantined with a reason, or stop a strict run."""
+    cleaned = CLEANERS[dataset](RawSources(spark, source_dir)[dataset], strict=strict)
+    write_table(cleaned.rejects, f"{output_dir or new_folder(spark, 'cleaning')}/quarantine", dataset)
+    return cleaned.rows
 
 
-def clean_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_sources(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Land the ten extracts as CSV and clean them; the rows in, dropped, added and out for each."""
     with landed_as_csv(spark, source_dir) as raw_dir:
-        return clean.clean_sources(spark, raw_dir, new_folder(spark, "processed"))
+        return clean.clean_sources(spark, raw_dir, output_dir or new_folder(spark, "processed"), strict=strict)
 
 
-def nav_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+def nav_clean(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """One observed price per scheme and date, after corrections and withdrawals."""
-    return _valid_rows(spark, source_dir, "nav_history")
+    return _valid_rows(spark, source_dir, "nav_history", output_dir, strict)
 
 
-def nav_calendar_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+def nav_calendar_fill(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the daily NAV fact, in which prices are carried over weekends, holidays and gaps."""
-    return write_table(read_tables(spark, source_dir).daily_nav, new_folder(spark, "star"), "fact_nav")
+    return write_table(read_tables(spark, source_dir).daily_nav, output_dir or new_folder(spark, "star"), "fact_nav")
 
 
-def transactions_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+def transactions_clean(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Transactions with standard dates, types, identity-check states and amounts."""
-    return _valid_rows(spark, source_dir, "investor_transactions")
+    return _valid_rows(spark, source_dir, "investor_transactions", output_dir, strict)
 
 
-def performance_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+def performance_clean(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """The vendor's thirteen metrics as numbers, with flags on implausible ratios and expenses."""
-    schemes = _valid_rows(spark, source_dir, "scheme_performance")
+    schemes = _valid_rows(spark, source_dir, "scheme_performance", output_dir, strict)
     clean.warn_about_expenses(schemes)
     return schemes
 
@@ -50,7 +61,7 @@ def index_closes(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_tables(spark, source_dir).processed("benchmark_indices")
 
 
-def industry_months(spark: SparkSession, source_dir: str) -> DataFrame:
+def industry_months(spark: SparkSession, source_dir: str, *, strict: bool = False) -> DataFrame:
     """The industry's instalment and folio figures, lined up by validated month."""
-    tables = read_tables(spark, source_dir)
+    tables = FundTables(spark, RawSources(spark, source_dir), strict=strict)
     return industry.industry_months(tables.sip_months, tables.folio_months)

@@ -16,12 +16,12 @@ def nav_feed_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.feed_audit(feed.read_responses(RawSources(spark, source_dir)["nav_feed"]))
 
 
-def nav_feed_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+def nav_feed_extract(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one flat CSV extract per scheme from its latest good response; the rows written."""
-    return write_extracts(spark, RawSources(spark, source_dir)["nav_feed"], new_folder(spark, "feed"))
+    return write_extracts(spark, RawSources(spark, source_dir)["nav_feed"], output_dir or new_folder(spark, "feed"))
 
 
-def nav_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+def nav_feed_merge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the price history and merge the downloads into it; what happened to each price."""
     tables = read_tables(spark, source_dir)
-    return merge_feed(spark, tables.nav, tables.raw["nav_feed"], new_folder(spark, "prices"))
+    return merge_feed(spark, tables.nav, tables.raw["nav_feed"], output_dir or new_folder(spark, "prices"))

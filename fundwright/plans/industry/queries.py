@@ -47,18 +47,18 @@ def sip_vs_market(spark: SparkSession, source_dir: str) -> DataFrame:
     return industry.sip_vs_market(tables.sip_months, tables.closes)
 
 
-def category_flow_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_flow_matrix(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write net inflows by category and month in long and in wide form; the long form."""
-    folder = new_folder(spark, "flows")
+    folder = output_dir or new_folder(spark, "flows")
     cells = industry.category_flow_matrix(read_tables(spark, source_dir).category_flows)
     matrix = write_table(cells, folder, "category_flow_matrix")
     write_table(industry.category_flow_wide(matrix), folder, "category_flow_wide")
     return matrix
 
 
-def fiscal_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The eight categories with the largest net inflow in fiscal year 2025."""
-    return industry.fiscal_top_categories(read_tables(spark, source_dir).category_flows)
+def fiscal_top_categories(spark: SparkSession, source_dir: str, fiscal_year: int = 2025) -> DataFrame:
+    """The eight categories with the largest net inflow in a fiscal year, which ends in March."""
+    return industry.fiscal_top_categories(read_tables(spark, source_dir).category_flows, fiscal_year)
 
 
 def folio_growth(spark: SparkSession, source_dir: str) -> DataFrame:

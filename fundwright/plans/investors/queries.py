@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.operators import investors, positions
+from fundwright.operators.investors import EVERYONE, Segment
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
 from fundwright.tables import read_tables
@@ -16,9 +17,9 @@ def investor_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return investors.investor_cohorts(tables.transactions, tables.funds)
 
 
-def sip_continuity(spark: SparkSession, source_dir: str) -> DataFrame:
+def sip_continuity(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write regular investors, flagged if their instalments average over 35 days apart, and a summary."""
-    folder = new_folder(spark, "continuity")
+    folder = output_dir or new_folder(spark, "continuity")
     transactions = read_tables(spark, source_dir).transactions
     flagged = write_table(investors.sip_continuity(transactions), folder, "sip_continuity")
     write_table(investors.continuity_summary(flagged), folder, "continuity_summary")
@@ -35,24 +36,24 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return investors.cohort_retention(read_tables(spark, source_dir).transactions)
 
 
-def segment_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def segment_kpis(spark: SparkSession, source_dir: str, segment: Segment = EVERYONE) -> DataFrame:
     """The investor page's headline figures for every choice of state, age group and city tier."""
-    return investors.segment_kpis(read_tables(spark, source_dir).transactions)
+    return investors.segment_kpis(read_tables(spark, source_dir).transactions, segment)
 
 
-def top_sip_states(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_sip_states(spark: SparkSession, source_dir: str, segment: Segment = EVERYONE) -> DataFrame:
     """The twelve states that pay the most by instalment."""
-    return investors.top_sip_states(read_tables(spark, source_dir).transactions)
+    return investors.top_sip_states(read_tables(spark, source_dir).transactions, segment)
 
 
-def sip_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
+def sip_by_age(spark: SparkSession, source_dir: str, segment: Segment = EVERYONE) -> DataFrame:
     """Instalment sizes per age group: the mean, exact quartiles and box-plot whiskers."""
-    return investors.sip_by_age(read_tables(spark, source_dir).transactions)
+    return investors.sip_by_age(read_tables(spark, source_dir).transactions, segment)
 
 
-def monthly_volume_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_volume_by_type(spark: SparkSession, source_dir: str, segment: Segment = EVERYONE) -> DataFrame:
     """The number and value of transactions per month and type."""
-    return investors.monthly_volume_by_type(read_tables(spark, source_dir).transactions)
+    return investors.monthly_volume_by_type(read_tables(spark, source_dir).transactions, segment)
 
 
 def monthly_volume_dense(spark: SparkSession, source_dir: str) -> DataFrame:

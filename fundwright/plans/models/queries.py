@@ -11,18 +11,18 @@ from fundwright.sources.parquet_files import write_table
 from fundwright.tables import read_tables
 
 
-def sip_lapse_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def sip_lapse_model(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each regular investor's probability of stopping their instalments. Writes the model's quality."""
     predictions = lapse.predict_lapses(read_tables(spark, source_dir).transactions)
-    write_table(lapse.quality(predictions), new_folder(spark, "models"), "sip_lapse_quality")
+    write_table(lapse.quality(predictions), output_dir or new_folder(spark, "models"), "sip_lapse_quality")
     return predictions
 
 
-def risk_grade_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def risk_grade_model(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each scheme's risk grade as learned from price behaviour. Writes the held-out accuracy."""
     tables = read_tables(spark, source_dir)
     predictions = risk_grades.predict_grades(tables.returns, tables.performance)
-    write_table(risk_grades.accuracy(predictions), new_folder(spark, "models"), "risk_grade_accuracy")
+    write_table(risk_grades.accuracy(predictions), output_dir or new_folder(spark, "models"), "risk_grade_accuracy")
     return predictions
 
 

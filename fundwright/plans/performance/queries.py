@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.jobs.dashboard import CHARTED_SCHEMES
 from fundwright.jobs.performance import TRACKED_SCHEMES, run_performance_analytics
 from fundwright.operators import comparison, distributions, market, performance, scorecard
+from fundwright.operators.comparison import Scheme
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
 from fundwright.tables import read_tables
 
 
-def fund_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+def fund_scorecard(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Run the performance job; its growth, ratios, regression, drawdown and score per scheme."""
-    return run_performance_analytics(spark, source_dir, new_folder(spark, "performance"))["fund_scorecard"]
+    folder = output_dir or new_folder(spark, "performance")
+    return run_performance_analytics(spark, source_dir, folder, strict=strict)["fund_scorecard"]
 
 
-def market_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+def market_alignment(spark: SparkSession, source_dir: str, *, strict: bool = False) -> DataFrame:
     """Which listed schemes have a price on every market date and can thus be ranked."""
     tables = read_tables(spark, source_dir)
-    return market.market_alignment(tables.nav, tables.funds, tables.closes)
+    return market.market_alignment(tables.nav, tables.funds, tables.closes, strict=strict)
 
 
 def aligned_returns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,33 +93,36 @@ def score_weight_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
     return scorecard.weight_sensitivity(tables.metrics, rows=tables.scheme_count)
 
 
-def _leaders_and_window(spark: SparkSession, source_dir: str) -> tuple[list[comparison.Scheme], DataFrame]:
+def _leaders_and_window(spark: SparkSession, source_dir: str, strict: bool) -> tuple[list[Scheme], DataFrame]:
     tables = read_tables(spark, source_dir)
     leaders = comparison.best_scored(tables.scorecard, TRACKED_SCHEMES)
-    return leaders, comparison.common_window(tables.nav, tables.closes, leaders)
+    return leaders, comparison.common_window(tables.nav, tables.closes, leaders, strict=strict)
 
 
-def common_window(spark: SparkSession, source_dir: str) -> DataFrame:
+def common_window(spark: SparkSession, source_dir: str, *, strict: bool = False) -> DataFrame:
     """The prices of the five best schemes and the two indices over their last three common years."""
-    _, window = _leaders_and_window(spark, source_dir)
+    _, window = _leaders_and_window(spark, source_dir, strict)
     return window
 
 
-def rebased_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+def rebased_comparison(spark: SparkSession, source_dir: str, *, strict: bool = False) -> DataFrame:
     """The series of `common_window` from 100, in long form with scheme codes and names."""
-    return comparison.rebased(common_window(spark, source_dir))
+    return comparison.rebased(common_window(spark, source_dir, strict=strict))
 
 
-def top_funds_rebased(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_funds_rebased(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Write the series of `rebased_comparison`; the same values as one wide table."""
-    leaders, window = _leaders_and_window(spark, source_dir)
-    long_form = write_table(comparison.rebased(window), new_folder(spark, "comparison"), "rebased_comparison")
+    leaders, window = _leaders_and_window(spark, source_dir, strict)
+    folder = output_dir or new_folder(spark, "comparison")
+    long_form = write_table(comparison.rebased(window), folder, "rebased_comparison")
     return comparison.rebased_table(long_form, leaders, places=TRACKED_SCHEMES)
 
 
-def tracking_error(spark: SparkSession, source_dir: str) -> DataFrame:
+def tracking_error(spark: SparkSession, source_dir: str, *, strict: bool = False) -> DataFrame:
     """How far the five best schemes stray from each index, and by how much they beat it."""
-    return comparison.tracking_error(common_window(spark, source_dir))
+    return comparison.tracking_error(common_window(spark, source_dir, strict=strict))
 
 
 def indexed_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,7 +132,8 @@ def indexed_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return comparison.indexed_history(tables.nav, tables.closes, leaders)
 
 
-def trailing_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The five schemes with the best reported return against the indices over three years."""
+def trailing_comparison(spark: SparkSession, source_dir: str, schemes: Sequence[int] | None = None) -> DataFrame:
+    """Chosen schemes, or else the five with the best reported return, against the indices over three years."""
     tables = read_tables(spark, source_dir)
-    return comparison.trailing_comparison(tables.nav, tables.closes, comparison.best_reported(tables.performance))
+    shortlist = comparison.best_reported(tables.performance) if schemes is None else list(map(Scheme, schemes))
+    return comparison.trailing_comparison(tables.nav, tables.closes, shortlist)

@@ -11,10 +11,10 @@ from fundwright.sources.raw import RawSources, landed_as_csv
 from fundwright.tables import FundTables, read_tables
 
 
-def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_profile(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the ten extracts as CSV and profile them: shape, missing cells and repeated rows."""
     with landed_as_csv(spark, source_dir) as raw_dir:
-        return profile_sources(spark, raw_dir, new_folder(spark, "profile"))["source_profile"]
+        return profile_sources(spark, raw_dir, output_dir or new_folder(spark, "profile"))["source_profile"]
 
 
 def source_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,11 +63,11 @@ def constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return constraints.constraint_audit(_star_tables(tables, star.fact_transactions(tables.transactions)))
 
 
-def foreign_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def foreign_key_audit(spark: SparkSession, source_dir: str, *, strict: bool = False) -> DataFrame:
     """Fact rows whose scheme or date is missing from its dimension, before any quarantine."""
     tables = FundTables(spark, RawSources(spark, source_dir).require())
     built = _star_tables(tables, star.keyed_transactions(tables.transactions))
-    return constraints.foreign_key_audit({**built, "dim_date": star.dim_date(tables.raw)})
+    return constraints.foreign_key_audit({**built, "dim_date": star.dim_date(tables.raw)}, strict=strict)
 
 
 def coverage_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,27 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from fundwright.jobs import refresh, summary
 from fundwright.jobs.dashboard import export_dashboard
 from fundwright.operators import exploration, screens
+from fundwright.operators.screens import ALL_FUNDS, FundFilter
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
 from fundwright.sources.raw import landed_as_csv
 from fundwright.tables import read_tables
 
 
-def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, skip_profile: bool = False
+) -> DataFrame:
     """Land the ten extracts as CSV, then profile, load, analyse and report; the rows per output."""
+    folder = output_dir or new_folder(spark, "refresh")
     with landed_as_csv(spark, source_dir) as raw_dir:
-        return refresh.full_refresh(spark, raw_dir, new_folder(spark, "refresh"))
+        return refresh.full_refresh(spark, raw_dir, folder, skip_profile=skip_profile)
 
 
-def dashboard_export(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the tables behind the four dashboard pages; the rows in each."""
-    return export_dashboard(spark, source_dir, new_folder(spark, "dashboard"))
+    return export_dashboard(spark, source_dir, output_dir or new_folder(spark, "dashboard"))
 
 
-def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def executive_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the final report's headline figures, as one row."""
     figures = summary.executive_summary(read_tables(spark, source_dir))
-    return write_table(figures, new_folder(spark, "report"), "executive_summary")
+    return write_table(figures, output_dir or new_folder(spark, "report"), "executive_summary")
 
 
 def leaderboards(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,15 +39,21 @@ def leaderboards(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary.leaderboards(read_tables(spark, source_dir))
 
 
-def fund_screen(spark: SparkSession, source_dir: str) -> DataFrame:
+def master_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All of the vendor's figures, under the master's name, house, category and plan where it has them."""
+    tables = read_tables(spark, source_dir)
+    return screens.with_master_labels(tables.performance, tables.funds)
+
+
+def fund_screen(spark: SparkSession, source_dir: str, choice: FundFilter = ALL_FUNDS) -> DataFrame:
     """The vendor's figures under the master's names, beside the scorecard's results."""
     tables = read_tables(spark, source_dir)
-    return screens.fund_screen(tables.performance, tables.funds, tables.scorecard)
+    return screens.fund_screen(tables.performance, tables.funds, tables.scorecard, choice)
 
 
-def scorecard_screen(spark: SparkSession, source_dir: str) -> DataFrame:
+def scorecard_screen(spark: SparkSession, source_dir: str, choice: FundFilter = ALL_FUNDS) -> DataFrame:
     """The scorecard as the dashboard lists it: its main columns, best score first."""
-    return screens.scorecard_screen(read_tables(spark, source_dir).scorecard)
+    return screens.scorecard_screen(read_tables(spark, source_dir).scorecard, choice)
 
 
 def exploratory_tables(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.jobs.risk import recommend, run_risk_analytics
@@ -10,14 +12,14 @@ from fundwright.runtime import new_folder
 from fundwright.tables import read_tables
 
 
-def risk_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def risk_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the risk and investor job; its 95% value at risk and tail loss per scheme."""
-    return run_risk_analytics(spark, source_dir, new_folder(spark, "risk"))["risk_report"]
+    return run_risk_analytics(spark, source_dir, output_dir or new_folder(spark, "risk"))["risk_report"]
 
 
-def fund_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The three schemes with the best Sharpe ratio for each risk appetite."""
-    return recommend(spark, source_dir)
+def fund_recommendations(spark: SparkSession, source_dir: str, risk_appetite: str | None = None) -> DataFrame:
+    """The three schemes with the best Sharpe ratio for one risk appetite, or for each."""
+    return recommend(spark, source_dir, risk_appetite)
 
 
 def daily_returns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,10 +27,10 @@ def daily_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_tables(spark, source_dir).returns
 
 
-def rolling_sharpe(spark: SparkSession, source_dir: str) -> DataFrame:
+def rolling_sharpe(spark: SparkSession, source_dir: str, schemes: Sequence[int] | None = None) -> DataFrame:
     """Each scheme's annualised Sharpe ratio over a moving window of 90 returns."""
     tables = read_tables(spark, source_dir)
-    return risk.rolling_sharpe(tables.returns, tables.funds)
+    return risk.rolling_sharpe(tables.returns, tables.funds, schemes)
 
 
 def sharpe_by_scheme(spark: SparkSession, source_dir: str) -> DataFrame:

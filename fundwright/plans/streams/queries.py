@@ -15,31 +15,32 @@ def _arrivals(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
     return read_arrivals(spark, dataset, RawSources(spark, source_dir).path(dataset))
 
 
-def stream_nav_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_nav_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Observed prices, kept current as rows, corrections and withdrawals stream in."""
-    return prices.upsert_nav(_arrivals(spark, source_dir, "nav_history"), new_folder(spark, "nav")).finish()
+    raw = _arrivals(spark, source_dir, "nav_history")
+    return prices.upsert_nav(raw, output_dir or new_folder(spark, "nav")).finish()
 
 
-def stream_feed_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_feed_quotes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each scheme's newest quote, kept current from the stream of landed responses."""
-    quotes = prices.track_quotes(_arrivals(spark, source_dir, "nav_feed"), new_folder(spark, "quotes"))
+    quotes = prices.track_quotes(_arrivals(spark, source_dir, "nav_feed"), output_dir or new_folder(spark, "quotes"))
     return quotes.finish().drop("fetched_at")
 
 
-def stream_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_monthly_volume(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The monthly transaction volume by type, kept current as transactions stream in."""
     raw = _arrivals(spark, source_dir, "investor_transactions")
-    return transactions.track_monthly_volume(raw, new_folder(spark, "volume")).finish()
+    return transactions.track_monthly_volume(raw, output_dir or new_folder(spark, "volume")).finish()
 
 
-def stream_scheme_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_scheme_flows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each scheme's daily money and unit flows, from streaming transactions priced against the history."""
     raw = _arrivals(spark, source_dir, "investor_transactions")
     price_lists = read_tables(spark, source_dir).prices
-    return transactions.track_scheme_flows(raw, price_lists, new_folder(spark, "flows")).finish()
+    return transactions.track_scheme_flows(raw, price_lists, output_dir or new_folder(spark, "flows")).finish()
 
 
-def stream_sip_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_sip_streaks(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each investor's unbroken runs of instalments, kept current as transactions stream in."""
     raw = _arrivals(spark, source_dir, "investor_transactions")
-    return transactions.track_sip_streaks(raw, new_folder(spark, "streaks")).finish()
+    return transactions.track_sip_streaks(raw, output_dir or new_folder(spark, "streaks")).finish()

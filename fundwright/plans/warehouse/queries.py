@@ -12,9 +12,11 @@ from fundwright.sources.raw import RawSources
 from fundwright.tables import read_tables
 
 
-def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_load(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Load, check and publish all sixteen tables; the rows built, quarantined and stored for each."""
-    return load_warehouse(spark, source_dir, new_folder(spark, "warehouse"))
+    return load_warehouse(spark, source_dir, output_dir or new_folder(spark, "warehouse"), strict=strict)
 
 
 def dim_fund(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -27,10 +29,10 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.dim_date(RawSources(spark, source_dir).require(star.PERIOD_COLUMNS))
 
 
-def fact_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_transactions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the transaction fact, in which every cleaned row has a gap-free id in file order."""
     fact = star.fact_transactions(read_tables(spark, source_dir).transactions)
-    return write_table(fact, new_folder(spark, "star"), "fact_transactions")
+    return write_table(fact, output_dir or new_folder(spark, "star"), "fact_transactions")
 
 
 def fact_performance(spark: SparkSession, source_dir: str) -> DataFrame:

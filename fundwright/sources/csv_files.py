@@ -57,10 +57,10 @@ def find_csv_tables(spark: SparkSession, folder: str) -> dict[str, str]:
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names exactly as written, repeats included; none if the table is an empty file."""
     files = FileSystem(spark, path)
-    first = next((file for file in files.data_files(path) if file.size), None)
+    first = files.first_data_file(path)
     if first is None:
         return []
-    with closing(files.lines(first.path)) as lines:
+    with closing(files.lines(first)) as lines:
         records = csv.reader(line.removeprefix(_BYTE_ORDER_MARK) for line in lines)
         return next((record for record in records if record), [])
 
@@ -111,11 +111,11 @@ def _with_file_order(cells: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(frame: DataFrame, folder: str, file_name: str) -> str:
+def write_csv(frame: DataFrame, folder: str, file_name: str, **options: object) -> str:
     """Replace the table `file_name` in `folder` and return its path.
 
     Dates are written as yyyy-MM-dd. The part files of a sorted frame hold its rows in name order.
     """
     path = f"{folder}/{file_name}"
-    frame.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    frame.write.mode("overwrite").options(**WRITE_OPTIONS, **options).csv(path)
     return path

@@ -3,21 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
-class DataFile:
-    """A file's location, size in bytes and time of last change."""
-
-    path: str
-    size: int
-    modified: int
-
-
 class FileSystem:
     """The Hadoop file system that holds `location`: local, HDFS or an object store."""
 
@@ -43,12 +33,12 @@ class FileSystem:
         names = (status.getPath().getName() for status in self.hadoop.listStatus(self.path(folder)))
         return sorted(name for name in names if _visible(name))
 
-    def data_files(self, location: str) -> Iterator[DataFile]:
-        """The file at `location`, or the visible files directly inside it if it is a folder."""
+    def first_data_file(self, location: str) -> str | None:
+        """The file at `location`, or a visible file in that folder. Empty files don't count."""
         for status in self.hadoop.listStatus(self.path(location)):
-            path = status.getPath().toString()
-            if status.isFile() and _visible(path.rpartition("/")[2]):
-                yield DataFile(path, status.getLen(), status.getModificationTime())
+            if status.isFile() and status.getLen() and _visible(status.getPath().getName()):
+                return status.getPath().toString()
+        return None
 
     def lines(self, location: str) -> Iterator[str]:
         """The lines of a UTF-8 file, fetched one at a time."""

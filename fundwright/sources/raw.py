@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.errors import SourceError
-from fundwright.runtime import concurrently, scratch_folder
+from fundwright.runtime import concurrently, parallelism, scratch_folder
 from fundwright.sources import csv_files
 from fundwright.sources.filesystem import FileSystem
 from fundwright.sources.schemas import DATASETS, EXTRACTS
 
-# One task reads a whole multi-line CSV file, so landed files are kept small.
-ROWS_PER_LANDED_FILE = 100_000
+# One task reads a whole multi-line CSV file. Within these limits, a table is landed as a file per task.
+_FEWEST_ROWS_PER_FILE = 50_000
+_MOST_ROWS_PER_FILE = 2_000_000
 
 
 class RawSources:
@@ -57,8 +58,8 @@ def land_as_csv(spark: SparkSession, source_dir: str, raw_dir: str) -> None:
     """Export the ten extracts in `source_dir` to `raw_dir` as numbered CSV tables, value for value."""
 
     def land(name: str, table: DataFrame) -> None:
-        writer = table.write.mode("overwrite").options(**csv_files.WRITE_OPTIONS)
-        writer.option("maxRecordsPerFile", ROWS_PER_LANDED_FILE).csv(f"{raw_dir}/{csv_files.numbered_name(name)}")
+        rows_per_file = min(max(table.count() // parallelism(spark), _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
+        csv_files.write_csv(table, raw_dir, csv_files.numbered_name(name), maxRecordsPerFile=rows_per_file)
 
     tables = RawSources(spark, source_dir).require()
     concurrently(spark, {name: partial(land, name, table) for name, table in tables.items()})
@@ -66,7 +67,10 @@ def land_as_csv(spark: SparkSession, source_dir: str, raw_dir: str) -> None:
 
 @contextmanager
 def landed_as_csv(spark: SparkSession, source_dir: str) -> Iterator[str]:
-    """A scratch folder that holds the extracts of `source_dir` as CSV for the length of a `with` block."""
+    """A folder with the extracts as CSV: `source_dir` if it has any, or else a scratch copy of it."""
+    if csv_files.find_csv_tables(spark, source_dir).keys() & EXTRACTS.keys():
+        yield source_dir
+        return
     with scratch_folder(spark, "landing") as raw_dir:
         land_as_csv(spark, source_dir, raw_dir)
         yield raw_dir

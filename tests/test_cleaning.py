@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
+import math
+import random
+import re
+from contextlib import suppress
+from datetime import date, datetime
 
 import pytest
 
@@ -64,6 +68,40 @@ def test_numbers_are_finite_ascii_decimals(read):
     assert read(parsing.parse_number("cell"), expected) == expected
 
 
+def garbled(spellings: list[str]) -> set[str]:
+    """The spellings with every single edit, and with thousands of random double and triple edits."""
+    draw, noise = random.Random(6), ["", *"0139-+.,: \tTeEdfxp\x01é"]
+
+    def edits(cell: str) -> list[str]:
+        return [cell[:n] + new + cell[n + cut :] for n in range(len(cell) + 1) for new in noise for cut in (0, 1)]
+
+    once = [edited for spelling in spellings for edited in edits(spelling)]
+    twice = [edited for cell in once for edited in draw.sample(edits(cell), 6)]
+    return {*once, *twice, *(draw.choice(edits(cell)) for cell in twice)}
+
+
+def test_garbled_dates_are_read_as_python_reads_them(read):
+    def expected(cell):
+        if re.fullmatch(r"\d{4}-\d\d-\d\d|\d\d-\d\d-\d{4}", cell.strip()):
+            for layout in ("%Y-%m-%d", "%m-%d-%Y", "%d-%m-%Y"):
+                with suppress(ValueError):
+                    return datetime.strptime(cell.strip(), layout).date()
+        return None
+
+    cells = garbled(["2024-01-19", "2023-02-28", "12-11-2024", "0999-10-31"])
+    assert read(parsing.parse_date("cell"), cells) == {cell: expected(cell) for cell in cells}
+
+
+def test_garbled_numbers_are_read_as_python_reads_them(read):
+    def expected(cell):
+        with suppress(ValueError):
+            return float(cell) if math.isfinite(float(cell)) else None
+        return None
+
+    cells = garbled(["12.50", "1e99", "0x1p3", "7"]) | {"9" * 299, "9" * 305, "9" * 400}
+    assert read(parsing.parse_number("cell"), cells) == {cell: expected(cell) for cell in cells}
+
+
 def test_whole_part_is_exact_up_to_the_largest_bigint(read):
     expected = {"12.9": 12, "-12.9": -12, "9007199254740993": 2**53 + 1, str(2**63 - 1): 2**63 - 1, str(2**63): None}
     assert read(parsing.whole_part(parsing.parse_number("cell"), "cell"), expected) == expected

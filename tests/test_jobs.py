@@ -228,6 +228,7 @@ def test_a_refresh_starts_over_after_a_full_run_or_a_change_of_input(spark, tmp_
             calls.append("stopped")
         return calls
 
+    (tmp_path / "01_fund_master.csv").write_text("code\n")
     monkeypatch.setattr(refresh, "STAGES", {stage: stub(stage) for stage in refresh.STAGES})
     assert stages_run() == ["profile", "load", "analytics", "stopped"]
     assert stages_run() == ["stopped"]

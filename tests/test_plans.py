@@ -11,6 +11,7 @@ from fundwright.plans.catalog import all_queries
 from fundwright.tables import read_tables
 
 PAIRING_OR_PYTHON = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
+JIT_METHOD_LIMIT = 8000
 
 
 @pytest.fixture
@@ -88,3 +89,9 @@ def test_a_shortlist_is_pushed_down_to_the_price_scan(tables, plan_of):
 def test_recommendations_are_cut_to_the_top_few_before_the_shuffle(tables, plan_of):
     plan = plan_of(risk.recommend_funds(risk.sharpe_by_scheme(tables.returns, tables.performance)))
     assert re.search("WindowGroupLimit .*, 3, Partial", plan)
+
+
+@pytest.mark.parametrize("output", ["rows", "rejects"])
+def test_the_widest_cleaner_generates_methods_that_the_jvm_will_compile(tables, plan_of, output):
+    code = plan_of(getattr(tables.cleaned("investor_transactions"), output), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_METHOD_LIMIT
