@@ -1,7 +1,7 @@
 """Investor behaviour: cohorts, instalment continuity and the figures per customer segment.
 
 A pooled platform account can hold a large share of all transactions. Nothing here gathers an
-investor's rows in one task: they are first reduced to one row per day, month or scheme.
+investor's rows in one task: they are first reduced to one entry per day, month or scheme.
 """
 
 from __future__ import annotations
@@ -100,24 +100,24 @@ def sip_continuity(
 ) -> DataFrame:
     """Regular SIP investors, marked 'At-risk' if their mean gap is over `max_gap_days`.
 
-    Rows count, not dates: a second instalment on one day adds a gap of 0.
+    Rows count, not dates: a second instalment on one day adds a gap of 0. The longest gap needs
+    only the set of dates, which the calendar bounds.
     """
+    first, last = "dates[0]", "element_at(dates, -1)"
     return (
         instalments(transactions)
-        .groupBy("investor_id", "transaction_date")
-        .agg(*exprs("count(*) AS paid"))
-        .selectExpr("*", "lag(transaction_date) OVER (PARTITION BY investor_id ORDER BY transaction_date) AS previous")
-        .groupBy("investor_id")
-        .agg(
-            *exprs(
-                "sum(paid) AS sip_transaction_count",
-                "min(transaction_date) AS first_sip_date",
-                "max(transaction_date) AS last_sip_date",
-                "try_divide(datediff(max(transaction_date), min(transaction_date)), sum(paid) - 1) AS avg_gap_days",
-                "coalesce(max(datediff(transaction_date, previous)), 0) AS max_gap_days",
-            )
+        # Collecting makes Spark sort by the keys, and ids with a common prefix sort faster behind a hash.
+        .groupBy(*exprs("xxhash64(investor_id)", "investor_id"))
+        .agg(*exprs("count(*) AS paid", "sort_array(collect_set(transaction_date)) AS dates"))
+        .where(f"paid >= {min_instalments}")
+        .selectExpr(
+            "investor_id",
+            "paid AS sip_transaction_count",
+            f"{first} AS first_sip_date",
+            f"{last} AS last_sip_date",
+            f"try_divide(datediff({last}, {first}), paid - 1) AS avg_gap_days",
+            "coalesce(array_max(transform(dates, (day, i) -> datediff(get(dates, i + 1), day))), 0) AS max_gap_days",
         )
-        .where(f"sip_transaction_count >= {min_instalments}")
         .selectExpr("*", f"IF(avg_gap_days > {max_gap_days}, 'At-risk', 'Continuing') AS continuity_status")
     )
 

@@ -11,19 +11,24 @@ from fundwright.functions.sql import exprs
 from fundwright.runtime import Measured, broadcast_bytes, measure, parallelism
 
 
-def lookup(facts: DataFrame, table: Measured, keys: Sequence[str], *, spread_by: str, how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: Measured, keys: Sequence[str], *, spread_by: str | None, how: str = "inner"
+) -> DataFrame:
     """Inner- or left-join `facts` to `table` without sending all rows of a hot key to one task.
 
     A table whose measured size allows it is broadcast. Otherwise each key with more than one
     task's share of the facts is salted by a hash of `spread_by`, an expression that varies within
     a key, and only the table rows of those keys are repeated. The salt depends on the data alone,
-    so a retried task sends its rows to the same place.
+    so a retried task sends its rows to the same place. Pass None if no key can be hot, which saves
+    the pass that counts them.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, got {how!r}")
     keys = list(keys)
     if table.bytes <= broadcast_bytes(facts.sparkSession):
         return facts.join(F.broadcast(table.frame), keys, how)
+    if spread_by is None:
+        return facts.join(table.frame.hint("merge"), keys, how)
 
     tasks = parallelism(facts.sparkSession)
     hot = F.broadcast(_hot_keys(facts, keys, tasks))

@@ -21,8 +21,8 @@ from fundwright.runtime import Measured
 MIN_HOLDING_DAYS = 30
 GROWTH_FACTOR_RANGE = (0.01, 100.0)
 
-_MAX_NEWTON_STEPS = 60
-_NEWTON_TOLERANCE = 1e-9
+_MAX_NEWTON_STEPS = 30
+_NEWTON_TOLERANCE = 1e-7
 
 
 def investor_positions(transactions: DataFrame, prices: Measured) -> DataFrame:
@@ -81,7 +81,9 @@ def sip_xirr(transactions: DataFrame, prices: Measured) -> DataFrame:
             )
         )
         .selectExpr("*", "datediff(last_nav_date, transaction_date) AS days")
-        .groupBy("investor_id", "amfi_code")
+        # Partial lists would hold a flow or two each, and cost more to shuffle than the rows.
+        .repartition("amfi_code", "investor_id")
+        .groupBy("amfi_code", "investor_id")
         .agg(
             *exprs(
                 "sum(paid) AS instalments",
@@ -89,6 +91,7 @@ def sip_xirr(transactions: DataFrame, prices: Measured) -> DataFrame:
                 "max(last_nav_date) AS valuation_date",
                 "sum(amount * gain) AS value_inr",
                 "max(days) AS days_held",
+                f"sum(double(amount) * days) / sum(amount) / {double(DAYS_PER_YEAR)} AS mean_years",
                 f"collect_list(struct(days / {double(DAYS_PER_YEAR)} AS years, double(amount) AS amount)) AS flows",
             )
         )
@@ -96,7 +99,8 @@ def sip_xirr(transactions: DataFrame, prices: Measured) -> DataFrame:
     lowest, highest = map(double, GROWTH_FACTOR_RANGE)
     solved = with_computed(plans, {"growth": f"IF(days_held >= {MIN_HOLDING_DAYS}, exp({_log_growth()}), NULL)"})
     return solved.selectExpr(
-        "* EXCEPT (days_held, flows, growth)",
+        "investor_id",
+        "* EXCEPT (investor_id, days_held, mean_years, flows, growth)",
         f"IF(growth BETWEEN {lowest} AND {highest}, growth, NULL) AS annual_growth_factor",
     )
 
@@ -105,19 +109,23 @@ def _log_growth() -> str:
     """Newton's method for x = ln g on ln(sum of amount * exp(years * x)) = ln(value_inr).
 
     The left side rises with x, is convex and is nearly straight, so the method converges from any
-    start, usually in four steps. x is held just outside the reported range to prevent overflow.
+    start, usually in three steps, and leaves an error of about the square of its last step. x is
+    held just outside the reported range to prevent overflow.
     """
     floor, ceiling = (double(math.log(bound) + margin) for bound, margin in zip(GROWTH_FACTOR_RANGE, (-1, 1)))
+
+    def held(x: str) -> str:
+        return f"greatest({floor}, least({ceiling}, {x}))"
+
     grown = "flow.amount * exp(flow.years * guess.x)"
     improved = f"""aggregate(
         flows,
         struct(0D AS total, 0D AS slope),
         (sums, flow) -> struct(sums.total + {grown} AS total, sums.slope + flow.years * {grown} AS slope),
-        sums -> greatest({floor}, least({ceiling},
-            guess.x - ln(try_divide(sums.total, value_inr)) * try_divide(sums.total, sums.slope))))"""
+        sums -> {held("guess.x - ln(try_divide(sums.total, value_inr)) * try_divide(sums.total, sums.slope)")})"""
     return f"""aggregate(
         sequence(1, {_MAX_NEWTON_STEPS}),
-        struct(0D AS x, 1D AS previous),
+        struct({held("try_divide(ln(value_inr / invested_inr), mean_years)")} AS x, double(NULL) AS previous),
         (guess, step) -> IF(abs(guess.x - guess.previous) < {double(_NEWTON_TOLERANCE)},
                             guess, struct({improved} AS x, guess.x AS previous)),
         guess -> guess.x)"""
@@ -136,7 +144,7 @@ def scheme_flows(transactions: DataFrame, prices: Measured) -> DataFrame:
             )
         )
     )
-    priced = lookup(days, prices, ["amfi_code"], spread_by="transaction_date", how="left").selectExpr(
+    priced = lookup(days, prices, ["amfi_code"], spread_by=None, how="left").selectExpr(
         *days.columns, f"IF(transaction_date <= last_nav_date, {price_on('transaction_date')}, NULL) AS nav"
     )
     return _with_net_flows(priced)

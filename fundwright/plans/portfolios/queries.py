@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwright.operators import portfolios
+from fundwright.operators import overlap, portfolios
 from fundwright.operators.positions import investor_positions
 from fundwright.tables import read_tables
 
@@ -24,10 +24,10 @@ def investor_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
 def portfolio_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of their portfolios two schemes of the same fund house have in common."""
     tables = read_tables(spark, source_dir)
-    return portfolios.portfolio_overlap(tables.holdings, tables.funds)
+    return overlap.portfolio_overlap(tables.holdings, tables.funds)
 
 
 def overlap_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each house's look-alike schemes in groups, so that a shortlist needn't hold one portfolio twice."""
     tables = read_tables(spark, source_dir)
-    return portfolios.overlap_groups(tables.holdings, tables.funds)
+    return overlap.overlap_groups(tables.holdings, tables.funds)

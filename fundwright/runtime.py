@@ -39,8 +39,9 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured size at which a lookup table is still broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
+    """The largest measured size at which a lookup table is broadcast, unless the session has that off."""
+    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return int(spark.conf.get(BROADCAST_BYTES, "-1" if switched_off else str(64 << 20)))
 
 
 def parallelism(spark: SparkSession) -> int:

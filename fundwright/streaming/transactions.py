@@ -1,8 +1,9 @@
-"""Streams of raw transactions. Each batch goes through the batch cleaner and operators."""
+"""Streams of raw transactions, through the same cleaner and operators as the batch jobs.
 
-from __future__ import annotations
+All three leave out the same invalid rows, so only the volume stream keeps a quarantine of them.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,15 +19,8 @@ FLOW_SCHEMA = """amfi_code BIGINT, transaction_date DATE, transaction_count BIGI
                  redemptions_inr BIGINT, net_inflow_inr BIGINT, nav DOUBLE, net_units DOUBLE"""
 STREAK_SCHEMA = "investor_id STRING, streak_start DATE, streak_end DATE, instalments BIGINT, total_amount_inr BIGINT"
 
-
-def _track(
-    raw: DataFrame, table: UpsertTable, sum_up: Callable[[DataFrame], DataFrame], every: str | None
-) -> LiveTable:
-    def changes_of(batch: DataFrame) -> Changes:
-        cleaned = clean_transactions(batch)
-        return Changes(sum_up(cleaned.rows), cleaned.rejects)
-
-    return keep_current(raw, table, changes_of, every)
+# Spark prunes no columns across a micro-batch's boundary, so the others are dropped before it.
+_ESSENTIALS = ("investor_id", "amfi_code", "transaction_date", "transaction_type", "amount_inr")
 
 
 def _merge_volumes(volumes: DataFrame) -> DataFrame:
@@ -42,7 +36,12 @@ def volume_table(spark: SparkSession, table_dir: str) -> UpsertTable:
 
 def track_monthly_volume(raw: DataFrame, table_dir: str, every: str | None = None) -> LiveTable:
     """Keep the number and value of transactions per month and type; a late row counts in its own month."""
-    return _track(raw, volume_table(raw.sparkSession, table_dir), investors.monthly_volume_by_type, every)
+
+    def changes_of(batch: DataFrame) -> Changes:
+        cleaned = clean_transactions(batch)
+        return Changes(investors.monthly_volume_by_type(cleaned.rows), cleaned.rejects)
+
+    return keep_current(raw, volume_table(raw.sparkSession, table_dir), changes_of, every)
 
 
 def flow_table(spark: SparkSession, table_dir: str) -> UpsertTable:
@@ -53,7 +52,8 @@ def flow_table(spark: SparkSession, table_dir: str) -> UpsertTable:
 def track_scheme_flows(raw: DataFrame, prices: Measured, table_dir: str, every: str | None = None) -> LiveTable:
     """Keep each scheme's daily money and unit flows, priced against the fixed price lists `prices`."""
     table = flow_table(raw.sparkSession, table_dir)
-    return _track(raw, table, lambda transactions: positions.scheme_flows(transactions, prices), every)
+    valid = clean_transactions(raw).rows.select(*_ESSENTIALS)
+    return keep_current(valid, table, lambda batch: Changes(positions.scheme_flows(batch, prices)), every)
 
 
 def streak_table(spark: SparkSession, table_dir: str) -> UpsertTable:
@@ -63,4 +63,6 @@ def streak_table(spark: SparkSession, table_dir: str) -> UpsertTable:
 
 def track_sip_streaks(raw: DataFrame, table_dir: str, every: str | None = None) -> LiveTable:
     """Keep each investor's unbroken runs of instalments. A late row can join two runs into one."""
-    return _track(raw, streak_table(raw.sparkSession, table_dir), investors.sip_streaks, every)
+    table = streak_table(raw.sparkSession, table_dir)
+    valid = clean_transactions(raw).rows.select(*_ESSENTIALS)
+    return keep_current(valid, table, lambda batch: Changes(investors.sip_streaks(batch)), every)

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from fundwright.operators import portfolios
+from fundwright.operators import overlap, portfolios
 from tests.helpers import day, frame, rows
 
 
@@ -57,16 +57,16 @@ def random_house():
 
 
 def test_overlap_is_the_same_when_popular_stocks_are_split_into_blocks(spark, monkeypatch, random_house):
-    monkeypatch.setattr(portfolios, "_HOLDERS_PER_BLOCK", 7)
+    monkeypatch.setattr(overlap, "_HOLDERS_PER_BLOCK", 7)
     held, houses, overlaps = random_house
-    result = portfolios.portfolio_overlap(holdings_frame(spark, held), funds_frame(spark, houses))
+    result = overlap.portfolio_overlap(holdings_frame(spark, held), funds_frame(spark, houses))
     assert rows(result, "code_a", "code_b", "overlap_pct") == [(*pair, overlaps[pair]) for pair in sorted(overlaps)]
 
 
 @pytest.mark.parametrize("threshold", [50, 70])
 def test_overlap_groups_equal_a_search_of_all_pairs(spark, random_house, threshold):
     held, houses, overlaps = random_house
-    links = [pair for pair, overlap in overlaps.items() if overlap >= threshold]
+    links = [pair for pair, shared in overlaps.items() if shared >= threshold]
     groups = {code: {code} for code in houses}
     for a, b in links:
         groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
@@ -74,5 +74,5 @@ def test_overlap_groups_equal_a_search_of_all_pairs(spark, random_house, thresho
         (code, house, min(groups[code]), len(groups[code]), sum(code in link for link in links))
         for code, house in houses.items()
     ]
-    result = portfolios.overlap_groups(holdings_frame(spark, held), funds_frame(spark, houses), threshold)
+    result = overlap.overlap_groups(holdings_frame(spark, held), funds_frame(spark, houses), threshold)
     assert rows(result) == expected
