@@ -74,12 +74,11 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a new folder for the length of a `with` block, and remove that folder afterwards."""
     folder = new_folder(spark, label)
     files = FileSystem(spark, folder)
-    made = files.path(folder)
-    files.hadoop.mkdirs(made)
+    files.make_folder(folder)
     try:
         yield folder
     finally:
-        files.hadoop.delete(made, True)
+        files.hadoop.delete(files.path(folder), True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

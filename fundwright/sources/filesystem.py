@@ -26,6 +26,9 @@ class FileSystem:
         """The absolute URI, in which two spellings of one location are equal."""
         return self.hadoop.makeQualified(self.path(location)).toString()
 
+    def make_folder(self, location: str) -> None:
+        self.hadoop.mkdirs(self.path(location))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in `folder`, without those that Spark treats as hidden."""
         if not self.exists(folder):

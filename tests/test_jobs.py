@@ -17,7 +17,7 @@ from fundwright.sources.raw import land_as_csv
 from fundwright.sources.versions import Versions
 from tests.compare import assert_matches_definition
 from tests.helpers import day, frame, nav_frame, raw, rows
-from tests.sample_data import payload, quote, response
+from tests.sample_data import payload, price, quote, response, write_parquet
 
 
 class Stopped(Exception):
@@ -107,6 +107,9 @@ def test_a_failed_load_leaves_the_previous_one_and_a_good_one_replaces_it(spark,
     loaded = Warehouse.open(spark.newSession(), root)
     loaded.register_views()
     assert loaded.spark.sql("SELECT count(*) FROM dim_fund").first()[0] == 15
+    prices = loaded.table("fact_nav")
+    assert prices.columns == loaded.table("src_nav_history").columns
+    assert rows(loaded.table("fact_nav", years=[2024])) == rows(prices.where("year(nav_date) = 2024"))
     assert "scheme_name" not in loaded.table("fact_performance").columns
     assert rows(loaded.quarantined("dim_fund"), "amfi_code", "reject_reason") == [
         (112, "not_null_scheme_name"),
@@ -118,6 +121,14 @@ def test_a_failed_load_leaves_the_previous_one_and_a_good_one_replaces_it(spark,
     ]
 
 
+def test_a_fact_with_only_orphans_is_published_empty(spark, tmp_path):
+    sources = write_parquet({"nav_history": [price(1, "2024-01-01", "10")]}, tmp_path / "raw")
+    warehouse.load_warehouse(spark, sources, str(tmp_path / "out"))
+    loaded = Warehouse.open(spark, str(tmp_path / "out"))
+    assert rows(loaded.table("fact_nav", years=[2024])) == rows(loaded.quarantined("fact_transactions")) == []
+    assert rows(loaded.quarantined("fact_nav"), "amfi_code") == [(1,)]
+
+
 def test_a_load_whose_stored_keys_repeat_is_not_published(spark, tidy_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(warehouse.star, "fact_performance", lambda vendor: vendor.union(vendor))
     with pytest.raises(DataQualityError, match="fact_performance.*primary_key"):
