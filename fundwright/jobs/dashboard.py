@@ -20,7 +20,7 @@ CHARTED_SCHEMES = 10
 
 def _industry_page(tables: FundTables, folder: str) -> dict[str, DataFrame]:
     recipes = {
-        "industry_kpis": lambda: industry.industry_kpis(tables.aum, tables.sip_months, tables.folio_months),
+        "industry_kpis": lambda: tables.industry_kpis,
         "aum_trend": lambda: industry.aum_trend(tables.aum),
         "latest_aum_ranking": lambda: industry.latest_aum_ranking(tables.aum),
         "year_end_aum": lambda: industry.year_end_aum(tables.aum),

@@ -96,7 +96,7 @@ def merge_feed(spark: SparkSession, history: DataFrame, landed: DataFrame, table
         steps = {
             "prices": lambda: checkpoint(feed.newest_prices(records.valid())),
             "responses": lambda: write_table(feed.rejected_responses(responses), skipped, "responses"),
-            "records": lambda: write_table(records.rejects(), skipped, "records"),
+            "records": lambda: write_table(records.rejects().distinct(), skipped, "records"),
         }
         return concurrently(spark, steps)["prices"]
 

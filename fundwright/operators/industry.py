@@ -48,7 +48,7 @@ def aum_period_change(aum: DataFrame) -> DataFrame:
         "aum_crore",
         f"aum_crore - {previous} AS change_crore",
         f"{percent_change('aum_crore', previous)} AS change_pct",
-    )
+    ).orderBy("fund_house", "report_date")
 
 
 def latest_aum(aum: DataFrame) -> DataFrame:

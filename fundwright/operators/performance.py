@@ -1,6 +1,6 @@
 """Per-scheme performance on market-aligned prices: growth, risk ratios, regression and drawdown.
 
-Each is a `Measure`, so that any set of them is worked out in one pass over the prices instead of
+Each is a `Metric`, so that any set of them is worked out in one pass over the prices instead of
 one pass each and a join.
 """
 
@@ -21,7 +21,7 @@ SMALLEST_P_VALUE = 1e-12
 
 
 @dataclass(frozen=True)
-class Measure:
+class Metric:
     """Output `columns` made from per-scheme `aggregates`, which may use extra `row_columns`."""
 
     aggregates: Mapping[str, str]
@@ -29,17 +29,17 @@ class Measure:
     row_columns: Sequence[str] = ()
 
 
-def measure_schemes(aligned: DataFrame, *measures: Measure) -> DataFrame:
-    """One row per scheme of `align_to_market`, with the columns of all `measures`."""
-    for measure in measures:
-        for column in measure.row_columns:
+def scheme_metrics(aligned: DataFrame, *metrics: Metric) -> DataFrame:
+    """One row per scheme of `align_to_market`, with the columns of all `metrics`."""
+    for metric in metrics:
+        for column in metric.row_columns:
             aligned = aligned.selectExpr("*", column)
-    aggregates = (f"{value} AS {name}" for measure in measures for name, value in measure.aggregates.items())
-    columns = (f"{value} AS {name}" for measure in measures for name, value in measure.columns.items())
+    aggregates = (f"{value} AS {name}" for metric in metrics for name, value in metric.aggregates.items())
+    columns = (f"{value} AS {name}" for metric in metrics for name, value in metric.columns.items())
     return aligned.groupBy("amfi_code").agg(*exprs(*aggregates)).selectExpr("amfi_code", *columns)
 
 
-def coverage() -> Measure:
+def coverage() -> Metric:
     """The market dates on which the scheme has a price in force, and whether that is all of them."""
     figures = {
         "first_market_date": "min(nav_date)",
@@ -47,10 +47,10 @@ def coverage() -> Measure:
         "covered_dates": "count(*)",
         "complete": "count(*) = max(market_dates)",
     }
-    return Measure(figures, {name: name for name in figures})
+    return Metric(figures, {name: name for name in figures})
 
 
-def trailing_cagr(horizons: Sequence[int] = (1, 3, 5)) -> Measure:
+def trailing_cagr(horizons: Sequence[int] = (1, 3, 5)) -> Metric:
     """Compound annual growth from the last price at least N years before the final market date.
 
     It is null for a scheme too young to have such a price; nothing is extrapolated.
@@ -63,17 +63,17 @@ def trailing_cagr(horizons: Sequence[int] = (1, 3, 5)) -> Measure:
         aggregates |= {start_date: f"max({early_enough})", start_nav: f"max_by(nav, {early_enough})"}
         per_year = f"try_divide({double(DAYS_PER_YEAR)}, datediff(end_date, {start_date}))"
         columns |= {f"cagr_{years}yr": f"pow(end_nav / {start_nav}, {per_year}) - 1", start_date: start_date}
-    return Measure(aggregates, columns)
+    return Metric(aggregates, columns)
 
 
-def sharpe_sortino(risk_free_rate: float = RISK_FREE_RATE) -> Measure:
+def sharpe_sortino(risk_free_rate: float = RISK_FREE_RATE) -> Metric:
     """Sharpe and Sortino ratios over a compounded daily risk-free rate.
 
     Sortino's denominator is the deviation of the negative excess returns about their own mean.
     """
     daily_rate = double((1 + risk_free_rate) ** (1 / TRADING_DAYS) - 1)
     mean_excess = f"return_mean - {daily_rate}"
-    return Measure(
+    return Metric(
         aggregates={
             "return_count": "count(daily_return)",
             "return_mean": "avg(daily_return)",
@@ -90,7 +90,7 @@ def sharpe_sortino(risk_free_rate: float = RISK_FREE_RATE) -> Measure:
     )
 
 
-def alpha_beta(benchmark: str = NIFTY.benchmark, min_pairs: int = 30) -> Measure:
+def alpha_beta(benchmark: str = NIFTY.benchmark, min_pairs: int = 30) -> Metric:
     """Least squares of the scheme's daily return on the benchmark's, with fit and significance.
 
     All of it is null below `min_pairs` or if the benchmark never varies. A scheme that never varies
@@ -104,7 +104,7 @@ def alpha_beta(benchmark: str = NIFTY.benchmark, min_pairs: int = 30) -> Measure
     unclamped = f"pow(try_divide(covariance, {x_std} * y_std), 2)"
     r_squared = f"IF({unclamped} > 1, 1, {unclamped})"
     p_value = slope_p_value(r_squared, "pairs")
-    return Measure(
+    return Metric(
         aggregates={
             "pairs": f"count({x})",
             "x_mean": f"avg({x})",
@@ -125,12 +125,12 @@ def alpha_beta(benchmark: str = NIFTY.benchmark, min_pairs: int = 30) -> Measure
     )
 
 
-def max_drawdown() -> Measure:
+def max_drawdown() -> Metric:
     """The deepest fall from a running high: its first trough, the peak before it and the recovery.
 
     A scheme that never falls has a drawdown of 0, with all three dates on its first day.
     """
-    return Measure(
+    return Metric(
         row_columns=[
             f"nav / max(nav) OVER ({BY_SCHEME_AND_DATE} ROWS UNBOUNDED PRECEDING) - 1 AS drawdown",
             f"min(struct(drawdown, nav_date)) OVER ({BY_SCHEME_AND_DATE} {WHOLE_SERIES}) AS trough",

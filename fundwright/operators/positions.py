@@ -54,7 +54,8 @@ def investor_positions(transactions: DataFrame, prices: Measured) -> DataFrame:
             )
         )
         .selectExpr(
-            "* EXCEPT (last_nav)", "round(greatest(units_bought - units_sold, 0) * last_nav, 2) AS market_value_inr"
+            "* EXCEPT (last_nav)",
+            "round(greatest(units_bought - units_sold, 0) * last_nav * 100) / 100 AS market_value_inr",
         )
     )
 

@@ -39,7 +39,7 @@ def fund_metrics(
     aligned: DataFrame, funds: DataFrame, risk_free_rate: float = RISK_FREE_RATE, benchmark: str = NIFTY.benchmark
 ) -> DataFrame:
     """Every listed scheme with all performance measures, and whether it spans every market date."""
-    measures = performance.measure_schemes(
+    measures = performance.scheme_metrics(
         aligned,
         performance.trailing_cagr(),
         performance.max_drawdown(),

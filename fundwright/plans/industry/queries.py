@@ -12,8 +12,7 @@ from fundwright.tables import read_tables
 
 def industry_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest assets, scheme count, instalment inflow and folio count, each with its period."""
-    tables = read_tables(spark, source_dir)
-    return industry.industry_kpis(tables.aum, tables.sip_months, tables.folio_months)
+    return read_tables(spark, source_dir).industry_kpis
 
 
 def aum_trend(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,15 +20,14 @@ def investor_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 def sip_continuity(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write regular investors, flagged if their instalments average over 35 days apart, and a summary."""
     folder = output_dir or new_folder(spark, "continuity")
-    transactions = read_tables(spark, source_dir).transactions
-    flagged = write_table(investors.sip_continuity(transactions), folder, "sip_continuity")
+    flagged = write_table(read_tables(spark, source_dir).sip_continuity, folder, "sip_continuity")
     write_table(investors.continuity_summary(flagged), folder, "continuity_summary")
     return flagged
 
 
 def continuity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many regular investors are at risk and how many continue, in one row."""
-    return investors.continuity_summary(investors.sip_continuity(read_tables(spark, source_dir).transactions))
+    return investors.continuity_summary(read_tables(spark, source_dir).sip_continuity)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,22 +62,22 @@ def return_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trailing_cagr(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each scheme's compound annual growth over the last one, three and five years."""
-    return performance.measure_schemes(read_tables(spark, source_dir).aligned, performance.trailing_cagr())
+    return performance.scheme_metrics(read_tables(spark, source_dir).aligned, performance.trailing_cagr())
 
 
 def sharpe_sortino(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each scheme's Sharpe and Sortino ratios, with a compounded risk-free rate."""
-    return performance.measure_schemes(read_tables(spark, source_dir).aligned, performance.sharpe_sortino())
+    return performance.scheme_metrics(read_tables(spark, source_dir).aligned, performance.sharpe_sortino())
 
 
 def alpha_beta(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each scheme's daily returns regressed on the benchmark's, with fit and significance."""
-    return performance.measure_schemes(read_tables(spark, source_dir).aligned, performance.alpha_beta())
+    return performance.scheme_metrics(read_tables(spark, source_dir).aligned, performance.alpha_beta())
 
 
 def max_drawdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each scheme's deepest fall, with the dates of its peak, trough and recovery."""
-    return performance.measure_schemes(read_tables(spark, source_dir).aligned, performance.max_drawdown())
+    return performance.scheme_metrics(read_tables(spark, source_dir).aligned, performance.max_drawdown())
 
 
 def percentile_ranks(spark: SparkSession, source_dir: str) -> DataFrame:

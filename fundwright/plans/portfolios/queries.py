@@ -11,8 +11,7 @@ from fundwright.tables import read_tables
 
 def sector_hhi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each equity scheme's sector concentration, as the sum of its squared sector weights."""
-    tables = read_tables(spark, source_dir)
-    return portfolios.sector_hhi(tables.holdings, tables.funds)
+    return read_tables(spark, source_dir).sector_hhi
 
 
 def investor_concentration(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def sip_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transactions_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number and value of transactions by the investor's state."""
-    return reports.transaction_totals(read_tables(spark, source_dir).transactions, "state")
+    return reports.transactions_by_state(read_tables(spark, source_dir).transactions)
 
 
 def low_expense_funds(spark: SparkSession, source_dir: str) -> DataFrame:

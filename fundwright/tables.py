@@ -9,6 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.errors import SourceError
+from fundwright.operators import industry, investors, portfolios, risk
 from fundwright.operators.cleaning import CLEANERS, Cleaned
 from fundwright.operators.market import align_to_market, index_returns
 from fundwright.operators.scorecard import fund_metrics, scorecard
@@ -128,18 +129,41 @@ class FundTables:
     def scorecard(self) -> DataFrame:
         return scorecard(self.metrics, rows=self.scheme_count)
 
+    @cached_property
+    def value_at_risk(self) -> DataFrame:
+        return risk.value_at_risk(self.returns)
+
+    @cached_property
+    def risk_report(self) -> DataFrame:
+        return risk.risk_report(self.returns, self.performance)
+
+    @cached_property
+    def sector_hhi(self) -> DataFrame:
+        return portfolios.sector_hhi(self.holdings, self.funds)
+
+    @cached_property
+    def sip_continuity(self) -> DataFrame:
+        return investors.sip_continuity(self.transactions)
+
+    @cached_property
+    def industry_kpis(self) -> DataFrame:
+        self.require(["aum_by_fund_house", "monthly_sip_inflows", "industry_folio_count"])
+        return industry.industry_kpis(self.aum, self.sip_months, self.folio_months)
+
 
 class StoredTables(FundTables):
     """`FundTables` over processed tables that were written earlier, keyed by dataset name.
 
-    A `scorecard` that was made from the same tables may be passed in, to be used as it is.
+    `results` that were made from the same tables, such as `scorecard=...`, are used as they are.
     """
 
-    def __init__(self, spark: SparkSession, processed: Mapping[str, DataFrame], scorecard: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, processed: Mapping[str, DataFrame], **results: DataFrame):
         super().__init__(spark, {})
         self._processed = processed
-        if scorecard is not None:
-            self.scorecard = scorecard
+        for name, result in results.items():
+            if not isinstance(getattr(FundTables, name, None), cached_property):
+                raise TypeError(f"There is no result called {name}")
+            setattr(self, name, result)
 
     def require(self, datasets: Iterable[str] = EXTRACTS) -> None:
         missing = [dataset for dataset in datasets if dataset not in self._processed]

@@ -71,12 +71,12 @@ def test_a_hot_scheme_is_collapsed_by_date_before_it_is_gathered(tables, tidy_di
 
 
 def test_unused_measures_are_not_computed(tables, plan_of):
-    both = performance.measure_schemes(tables.aligned, performance.max_drawdown(), performance.alpha_beta())
+    both = performance.scheme_metrics(tables.aligned, performance.max_drawdown(), performance.alpha_beta())
     assert not re.search("trough|reflect", plan_of(both.select("beta"), "formatted"))
 
 
 def test_scans_read_only_the_columns_they_need(tables, plan_of):
-    plan = plan_of(reports.transaction_totals(tables.transactions, "state"), "formatted")
+    plan = plan_of(reports.transactions_by_state(tables.transactions), "formatted")
     (columns,) = re.findall("ReadSchema: struct<(.*)>", plan)
     assert columns.replace(":string", "") == "transaction_date,transaction_type,amount_inr,state,kyc_status"
 

@@ -9,6 +9,7 @@ import pytest
 
 from fundwright.errors import DataQualityError
 from fundwright.operators import constraints, industry, profiling, screens, star
+from fundwright.plans.catalog import all_queries
 from fundwright.plans.reporting.queries import exploratory_tables
 from fundwright.tables import read_tables
 from tests.compare import defined
@@ -61,6 +62,27 @@ def test_transaction_ids_are_gap_free_for_any_file_positions(spark, any_size):
     assert rows(fact, "transaction_id", "amfi_code") == [(n, n) for n in range(1, 9)]
 
 
+@pytest.mark.parametrize(
+    ("report", "column", "descending"),
+    [
+        ("top_schemes_by_aum", "aum_crore", True),
+        ("monthly_average_nav", "nav_month", False),
+        ("sip_yoy_growth", "report_month", False),
+        ("transactions_by_state", "total_amount_inr", True),
+        ("low_expense_funds", "list_no", False),
+        ("benchmark_outperformers", "excess_return_pct", True),
+        ("aum_period_change", "fund_house", False),
+        ("transactions_by_type", "total_amount_inr", True),
+        ("latest_nav", "scheme_name", False),
+        ("category_returns", "average_3yr_return_pct", True),
+    ],
+)
+def test_the_standard_reports_come_in_reading_order(spark, tidy_dir, report, column, descending):
+    values = [row[column] for row in all_queries()[report](spark, tidy_dir).collect()]
+    assert len(set(values)) > 1
+    assert values == sorted(values, reverse=descending)
+
+
 def test_the_fund_screen_filters_before_it_ranks_and_needs_no_scorecard(spark, tidy_dir):
     tables = read_tables(spark, tidy_dir)
     choice = screens.FundFilter(fund_house="House 0", category="Equity")
