@@ -5,17 +5,22 @@ The overlap of two schemes is the sum, over the stocks that both hold, of the sm
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from fundwright.functions.sql import double, exprs
 from fundwright.operators.components import connected_components
 from fundwright.operators.joins import lookup
 from fundwright.operators.portfolios import latest_weights
-from fundwright.runtime import checkpoint, measure, parallelism
+from fundwright.runtime import Measured, checkpoint, measure
 
 LOOK_ALIKE_PCT = 50.0
 
+_STOCK_IN_HOUSE = ("fund_house", "stock_symbol")
 _HOLDERS_PER_BLOCK = 256
+_MEETINGS_PER_TASK = 10_000_000
+_MAX_TASKS = 100_000
 _ROUNDING_SLACK = 1e-6
 
 
@@ -24,34 +29,34 @@ def _house_stocks(holdings: DataFrame, funds: DataFrame) -> DataFrame:
     return latest_weights(holdings, "stock_symbol", positive_only=True).drop("holdings").join(houses, "amfi_code")
 
 
-def _with_holder_count(stocks: DataFrame) -> DataFrame:
-    keys = ["fund_house", "stock_symbol"]
-    counts = measure(stocks.groupBy(*keys).agg(*exprs("count(*) AS holders")))
-    return lookup(stocks, counts, keys, spread_by="amfi_code")
+def _holder_counts(stocks: DataFrame) -> Measured:
+    counts = stocks.groupBy(*_STOCK_IN_HOUSE).agg(*exprs("count(*) AS holders"))
+    return measure(counts, "coalesce(sum(double(holders) * holders), 0) AS meetings")
 
 
 def _co_holdings(stocks: DataFrame) -> DataFrame:
     """A row for each stock and two schemes of one house that hold it; schemes meet nowhere else.
 
     The holders of a popular stock are hashed into blocks, and each two blocks meet under a key of
-    their own. No key then yields more than a block squared, however large the house.
+    their own. No key then yields more than a block squared, however large the house. The number of
+    tasks follows the rows that the join will yield, of which its input's size says little.
     """
-    keys = ["fund_house", "stock_symbol", "block_a", "block_b"]
+    stocks = checkpoint(stocks)
+    counts = _holder_counts(stocks)
+    shared = lookup(stocks, counts, _STOCK_IN_HOUSE, spread_by="amfi_code").where("holders > 1")
+    needed = min(math.ceil(counts.figures["meetings"] / _MEETINGS_PER_TASK), _MAX_TASKS)
+    tasks = max(needed, stocks.sparkSession.sparkContext.defaultParallelism)
+    keys = [*_STOCK_IN_HOUSE, "block_a", "block_b"]
     blocks = f"ceil(holders / {_HOLDERS_PER_BLOCK})"
 
     def side(own: str, other: str) -> DataFrame:
-        return (
-            stocks.where("holders > 1")
-            .selectExpr(
-                "fund_house",
-                "stock_symbol",
-                f"amfi_code AS code_{own}",
-                f"weight AS weight_{own}",
-                f"pmod(xxhash64(amfi_code), {blocks}) AS block_{own}",
-                f"explode(sequence(0L, {blocks} - 1)) AS block_{other}",
-            )
-            .repartition(parallelism(stocks.sparkSession), *keys)
-        )
+        return shared.selectExpr(
+            *_STOCK_IN_HOUSE,
+            f"amfi_code AS code_{own}",
+            f"weight AS weight_{own}",
+            f"pmod(xxhash64(amfi_code), {blocks}) AS block_{own}",
+            f"explode(sequence(0L, {blocks} - 1)) AS block_{other}",
+        ).repartition(tasks, *keys)
 
     return side("a", "b").join(side("b", "a").hint("merge"), keys).where("code_a < code_b")
 
@@ -59,7 +64,7 @@ def _co_holdings(stocks: DataFrame) -> DataFrame:
 def portfolio_overlap(holdings: DataFrame, funds: DataFrame) -> DataFrame:
     """The overlap of each two schemes of one house that share a stock."""
     return (
-        _co_holdings(_with_holder_count(checkpoint(_house_stocks(holdings, funds))))
+        _co_holdings(_house_stocks(holdings, funds))
         .groupBy("code_a", "code_b", "fund_house")
         .agg(*exprs("count(*) AS shared_stocks", "sum(least(weight_a, weight_b)) AS overlap_pct"))
     )
@@ -75,11 +80,11 @@ def _candidates(portfolios: DataFrame, threshold: float) -> DataFrame:
     stocks = portfolios.selectExpr("amfi_code", "fund_house", "inline(stocks)")
     to_come = "sum(weight) OVER (PARTITION BY amfi_code ORDER BY holders DESC, stock_symbol DESC)"
     prefixes = (
-        _with_holder_count(stocks)
+        lookup(stocks, _holder_counts(stocks), _STOCK_IN_HOUSE, spread_by="amfi_code")
         .selectExpr("*", f"{to_come} AS to_come")
         .where(f"to_come >= {double(threshold - _ROUNDING_SLACK)}")
     )
-    return _co_holdings(prefixes).selectExpr("code_a AS a", "code_b AS b").distinct()
+    return _co_holdings(prefixes.select(*stocks.columns)).selectExpr("code_a AS a", "code_b AS b").distinct()
 
 
 def _links(portfolios: DataFrame, threshold: float) -> DataFrame:

@@ -26,8 +26,8 @@ def attribute_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     """The distinct raw values of the scheme and investor attributes, which feed the filters."""
     raw = RawSources(spark, source_dir)
     return profiling.attribute_domains(
-        profiling.attribute_values(raw["fund_master"], profiling.MASTER_ATTRIBUTES),
-        profiling.attribute_values(raw["investor_transactions"], profiling.INVESTOR_ATTRIBUTES),
+        profiling.attribute_values(raw.as_stored("fund_master"), profiling.MASTER_ATTRIBUTES),
+        profiling.attribute_values(raw.as_stored("investor_transactions"), profiling.INVESTOR_ATTRIBUTES),
     )
 
 
@@ -44,7 +44,7 @@ def key_match_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number, range and lengths of the master's scheme codes."""
-    return profiling.key_profile(RawSources(spark, source_dir)["fund_master"])
+    return profiling.key_profile(RawSources(spark, source_dir).as_stored("fund_master"))
 
 
 def _star_tables(tables: FundTables, transactions: DataFrame) -> dict[str, DataFrame]:

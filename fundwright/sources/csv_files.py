@@ -70,9 +70,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, **optio
     return spark.read.schema(schema).options(**{**_READ_OPTIONS, "multiLine": True, **options}).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str], **options: object) -> DataFrame:
-    """Read a raw CSV table with every cell as text."""
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in columns])
+def read_csv_text(spark: SparkSession, path: str, header: list[str], **options: object) -> DataFrame:
+    """Read a raw CSV table with every cell as text. An empty or repeated name gets its position added."""
+    lowered = [name.lower() for name in header]
+    names = [name if name and lowered.index(name.lower()) == n else f"{name}#{n}" for n, name in enumerate(header)]
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
     return read_csv(spark, path, schema, multiLine=spark.conf.get(MULTI_LINE, "true"), **options)
 
 

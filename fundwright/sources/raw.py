@@ -47,6 +47,13 @@ class RawSources:
         """Open the datasets now, so that a missing table or column stops a job before it writes."""
         return concurrently(self.spark, {name: partial(self.__getitem__, name) for name in names})
 
+    def as_stored(self, name: str) -> DataFrame:
+        """The dataset under its own column names, whatever they are, for profiling. CSV cells stay text."""
+        path = self.path(name)
+        if path.endswith(".parquet"):
+            return self.spark.read.parquet(path)
+        return csv_files.read_csv_text(self.spark, path, csv_files.read_header(self.spark, path))
+
     def _open(self, name: str) -> DataFrame:
         path = self.path(name)
         if path.endswith(".parquet"):

@@ -28,9 +28,10 @@ def test_text_codes_are_normalised_before_they_are_compared(spark):
     assert rows(profiling.key_profile(master)) == [(None, 3, 101, 102), (2, 1, None, None), (3, 2, 101, 102)]
 
 
-def test_attributes_are_found_by_alias_and_missing_ones_are_reported(spark, caplog):
-    master = frame(spark, "A.M.C._Name STRING, Risk STRING", [("b", None), ("B", None), ("", None), ("b", None)])
-    domains = profiling.attribute_domains(profiling.attribute_values(master, profiling.MASTER_ATTRIBUTES))
+def test_attributes_are_found_by_alias_and_missing_ones_are_reported(spark, tmp_path, caplog):
+    (tmp_path / "fund_master.csv").write_text('A.M.C. Name,Risk\nb,\nB,\n"",\nb,\n')
+    (tmp_path / "investor_transactions.csv").write_text("State\n")
+    domains = all_queries()["attribute_domains"](spark, str(tmp_path))
     assert rows(domains) == [("fund_house", "", 1, 1, 3), ("fund_house", "B", 1, 2, 3), ("fund_house", "b", 2, 3, 3)]
     assert "No column found for sub_category" in caplog.text
 
