@@ -140,6 +140,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("fundwright").setLevel(logging.INFO)
     try:
         args.run(session_builder().getOrCreate(), args).show(args.show, truncate=60)
     except ValueError as error:

@@ -7,11 +7,13 @@ long chain, loses a fixed share of its nodes on average, so the number of passes
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
 from fundwright.functions.sql import exprs
 from fundwright.operators.joins import lookup
-from fundwright.runtime import Measured, checkpoint, measure
+from fundwright.runtime import Measured, checkpoint, measure, staged
 
 
 def connected_components(nodes: DataFrame, edges: Measured) -> DataFrame:
@@ -21,23 +23,33 @@ def connected_components(nodes: DataFrame, edges: Measured) -> DataFrame:
     """
     labelled = nodes.selectExpr("*", "node AS component")
     seed = 0
-    while edges.rows:
-        seed += 1
-        draws = (f"struct(xxhash64({seed}, {node}) AS draw, {node} AS node)" for node in ("component", "other"))
-        merges = measure(
-            edges.frame.selectExpr("stack(2, a, b, b, a) AS (component, other)")
-            .groupBy("component")
-            .agg(*exprs(f"min(least({', '.join(draws)})).node AS merged"))
-        )
-        labelled = checkpoint(_merge(labelled, merges, spread_by="node"))
-        one_end = _merge(edges.frame.selectExpr("a AS component", "b"), merges, spread_by="b")
-        both_ends = _merge(one_end.selectExpr("component AS a", "b AS component").distinct(), merges, spread_by="a")
-        between = both_ends.selectExpr("least(a, component) AS a", "greatest(a, component) AS b")
-        edges = measure(between.where("a <> b").distinct())
+    with ExitStack() as passes:
+        while edges.rows:
+            seed += 1
+            merges = measure(_merges(edges.frame, seed))
+            labelled = checkpoint(_relabel(labelled, merges, spread_by="node"))
+            # A checkpoint would keep Spark's size estimate, which every pass cubes until planning stalls.
+            edges = passes.enter_context(staged(_edges_between(edges.frame, merges)))
     return labelled
 
 
-def _merge(rows: DataFrame, merges: Measured, spread_by: str) -> DataFrame:
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    draws = (f"struct(xxhash64({seed}, {node}) AS draw, {node} AS node)" for node in ("component", "other"))
+    return (
+        edges.selectExpr("stack(2, a, b, b, a) AS (component, other)")
+        .groupBy("component")
+        .agg(*exprs(f"min(least({', '.join(draws)})).node AS merged"))
+    )
+
+
+def _edges_between(edges: DataFrame, merges: Measured) -> DataFrame:
+    one_end = _relabel(edges.selectExpr("a AS component", "b"), merges, spread_by="b")
+    both_ends = _relabel(one_end.selectExpr("component AS a", "b AS component").distinct(), merges, spread_by="a")
+    ordered = both_ends.selectExpr("least(a, component) AS a", "greatest(a, component) AS b")
+    return ordered.where("a <> b").distinct()
+
+
+def _relabel(rows: DataFrame, merges: Measured, spread_by: str) -> DataFrame:
     return lookup(rows, merges, ["component"], spread_by=spread_by, how="left").selectExpr(
         "* EXCEPT (component, merged)", "coalesce(merged, component) AS component"
     )

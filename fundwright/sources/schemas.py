@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.errors import SourceError
 from fundwright.functions.parsing import code_text
@@ -48,8 +48,14 @@ class Dataset:
         """Whether a row's position in its file decides between repeated keys."""
         return FILE_ORDER in self.types
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The dataset without any rows."""
+        return spark.range(0).selectExpr(*(f"{kind}(NULL) AS {name}" for name, kind in self.types.items()))
+
     def locate(self, columns: Sequence[str]) -> dict[str, str]:
         """Map each declared column to its name among `columns`; fail if a required one is absent."""
+        if "is_filled" in columns:
+            raise SourceError(f"{self.name} is already processed; read as raw, its filled days would pass for prices")
         found = {name: alias for name, alias in self.aliases.items() if alias in columns}
         found |= {name: name for name in self.types if name in columns}
         missing = [name for name in self.required if name not in found]
@@ -65,12 +71,12 @@ class Dataset:
         found = self.locate(list(actual))
         if self.ordered and FILE_ORDER not in found:
             raise SourceError(f"{self.name} needs {FILE_ORDER}, each row's position in its source file")
-        return frame.selectExpr(
-            *(
-                f"{_cast(found[name], actual[found[name]], kind) if name in found else f'{kind}(NULL)'} AS {name}"
-                for name, kind in self.types.items()
-            )
-        )
+
+        def declared(name: str, kind: str) -> str:
+            value = _cast(found[name], actual[found[name]], kind) if name in found else f"{kind}(NULL)"
+            return f"{value} AS {name}"
+
+        return frame.selectExpr(*(declared(name, kind) for name, kind in self.types.items()))
 
 
 def _cast(name: str, actual: str, declared: str) -> str:

@@ -56,6 +56,7 @@ class FundTables:
 
     @cached_property
     def funds(self) -> DataFrame:
+        """The listed schemes."""
         return self.rows("fund_master")
 
     @cached_property
@@ -70,34 +71,42 @@ class FundTables:
 
     @cached_property
     def aum(self) -> DataFrame:
+        """Assets per fund house and reporting date."""
         return self.rows("aum_by_fund_house")
 
     @cached_property
     def sip_months(self) -> DataFrame:
+        """The industry's instalment figures per month."""
         return self.rows("monthly_sip_inflows")
 
     @cached_property
     def category_flows(self) -> DataFrame:
+        """The industry's net inflows by month and category."""
         return self.rows("category_inflows")
 
     @cached_property
     def folio_months(self) -> DataFrame:
+        """The industry's folio counts per month."""
         return self.rows("industry_folio_count")
 
     @cached_property
     def performance(self) -> DataFrame:
+        """The vendor's figures per scheme."""
         return self.rows("scheme_performance")
 
     @cached_property
     def transactions(self) -> DataFrame:
+        """Valid purchases and redemptions."""
         return self.rows("investor_transactions")
 
     @cached_property
     def holdings(self) -> DataFrame:
+        """The schemes' dated stock holdings."""
         return self.rows("portfolio_holdings")
 
     @cached_property
     def closes(self) -> DataFrame:
+        """One close per index and date."""
         return self.rows("benchmark_indices")
 
     @cached_property
@@ -118,6 +127,7 @@ class FundTables:
 
     @cached_property
     def scheme_count(self) -> int:
+        """The number of listed schemes, which decides how they are ranked."""
         return self.funds.count()
 
     @cached_property
@@ -127,26 +137,32 @@ class FundTables:
 
     @cached_property
     def scorecard(self) -> DataFrame:
+        """The comparable schemes, scored and ranked."""
         return scorecard(self.metrics, rows=self.scheme_count)
 
     @cached_property
     def value_at_risk(self) -> DataFrame:
+        """Daily 95% value at risk and tail loss per scheme."""
         return risk.value_at_risk(self.returns)
 
     @cached_property
     def risk_report(self) -> DataFrame:
+        """`value_at_risk` with the vendor's names and risk grades."""
         return risk.risk_report(self.returns, self.performance)
 
     @cached_property
     def sector_hhi(self) -> DataFrame:
+        """Sector concentration per equity scheme."""
         return portfolios.sector_hhi(self.holdings, self.funds)
 
     @cached_property
     def sip_continuity(self) -> DataFrame:
+        """The gaps between instalments of each regular investor."""
         return investors.sip_continuity(self.transactions)
 
     @cached_property
     def industry_kpis(self) -> DataFrame:
+        """The industry's latest headline figures."""
         self.require(["aum_by_fund_house", "monthly_sip_inflows", "industry_folio_count"])
         return industry.industry_kpis(self.aum, self.sip_months, self.folio_months)
 

@@ -82,7 +82,7 @@ def test_exact_quantiles_equal_numpy_on_hard_distributions(spark, any_size):
 
 
 def test_components_follow_long_chains_stars_and_cliques(spark):
-    groups = [range(0, 150), range(200, 260), range(300, 308), range(400, 401)]
+    groups = [range(-20_000, 150), range(200, 260), range(300, 308), range(400, 401)]
     edges = [
         *((n, n + 1) for n in groups[0][:-1]),
         *((259, n) for n in groups[1][:-1]),

@@ -12,7 +12,6 @@ from fundwright.__main__ import main
 from fundwright.errors import DataQualityError, SourceError
 from fundwright.jobs import clean, dashboard, feed, performance, profile, refresh, risk, warehouse
 from fundwright.jobs.warehouse import Warehouse
-from fundwright.sources.csv_files import read_csv
 from fundwright.sources.raw import land_as_csv
 from fundwright.sources.versions import Versions
 from tests.compare import assert_matches_definition
@@ -198,19 +197,20 @@ def test_every_published_table_holds_the_rows_of_its_query(spark, refreshed, awk
 
 def test_processed_files_and_stored_sources_hold_the_cleaned_rows(spark, refreshed, awkward_dir):
     output, _, _ = refreshed
-    loaded = Warehouse.open(spark, str(output / "warehouse"))
-    for file_stem, query in {
-        "01_fund_master": "dim_fund",
-        "02_nav_history": "nav_calendar_fill",
-        "03_aum_by_fund_house": "fact_aum",
-        "07_scheme_performance": "performance_clean",
-        "08_investor_transactions": "transactions_clean",
-        "10_benchmark_indices": "index_closes",
+    loaded, processed = Warehouse.open(spark, f"{output}/warehouse"), clean.read_processed(spark, f"{output}/processed")
+    for dataset, query in {
+        "fund_master": "dim_fund",
+        "nav_history": "nav_calendar_fill",
+        "aum_by_fund_house": "fact_aum",
+        "scheme_performance": "performance_clean",
+        "investor_transactions": "transactions_clean",
+        "benchmark_indices": "index_closes",
     }.items():
-        stored = loaded.table(f"src_{file_stem[3:]}")
-        assert_matches_definition(stored, query, awkward_dir)
-        processed = read_csv(spark, f"{output}/processed/{file_stem}.csv", stored.schema)
-        assert_matches_definition(processed, query, awkward_dir)
+        assert_matches_definition(loaded.table(f"src_{dataset}"), query, awkward_dir)
+        assert_matches_definition(processed.processed(dataset), query, awkward_dir)
+    assert_matches_definition(processed.risk_report, "risk_report", awkward_dir)
+    with pytest.raises(SourceError, match="already processed"):
+        risk.recommend(spark, f"{output}/processed")
     rejects = spark.read.parquet(f"{output}/processed/quarantine/category_inflows")
     assert rows(rejects, "report_month", "reject_reason") == [("FY total", "bad_month:report_month")]
 
