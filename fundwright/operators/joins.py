@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from fundwright.functions.sql import exprs
 from fundwright.runtime import Measured, broadcast_bytes, measure, parallelism
 
+# Pieces of a hot key are well below a task's share, so it matters little when two hash to one task.
+_PIECES_PER_TASK = 8
+
 
 def lookup(
     facts: DataFrame, table: Measured, keys: Sequence[str], *, spread_by: str | None, how: str = "inner"
 ) -> DataFrame:
     """Inner- or left-join `facts` to `table` without sending all rows of a hot key to one task.
 
-    A table whose measured size allows it is broadcast. Otherwise each key with more than one
-    task's share of the facts is salted by a hash of `spread_by`, an expression that varies within
-    a key, and only the table rows of those keys are repeated. The salt depends on the data alone,
-    so a retried task sends its rows to the same place. Pass None if no key can be hot, which saves
-    the pass that counts them.
+    A table whose measured size allows it is broadcast. Otherwise the facts are counted by key. Each
+    hot key is salted by a hash of `spread_by`, an expression that varies within a key, and only the
+    table rows of those keys are repeated. The salt depends on the data alone, so a retried task
+    sends its rows to the same place. Pass None if no key can be hot, which saves the count.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, got {how!r}")
@@ -30,11 +32,11 @@ def lookup(
     if spread_by is None:
         return facts.join(table.frame.hint("merge"), keys, how)
 
-    tasks = parallelism(facts.sparkSession)
-    hot = F.broadcast(_hot_keys(facts, keys, tasks))
+    pieces = _PIECES_PER_TASK * parallelism(facts.sparkSession)
+    hot = F.broadcast(_hot_keys(facts, keys, pieces))
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
     salted = facts.join(hot, keys, "left").withColumn(
-        "_salt", F.expr(f"pmod(xxhash64({spread_by}), IF({keyless}, {tasks}, coalesce(_ways, 1)))")
+        "_salt", F.expr(f"pmod(xxhash64({spread_by}), IF({keyless}, {pieces}, coalesce(_ways, 1)))")
     )
     repeated = table.frame.join(hot, keys, "left").withColumn(
         "_salt", F.expr("explode(sequence(0L, coalesce(_ways, 1) - 1))")
@@ -42,8 +44,8 @@ def lookup(
     return salted.drop("_ways").join(repeated.drop("_ways").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, keys: list[str], tasks: int) -> DataFrame:
-    """The keys with over 1/`tasks` of the rows, so fewer than `tasks`, and the tasks each needs."""
+def _hot_keys(facts: DataFrame, keys: list[str], pieces: int) -> DataFrame:
+    """The keys with over 1/`pieces` of the rows, so fewer than `pieces`, and the `_ways` to split each."""
     counts = measure(facts.groupBy(*keys).agg(*exprs("count(*) AS _count")), "sum(_count) AS total")
-    fair_share = (counts.figures["total"] or 0) // tasks + 1
-    return counts.frame.where(f"_count > {fair_share}").selectExpr(*keys, f"ceil(_count / {fair_share}) AS _ways")
+    piece = (counts.figures["total"] or 0) // pieces + 1
+    return counts.frame.where(f"_count > {piece}").selectExpr(*keys, f"ceil(_count / {piece}) AS _ways")
