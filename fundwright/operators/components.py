@@ -26,10 +26,10 @@ def connected_components(nodes: DataFrame, edges: Measured) -> DataFrame:
     with ExitStack() as passes:
         while edges.rows:
             seed += 1
-            merges = measure(_merges(edges.frame, seed))
+            merges = measure(_merges(edges.compact(), seed))
             labelled = checkpoint(_relabel(labelled, merges, spread_by="node"))
             # A checkpoint would keep Spark's size estimate, which every pass cubes until planning stalls.
-            edges = passes.enter_context(staged(_edges_between(edges.frame, merges)))
+            edges = passes.enter_context(staged(_edges_between(edges.compact(), merges)))
     return labelled
 
 

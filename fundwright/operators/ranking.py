@@ -2,7 +2,8 @@
 
 Callers pass `rows`, a measured upper bound on the rows that are ordered together. Up to
 `rows_per_task` a plain window does the work. Beyond it the table is cut into ranges of the sort key;
-each range is ranked by its own task and shifted by the total of the ranges before it.
+each range is ranked by its own task and shifted by the total of the ranges before it. A table whose
+size is not given is always cut into ranges.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def with_preceding_total(
     name: str,
     order: Sequence[Column],
     *,
-    rows: int,
+    rows: int | None = None,
     weight: str = "1",
     within: Sequence[str] = (),
 ) -> DataFrame:
@@ -36,7 +37,7 @@ def with_preceding_total(
     `order` must break all ties, and the `within` columns must not be null.
     """
     spark = frame.sparkSession
-    if rows <= rows_per_task(spark):
+    if rows is not None and rows <= rows_per_task(spark):
         return frame.withColumn(name, _sum_before(weight, within, order))
 
     # Range boundaries come from a sample, so they are pinned before two branches depend on them.
