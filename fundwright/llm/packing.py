@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fundwright.llm.batches import small_batches
 from fundwright.llm.columns import TEXT_BYTES
 from fundwright.llm.tokenizing import ID_TYPE, corpus_bytes, encoded_rows, encoding_tasks, share_vocabulary, take_tokens
 from fundwright.operators.joins import lookup
@@ -125,7 +126,8 @@ def pack_documents(
         .mapInArrow(pack, from_arrow_schema(_SEQUENCE))
     )
     folder = output_dir or new_folder(spark, "sequences")
-    packed.write.parquet(folder, compression="zstd")
+    with small_batches(spark):
+        packed.write.parquet(folder, compression="zstd")
     sequences = spark.read.schema(packed.schema).parquet(folder)
     return Packing(sequences, measure(balance_steps(sequences, step_tokens=step_tokens, ranks=ranks, seed=seed)))
 

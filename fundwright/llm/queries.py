@@ -9,6 +9,7 @@ from __future__ import annotations
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundwright.functions.sql import texts
 from fundwright.llm import embedding_dedup, language_id, licenses, mixing, packing, secret_scan, simhash, token_files
@@ -43,9 +44,10 @@ def pack_for_training(docs: DataFrame) -> packing.Packing:
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of the ids found there."""
     packed = pack_for_training(read_table(spark, source_dir, "documents"))
-    place = "sequence_id", "offset", "context", "row_id"
-    return packed.scheduled(
-        packed.pieces().selectExpr("doc_id", "start", "length", "crc32(input_ids) AS ids_crc32", "doc_tokens", *place)
+    pieces = packed.pieces().withColumn("ids_crc32", F.crc32("input_ids"))
+    place = "sequence_id", "offset", "context", "row_id", "step", "rank"
+    return pieces.join(packed.schedule.frame, "sequence_id").select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", *place
     )
 
 

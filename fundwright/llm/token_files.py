@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fundwright.llm.batches import binary_array, bounds_of
+from fundwright.llm.batches import binary_array, bounds_of, small_batches
 from fundwright.llm.columns import TEXT_BYTES
 from fundwright.llm.tokenizing import ID_TYPE, corpus_bytes, encoded_rows, encoding_tasks, share_vocabulary, take_tokens
 from fundwright.operators.ranking import with_preceding_total
@@ -92,13 +92,15 @@ def write_token_files(
             yield pa.record_batch([[value] for value in (name, *sizes)], ["file", "documents", "tokens", "sequences"])
 
     order = [F.asc_nulls_last("doc_id"), F.asc("content")]
-    written = measure(
+    listing = (
         docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS text")
         .withColumn("content", F.xxhash64("text"))
         .repartitionByRange(encoding_tasks(spark, corpus_bytes(docs)), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(write, "file STRING, documents BIGINT, tokens BIGINT, sequences BIGINT")
     )
+    with small_batches(spark):
+        written = measure(listing)
     manifest = written.compact()
     for name, weight in (("first_token", "tokens"), ("first_sequence", "sequences")):
         manifest = with_preceding_total(manifest, name, [F.asc("file")], weight=weight, rows=written.rows)

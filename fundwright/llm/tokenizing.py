@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -27,7 +28,7 @@ ID_TYPE = np.dtype("<u4")
 _TASK_BYTES = 128 << 20
 _SLICE_BYTES = 6 << 20
 _LIBRARY_BYTES = 16 << 10
-_REMEMBERED_BYTES = 12 << 20
+_REMEMBERED_BYTES = 6 << 20
 
 # Every kind of cut, in surroundings where a tokenizer that looks across it would show.
 _PROBE = "It's one of the   cases, 12.5: No. 3; why?! Done.\n\nÉté à  Noël \n \tΟΔΟΣ (x)\n  東京 , 'll e.g. end.  "
@@ -105,7 +106,8 @@ class Encoder:
             half = len(self._words) // 2
             self._words, self._word_ids = self._words[:half], self._word_ids[:half]
         known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        # Arrow's own allocator would hold on to the large hash table.
+        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]), memory_pool=pa.system_memory_pool())
         self._words = coded.dictionary
         new_ids = map(self._library_ids, slices(self._words[known:], _LIBRARY_BYTES))
         self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
