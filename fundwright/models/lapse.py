@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundwright.functions.dates import DAYS_PER_YEAR
 from fundwright.functions.sql import double, exprs
 from fundwright.operators.investors import MAX_GAP_DAYS, MIN_INSTALMENTS, instalments
+from fundwright.operators.ranking import with_preceding_total
 from fundwright.runtime import checkpoint, measure
 
 HORIZON_DAYS = 180
@@ -34,7 +35,6 @@ _FEATURES = {
     "log_amount": "log1p(paid / sip_count)",
 }
 _CATEGORIES = ("payment_mode", "age_group")
-_PROBABILITY_STEPS = 10_000
 
 
 def _periods(sips: DataFrame, last_day: int) -> DataFrame:
@@ -121,13 +121,9 @@ def predict_lapses(transactions: DataFrame) -> DataFrame:
 
 
 def quality(predictions: DataFrame) -> DataFrame:
-    """One row on how the predictions fared: calibration, Brier score and area under the ROC curve.
-
-    For the area, probabilities are compared in 10,000 steps, which bounds the rows to be ordered.
-    """
-    return (
-        predictions.groupBy(*exprs(f"floor(lapse_probability * {_PROBABILITY_STEPS}) AS step"))
-        .agg(
+    """One row on how the predictions fared: calibration, Brier score and exact area under the ROC curve."""
+    levels = measure(
+        predictions.groupBy("lapse_probability").agg(
             *exprs(
                 "count_if(lapsed) AS lapses",
                 "count_if(NOT lapsed) AS stays",
@@ -135,12 +131,12 @@ def quality(predictions: DataFrame) -> DataFrame:
                 "sum(pow(lapse_probability - int(lapsed), 2)) AS squared_error",
             )
         )
-        .selectExpr("*", "sum(stays) OVER (ORDER BY step) - stays / 2 AS stays_below")
-        .selectExpr(
-            "coalesce(sum(lapses + stays), 0) AS investors",
-            "sum(lapses) / sum(lapses + stays) AS lapsed_share",
-            "sum(expected) / sum(lapses + stays) AS mean_probability",
-            "sum(squared_error) / sum(lapses + stays) AS brier_score",
-            "try_divide(sum(lapses * stays_below), double(sum(lapses)) * sum(stays)) AS roc_auc",
-        )
+    )
+    order = [F.asc("lapse_probability")]
+    return with_preceding_total(levels.frame, "stays_below", order, weight="stays", rows=levels.rows).selectExpr(
+        "coalesce(sum(lapses + stays), 0) AS investors",
+        "sum(lapses) / sum(lapses + stays) AS lapsed_share",
+        "sum(expected) / sum(lapses + stays) AS mean_probability",
+        "sum(squared_error) / sum(lapses + stays) AS brier_score",
+        "try_divide(sum(lapses * (stays_below + stays / 2)), double(sum(lapses)) * sum(stays)) AS roc_auc",
     )

@@ -17,22 +17,25 @@ FEATURES = ("daily_return_mean", "daily_return_std", "beta", "max_drawdown")
 
 _STARTS = 3
 _MAX_STARTS = 30
+_MAX_ITERATIONS = 300
 
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
     """The best of a few starts, each run until no point moves; more are tried while a cluster is empty."""
 
     def start(seed: int) -> tuple[int, float, KMeansModel]:
-        model = KMeans(k=clusters, seed=seed, tol=0, maxIter=300, initSteps=2 + seed // _STARTS).fit(points)
+        model = KMeans(k=clusters, seed=seed, tol=0, maxIter=_MAX_ITERATIONS, initSteps=2 + seed // _STARTS).fit(points)
         summary = model.summary
+        if summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"The clusters did not converge in {_MAX_ITERATIONS} iterations")
         return clusters - sum(size > 0 for size in summary.clusterSizes), summary.trainingCost, model
 
     for first in range(0, _MAX_STARTS, _STARTS):
         fits = concurrently(points.sparkSession, {str(n): partial(start, n) for n in range(first, first + _STARTS)})
         empty, _, model = min(fits.values(), key=lambda fit: fit[:2])
         if not empty:
-            break
-    return model
+            return model
+    raise RuntimeError(f"Each of {_MAX_STARTS} starts left a cluster empty")
 
 
 def peer_clusters(metrics: DataFrame, clusters: int = 5) -> DataFrame:

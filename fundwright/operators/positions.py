@@ -124,12 +124,13 @@ def _log_growth() -> str:
         struct(0D AS total, 0D AS slope),
         (sums, flow) -> struct(sums.total + {grown} AS total, sums.slope + flow.years * {grown} AS slope),
         sums -> {held("guess.x - ln(try_divide(sums.total, value_inr)) * try_divide(sums.total, sums.slope)")})"""
+    settled = f"abs(guess.x - guess.previous) < {double(_NEWTON_TOLERANCE)}"
+    complaint = "concat('The growth of ', investor_id, ' in scheme ', amfi_code, ' did not converge')"
     return f"""aggregate(
         sequence(1, {_MAX_NEWTON_STEPS}),
         struct({held("try_divide(ln(value_inr / invested_inr), mean_years)")} AS x, double(NULL) AS previous),
-        (guess, step) -> IF(abs(guess.x - guess.previous) < {double(_NEWTON_TOLERANCE)},
-                            guess, struct({improved} AS x, guess.x AS previous)),
-        guess -> guess.x)"""
+        (guess, step) -> IF({settled}, guess, struct({improved} AS x, guess.x AS previous)),
+        guess -> IF({settled}, guess.x, raise_error({complaint})))"""
 
 
 def scheme_flows(transactions: DataFrame, prices: Measured) -> DataFrame:

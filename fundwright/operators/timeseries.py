@@ -29,14 +29,11 @@ def daily_returns(nav: DataFrame) -> DataFrame:
     ).where("daily_return IS NOT NULL")
 
 
-def fill_calendar(nav: DataFrame, max_gap_days: int | None = None) -> DataFrame:
+def fill_calendar(nav: DataFrame) -> DataFrame:
     """A row for every day of each scheme's life, carrying its price over days without one.
 
-    Each price is repeated until the next, so no calendar is joined. With `max_gap_days`, longer
-    gaps stay unfilled, which keeps a mistyped year from adding centuries of rows.
+    Each price is repeated until the next, however long the gap, so no calendar is joined.
     """
-    gap = "days_in_force - 1"
-    carried = gap if max_gap_days is None else f"IF({gap} > {max_gap_days}, 0, {gap})"
     return (
         nav.selectExpr(
             "amfi_code",
@@ -44,7 +41,7 @@ def fill_calendar(nav: DataFrame, max_gap_days: int | None = None) -> DataFrame:
             "nav",
             f"coalesce(datediff(lead(nav_date) OVER ({BY_SCHEME_AND_DATE}), nav_date), 1) AS days_in_force",
         )
-        .selectExpr("amfi_code", "nav_date", f"posexplode(array_repeat(nav, 1 + {carried})) AS (age, nav)")
+        .selectExpr("amfi_code", "nav_date", "posexplode(array_repeat(nav, days_in_force)) AS (age, nav)")
         .selectExpr("amfi_code", "date_add(nav_date, age) AS nav_date", "nav", "age > 0 AS is_filled")
         .selectExpr("amfi_code", "nav_date", f"{date_key('nav_date')} AS date_key", "nav", "is_filled")
     )

@@ -176,11 +176,6 @@ def test_filling_carries_prices_forward_and_is_idempotent(spark):
     assert rows(fill_calendar(filled).drop("is_filled")) == rows(filled.drop("is_filled"))
 
 
-def test_filling_can_leave_long_gaps_open(spark):
-    prices = nav_frame(spark, [(1, day(1), 1.0), (1, day(4), 2.0), (1, day(8), 3.0)])
-    assert rows(fill_calendar(prices, max_gap_days=2), "nav_date") == [(day(n),) for n in (1, 2, 3, 4, 8)]
-
-
 def test_amounts_are_truncated_after_the_sign_check(spark):
     amounts = ["12.9", "0.5", "0", "-3", "NaN", "1e19", None]
     payments = raw(spark, "investor_transactions", [payment("A", day(1), amount_inr=amount) for amount in amounts])

@@ -29,7 +29,7 @@ def test_lapse_predictions_rank_and_match_the_outcomes_after_the_cutoff(large):
     assert table.lapse_probability.between(0, 1).all()
     assert area >= 0.65
     assert abs(table.lapse_probability.mean() - table.lapsed.mean()) <= 0.04
-    assert (report.investors, report.roc_auc) == (len(table), pytest.approx(area, abs=1e-3))
+    assert (report.investors, report.roc_auc) == (len(table), pytest.approx(area, abs=1e-12))
 
 
 def test_lapse_population_and_outcomes_follow_their_definition(spark, data_dir):
