@@ -102,6 +102,22 @@ def whole_part(number: str, value: str) -> str:
                     THEN try_cast(try_cast({trimmed(value)} AS DECIMAL(38, 18)) AS BIGINT) END"""
 
 
+def parse_integer(value: str) -> str:
+    """The whole number in `value`, however it is written (`12`, `12.0`, `1.2e1`), as a BIGINT."""
+    exact = f"try_cast({trimmed(value)} AS DECIMAL(38, 18))"
+    return f"coalesce(try_cast({value} AS BIGINT), IF({exact} % 1 = 0, try_cast({exact} AS BIGINT), NULL))"
+
+
+def parse_double(value: str) -> str:
+    """Like `parse_number`, but also reads the non-finite values that a stored DOUBLE can hold."""
+    return f"IF({value} IN ('NaN', 'Infinity', '-Infinity'), double({value}), {parse_number(value)})"
+
+
+def is_blank(value: str) -> str:
+    """Whether `value` is null, white space or `NaN`: the ways in which a number is left out."""
+    return f"({value} RLIKE {_padded('(?:NaN)?')}) IS NOT FALSE"
+
+
 def parse_category(value: str, synonyms: Mapping[str, str]) -> str:
     """The canonical name for `value`, looked up by its token.
 

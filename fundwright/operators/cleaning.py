@@ -8,7 +8,7 @@ are settled by aggregation, so any number of copies collapses before the shuffle
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +27,7 @@ from fundwright.functions.sql import exprs
 from fundwright.operators.frames import largest_group, with_computed
 from fundwright.operators.screening import Rule, Screening, present, readable
 from fundwright.sources import schemas
-from fundwright.sources.schemas import FILE_ORDER, VENDOR_METRICS, Dataset
+from fundwright.sources.schemas import FILE_ORDER, UNDECLARED, VENDOR_METRICS, Dataset
 
 # Spellings of transaction types and identity-check states, as tokens, with their canonical names.
 TRANSACTION_TYPES = {
@@ -56,15 +56,31 @@ MAX_RAW_ROWS_PER_SCHEME = 15_000
 
 @dataclass(frozen=True)
 class Cleaned:
-    """A cleaned dataset and the screening that it came through."""
+    """A cleaned dataset, `kept` with any undeclared columns, and the screening that it came through.
 
-    rows: DataFrame
+    `replacements` are the values that cleaning puts in place of merely parsed ones, and `despite` the
+    reasons for which it doesn't reject a row.
+    """
+
+    kept: DataFrame
     screening: Screening
+    replacements: Mapping[str, str] = field(default_factory=dict)
+    despite: Sequence[str] = ()
+
+    @property
+    def rows(self) -> DataFrame:
+        """The cleaned rows in their declared columns."""
+        return self.kept.drop(UNDECLARED) if UNDECLARED in self.kept.columns else self.kept
+
+    @property
+    def accepted(self) -> DataFrame:
+        """Every row that is not rejected, typed, before repeated keys are settled."""
+        return self.screening.valid(self.replacements, self.despite)
 
     @property
     def rejects(self) -> DataFrame:
         """The invalid raw rows, each with its `reject_reason`. Superseded rows are not invalid."""
-        return self.screening.rejects()
+        return self.screening.rejects(despite=self.despite)
 
 
 def _screen(
@@ -114,15 +130,17 @@ def _screen_nav(raw: DataFrame, strict: bool, date_formats: Sequence[str]) -> Sc
 
 
 def _last_versions(prices: DataFrame) -> DataFrame:
+    values = (f"max_by({name}, ingest_seq) AS {name}" for name in ("nav", UNDECLARED) if name in prices.columns)
     return prices.groupBy("amfi_code", "nav_date").agg(
-        *exprs("max_by(nav, ingest_seq) AS nav", "max(ingest_seq) AS ingest_seq", "count(*) AS versions")
+        *exprs(*values, "max(ingest_seq) AS ingest_seq", "count(*) AS versions")
     )
 
 
 def nav_versions(raw: DataFrame, *, date_formats: Sequence[str] = DATE_FORMATS) -> Cleaned:
     """The last readable price per scheme and date, positive or not, and the number of `versions`."""
     screening = _screen_nav(raw, False, date_formats)
-    return Cleaned(_last_versions(screening.valid(despite=["not_positive"])), screening)
+    withdrawals = ["not_positive"]
+    return Cleaned(_last_versions(screening.valid(despite=withdrawals)), screening, despite=withdrawals)
 
 
 def clean_nav(raw: DataFrame, *, strict: bool = False, date_formats: Sequence[str] = DATE_FORMATS) -> Cleaned:
@@ -142,7 +160,8 @@ def clean_nav(raw: DataFrame, *, strict: bool = False, date_formats: Sequence[st
     else:
         next_date = "lead(nav_date) OVER (PARTITION BY amfi_code ORDER BY nav_date, ingest_seq)"
         latest = prices.selectExpr("*", f"{next_date} <=> nav_date AS superseded").where("NOT superseded")
-    observed = latest.where("nav > 0").selectExpr("amfi_code", "nav_date", "nav", "ingest_seq")
+    columns = (name for name in ("amfi_code", "nav_date", "nav", FILE_ORDER, UNDECLARED) if name in prices.columns)
+    observed = latest.where("nav > 0").selectExpr(*columns)
     if strict and observed.isEmpty():
         raise DataQualityError("nav_history has no valid price")
     return Cleaned(observed, screening)
@@ -179,7 +198,7 @@ def clean_transactions(
         Rule("kyc_status", "unknown_category", "_kyc_status IS NULL"),
     ]
     screening = _screen(schemas.INVESTOR_TRANSACTIONS, raw, parsers, rules, strict)
-    return Cleaned(screening.valid({"amount_inr": rupees}), screening)
+    return Cleaned(screening.valid({"amount_inr": rupees}), screening, {"amount_inr": rupees})
 
 
 def clean_performance(raw: DataFrame, *, strict: bool = False) -> Cleaned:
@@ -197,7 +216,7 @@ def clean_performance(raw: DataFrame, *, strict: bool = False) -> Cleaned:
     screening = Screening("scheme_performance", cells, parsers, rules, strict=strict)
     flags = ", ".join(f"IF({applies}, '{flag}', NULL)" for flag, applies in ANOMALY_FLAGS.items())
     schemes = keep_first(screening.valid(integers), "amfi_code")
-    return Cleaned(schemes.selectExpr("*", f"concat_ws('|', {flags}) AS anomaly_flags"), screening)
+    return Cleaned(schemes.selectExpr("*", f"concat_ws('|', {flags}) AS anomaly_flags"), screening, integers)
 
 
 def _screen_dated(

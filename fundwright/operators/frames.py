@@ -32,6 +32,15 @@ def with_computed(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame
     return frame.selectExpr("*", f"inline(array(named_struct({fields})))")
 
 
+def computed_once(frame: DataFrame, key: str) -> DataFrame:
+    """`frame` behind a shuffle that several branches of one plan can share.
+
+    Spark reuses a shuffle only if all branches ask the same of it. Packing the rows keeps their
+    different filters and columns from being pushed into it.
+    """
+    return frame.selectExpr(key, "array(struct(*)) AS packed").repartition(F.xxhash64(key)).selectExpr("inline(packed)")
+
+
 def largest_group(frame: DataFrame, key: str) -> int:
     """The most rows that share one non-null value of `key`. Only that column is read."""
     sizes = frame.where(f"{key} IS NOT NULL").groupBy(key).count()

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 
 from fundwright.errors import MAX_EXAMPLES, DataQualityError
+from fundwright.functions.parsing import is_blank
 from fundwright.functions.sql import exprs
 from fundwright.operators.frames import with_computed
+from fundwright.sources.schemas import MALFORMED, TEXT_PREFIX, UNDECLARED
 
 
 @dataclass(frozen=True)
@@ -37,10 +39,28 @@ def readable(column: str, reason: str, *, fatal: bool = True, rejecting: bool =
     return Rule(column, reason, f"_{column} IS NULL AND {column} IS NOT NULL", fatal, rejecting)
 
 
+def _with_reading_rules(rules: Sequence[Rule], texts: Mapping[str, str]) -> list[Rule]:
+    """Add rules for typed cells and records that could not be read. Such a fault hides those that it causes."""
+    for column, source in texts.items():
+        if source != MALFORMED:
+            reason = "bad_code" if column.endswith("_code") else "bad_number"
+            unread = Rule(column, reason, f"{column} IS NULL AND NOT ({is_blank(source)})")
+            rules = [unread, *(_unless(unread, rule) if rule.column == column else rule for rule in rules)]
+    if "record" in texts:
+        malformed = Rule("record", "malformed_row", f"{MALFORMED} IS NOT NULL")
+        rules = [malformed, *(_unless(malformed, rule) for rule in rules)]
+    return list(rules)
+
+
+def _unless(cause: Rule, rule: Rule) -> Rule:
+    return replace(rule, broken=f"({rule.broken}) AND NOT ({cause.broken})")
+
+
 class Screening:
     """A raw table under a set of rules. `parsers` maps text columns to the SQL that reads them.
 
-    Columns of `raw` that start with an underscore are only there for the parsers to use.
+    Columns of `raw` that start with an underscore are only there for the parsers to use, or are what
+    `Dataset.conform` kept aside: a malformed record or an unreadable typed cell is always a fault.
     """
 
     def __init__(
@@ -48,9 +68,11 @@ class Screening:
     ):
         self.raw = raw
         self._dataset = dataset
-        self._columns = [column for column in raw.columns if not column.startswith("_")]
+        self._columns = [column for column in raw.columns if column == UNDECLARED or not column.startswith("_")]
+        kept_aside = {column: TEXT_PREFIX + column for column in self._columns} | {"record": MALFORMED}
+        self._texts = {column: source for column, source in kept_aside.items() if source in raw.columns}
         self._parsed_columns = {column: f"_{column}" for column in parsers}
-        self._rules = rules
+        self._rules = _with_reading_rules(rules, self._texts)
         self.parsed = with_computed(raw, {f"_{column}": parser for column, parser in parsers.items()})
         if strict:
             self.enforce()
@@ -67,23 +89,28 @@ class Screening:
             *(f"{values.get(column, column)} AS {column}" for column in self._columns)
         )
 
-    def rejects(self, tally: Observation | None = None) -> DataFrame:
+    def rejects(self, tally: Observation | None = None, despite: Sequence[str] = ()) -> DataFrame:
         """The other rows as they came, with a `reject_reason` such as `bad_date:nav_date|missing:nav`.
 
-        A `tally` receives the number of all rows `screened`, which saves a pass to count them.
+        Rows from CSV also have `raw_record`, the text of a malformed one. A `tally` receives the number
+        of all rows `screened`, which saves a pass to count them.
         """
         rows = self.parsed if tally is None else self.parsed.observe(tally, *exprs("count(*) AS screened"))
-        reasons = (f"IF({rule.broken}, '{rule.reason}:{rule.column}', NULL)" for rule in self._rules if rule.rejecting)
-        return rows.where(f"NOT ({self.passes()})").selectExpr(
-            *self._columns, f"concat_ws('|', {', '.join(reasons)}) AS reject_reason"
+        rules = (rule for rule in self._rules if rule.rejecting and rule.reason not in despite)
+        reasons = (f"IF({rule.broken}, '{rule.reason}:{rule.column}', NULL)" for rule in rules)
+        return rows.where(f"NOT ({self.passes(despite)})").selectExpr(
+            *(f"{self._texts.get(column, column)} AS {column}" for column in self._columns),
+            *([f"{MALFORMED} AS raw_record"] if "record" in self._texts else []),
+            f"concat_ws('|', {', '.join(reasons)}) AS reject_reason",
         )
 
-    def enforce(self) -> None:
-        """Raise `DataQualityError` if a fatal rule is broken, with up to ten values for each."""
+    def enforce(self, also: Sequence[str] = ()) -> None:
+        """Raise `DataQualityError` if a fatal rule, or one with a reason in `also`, is broken, with examples."""
         faults = ", ".join(
-            f"struct({rule.broken} AS broken, '{rule.reason}:{rule.column}' AS fault, string({rule.column}) AS value)"
+            f"""struct({rule.broken} AS broken, '{rule.reason}:{rule.column}' AS fault,
+                       string({self._texts.get(rule.column, rule.column)}) AS value)"""
             for rule in self._rules
-            if rule.fatal
+            if rule.fatal or rule.reason in also
         )
         examples = (
             self.parsed.selectExpr(f"inline(array({faults}))")

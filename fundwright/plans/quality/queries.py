@@ -34,7 +34,7 @@ def attribute_domains(spark: SparkSession, source_dir: str) -> DataFrame:
 def scheme_code_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which scheme codes are in the master, in the price history or in both."""
     raw = RawSources(spark, source_dir)
-    return profiling.scheme_code_coverage(raw["fund_master"], raw["nav_history"])
+    return profiling.scheme_code_coverage(raw.as_stored("fund_master"), raw.as_stored("nav_history"))
 
 
 def key_match_count(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundwright.errors import SourceError
-from fundwright.functions.sql import exprs
+from fundwright.functions.sql import exprs, identifier
 from fundwright.operators.joins import lookup
 from fundwright.operators.ranking import with_preceding_total
-from fundwright.runtime import checkpoint, measure
+from fundwright.runtime import checkpoint, measure, parallelism
 from fundwright.sources.filesystem import FileSystem
-from fundwright.sources.schemas import EXTRACTS, FILE_ORDER, Dataset
-
-# Set to false where no value holds a line break: Spark can then split one large file among tasks.
-MULTI_LINE = "spark.fundwright.csv.multiLine"
+from fundwright.sources.schemas import EXTRACTS, FILE_ORDER, MALFORMED, Dataset
 
 _DIALECT = {
     "header": True,
@@ -34,6 +31,8 @@ WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n"}
 # With a null marker that no text holds, only an unquoted empty field is null and "" stays a value.
 _READ_OPTIONS = {**_DIALECT, "nullValue": chr(0xFFFF)}
 _BYTE_ORDER_MARK = chr(0xFEFF)
+# Whole fields, then a quoted one that is not cleanly closed on its line.
+_OPEN_QUOTE = r'^(?:"(?:[^"]++|"")*+"(?:,|\z)|(?!")[^,]*+,)*+"'
 
 
 def numbered_name(dataset: str) -> str:
@@ -70,46 +69,87 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, **optio
     return spark.read.schema(schema).options(**{**_READ_OPTIONS, "multiLine": True, **options}).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, header: list[str], **options: object) -> DataFrame:
-    """Read a raw CSV table with every cell as text. An empty or repeated name gets its position added."""
+def read_csv_text(
+    spark: SparkSession, path: str, header: list[str], *, numbered: bool = False, **options: object
+) -> DataFrame:
+    """Read a raw CSV table with every cell as text, and with `ingest_seq` added if it is to be `numbered`.
+
+    An empty or repeated name gets its position added. A record with more or fewer fields than the
+    header has its text in the column `MALFORMED`.
+
+    A large file is split among tasks if a pass over all its lines finds no quoted line break.
+    Otherwise one task has to read it, once, and its rows are then spread over many.
+    """
+    if not header:
+        return spark.range(0).selectExpr(f"string(NULL) AS {MALFORMED}")
     lowered = [name.lower() for name in header]
     names = [name if name and lowered.index(name.lower()) == n else f"{name}#{n}" for n, name in enumerate(header)]
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    return read_csv(spark, path, schema, multiLine=spark.conf.get(MULTI_LINE, "true"), **options)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, MALFORMED)])
+    large = _has_large_file(spark, path)
+    multi_line = not large or _has_quoted_line_break(spark, path)
+    # A parser that skips unused columns would not notice surplus ones.
+    cells = read_csv(
+        spark, path, schema, multiLine=multi_line, columnNameOfCorruptRecord=MALFORMED, columnPruning=False, **options
+    )
+    if numbered:
+        cells = cells.selectExpr(
+            "*",
+            "_metadata.file_path AS _file",
+            "_metadata.file_block_start AS _block",
+            "monotonically_increasing_id() AS _id",
+        )
+    if large and multi_line:
+        cells = checkpoint(cells.repartition(parallelism(spark)))
+    elif numbered:
+        cells = checkpoint(cells)
+    return _with_file_order(cells) if numbered else cells
+
 
+def read_raw_csv(spark: SparkSession, path: str, dataset: Dataset, **options: object) -> DataFrame:
+    """Read a raw extract into its declared schema, numbering its rows if the file doesn't.
 
-def read_raw_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """Read a raw extract into its declared schema, numbering its rows if the file doesn't."""
+    The cells of a malformed record may have shifted, so all but its position are null.
+    """
     header = read_header(spark, path)
     if len(set(header)) < len(header):
         raise SourceError(f"{dataset.name} repeats a column name: {header}")
     dataset.locate(header)
-    cells = read_csv_text(spark, path, header, enforceSchema=False)
-    if dataset.ordered and FILE_ORDER not in header:
-        cells = _with_file_order(cells)
-    return dataset.conform(cells)
+    numbered = dataset.ordered and FILE_ORDER not in header
+    cells = read_csv_text(spark, path, header, numbered=numbered, enforceSchema=False, **options)
 
+    def trusted(name: str) -> str:
+        cell = identifier(name)
+        return cell if name in (FILE_ORDER, MALFORMED) else f"IF({MALFORMED} IS NULL, {cell}, NULL) AS {cell}"
 
-def _with_file_order(cells: DataFrame) -> DataFrame:
+    return dataset.conform(cells.selectExpr(*map(trusted, cells.columns)))
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether Spark would cut some file of the table into several splits, if it could."""
+    settings, sizes = spark._jsparkSession.sessionState().conf(), FileSystem(spark, path).file_sizes(path)
+    per_core = max(settings.filesOpenCostInBytes(), sum(sizes) // spark.sparkContext.defaultParallelism)
+    return max(sizes) > 3 * min(settings.filesMaxPartitionBytes(), per_core)
+
+
+def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    line = F.col("value")
+    return not spark.read.text(path).where(line.contains('"') & line.rlike(_OPEN_QUOTE)).isEmpty()
+
+
+def _with_file_order(scanned: DataFrame) -> DataFrame:
     """Number rows by file name, then by position in the file.
 
-    Spark reads each split front to back but takes the splits in any order, so ids are consecutive
-    only within a split. They are checkpointed, then shifted by the rows in all earlier splits.
+    Spark reads each split front to back but takes the splits in any order, so the checkpointed ids
+    are consecutive only within a split. They are shifted by the rows in all earlier splits.
     """
     split = ["_file", "_block"]
-    scanned = checkpoint(
-        cells.selectExpr(
-            "*",
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _block",
-            "monotonically_increasing_id() AS _id",
-        )
-    )
     splits = measure(scanned.groupBy(*split).agg(*exprs("min(_id) AS _first_id", "count(*) AS _size")))
     order = [F.asc(column) for column in split]
     offsets = with_preceding_total(splits.frame, "_offset", order, weight="_size", rows=splits.rows)
-    return lookup(scanned, measure(offsets), split, spread_by="_id").withColumn(
-        FILE_ORDER, F.expr("_offset + _id - _first_id + 1")
+    return (
+        lookup(scanned, measure(offsets), split, spread_by="_id")
+        .withColumn(FILE_ORDER, F.expr("_offset + _id - _first_id + 1"))
+        .drop("_id", *offsets.columns)
     )
 
 

@@ -43,6 +43,10 @@ class FileSystem:
                 return status.getPath().toString()
         return None
 
+    def file_sizes(self, location: str) -> list[int]:
+        """The bytes of the file at `location`, or of each file in that folder."""
+        return [status.getLen() for status in self.hadoop.listStatus(self.path(location))]
+
     def lines(self, location: str) -> Iterator[str]:
         """The lines of a UTF-8 file, fetched one at a time."""
         stream = self.hadoop.open(self.path(location))

@@ -12,7 +12,7 @@ from fundwright.errors import SourceError
 from fundwright.runtime import concurrently, parallelism, scratch_folder
 from fundwright.sources import csv_files
 from fundwright.sources.filesystem import FileSystem
-from fundwright.sources.schemas import DATASETS, EXTRACTS
+from fundwright.sources.schemas import DATASETS, EXTRACTS, MALFORMED
 
 # One task reads a whole multi-line CSV file. Within these limits, a table is landed as a file per task.
 _FEWEST_ROWS_PER_FILE = 50_000
@@ -33,6 +33,10 @@ class RawSources:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def __contains__(self, name: str) -> bool:
+        as_parquet = self._files.exists(f"{self.folder}/{name}.parquet")
+        return as_parquet or name in csv_files.find_csv_tables(self.spark, self.folder)
+
     def path(self, name: str) -> str:
         """Where the dataset is stored; fails, naming it, if it is missing."""
         parquet = f"{self.folder}/{name}.parquet"
@@ -52,7 +56,7 @@ class RawSources:
         path = self.path(name)
         if path.endswith(".parquet"):
             return self.spark.read.parquet(path)
-        return csv_files.read_csv_text(self.spark, path, csv_files.read_header(self.spark, path))
+        return csv_files.read_csv_text(self.spark, path, csv_files.read_header(self.spark, path)).drop(MALFORMED)
 
     def _open(self, name: str) -> DataFrame:
         path = self.path(name)
@@ -68,14 +72,22 @@ def land_as_csv(spark: SparkSession, source_dir: str, raw_dir: str) -> None:
         rows_per_file = min(max(table.count() // parallelism(spark), _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
         csv_files.write_csv(table, raw_dir, csv_files.numbered_name(name), maxRecordsPerFile=rows_per_file)
 
-    tables = RawSources(spark, source_dir).require()
+    sources = RawSources(spark, source_dir)
+    tables = concurrently(spark, {name: partial(sources.as_stored, name) for name in EXTRACTS})
+    for name, table in tables.items():
+        EXTRACTS[name].conform(table)
     concurrently(spark, {name: partial(land, name, table) for name, table in tables.items()})
 
 
+def holds_csv_extracts(spark: SparkSession, folder: str) -> bool:
+    """Whether any of the ten extracts in `folder` is CSV, so that it needs no landing."""
+    return bool(csv_files.find_csv_tables(spark, folder).keys() & EXTRACTS.keys())
+
+
 @contextmanager
 def landed_as_csv(spark: SparkSession, source_dir: str) -> Iterator[str]:
     """A folder with the extracts as CSV: `source_dir` if it has any, or else a scratch copy of it."""
-    if csv_files.find_csv_tables(spark, source_dir).keys() & EXTRACTS.keys():
+    if holds_csv_extracts(spark, source_dir):
         yield source_dir
         return
     with scratch_folder(spark, "landing") as raw_dir:

@@ -8,11 +8,29 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.errors import SourceError
-from fundwright.functions.parsing import code_text
+from fundwright.functions.parsing import parse_double, parse_integer
 from fundwright.functions.sql import identifier
 
 FILE_ORDER = "ingest_seq"
 
+# What a conformed table keeps beside its declared columns, where there is any: the text of a record
+# with the wrong number of fields, the text behind each typed column, and a struct of all other columns.
+MALFORMED = "_malformed"
+TEXT_PREFIX = "_text_"
+UNDECLARED = "_undeclared"
+
+# Columns that cleaning adds to the declared ones.
+DERIVED_COLUMNS = (
+    "date_key",
+    "month_date",
+    "anomaly_flags",
+    "is_filled",
+    "index_return",
+    "is_market_date",
+    "reject_reason",
+    "raw_record",
+)
+
 VENDOR_METRICS = (
     "return_1yr_pct",
     "return_3yr_pct",
@@ -64,26 +82,47 @@ class Dataset:
         return found
 
     def conform(self, frame: DataFrame) -> DataFrame:
-        """Give `frame` the declared names and types. Absent optional columns become null."""
+        """Give `frame` the declared names and types, losing nothing. Absent optional columns become null.
+
+        A cell that doesn't fit its type is null, with its text kept aside for the screening to report.
+        """
         actual = dict(frame.dtypes)
-        if list(actual.items()) == list(self.types.items()):
+        aside = [name for name in actual if name in (MALFORMED, UNDECLARED) or name.startswith(TEXT_PREFIX)]
+        if [item for item in actual.items() if item[0] not in aside] == list(self.types.items()):
             return frame
         found = self.locate(list(actual))
         if self.ordered and FILE_ORDER not in found:
             raise SourceError(f"{self.name} needs {FILE_ORDER}, each row's position in its source file")
 
-        def declared(name: str, kind: str) -> str:
-            value = _cast(found[name], actual[found[name]], kind) if name in found else f"{kind}(NULL)"
-            return f"{value} AS {name}"
-
-        return frame.selectExpr(*(declared(name, kind) for name, kind in self.types.items()))
-
-
-def _cast(name: str, actual: str, declared: str) -> str:
-    column = identifier(name)
-    if (actual, declared) == ("string", "bigint"):
-        return f"try_cast(IF(contains({column}, '.'), {code_text(column)}, {column}) AS BIGINT)"
-    return f"try_cast({column} AS {declared})"
+        others = [identifier(name) for name in actual if name not in (*found.values(), *aside)]
+        declared = []
+        for name, kind in self.types.items():
+            source = identifier(found[name]) if name in found else "NULL"
+            if name not in found or kind == "string" or actual[found[name]] in (kind, *_NARROWER.get(kind, ())):
+                declared.append(f"CAST({source} AS {kind}) AS {name}")
+            else:
+                declared.append(f"{_READERS[kind](f'string({source})')} AS {name}")
+                aside.append(f"string({source}) AS {TEXT_PREFIX}{name}")
+        if others:
+            aside.append(f"struct({', '.join(others)}) AS {UNDECLARED}")
+        return frame.selectExpr(*declared, *aside)
+
+    def with_undeclared(self, table: DataFrame) -> DataFrame:
+        """Unpack the undeclared columns after the others. One whose name cleaning uses gets `_source` added."""
+        if UNDECLARED not in table.columns:
+            return table
+        taken = (*self.types, *DERIVED_COLUMNS)
+        renamed = {name: name + "_source" * (name.lower() in taken) for name in table.schema[UNDECLARED].dataType.names}
+        unpacked = (f"{UNDECLARED}.{identifier(name)} AS {identifier(new)}" for name, new in renamed.items())
+        return table.selectExpr(f"* EXCEPT ({UNDECLARED})", *unpacked)
+
+    def without_undeclared(self, table: DataFrame) -> DataFrame:
+        """A cleaned table as the analyses take it."""
+        return table.select(*(name for name in table.columns if name in (*self.types, *DERIVED_COLUMNS)))
+
+
+_NARROWER = {"bigint": ("int", "smallint", "tinyint"), "double": ("float", "int"), "timestamp": ("timestamp_ntz",)}
+_READERS = {"bigint": parse_integer, "double": parse_double, "timestamp": "try_cast({} AS TIMESTAMP)".format}
 
 
 FUND_MASTER = Dataset(

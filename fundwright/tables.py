@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundwright.errors import SourceError
 from fundwright.operators import industry, investors, portfolios, risk
-from fundwright.operators.cleaning import CLEANERS, Cleaned
+from fundwright.operators.cleaning import CLEANERS, Cleaned, clean_nav
+from fundwright.operators.frames import computed_once
 from fundwright.operators.market import align_to_market, index_returns
 from fundwright.operators.scorecard import fund_metrics, scorecard
 from fundwright.operators.timeseries import daily_returns, fill_calendar, price_lists
 from fundwright.runtime import Measured, concurrently, measure, staged
 from fundwright.sources.raw import RawSources
-from fundwright.sources.schemas import EXTRACTS
+from fundwright.sources.schemas import EXTRACTS, UNDECLARED
+
+# The keys of the datasets whose processed form is built anew from their cleaned rows.
+_REBUILT_ON = {"nav_history": ["amfi_code", "nav_date"], "benchmark_indices": ["index_name", "close_date"]}
 
 
 class FundTables:
@@ -48,6 +53,26 @@ class FundTables:
             return fill_calendar(self.nav)
         return index_returns(self.closes) if dataset == "benchmark_indices" else self.rows(dataset)
 
+    def exported(self, dataset: str) -> DataFrame:
+        """`processed`, followed by the source's undeclared columns. They are null on filled days."""
+        kept = self.cleaned(dataset).kept
+        if UNDECLARED not in kept.columns:
+            return self.processed(dataset)
+        if key := _REBUILT_ON.get(dataset):
+            kept = self.processed(dataset).join(kept.select(*key, UNDECLARED), key, "left")
+        return EXTRACTS[dataset].with_undeclared(kept)
+
+    def nav_of(self, codes: Sequence[int]) -> DataFrame:
+        """The observed prices of a few schemes, without a look at those of the others."""
+        return clean_nav(self.raw["nav_history"].where(F.col("amfi_code").isin(list(codes)))).rows
+
+    def scorecard_and_metrics(self) -> tuple[DataFrame, DataFrame]:
+        """Both results, such that a plan that uses the two aligns and measures the prices once."""
+        if "scorecard" in vars(self):
+            return self.scorecard, self.metrics
+        metrics = computed_once(self.metrics, "amfi_code")
+        return scorecard(metrics, rows=self.scheme_count), metrics
+
     @contextmanager
     def cleaned_once(self, dataset: str, *columns: str) -> Iterator[DataFrame]:
         """Some cleaned columns of a dataset, for several outputs to share within a `with` block."""
@@ -191,10 +216,16 @@ class StoredTables(FundTables):
         yield self.rows(dataset).select(*columns)
 
     def processed(self, dataset: str) -> DataFrame:
+        return EXTRACTS[dataset].without_undeclared(self._processed[dataset])
+
+    def exported(self, dataset: str) -> DataFrame:
         return self._processed[dataset]
 
+    def nav_of(self, codes: Sequence[int]) -> DataFrame:
+        return self.nav.where(F.col("amfi_code").isin(list(codes)))
+
     def rows(self, dataset: str) -> DataFrame:
-        table = self._processed[dataset]
+        table = self.processed(dataset)
         if dataset == "nav_history":
             return table.where("NOT is_filled").select("amfi_code", "nav_date", "nav")
         return table.drop("index_return", "is_market_date") if dataset == "benchmark_indices" else table

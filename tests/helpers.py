@@ -24,6 +24,14 @@ _ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_args, **_options):
+    raise Stopped
+
+
 def day(number: int) -> date:
     """Day 1 is Monday, 1 January 2024."""
     return date(2023, 12, 31) + timedelta(number)

@@ -15,16 +15,8 @@ from fundwright.jobs.warehouse import Warehouse
 from fundwright.sources.raw import land_as_csv
 from fundwright.sources.versions import Versions
 from tests.compare import assert_matches_definition
-from tests.helpers import day, frame, nav_frame, raw, rows
-from tests.sample_data import payload, price, quote, response, write_parquet
-
-
-class Stopped(Exception):
-    """Stands for a job being killed."""
-
-
-def stop(*_args, **_options):
-    raise Stopped
+from tests.helpers import Stopped, day, frame, nav_frame, raw, rows, stop
+from tests.sample_data import payload, price, quote, response, scheme, write_parquet
 
 
 def csv_records(table: Path) -> list[dict[str, str]]:
@@ -98,8 +90,9 @@ def test_a_failed_load_leaves_the_previous_one_and_a_good_one_replaces_it(spark,
     with pytest.raises(SourceError, match="No load"):
         Warehouse.open(spark, root)
     warehouse.load_warehouse(spark, tidy_dir, root, strict=True)
+    unnamed = {"fund_master": [scheme(1, scheme_name=None)], "nav_history": [price(1, day(1), "1")]}
     with pytest.raises(DataQualityError, match="not published.*dim_fund"):
-        warehouse.load_warehouse(spark, awkward_dir, root, strict=True)
+        warehouse.load_warehouse(spark, write_parquet(unnamed, tmp_path / "unnamed"), root, strict=True)
     assert Warehouse.open(spark, root).table("dim_fund").count() == 7
 
     warehouse.load_warehouse(spark, awkward_dir, root)
