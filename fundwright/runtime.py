@@ -6,6 +6,8 @@ reach, so losing an executor never loses them.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -49,8 +51,19 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one of Spark's SQL settings another value for the length of a `with` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one, removed at exit."""
     context = spark.sparkContext
     with _checkpoint_setup:
         in_use = context.getCheckpointDir()
@@ -59,6 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="fundwright-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if not in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundwright.functions.sql import exprs
 from fundwright.operators import feed
 from fundwright.operators.cleaning import nav_versions
+from fundwright.runtime import session_setting
 from fundwright.sources.versions import UpsertTable
 from fundwright.streaming.arrivals import Changes, LiveTable, keep_current
 
@@ -14,6 +15,9 @@ NAV_SCHEMA = "amfi_code BIGINT, nav_date DATE, nav DOUBLE, withdrawn BOOLEAN, in
 QUOTE_SCHEMA = """amfi_code BIGINT, responses BIGINT, rejected_responses BIGINT, nav_date DATE, nav DOUBLE,
                   fetch_id BIGINT, fetched_at TIMESTAMP"""
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _merge_versions(prices: DataFrame) -> DataFrame:
     return prices.groupBy("amfi_code", "nav_date").agg(
@@ -54,8 +58,10 @@ def quote_table(spark: SparkSession, table_dir: str) -> UpsertTable:
 def track_quotes(landed: DataFrame, table_dir: str, every: str | None = None) -> LiveTable:
     """Keep each scheme's newest quote. A late response never moves a quote back in time.
 
-    Spark's state store remembers every `fetch_id`, so a response landed twice counts once.
+    Spark's state store remembers every `fetch_id`, so a response landed twice counts once. No id is
+    ever too old for that, so they are kept in RocksDB, on disk and off the heap.
     """
     quotes = feed.response_quotes(feed.read_responses(landed)).dropDuplicates(["fetch_id"])
     table = quote_table(landed.sparkSession, table_dir)
-    return keep_current(quotes, table, lambda batch: Changes(feed.merge_quotes(batch)), every)
+    with session_setting(landed.sparkSession, _STATE_STORE, _ROCKSDB):
+        return keep_current(quotes, table, lambda batch: Changes(feed.merge_quotes(batch)), every)

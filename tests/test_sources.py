@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +14,7 @@ from fundwright.errors import SourceError
 from fundwright.functions.sql import exprs
 from fundwright.sources import csv_files
 from fundwright.sources.raw import RawSources, land_as_csv
-from fundwright.sources.schemas import EXTRACTS
+from fundwright.sources.schemas import EXTRACTS, TEXT_PREFIX
 from fundwright.sources.versions import UpsertTable, Versions
 from tests.compare import assert_same
 from tests.helpers import day, frame, rows
@@ -34,22 +35,22 @@ def test_landing_is_an_exact_round_trip(spark, awkward_dir, tmp_path):
     original, landed = RawSources(spark, awkward_dir), RawSources(spark, str(tmp_path))
     assert (tmp_path / "02_nav_history.csv").exists()
     for dataset in EXTRACTS:
-        assert_same(landed[dataset].toArrow(), original[dataset].toArrow())
+        assert_same(landed[dataset].select(*EXTRACTS[dataset].types).toArrow(), original[dataset].toArrow())
 
 
 def test_a_plain_spreadsheet_export_is_read_in_file_order(spark, tmp_path):
     lines = ["nav,note,date,scheme_code", '10,"two\r\nlines",2024-01-01,7.0', "N.A.,,2024-01-02,x", "12,,2024-01-01,7"]
     (tmp_path / "2-NAV_History.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
-    assert rows(RawSources(spark, str(tmp_path))["nav_history"]) == [
-        (1, 7, "2024-01-01", "10"),
-        (2, None, "2024-01-02", "N.A."),
-        (3, 7, "2024-01-01", "12"),
+    columns = *EXTRACTS["nav_history"].types, f"{TEXT_PREFIX}amfi_code"
+    assert rows(RawSources(spark, str(tmp_path))["nav_history"], *columns) == [
+        (1, 7, "2024-01-01", "10", "7.0"),
+        (2, None, "2024-01-02", "N.A.", "x"),
+        (3, 7, "2024-01-01", "12", "7"),
     ]
 
 
 def test_file_order_runs_across_part_files_and_splits(spark, tmp_path):
     session = spark.newSession()
-    session.conf.set(csv_files.MULTI_LINE, "false")
     session.conf.set("spark.sql.files.maxPartitionBytes", "900")
     folder = tmp_path / "02_nav_history.csv"
     folder.mkdir()
@@ -106,3 +107,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_fallback_folder_of_a_local_session_is_removed_at_exit(monkeypatch):
+    at_exit = []
+    monkeypatch.setattr(runtime.atexit, "register", lambda *call, **options: at_exit.append(partial(*call, **options)))
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    folder = Path(runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={})))
+    assert folder.is_dir()
+    at_exit.pop()()
+    assert not folder.exists()

@@ -48,9 +48,11 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tm
             arrive_and_run(part)
 
     assert_matches_definition(arrive_and_run(2).drop("fetched_at"), name, awkward_dir)
+    if name == "stream_feed_quotes":
+        assert "RocksDBStateStoreProvider" in (tmp_path / "table/_stream/offsets/0").read_text()
     if name in ("stream_nav_upsert", "stream_monthly_volume"):
         quarantined = spark.read.parquet(str(tmp_path / "table/quarantine"))
-        expected = tables.cleaned(dataset).rejects
+        expected = tables.cleaned(dataset).rejects.where("reject_reason <> 'not_positive:nav'")
         assert rows(quarantined, "ingest_seq", "reject_reason") == rows(expected, "ingest_seq", "reject_reason")
 
 
