@@ -10,7 +10,7 @@ from fundwright.operators import exploration, screens
 from fundwright.operators.screens import ALL_FUNDS, FundFilter
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
-from fundwright.sources.raw import landed_as_csv
+from fundwright.sources.raw import RawSources
 from fundwright.tables import read_tables
 
 
@@ -19,8 +19,7 @@ def full_refresh(
 ) -> DataFrame:
     """Land the ten extracts as CSV, then profile, load, analyse and report; the rows per output."""
     folder = output_dir or new_folder(spark, "refresh")
-    with landed_as_csv(spark, source_dir) as raw_dir:
-        return refresh.full_refresh(spark, raw_dir, folder, skip_profile=skip_profile)
+    return refresh.full_refresh(spark, source_dir, folder, skip_profile=skip_profile)
 
 
 def dashboard_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,15 +44,24 @@ def master_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
     return screens.with_master_labels(tables.performance, tables.funds)
 
 
+def _can_be_scored(spark: SparkSession, source_dir: str) -> bool:
+    sources = RawSources(spark, source_dir)
+    return "nav_history" in sources and "benchmark_indices" in sources
+
+
 def fund_screen(spark: SparkSession, source_dir: str, choice: FundFilter = ALL_FUNDS) -> DataFrame:
-    """The vendor's figures under the master's names, beside the scorecard's results."""
+    """The vendor's figures under the master's names, beside the scorecard's: null without prices or indices."""
     tables = read_tables(spark, source_dir)
-    return screens.fund_screen(tables.performance, tables.funds, tables.scorecard, choice)
+    scorecard = tables.scorecard if _can_be_scored(spark, source_dir) else None
+    return screens.fund_screen(tables.performance, tables.funds, scorecard, choice)
 
 
 def scorecard_screen(spark: SparkSession, source_dir: str, choice: FundFilter = ALL_FUNDS) -> DataFrame:
-    """The scorecard as the dashboard lists it: its main columns, best score first."""
-    return screens.scorecard_screen(read_tables(spark, source_dir).scorecard, choice)
+    """The scorecard's main columns, best score first. Without prices or indices, the vendor's figures stand in."""
+    tables = read_tables(spark, source_dir)
+    if _can_be_scored(spark, source_dir):
+        return screens.scorecard_screen(tables.scorecard, choice)
+    return screens.vendor_screen(tables.performance, tables.funds, choice)
 
 
 def exploratory_tables(spark: SparkSession, source_dir: str) -> DataFrame:
