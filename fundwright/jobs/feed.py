@@ -11,7 +11,7 @@ from fundwright.errors import MAX_EXAMPLES
 from fundwright.operators import feed
 from fundwright.runtime import checkpoint, concurrently, parallelism
 from fundwright.sources.csv_files import WRITE_OPTIONS, read_csv
-from fundwright.sources.parquet_files import write_table
+from fundwright.sources.parquet_files import append_new, write_table
 from fundwright.sources.versions import UpsertTable
 
 log = logging.getLogger(__name__)
@@ -71,35 +71,32 @@ def read_extracts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def price_table(spark: SparkSession, table_dir: str) -> UpsertTable:
-    """The stored price history. Each price names the download that it came from, if any."""
+    """The stored price history. Each price names the download that it came from, if any; a withdrawn one is null."""
     return UpsertTable(spark, table_dir, PRICE_SCHEMA, feed.newest_prices)
 
 
 def merge_feed(spark: SparkSession, history: DataFrame, landed: DataFrame, table_dir: str) -> DataFrame:
     """Upsert downloaded prices into the table at `table_dir`; return what happened to each price.
 
-    The observed prices in `history` seed the table if it is new. The latest download always wins,
-    so feeds may be merged again or out of order, and a stopped merge can simply be rerun. Skipped
-    responses and records go to `<table_dir>/quarantine`.
+    The same commit brings the table in line with `history`, the whole of the observed prices: added,
+    corrected and withdrawn ones. The latest download always wins, so feeds may be merged again or out
+    of order, and a stopped merge can simply be rerun. Skipped responses and records are added to those
+    of earlier merges in `<table_dir>/quarantine`.
     """
     table = price_table(spark, table_dir)
-
-    def stored_history() -> DataFrame:
-        if table.versions.latest() is None:
-            no_download = ("timestamp(NULL) AS fetched_at", "bigint(NULL) AS fetch_id", "int(NULL) AS record_no")
-            table.upsert(history.selectExpr("amfi_code", "nav_date", *no_download, "nav"))
-        return table.read()
+    stored = table.read()
 
     def downloaded_prices() -> DataFrame:
         responses = _parse_once(landed)
         records, skipped = feed.screen_records(responses), f"{table_dir}/quarantine"
         steps = {
             "prices": lambda: checkpoint(feed.newest_prices(records.valid())),
-            "responses": lambda: write_table(feed.rejected_responses(responses), skipped, "responses"),
-            "records": lambda: write_table(records.rejects().distinct(), skipped, "records"),
+            "responses": lambda: append_new(feed.rejected_responses(responses), skipped, "responses", ["fetch_id"]),
+            "records": lambda: append_new(records.rejects().distinct(), skipped, "records", ["fetch_id", "record_no"]),
         }
         return concurrently(spark, steps)["prices"]
 
-    before, prices = concurrently(spark, {"before": stored_history, "prices": downloaded_prices}).values()
-    table.upsert(prices)
-    return feed.merge_report(before, prices)
+    steps = {"revised": lambda: checkpoint(feed.history_changes(history, stored)), "prices": downloaded_prices}
+    revised, prices = concurrently(spark, steps).values()
+    table.upsert(feed.newest_prices(revised.unionByName(prices)))
+    return feed.merge_report(feed.newest_prices(stored.unionByName(revised)).where("nav IS NOT NULL"), prices)

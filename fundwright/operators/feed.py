@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fundwright.functions.parsing import DAY_FIRST, parse_date, parse_number, words
-from fundwright.functions.sql import exprs
+from fundwright.functions.sql import exprs, text
 from fundwright.operators.frames import with_computed
 from fundwright.operators.screening import Rule, Screening
 
@@ -16,6 +16,9 @@ PAYLOAD_SCHEMA = f"{_META}, data ARRAY<{_RECORD}>"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 # Spark's JSON readers ignore whatever follows the first value; inside a list they have to read on.
 _IS_ONE_OBJECT = r"payload RLIKE r'^\s*[{]' AND json_array_length(concat('[', payload, ', 0]')) = 2"
+# Spark would rewrite a bare number when it reads it as text, 10.50000 as 10.5, so it is quoted first.
+_BARE_NUMBER = r'("(?:nav|date)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+_ALL_TEXT = f"""regexp_replace(payload, {text(_BARE_NUMBER)}, '$1"$2"')"""
 
 
 def _read_json(value: str, schema: str) -> str:
@@ -28,8 +31,11 @@ def read_responses(feed: DataFrame) -> DataFrame:
     This works row by row, on batches and streams alike. A response landed twice comes out twice.
     """
     # One element that is no object voids the whole typed list, so such a list is read again singly.
-    elements = f"{_read_json('payload', 'data ARRAY<STRING>')}.data"
-    records = f"coalesce(body.data, transform({elements}, element -> {_read_json('element', _RECORD)}))"
+    # As text, an object and a string that spells one look alike; as variants they don't.
+    elements = f"{_read_json(_ALL_TEXT, 'data ARRAY<STRING>')}.data"
+    variants = f"coalesce({_read_json('payload', 'data ARRAY<VARIANT>')}.data, array())"
+    record = f"IF(schema_of_variant(typed) = 'STRING', NULL, {_read_json('element', _RECORD)})"
+    records = f"coalesce(body.data, zip_with({elements}, {variants}, (element, typed) -> {record}))"
     returned_code = "IF(meta.scheme_code RLIKE r'^-?[0-9]+\\z', try_cast(meta.scheme_code AS BIGINT), NULL)"
     status = f"""CASE
         WHEN body IS NULL THEN 'not_object'
@@ -39,7 +45,7 @@ def read_responses(feed: DataFrame) -> DataFrame:
             THEN 'missing_fields'
         WHEN NOT {returned_code} <=> requested_code THEN 'code_mismatch'
         ELSE 'ok' END"""
-    bodies = with_computed(feed, {"body": f"IF({_IS_ONE_OBJECT}, {_read_json('payload', PAYLOAD_SCHEMA)}, NULL)"})
+    bodies = with_computed(feed, {"body": f"IF({_IS_ONE_OBJECT}, {_read_json(_ALL_TEXT, PAYLOAD_SCHEMA)}, NULL)"})
     parts = bodies.selectExpr("*", "body.meta AS meta", f"IF(body IS NULL, NULL, {records}) AS records")
     return with_computed(parts, {"status": status}).selectExpr(
         *feed.columns,
@@ -104,7 +110,8 @@ def screen_records(responses: DataFrame) -> Screening:
 def newest_prices(prices: DataFrame) -> DataFrame:
     """One price per scheme and date: from the latest download, and the last in its list.
 
-    Rows of the stored history have no download, so any downloaded price replaces them.
+    Rows of the history have no download, so any downloaded price replaces them. Among themselves
+    they go by `record_no`, which `history_changes` counts up.
     """
     return (
         prices.groupBy("amfi_code", "nav_date")
@@ -113,6 +120,19 @@ def newest_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def history_changes(history: DataFrame, stored_prices: DataFrame) -> DataFrame:
+    """The rows that bring `stored_prices` in line with `history`, wherever no download has replaced it.
+
+    A price that has left the history is withdrawn by a row whose `nav` is null.
+    """
+    return (
+        history.select("amfi_code", "nav_date", "nav")
+        .join(stored_prices.withColumnRenamed("nav", "old"), ["amfi_code", "nav_date"], "full")
+        .where("fetch_id IS NULL AND NOT nav <=> old")
+        .selectExpr("amfi_code", "nav_date", "fetched_at", "fetch_id", "coalesce(record_no, 0) + 1 AS record_no", "nav")
+    )
+
+
 def merge_report(stored_prices: DataFrame, feed_prices: DataFrame) -> DataFrame:
     """The stored prices after `feed_prices` are merged into them, with what happened to each.
 

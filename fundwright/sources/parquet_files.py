@@ -4,9 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fundwright.sources.filesystem import FileSystem
+
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the table `name` in `folder`, and return a frame that reads the written files."""
     path = f"{folder}/{name}"
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def append_new(frame: DataFrame, folder: str, name: str, key: list[str]) -> None:
+    """Add to the table `name` in `folder` the rows whose `key` it doesn't hold yet, so that a rerun adds none."""
+    spark, path = frame.sparkSession, f"{folder}/{name}"
+    if FileSystem(spark, path).exists(path):
+        frame = frame.join(spark.read.schema(frame.schema).parquet(path), key, "left_anti").select(*frame.columns)
+    frame.write.mode("append").parquet(path)
