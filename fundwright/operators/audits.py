@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from fundwright.functions.sql import double, exprs
 from fundwright.operators.cleaning import clean_performance, clean_transactions, nav_versions
-from fundwright.operators.frames import side_by_side
+from fundwright.operators.frames import computed_once, side_by_side
 from fundwright.operators.market import NIFTY, Indices, market_alignment, quoted_closes
 from fundwright.operators.quantiles import exact_quantiles
 from fundwright.runtime import checkpoint, concurrently, staged
@@ -58,12 +58,15 @@ def coverage_summary(
     funds: DataFrame, nav: DataFrame, closes: DataFrame, transactions: DataFrame, indices: Indices = NIFTY
 ) -> DataFrame:
     """One row: the schemes, price dates, indices and transactions that the cleaned data covers."""
+    dated = exprs("min(nav_date) AS first_date", "max(nav_date) AS last_date", "collect_list(nav_date) AS dates")
+    schemes = computed_once(nav.groupBy("amfi_code").agg(*dated), "amfi_code")
+    # A scheme's first and last price are enough to tell which market dates it covers.
+    ends = schemes.selectExpr("amfi_code", "explode(array(first_date, last_date)) AS nav_date")
+    alignment = market_alignment(ends, funds, closes, indices)
     # The filled dates are the union of the schemes' lives, merged on one row per starting date.
     reached = "max(last_date) OVER (ORDER BY first_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     lives = (
-        nav.groupBy("amfi_code")
-        .agg(*exprs("min(nav_date) AS first_date", "max(nav_date) AS last_date"))
-        .groupBy("first_date")
+        schemes.groupBy("first_date")
         .agg(*exprs("max(last_date) AS last_date", "count(*) AS schemes"))
         .selectExpr("schemes", f"datediff(last_date, greatest(first_date - 1, {reached})) AS new_days")
         .selectExpr("coalesce(sum(schemes), 0) AS nav_funds", "coalesce(sum(greatest(new_days, 0)), 0) AS filled_dates")
@@ -71,12 +74,12 @@ def coverage_summary(
     return side_by_side(
         funds.selectExpr("count(*) AS listed_funds"),
         lives,
-        nav.selectExpr(
+        schemes.selectExpr("explode(dates) AS nav_date").selectExpr(
             "count(DISTINCT nav_date) AS observed_dates", "min(nav_date) AS nav_start", "max(nav_date) AS nav_end"
         ),
         quoted_closes(closes, indices.calendar).selectExpr("count(*) AS market_dates"),
         closes.selectExpr("array_join(sort_array(collect_set(index_name)), '|') AS index_names"),
-        market_alignment(nav, funds, closes, indices).selectExpr("min(nullif(covered_dates, 0)) - 1 AS fewest_returns"),
+        alignment.selectExpr("min(nullif(covered_dates, 0)) - 1 AS fewest_returns"),
         transactions.selectExpr(
             "count(*) AS transaction_count",
             "min(transaction_date) AS transaction_start",

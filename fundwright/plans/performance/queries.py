@@ -136,4 +136,5 @@ def trailing_comparison(spark: SparkSession, source_dir: str, schemes: Sequence[
     """Chosen schemes, or else the five with the best reported return, against the indices over three years."""
     tables = read_tables(spark, source_dir)
     shortlist = comparison.best_reported(tables.performance) if schemes is None else list(map(Scheme, schemes))
-    return comparison.trailing_comparison(tables.nav, tables.closes, shortlist)
+    prices = tables.nav_of([scheme.code for scheme in shortlist])
+    return comparison.trailing_comparison(prices, tables.closes, shortlist)
