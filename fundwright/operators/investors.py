@@ -18,7 +18,7 @@ from fundwright.functions.stats import box_fences
 from fundwright.operators.joins import lookup
 from fundwright.operators.quantiles import exact_quantiles
 from fundwright.operators.ranking import top_rows, with_row_number
-from fundwright.runtime import checkpoint, measure
+from fundwright.runtime import measure
 
 LAKH = 100_000
 CRORE = 10_000_000
@@ -61,18 +61,18 @@ def investor_cohorts(transactions: DataFrame, funds: DataFrame) -> DataFrame:
         "purchases": f"count_if({IS_PURCHASE})",
         "invested": f"sum(amount_inr) FILTER (WHERE {IS_PURCHASE})",
     }
-    accounts = checkpoint(
+    per_investor = "OVER (PARTITION BY investor_id)"
+    favourite_first = "-sips AS fewer, scheme_name IS NULL AS unnamed, scheme_name, amfi_code, sips"
+    return (
         transactions.where("investor_id IS NOT NULL")
         .groupBy("investor_id", "amfi_code")
         .agg(*exprs("min(transaction_date) AS opened", *(f"{total} AS {name}" for name, total in totals.items())))
-    )
-    # Each investor is counted on exactly one of their accounts, which spares a distinct count.
-    investors = accounts.groupBy("investor_id").agg(
-        *exprs("year(min(opened)) AS cohort_year", "min(amfi_code) AS counted_on")
-    )
-    favourite_first = "-sips AS fewer, scheme_name IS NULL AS unnamed, scheme_name, amfi_code, sips"
-    return (
-        lookup(accounts, measure(investors), ["investor_id"], spread_by="amfi_code")
+        .selectExpr(
+            "*",
+            f"year(min(opened) {per_investor}) AS cohort_year",
+            # Each investor is counted on exactly one of their accounts, which spares a distinct count.
+            f"min(amfi_code) {per_investor} AS counted_on",
+        )
         .groupBy("cohort_year", "amfi_code")
         .agg(*exprs("count_if(amfi_code <=> counted_on) AS investors", *(f"sum({name}) AS {name}" for name in totals)))
         .join(funds.select("amfi_code", "scheme_name"), "amfi_code", "left")
@@ -200,6 +200,24 @@ def segment_kpis(transactions: DataFrame, segment: Segment = EVERYONE) -> DataFr
     )
 
 
+def segment_transaction_mix(transactions: DataFrame, segment: Segment = EVERYONE) -> DataFrame:
+    """Each kind of transaction's count, value and share of the money, for the choices of `segment_kpis`."""
+    filters = ["state", "age_group", "city_tier"]
+    switches = [(column, 1 << len(filters) - 1 - n) for n, column in enumerate(filters)]
+    all_types = f"sum(double(total_amount_inr)) OVER (PARTITION BY filters_off, {', '.join(filters)})"
+    return (
+        segment.select(transactions)
+        .dropna(subset=filters)
+        .groupBy(*filters, "transaction_type")
+        .agg(*exprs("count(*) AS moves", "sum(amount_inr) AS moved"))
+        .selectExpr("*", f"explode(sequence(0, {2 ** len(filters) - 1})) AS filters_off")
+        .withColumns({column: F.expr(f"IF(filters_off & {bit} = 0, {column}, 'All')") for column, bit in switches})
+        .groupBy("filters_off", *filters, "transaction_type")
+        .agg(*exprs("sum(moves) AS transaction_count", "sum(moved) AS total_amount_inr"))
+        .selectExpr("*", f"try_divide(100D * total_amount_inr, {all_types}) AS amount_share_pct")
+    )
+
+
 def top_sip_states(transactions: DataFrame, segment: Segment = EVERYONE, count: int = 12) -> DataFrame:
     """The states that pay the most by instalment."""
     states = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fundwright.functions.sql import exprs
 from fundwright.operators.joins import lookup
-from fundwright.runtime import measure
+from fundwright.runtime import checkpoint, measure
 
 
 def latest_weights(holdings: DataFrame, by: str, *, positive_only: bool) -> DataFrame:
@@ -82,3 +82,45 @@ def investor_concentration(positions: DataFrame, holdings: DataFrame) -> DataFra
             )
         )
     )
+
+
+def portfolio_turnover(holdings: DataFrame) -> DataFrame:
+    """Each disclosure against the scheme's previous one. `turnover_pct` is half of all changes in weight.
+
+    Every weight is counted twice, as `now` on its own date and as `before` on the next, so two
+    disclosures meet in an aggregate by stock and no task has to hold a whole portfolio.
+    """
+    weights = checkpoint(
+        holdings.where("amfi_code IS NOT NULL AND stock_symbol IS NOT NULL AND weight_pct > 0")
+        .groupBy("amfi_code", "portfolio_date", "stock_symbol")
+        .agg(*exprs("sum(weight_pct) AS weight"))
+    )
+    in_order = "OVER (PARTITION BY amfi_code ORDER BY portfolio_date)"
+    disclosures = measure(
+        weights.select("amfi_code", "portfolio_date")
+        .distinct()
+        .selectExpr("*", f"lag(portfolio_date) {in_order} AS earlier", f"lead(portfolio_date) {in_order} AS later")
+    )
+    return (
+        lookup(weights, disclosures, ["amfi_code", "portfolio_date"], spread_by="stock_symbol")
+        .selectExpr(
+            "amfi_code",
+            "stock_symbol",
+            """stack(2, portfolio_date, earlier, weight, 0D, later, portfolio_date, 0D, weight)
+               AS (portfolio_date, previous_date, now, before)""",
+        )
+        .dropna(subset=["portfolio_date", "previous_date"])
+        .groupBy("amfi_code", "portfolio_date", "previous_date", "stock_symbol")
+        .agg(*exprs("sum(now) AS now", "sum(before) AS before"))
+        .groupBy("amfi_code", "portfolio_date", "previous_date")
+        .agg(
+            *exprs(
+                "count_if(before = 0) AS stocks_added",
+                "count_if(now = 0) AS stocks_dropped",
+                "count_if(now > 0 AND before > 0) AS stocks_kept",
+                "sum(IF(before = 0, now, 0)) AS added_weight_pct",
+                "sum(IF(now = 0, before, 0)) AS dropped_weight_pct",
+                "round(sum(abs(now - before)) / 2, 6) AS turnover_pct",
+            )
+        )
+    )

@@ -28,6 +28,7 @@ APPETITE_FOR_GRADE = {
     "High": "High",
     "Very High": "High",
 }
+BEST_FIRST = "sharpe_ratio_daily DESC NULLS LAST, scheme_name NULLS LAST, amfi_code"
 
 _WINDOWS_PER_BLOCK = 16
 
@@ -126,13 +127,12 @@ def recommend_funds(
         appetite_for_grade = {grade: name for grade, name in appetite_for_grade.items() if name.lower() == wanted}
         if not appetite_for_grade:
             raise ValueError(f"Unknown risk appetite {appetite!r}; choose from {', '.join(known)}")
-    best_first = "sharpe_ratio_daily DESC NULLS LAST, scheme_name NULLS LAST, amfi_code"
     return (
         sharpe.selectExpr("*", f"{translate('risk_grade', appetite_for_grade)} AS risk_appetite")
         .where("risk_appetite IS NOT NULL")
         .selectExpr(
             "risk_appetite",
-            f"row_number() OVER (PARTITION BY risk_appetite ORDER BY {best_first}) AS pick_rank",
+            f"row_number() OVER (PARTITION BY risk_appetite ORDER BY {BEST_FIRST}) AS pick_rank",
             "amfi_code",
             "scheme_name",
             "risk_grade",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwright.operators import investors, positions
+from fundwright.operators import gains, investors, positions
 from fundwright.operators.investors import EVERYONE, Segment
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
@@ -40,6 +40,11 @@ def segment_kpis(spark: SparkSession, source_dir: str, segment: Segment = EVERYO
     return investors.segment_kpis(read_tables(spark, source_dir).transactions, segment)
 
 
+def segment_transaction_mix(spark: SparkSession, source_dir: str, segment: Segment = EVERYONE) -> DataFrame:
+    """The split into instalments, lump sums and redemptions for every choice of state, age group and city tier."""
+    return investors.segment_transaction_mix(read_tables(spark, source_dir).transactions, segment)
+
+
 def top_sip_states(spark: SparkSession, source_dir: str, segment: Segment = EVERYONE) -> DataFrame:
     """The twelve states that pay the most by instalment."""
     return investors.top_sip_states(read_tables(spark, source_dir).transactions, segment)
@@ -72,6 +77,12 @@ def sip_xirr(spark: SparkSession, source_dir: str) -> DataFrame:
     return positions.sip_xirr(tables.transactions, tables.prices)
 
 
+def realised_gains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each redemption's cost, gain and holding time, with the oldest units sold first."""
+    tables = read_tables(spark, source_dir)
+    return gains.realised_gains(tables.transactions, tables.prices)
+
+
 def active_investors_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct active investors by fund house and month, with totals."""
     tables = read_tables(spark, source_dir)

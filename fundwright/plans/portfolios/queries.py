@@ -30,3 +30,8 @@ def overlap_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each house's look-alike schemes in groups, so that a shortlist needn't hold one portfolio twice."""
     tables = read_tables(spark, source_dir)
     return overlap.overlap_groups(tables.holdings, tables.funds)
+
+
+def portfolio_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stocks that each scheme added, dropped and kept between two disclosures, and how much changed."""
+    return portfolios.portfolio_turnover(read_tables(spark, source_dir).holdings)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.jobs.risk import recommend, run_risk_analytics
-from fundwright.operators import risk
+from fundwright.operators import risk, timeseries
+from fundwright.operators.backtest import replay_recommendations
 from fundwright.runtime import new_folder
 from fundwright.tables import read_tables
 
@@ -30,7 +31,8 @@ def daily_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 def rolling_sharpe(spark: SparkSession, source_dir: str, schemes: Sequence[int] | None = None) -> DataFrame:
     """Each scheme's annualised Sharpe ratio over a moving window of 90 returns."""
     tables = read_tables(spark, source_dir)
-    return risk.rolling_sharpe(tables.returns, tables.funds, schemes)
+    returns = tables.returns if schemes is None else timeseries.daily_returns(tables.nav_of(schemes))
+    return risk.rolling_sharpe(returns, tables.funds, schemes)
 
 
 def sharpe_by_scheme(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,3 +44,9 @@ def sharpe_by_scheme(spark: SparkSession, source_dir: str) -> DataFrame:
 def var_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often a day's loss exceeded the value at risk of the year before it."""
     return risk.var_backtest(read_tables(spark, source_dir).returns)
+
+
+def recommendation_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The recommender's picks at every past quarter end, and how they did against the other candidates."""
+    tables = read_tables(spark, source_dir)
+    return replay_recommendations(tables.nav, tables.performance)

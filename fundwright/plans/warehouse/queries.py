@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.jobs.warehouse import load_warehouse
 from fundwright.operators import industry, reports, star
+from fundwright.operators.investors import EVERYONE, Segment
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
 from fundwright.sources.raw import RawSources
@@ -82,9 +83,9 @@ def aum_period_change(spark: SparkSession, source_dir: str) -> DataFrame:
     return industry.aum_period_change(read_tables(spark, source_dir).aum)
 
 
-def transactions_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def transactions_by_type(spark: SparkSession, source_dir: str, segment: Segment = EVERYONE) -> DataFrame:
     """Instalments, lump sums and redemptions, with each one's share of all money moved."""
-    return reports.transactions_by_type(read_tables(spark, source_dir).transactions)
+    return reports.transactions_by_type(segment.select(read_tables(spark, source_dir).transactions))
 
 
 def latest_nav(spark: SparkSession, source_dir: str) -> DataFrame:

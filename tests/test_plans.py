@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fundwright.operators import cleaning, comparison, performance, reports, risk
 from fundwright.plans.catalog import all_queries
@@ -95,3 +96,32 @@ def test_recommendations_are_cut_to_the_top_few_before_the_shuffle(tables, plan_
 def test_the_widest_cleaner_generates_methods_that_the_jvm_will_compile(tables, plan_of, output):
     code = plan_of(getattr(tables.cleaned("investor_transactions"), output), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_METHOD_LIMIT
+
+
+@pytest.mark.parametrize(("name", "sorts", "fills"), [("coverage_summary", 1, 0), ("leaderboards", 2, 1)])
+def test_summaries_share_their_passes_over_the_prices(tables, tidy_dir, plan_of, name, sorts, fills):
+    result = all_queries()[name](tables.spark, tidy_dir)
+    result.collect()
+    executed = re.split(r"(?m)^\+- == Initial Plan ==", plan_of(result))[0]
+    passes = [r"FileScan parquet \[[^]]*\bnav#", r"Window \[lead\(nav_date.*ingest_seq", r"posexplode\(array_repeat"]
+    assert [len(re.findall(step, executed)) for step in passes] == [1, sorts, fills]
+
+
+def test_the_risk_job_parses_the_transactions_once(tables, tidy_dir, tmp_path, monkeypatch):
+    reads, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        reads.extend(name for name in writer._df.inputFiles() if "investor_transactions" in name)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    all_queries()["risk_report"](tables.spark, tidy_dir, str(tmp_path))
+    assert len(reads) == 1
+
+
+@pytest.mark.parametrize("name", ["rolling_sharpe", "trailing_comparison"])
+def test_a_few_chosen_schemes_are_measured_without_counting_the_others(tables, tidy_dir, monkeypatch, name):
+    counted = []
+    monkeypatch.setattr(cleaning, "largest_group", lambda rows, key: counted.extend(rows.select(key).collect()) or 0)
+    all_queries()[name](tables.spark, tidy_dir, [101])
+    assert set(counted) == {(101,)}
