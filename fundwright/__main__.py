@@ -9,10 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.jobs import clean, dashboard, feed, performance, profile, refresh, risk, summary, warehouse
+from fundwright.jobs.delivery import screen_delivery
+from fundwright.jobs.increment import apply_delivery
 from fundwright.plans.catalog import all_queries
 from fundwright.session import session_builder
 from fundwright.sources.parquet_files import write_table
 from fundwright.sources.raw import RawSources
+from fundwright.sources.schemas import EXTRACTS
 from fundwright.streaming import prices, transactions
 from fundwright.streaming.arrivals import read_arrivals
 from fundwright.tables import read_tables
@@ -48,6 +51,17 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return warehouse.load_warehouse(spark, args.source, args.output, strict=args.strict)
 
 
+def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Split one dataset's CSV file, or folder of files, into accepted and quarantined records."""
+    screened = screen_delivery(spark, args.source, args.dataset, args.output, strict=args.strict)
+    return screened.quarantined.groupBy("reject_reason").count()
+
+
+def _increment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply a delivery of prices, transactions or asset reports to the stored facts."""
+    return apply_delivery(spark, args.source, args.output).groupBy("table_name", "change_type").count()
+
+
 def _risk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the risk, investor and concentration tables."""
     report = risk.run_risk_analytics(spark, args.source, args.output)["risk_report"]
@@ -121,7 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_refresh, strict=True).add_argument("--skip-profile", action="store_true")
     for run in (_clean, _load, _scorecard):
         add(run, strict=True)
-    for run in (_profile, _risk, _dashboard, _report, _extract_feed, _merge_feed):
+    add(_screen, strict=True).add_argument("dataset", choices=EXTRACTS)
+    for run in (_profile, _increment, _risk, _dashboard, _report, _extract_feed, _merge_feed):
         add(run)
     stream = add(_stream)
     stream.add_argument("table", choices=_STREAMS)
