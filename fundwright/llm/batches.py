@@ -3,24 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+from fundwright.runtime import session_setting
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, hand texts to Python 4 MB at a time. Each task holds several copies of its batch."""
-    before = spark.conf.get(_BATCH_BYTES)
-    spark.conf.set(_BATCH_BYTES, "4m")
-    try:
-        yield
-    finally:
-        spark.conf.set(_BATCH_BYTES, before)
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def decoded(texts: pa.Array) -> Iterator[str]:
