@@ -183,7 +183,7 @@ SOURCES = {
             response(3, 7, payload(8, [])),
             response(4, 7, payload(8, [quote("01-01-2024", None)])),
             response(5, 8, payload(7, [quote("01-01-2024", "1")])),
-            response(6, 7, payload("7", [quote("02-01-2024", "5"), quote("02-01-2024", "6"), quote("03-01-2024", "0")])),
+            response(6, 7, payload("7", [quote(f"0{n}-01-2024", nav) for n, nav in ((2, "5"), (2, "6"), (3, "0"))])),
             *[response(7, 7, payload(7, [quote("01-01-2024", "9")], None), hour=9)] * 2,
         ]
     },
