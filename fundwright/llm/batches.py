@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 
 import numpy as np
@@ -11,10 +11,26 @@ from pyspark.sql import SparkSession
 
 from fundwright.runtime import session_setting
 
+Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+# A task holds several copies of its batch, in the JVM and in Python, so texts go 4 MB at a time.
+SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, hand texts to Python 4 MB at a time. Each task holds several copies of its batch."""
-    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    """Apply `SMALL_BATCHES` to the jobs that run within a `with` block."""
+    return session_setting(spark, *SMALL_BATCHES)
+
+
+def releasing_memory(task: Task) -> Task:
+    """`task`, handing back what it has freed when it ends. Spark keeps idle Python workers for later stages."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
 
 
 def decoded(texts: pa.Array) -> Iterator[str]:

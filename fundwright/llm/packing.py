@@ -15,13 +15,12 @@ from itertools import count, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fundwright.llm.batches import small_batches
+from fundwright.llm.batches import releasing_memory, small_batches
 from fundwright.llm.columns import TEXT_BYTES
 from fundwright.llm.tokenizing import ID_TYPE, corpus_bytes, encoded_rows, encoding_tasks, share_vocabulary, take_tokens
 from fundwright.operators.joins import lookup
@@ -123,7 +122,7 @@ def pack_documents(
         .withColumn("pool", F.pmod("draw", F.lit(size // pool_bytes + 1)))
         .repartition(encoding_tasks(spark, size), "pool")
         .sortWithinPartitions("pool", "draw", "doc_id")
-        .mapInArrow(pack, from_arrow_schema(_SEQUENCE))
+        .mapInArrow(releasing_memory(pack), from_arrow_schema(_SEQUENCE))
     )
     folder = output_dir or new_folder(spark, "sequences")
     with small_batches(spark):
