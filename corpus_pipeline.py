@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on `docs` alone: `doc_id`, `text`, `lang`, `source`
 and `n_chars`. All but the last return the columns they were given, extra ones included, and an empty
-table stays empty.
+table stays empty. Stages that pass texts to Python lower the session's Arrow batch size, and leave it
+so, because their result is computed only when it is written.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwright.llm import language_id, mixing, secret_scan, simhash
+from fundwright.llm.batches import SMALL_BATCHES
 from fundwright.llm.queries import TRAINING_MIX, pack_for_training, read_table
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
@@ -22,6 +24,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null and empty texts go, as do texts without letters or in a script that no labelled row has. If no
     row has a label, all go. Repeated rows are all kept or all dropped.
     """
+    spark.conf.set(*SMALL_BATCHES)
     return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
 
@@ -30,11 +33,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows are one group, and so are all null, empty and blank texts. Null ids lose to any other.
     """
+    spark.conf.set(*SMALL_BATCHES)
     return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=3, max_distance=3))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder and count `n_chars` again. All rows stay; a null text stays null."""
+    spark.conf.set(*SMALL_BATCHES)
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
