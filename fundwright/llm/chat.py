@@ -58,7 +58,9 @@ def format_windows(
     repeated rows are repeated turns. Other columns are ignored; an empty table gives no windows.
 
     Texts are shuffled once. A conversation of over `segment_turns` turns is first numbered in ranges
-    and cut into segments, each of which starts a window, so no task gathers more turns than that.
+    and cut into segments, each of which starts a window, so no task gathers more turns than that. The
+    column `segment` counts these from 0, and is null in a conversation that is not cut. The windows
+    stay partitioned by `conv_id` and `segment`, so grouping them by both needs no second shuffle.
     """
     if budget < 1 or not 0 <= history_turns < segment_turns:
         raise ValueError("The budget must be positive, and the history shorter than a segment")
@@ -67,18 +69,20 @@ def format_windows(
         f"""struct(turn IS NULL AS unnumbered, turn, coalesce(string(role), '') AS role, {TEXT} AS text,
             greatest(bigint({tokens or estimated_tokens(escape(TEXT))}), 0L) + {MARKUP_TOKENS} AS tokens) AS turn""",
     )
+    segment_start = f"coalesce(segment, 0L) * {segment_turns}"
     segments = (
         _in_segments(rows, segment_turns, history_turns)
-        .groupBy("conversation", "segment_start")
+        .groupBy("conv_id", "segment")
         .agg(
             *exprs(
                 "sort_array(collect_list(struct(place, turn))) AS placed",
-                "int(count_if(place < segment_start)) AS carried",
+                f"int(count_if(place < {segment_start})) AS carried",
             )
         )
         .selectExpr(
-            "conversation.conv_id",
-            "segment_start",
+            "conv_id",
+            "segment",
+            f"{segment_start} AS segment_start",
             "carried",
             "placed.turn AS turns",
             "int(placed[0].place = 0 AND placed[0].turn.role = 'system') AS pinned",
@@ -107,11 +111,12 @@ def read_windows(windows: DataFrame) -> DataFrame:
 
 
 def _in_segments(rows: DataFrame, segment_turns: int, history_turns: int) -> DataFrame:
-    """Each turn under the `segment_start` of every segment that needs it. `place` is 0 in short conversations."""
-    whole = "conversation", "turn", "0L AS place", "0L AS segment_start"
+    """Each turn under every `segment` that needs it. In short conversations that is null, and `place` is 0."""
+    whole = "conversation.conv_id", "turn", "0L AS place", "bigint(NULL) AS segment"
     long = measure(rows.groupBy("conversation").agg(*exprs("count(*) AS length")).where(f"length > {segment_turns}"))
     if not long.rows:
-        return rows.selectExpr(*whole)
+        # A constant `segment` among the partition keys would hide the partitioning from later steps.
+        return rows.selectExpr(*whole).repartition("conv_id")
 
     rows = lookup(rows, long, ["conversation"], spread_by="turn", how="left")
     distinct = rows.where("length IS NOT NULL").groupBy(*rows.columns).agg(*exprs("count(*) AS copies"))
@@ -120,10 +125,10 @@ def _in_segments(rows: DataFrame, segment_turns: int, history_turns: int) -> Dat
         with_preceding_total(distinct, "before", [F.asc("turn")], weight="copies", within=["conversation"])
         .selectExpr("conversation", "length", "turn", "explode(sequence(before, before + copies - 1)) AS place")
         .selectExpr(
-            "conversation",
+            "conversation.conv_id",
             "turn",
             "place",
-            f"explode(sequence(place - place % {segment_turns}, {needed_until}, {segment_turns}L)) AS segment_start",
+            f"explode(sequence(place div {segment_turns}, {needed_until} div {segment_turns})) AS segment",
         )
         .unionByName(rows.where("length IS NULL").selectExpr(*whole))
     )
@@ -150,6 +155,7 @@ def _choose_windows(segments: DataFrame, budget: int, history_turns: int) -> Dat
         .selectExpr("*", f"{openers} AS openers")
         .selectExpr(
             "conv_id",
+            "segment",
             f"""inline(transform(openers, (n, k) -> struct(
                 segment_start + n - carried AS first_turn,
                 pinned + n - reach[n] AS repeated_turns,
@@ -173,6 +179,7 @@ def _render(windows: DataFrame, budget: int, learn_turn_end: bool) -> DataFrame:
         .selectExpr(
             "conv_id",
             "first_turn",
+            "segment",
             "repeated_turns",
             "n_tokens",
             f"n_tokens > {budget} AS over_budget",

@@ -8,6 +8,7 @@ from itertools import product
 from urllib.parse import quote_plus
 
 import pyarrow as pa
+import pytest
 
 from fundwright.llm.chat import MARKUP_TOKENS, format_windows, read_windows
 from tests.llm.corpus import physical_plan, prose, records, table
@@ -69,11 +70,20 @@ def test_windows_match_a_turn_by_turn_packer(spark, any_size):
             shown = repeated + new
             text = "".join(f"<|im_start|>{quote_plus(role)}\n{text}<|im_end|>\n" for role, text in shown)
             targets = [text for role, text in new if role == "assistant"]
-            expected[conv_id, first] = len(repeated), size(shown), size(shown) > BUDGET, text, new, targets
+            segment = first // SEGMENT if len(own) > SEGMENT else None
+            expected[conv_id, first, segment] = len(repeated), size(shown), size(shown) > BUDGET, text, new, targets
 
     options = {"budget": BUDGET, "history_turns": HISTORY, "segment_turns": SEGMENT, "tokens": "length(text)"}
     found = read_windows(format_windows(table(spark, FIELDS, rows), **options)).drop("loss_spans").collect()
-    assert len(found) == len(expected) and {row[:2]: row[2:] for row in found} == expected
+    assert len(found) == len(expected) and {row[:3]: row[3:] for row in found} == expected
+
+
+@pytest.mark.parametrize("length", [SEGMENT, SEGMENT + 1])
+def test_windows_are_grouped_by_segment_without_another_shuffle(spark, length):
+    rows = table(spark, FIELDS, [(1, n, "user", "Q") for n in range(length)])
+    windows = read_windows(format_windows(rows, segment_turns=SEGMENT))
+    grouped = windows.groupBy("conv_id", "segment").agg({"text": "max"})
+    assert physical_plan(grouped).count("Exchange") == physical_plan(windows).count("Exchange")
 
 
 def test_no_text_can_forge_a_marker_and_every_text_is_read_back(spark):
