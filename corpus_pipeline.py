@@ -3,7 +3,7 @@
 Each stage takes `(spark, docs, sf_dir)` and works on `docs` alone: `doc_id`, `text`, `lang`, `source`
 and `n_chars`. All but the last return the columns they were given, extra ones included, and an empty
 table stays empty. Stages that pass texts to Python lower the session's Arrow batch size, and leave it
-so, because their result is computed only when it is written.
+so, because their result is computed only when it is written. `run` puts it back at its end.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwright.llm import language_id, mixing, secret_scan, simhash
-from fundwright.llm.batches import SMALL_BATCHES
+from fundwright.llm.batches import SMALL_BATCHES, small_batches
 from fundwright.llm.queries import TRAINING_MIX, pack_for_training, read_table
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
@@ -74,6 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in `sf_dir`. Each result is written to the shared folder and read again."""
     folder = new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder, name)
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
