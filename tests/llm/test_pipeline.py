@@ -7,7 +7,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from fundwright.llm.batches import SMALL_BATCHES
 from fundwright.llm.tokenizing import vocabulary_file
+from fundwright.runtime import session_setting
 from tests.llm.corpus import documents, odd_texts, prose, records
 
 LANGS = ["en", "de", "es"]
@@ -64,6 +66,9 @@ def test_the_mix_repeats_rare_sources_and_all_of_it_is_packed(outputs):
     assert ids(first_pieces) == ids(outputs["source_mixing"])
 
 
-def test_an_empty_table_passes_all_stages(spark, tmp_path):
+def test_an_empty_table_passes_all_stages_and_the_session_keeps_its_batch_size(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    batch_size, _ = SMALL_BATCHES
+    with session_setting(spark, batch_size, "9m"):
+        assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+        assert spark.conf.get(batch_size) == "9m"
