@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fundwright.llm.batches import releasing_memory, small_batches
-from fundwright.llm.columns import TEXT_BYTES
-from fundwright.llm.tokenizing import ID_TYPE, corpus_bytes, encoded_rows, encoding_tasks, share_vocabulary, take_tokens
+from fundwright.llm.repeats import number_repeats
+from fundwright.llm.tokenizing import ID_TYPE, encoded_rows, encoding_tasks, share_vocabulary, take_tokens
 from fundwright.operators.joins import lookup
 from fundwright.operators.ranking import with_preceding_total
 from fundwright.runtime import Measured, measure, new_folder
@@ -90,9 +90,9 @@ def pack_documents(
     """Tokenize `docs` (`doc_id`, `text`), pack every id exactly once and write the sequences.
 
     Texts are shuffled once, by a seeded hash, into pools of about `pool_bytes` that are packed one at
-    a time. The result therefore doesn't depend on how the input is partitioned, and neither a large
-    source nor a group of copies gathers in one task. Gaps over `max_padding` are closed by cutting a
-    short document, so only the last sequence of a pool can have more padding than that.
+    a time. The result therefore doesn't depend on how the input is partitioned, and no large source,
+    group of copies or much repeated row gathers in one task. Gaps over `max_padding` are closed by
+    cutting a short document, so only the last sequence of a pool can have more padding than that.
 
     A null or empty text is the one id `end_id`. A text longer than the largest tier is cut into full
     windows and a rest. Repeated rows and rows without an id are all packed, each under its own
@@ -104,7 +104,7 @@ def pack_documents(
         raise ValueError("Tiers must be positive, and a step must hold a sequence of the largest for each rank")
     spark = docs.sparkSession
     vocabulary = share_vocabulary(spark, vocabulary_path)
-    size = corpus_bytes(docs)
+    texts = number_repeats(docs, pool_bytes)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, rows in groupby(encoded_rows(batches, vocabulary, end_id, "pool", "doc_id"), itemgetter(0)):
@@ -117,10 +117,9 @@ def pack_documents(
                 yield pa.record_batch(list(zip(*sequences)), _SEQUENCE)
 
     packed = (
-        docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS text")
-        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
-        .withColumn("pool", F.pmod("draw", F.lit(size // pool_bytes + 1)))
-        .repartition(encoding_tasks(spark, size), "pool")
+        texts.rows.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id", "text", "copy").alias("draw"))
+        .withColumn("pool", F.pmod("draw", F.lit(texts.bytes // pool_bytes + 1)))
+        .repartition(encoding_tasks(spark, texts.bytes), "pool")
         .sortWithinPartitions("pool", "draw", "doc_id")
         .mapInArrow(releasing_memory(pack), from_arrow_schema(_SEQUENCE))
     )

@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fundwright.llm.batches import binary_array, bounds_of, small_batches
-from fundwright.llm.columns import TEXT_BYTES
-from fundwright.llm.tokenizing import ID_TYPE, corpus_bytes, encoded_rows, encoding_tasks, share_vocabulary, take_tokens
+from fundwright.llm.repeats import number_repeats
+from fundwright.llm.tokenizing import ID_TYPE, encoded_rows, encoding_tasks, share_vocabulary, take_tokens
 from fundwright.operators.ranking import with_preceding_total
 from fundwright.runtime import measure, parallelism
 from fundwright.sources.filesystem import FileSystem
@@ -62,7 +62,8 @@ def write_token_files(
 
     Returns the manifest: `file`, `documents`, `tokens`, `sequences`, `first_token`, `first_sequence`.
     `folder` must be reachable by PyArrow on every executor and must not hold a manifest yet. Texts are
-    shuffled once, by ranges of ids, and are encoded where they are written.
+    shuffled once, by ranges of ids, and are encoded where they are written. A range can end within a
+    much used id, or among the repeats of one row.
 
     A null or empty text is the one id `end_id`; a long one spans as many sequences as it needs. Rows
     that share an id are all written, ordered by a hash of their text, and rows without an id come last.
@@ -91,11 +92,11 @@ def write_token_files(
             sizes = len(documents), sum(len(ids) for _, ids in documents), len(table)
             yield pa.record_batch([[value] for value in (name, *sizes)], ["file", "documents", "tokens", "sequences"])
 
-    order = [F.asc_nulls_last("doc_id"), F.asc("content")]
+    texts = number_repeats(docs, layout.file_tokens)
+    order = [F.asc_nulls_last("doc_id"), F.asc("content"), F.asc("copy")]
     listing = (
-        docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS text")
-        .withColumn("content", F.xxhash64("text"))
-        .repartitionByRange(encoding_tasks(spark, corpus_bytes(docs)), *order)
+        texts.rows.withColumn("content", F.xxhash64("text"))
+        .repartitionByRange(encoding_tasks(spark, texts.bytes), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(write, "file STRING, documents BIGINT, tokens BIGINT, sequences BIGINT")
     )
