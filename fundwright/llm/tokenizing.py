@@ -1,8 +1,8 @@
 """Turning texts into token ids with a `tokenizers` vocabulary file.
 
 Most of a corpus consists of words that have been seen before, so texts are cut where no token can
-cross, and the library encodes each distinct word once per task. The ids are exactly those that it
-gives for the whole text.
+cross, and the library encodes each distinct word once per task. Words of plain letters go straight to
+its subword model. The ids are exactly those that it gives for the whole text.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from fundwright.llm.batches import binary_array, bounds_of, decoded, flat_bytes, slices
 
@@ -29,6 +29,13 @@ _SLICE_BYTES = 6 << 20
 _LIBRARY_BYTES = 16 << 10
 _REMEMBERED_BYTES = 6 << 20
 
+# A plain word is Latin-1 letters, with at most one white space before and one punctuation mark after them.
+_SPACES, _MARKS = " \n", ".,;:!?"
+_LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x80), *range(0xC0, 0x100)))))
+_PLAIN_UTF8 = rf"^[{_SPACES}]?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+[{_MARKS}]?$"
+# Ends each of the plain words that are encoded as one text. No plain word holds a digit.
+_SEPARATOR = "0"
+
 # Every kind of cut, in surroundings where a tokenizer that looks across it would show.
 _PROBE = "It's one of the   cases, 12.5: No. 3; why?! Done.\n\nÉté à  Noël \n \tΟΔΟΣ (x)\n  東京 , 'll e.g. end.  "
 
@@ -66,10 +73,42 @@ def take_tokens(rows: Iterator[tuple], tokens: int) -> list[tuple]:
     return taken
 
 
+class PlainWords:
+    """Encodes plain words with a tokenizer's model alone.
+
+    Normalizing and splitting cost the library more than the model does. What they make of each
+    character of a plain word is therefore looked up once, and applied as a translation.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def prepared(word: str) -> str:
+            word = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+            splitter = tokenizer.pre_tokenizer
+            return " ".join(part for part, _ in splitter.pre_tokenize_str(word)) if splitter else word
+
+        self._forms = str.maketrans(
+            {letter: prepared(letter) for letter in _LETTERS}
+            | {space: prepared(f"{space}a").removesuffix("a") for space in _SPACES}
+            | {mark: prepared(f"a{mark}").removeprefix("a") for mark in _MARKS}
+            | {_SEPARATOR: f" {_SEPARATOR} "}
+        )
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+
+    def ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of `words`, as bytes."""
+        data, bounds = flat_bytes(words)
+        text = np.insert(data, bounds[1:], ord(_SEPARATOR)).tobytes().decode().translate(self._forms)
+        ids = np.array(self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+        ends = np.flatnonzero(ids == ids[-1:])
+        return binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
 class Encoder:
     """Encodes texts without added special tokens, and ends each with `end_id`.
 
     A vocabulary whose tokens can span words is recognised on a probe and gets whole texts instead.
+    Another probe tells whether `PlainWords` suits it.
     """
 
     def __init__(self, vocabulary: str, end_id: int):
@@ -80,6 +119,8 @@ class Encoder:
         self._end_id = end_id
         self._words = self._word_ids = pa.array([], pa.binary())
         self.by_word = self._agrees_on_probe()
+        self._plain_words = PlainWords(self._tokenizer)
+        self.by_model = self.by_word and self._agrees_on_plain_words()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each of `texts`, which are UTF-8 bytes and not null."""
@@ -103,10 +144,16 @@ class Encoder:
         # Arrow's own allocator would hold on to the large hash table.
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]), memory_pool=pa.system_memory_pool())
         self._words = coded.dictionary
-        new_ids = map(self._library_ids, slices(self._words[known:], _LIBRARY_BYTES))
-        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._new_ids(self._words[known:])])
         return self._word_ids.take(coded.indices[known:])
 
+    def _new_ids(self, words: pa.Array) -> pa.Array:
+        plain = np.asarray(pc.match_substring_regex(words, _PLAIN_UTF8)) & self.by_model
+        others = map(self._library_ids, slices(words.filter(~plain), _LIBRARY_BYTES))
+        plains = map(self._plain_words.ids, slices(words.filter(plain), _LIBRARY_BYTES))
+        places = np.where(plain, np.sum(~plain) + np.cumsum(plain), np.cumsum(~plain)) - 1
+        return pa.concat_arrays([words[:0], *others, *plains]).take(places)
+
     def _library_ids(self, texts: pa.Array) -> pa.Array:
         ids = [found.ids for found in self._tokenizer.encode_batch_fast(list(decoded(texts)), add_special_tokens=False)]
         return binary_array(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids))))
@@ -118,6 +165,14 @@ class Encoder:
         words = binary_array(data, np.union1d(np.flatnonzero(_word_cuts(data)), ends))
         return np.array_equal(flat_bytes(self._library_ids(words))[0], flat_bytes(self._library_ids(probe))[0])
 
+    def _agrees_on_plain_words(self) -> bool:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(set(token.content) <= set(_SPACES + _LETTERS + _MARKS) for token in added):
+            return False
+        spelled = product(["", *_SPACES], [_LETTERS, "The", "aB", "été"], ["", *_MARKS])
+        words = pa.array(map("".join, spelled), pa.binary())
+        return self._plain_words.ids(words).equals(self._library_ids(words))
+
 
 def _cut_table() -> np.ndarray:
     """Whether a word may end between two bytes, indexed by `before + 256 * after`."""
@@ -125,8 +180,8 @@ def _cut_table() -> np.ndarray:
     # The last UTF-8 bytes of the white space characters beyond ASCII.
     space_endings = {*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF}
     visible = [byte for byte in (*range(0x21, 0x7F), *range(0x80, 0xC0)) if byte not in space_endings]
-    allowed[np.ix_(list(b" \n"), visible)] = True
-    allowed[np.ix_(list(b".,;:!?"), [byte for byte in range(128) if chr(byte).isalpha()])] = True
+    allowed[np.ix_(list(_SPACES.encode()), visible)] = True
+    allowed[np.ix_(list(_MARKS.encode()), [byte for byte in range(128) if chr(byte).isalpha()])] = True
     return allowed.ravel()
 
 

@@ -37,6 +37,23 @@ def test_ids_are_those_of_the_whole_text(name, texts):
     assert_same_ids(encoder, library, texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_skip_normalizing_and_keep_their_ids(name):
+    encoder, library = encoders(name)
+    assert encoder.by_model
+    latin = list(map(chr, range(0x20, 0x100)))
+    texts = ["".join(f" {first}{second}\n{second}e{first}." for second in latin) for first in latin]
+    assert_same_ids(encoder, library, [*texts, prose(1, 500, "de").title(), prose(2, 500, "es")])
+
+
+def test_an_added_token_inside_a_plain_word_is_found():
+    library = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
+    library.add_tokens(["ngth"])
+    encoder = Encoder(library.to_str(), end_id=7)
+    assert not encoder.by_model
+    assert_same_ids(encoder, library, ["the lengths of it"])
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 500)
     monkeypatch.setattr(tokenizing, "_SLICE_BYTES", 900)
