@@ -12,6 +12,8 @@ from fundwright.runtime import Measured, broadcast_bytes, measure, parallelism
 
 # Pieces of a hot key are well below a task's share, so it matters little when two hash to one task.
 _PIECES_PER_TASK = 8
+# A sieve has at most this many rows of 64 bits, whatever it stands for.
+_SIEVE_WORDS = 1 << 22
 
 
 def lookup(
@@ -44,6 +46,19 @@ def lookup(
     return salted.drop("_ways").join(repeated.drop("_ways").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def sieve(facts: DataFrame, hashes: Measured, column: str) -> DataFrame:
+    """Thin out `facts` where they lie, keeping every row whose BIGINT hash `column` is among `hashes`.
+
+    Hashes that are too many to broadcast are folded into a bit set of a fixed size. That lets some
+    other rows through too, so an exact step has to follow.
+    """
+    if hashes.bytes <= broadcast_bytes(facts.sparkSession):
+        return facts.join(F.broadcast(hashes.frame), column, "left_semi")
+    word, bit = f"pmod(shiftright({column}, 6), {_SIEVE_WORDS})", f"shiftleft(1L, int({column} & 63))"
+    words = hashes.frame.groupBy(*exprs(f"{word} AS _word")).agg(*exprs(f"bit_or({bit}) AS _bits"))
+    return facts.join(F.broadcast(words), F.expr(f"{word} = _word AND _bits & {bit} <> 0"), "left_semi")
+
+
 def _hot_keys(facts: DataFrame, keys: list[str], pieces: int) -> DataFrame:
     """The keys with over 1/`pieces` of the rows, so fewer than `pieces`, and the `_ways` to split each."""
     counts = measure(facts.groupBy(*keys).agg(*exprs("count(*) AS _count")), "sum(_count) AS total")
