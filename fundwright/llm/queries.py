@@ -1,6 +1,6 @@
 """Ready-made corpus queries of `(spark, source_dir)`, with the settings used in production.
 
-A source folder holds `documents.parquet`, `embeddings.parquet` and `conversations.parquet`. Where an
+A source folder holds `documents`, `embeddings`, `benchmark` and `conversations` as Parquet. Where an
 operator's output is bulky, its query returns checksums of it, so that two runs are easy to compare.
 """
 
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from fundwright.functions.sql import texts
 from fundwright.llm import embedding_dedup, language_id, licenses, mixing, packing, secret_scan, simhash, token_files
+from fundwright.llm.conversation_repair import repair_conversations, repair_report
+from fundwright.llm.decontamination import find_contamination
+from fundwright.llm.digests import digest_lines
+from fundwright.llm.importance import HashedNgrams, resample
 from fundwright.llm.tokenizing import ID_TYPE, vocabulary_file
 from fundwright.runtime import new_folder
 
@@ -109,3 +113,32 @@ def language_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return language_id.with_language(docs.select("doc_id", "text"), model).selectExpr(
         "doc_id", f"{_HELD_OUT} AS held_out", "lang_pred", "score", "coverage"
     )
+
+
+def repair_audit(turns: DataFrame) -> DataFrame:
+    """Repair the conversations in `turns`: each one's faults and edits, and a digest of its `role:text` lines."""
+    repairs = repair_conversations(turns)
+    lines = "transform(filter(edits, made -> made.edit <> 'D'), made -> concat(made.role, ':', made.text))"
+    digests = digest_lines(repairs.selectExpr("conv_id AS key", "part", "whole", f"{lines} AS lines"))
+    audited = repair_report(repairs).join(digests, F.expr("conv_id <=> key"))
+    return audited.drop("key").withColumnRenamed("sha256", "repaired_sha256")
+
+
+def benchmark_like_draw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's words, and its `rank` if it is among the tenth that is drawn."""
+    docs, target = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
+    drawn = resample(docs, target, percent=10, features=HashedNgrams(longest=1))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its words inside ten-word passages of the benchmark, and a digest of the items that it quotes."""
+    docs, benchmark = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS ARRAY<STRING>)), ','), 256) AS items_sha256",
+        "size(spans) > 0 AS contaminated",
+    )

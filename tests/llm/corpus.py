@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -24,6 +25,11 @@ def prose(seed: int, words: int, lang: str = "en") -> str:
     return "".join(word + draw.choice([" ", " ", " ", " ", ", ", ".\n"]) for word in made).strip()
 
 
+def plain_words(text: str | None) -> list[str]:
+    """Runs of digits, letters and anything beyond ASCII, with only A-Z in lower case."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
 def odd_texts() -> list[tuple[int | None, str | None]]:
     """(doc_id, text) with null, empty, blank and long texts, repeated rows, shared, null and extreme ids."""
     return [
