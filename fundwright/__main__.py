@@ -5,17 +5,22 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.jobs import clean, dashboard, feed, performance, profile, refresh, risk, summary, warehouse
 from fundwright.jobs.delivery import screen_delivery
 from fundwright.jobs.increment import apply_delivery
+from fundwright.jobs.standing_reports import publish_reports, report_figures
+from fundwright.operators.frames import report_rows
 from fundwright.plans.catalog import all_queries
 from fundwright.session import session_builder
 from fundwright.sources.parquet_files import write_table
 from fundwright.sources.raw import RawSources
+from fundwright.sources.retention import Retention
 from fundwright.sources.schemas import EXTRACTS
+from fundwright.sources.versions import Versions
 from fundwright.streaming import prices, transactions
 from fundwright.streaming.arrivals import read_arrivals
 from fundwright.tables import read_tables
@@ -58,10 +63,22 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _increment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Apply a delivery of prices, transactions or asset reports to the stored facts."""
+    """Apply a delivery of prices, transactions or asset reports to the warehouse and its reports."""
     return apply_delivery(spark, args.source, args.output).groupBy("table_name", "change_type").count()
 
 
+def _standing_reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the ten standing reports of the warehouse in the given folder."""
+    return report_figures(publish_reports(spark, args.source)).groupBy("report").count()
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the data of the warehouse or streamed table in the given folder that nobody can need any more."""
+    folders = Retention(args.keep, timedelta(hours=args.grace_hours)).expired(Versions(spark, args.source))
+    listing = report_rows(spark, [[folder] for folder in folders], "folder STRING")
+    return write_table(listing, args.save_in, "expired") if args.save_in else listing
+
+
 def _risk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the risk, investor and concentration tables."""
     report = risk.run_risk_analytics(spark, args.source, args.output)["risk_report"]
@@ -124,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        command.add_argument("source", help="folder that holds the raw data")
+        command.add_argument("source", help="folder to read")
         if writes:
             command.add_argument("output", help="folder to write to")
         if strict:
@@ -138,6 +155,11 @@ def _parser() -> argparse.ArgumentParser:
     add(_screen, strict=True).add_argument("dataset", choices=EXTRACTS)
     for run in (_profile, _increment, _risk, _dashboard, _report, _extract_feed, _merge_feed):
         add(run)
+    add(_standing_reports, writes=False)
+    expired = add(_expired, writes=False)
+    expired.add_argument("--keep", type=int, default=Retention.versions, help="newest versions to keep")
+    expired.add_argument("--grace-hours", type=float, default=24, help="how long a replaced version stays readable")
+    expired.add_argument("--save-in", metavar="FOLDER", help="also write the list to FOLDER/expired as Parquet")
     stream = add(_stream)
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from fundwright.errors import DataQualityError, SourceError
+from fundwright.errors import SourceError
 from fundwright.jobs.outputs import row_counts, write_tables
 from fundwright.operators.cleaning import CLEANERS
 from fundwright.sources.csv_files import read_raw_csv
@@ -28,20 +28,20 @@ def screen_delivery(
 
     Accepted records are typed and keep their undeclared columns as text; repeated keys are not settled
     here. Every other record keeps its text and gets a `reject_reason`. Empty text reads as null. Strict
-    mode stops on a malformed record or an unreadable cell before anything is written.
+    mode stops on a malformed record or an unreadable cell before anything is written. The two tables, as
+    read back, must add up to the records that were counted on the lines of the files.
     """
     if dataset not in EXTRACTS:
         raise SourceError(f"Unknown dataset {dataset!r}; choose from {', '.join(EXTRACTS)}")
-    declared, received = EXTRACTS[dataset], Observation()
-    cleaned = CLEANERS[dataset](read_raw_csv(spark, path, declared, nullValue=""))
+    declared = EXTRACTS[dataset]
+    received = read_raw_csv(spark, path, declared, empty_is_null=True)
+    cleaned = CLEANERS[dataset](received.rows)
     if strict:
         cleaned.screening.enforce(also=["bad_number"])
     recipes = {
         "accepted": lambda: declared.with_undeclared(cleaned.accepted),
-        "quarantined": lambda: declared.with_undeclared(cleaned.screening.rejects(received)),
+        "quarantined": lambda: declared.with_undeclared(cleaned.screening.rejects()),
     }
     written = write_tables(spark, recipes, output_dir)
-    counts = row_counts(written)
-    if sum(counts.values()) != received.get["screened"]:
-        raise DataQualityError(f"{received.get['screened']} records were read, but the tables hold {counts}")
+    received.census.reconcile(dataset, sum(row_counts(written).values()))
     return ScreenedDelivery(**written)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fundwright.errors import MAX_EXAMPLES
 from fundwright.operators import feed
 from fundwright.runtime import checkpoint, concurrently, parallelism
-from fundwright.sources.csv_files import WRITE_OPTIONS, read_csv
+from fundwright.sources.csv_export import WRITE_OPTIONS
+from fundwright.sources.csv_files import read_csv
 from fundwright.sources.parquet_files import append_new, write_table
 from fundwright.sources.versions import UpsertTable
 

@@ -1,63 +1,97 @@
 """Keep the price, transaction and asset facts current, one delivery at a time.
 
-A delivery follows all earlier ones, as if its rows were appended to their files. Only the fact rows
-that it changes are written, as a new layer of each table. One commit then publishes all three layers
-with the change log and the quarantine, so a stopped run leaves the previous facts as they were.
+A delivery follows all earlier ones, as if its rows were appended to their files. Prices are read and
+rewritten only in the years that it touches, and transactions are only appended. One commit publishes all
+tables with the change log and the quarantine, so a stopped run leaves the previous ones as they were.
+
+Where a load was published, the delivery goes through its `src_` tables, calendar, rules and reports, and
+the result equals a load of everything. In an empty folder it starts a plain store of the three facts,
+which has no dimensions and therefore keeps rule breakers and orphans.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwright.errors import DataQualityError, SourceError
-from fundwright.functions.sql import exprs
-from fundwright.operators import star
+from fundwright.jobs.standing_reports import write_reports
+from fundwright.jobs.warehouse import PRICE_SPANS, WarehouseDraft
+from fundwright.operators import revisions, star
 from fundwright.operators.cleaning import Cleaned, clean_aum, clean_transactions, nav_versions
 from fundwright.operators.frames import stacked
-from fundwright.operators.joins import lookup
 from fundwright.operators.timeseries import fill_calendar
-from fundwright.runtime import checkpoint, concurrently, measure, staged
+from fundwright.runtime import checkpoint, concurrently
 from fundwright.sources.raw import RawSources
-from fundwright.sources.versions import UpsertTable, Versions
+from fundwright.sources.schemas import EXTRACTS, FILE_ORDER
+from fundwright.sources.snapshots import Part, Snapshot
 
 CHANGE_SCHEMA = "table_name STRING, entity STRING, date_key INT, change_type STRING, old_value DOUBLE, new_value DOUBLE"
 
-# The stored rows that a delivery may change, and what they become.
-Revision = tuple[DataFrame, DataFrame]
-
-
-def _revise_prices(stored: DataFrame, delivered: DataFrame, _: int) -> Revision:
-    """Fill each delivered scheme again, from its last price before the first delivered date."""
-    starts = measure(delivered.groupBy("amfi_code").agg(*exprs("min(nav_date) AS since")))
-    anchor = "max(IF(nav_date < since AND NOT is_filled, nav_date, NULL)) OVER (PARTITION BY amfi_code)"
-    old = checkpoint(
-        lookup(stored, starts, ["amfi_code"], spread_by=None)
-        .selectExpr("*", f"{anchor} AS anchor")
-        .where("(nav_date < anchor) IS NOT TRUE")
-        .select(*stored.columns)
-    )
-    key = ["amfi_code", "nav_date"]
-    observed = (
-        old.where("NOT is_filled")
-        .join(delivered.selectExpr(*key, "nav AS delivered"), key, "full")
-        .selectExpr(*key, "coalesce(delivered, nav) AS nav")
-    )
-    return old, fill_calendar(observed.where("nav > 0"))
-
 
-def _revise_transactions(stored: DataFrame, delivered: DataFrame, stored_rows: int) -> Revision:
-    numbered = star.fact_transactions(delivered)
-    return stored.where("false"), numbered.withColumn("transaction_id", F.col("transaction_id") + stored_rows)
-
-
-def _revise_reports(stored: DataFrame, delivered: DataFrame, _: int) -> Revision:
-    return stored.join(delivered, ["fund_house", "date_key"], "left_semi"), delivered
+class _Update:
+    """The steps that bring one delivery's cleaned rows into `draft`."""
+
+    def __init__(self, draft: WarehouseDraft):
+        self._draft = draft
+        self._is_loaded = draft.is_loaded
+        self._schemes = draft.stored_schemes() if self._is_loaded else None
+
+    def prices(self, delivered: DataFrame) -> None:
+        draft, name = self._draft, self._unchecked("fact_nav")
+        delivered = checkpoint(delivered)
+        if name in draft.tables:
+            years = revisions.touched_years(draft.table(PRICE_SPANS), delivered)
+            revised = revisions.revise_prices(draft.table(name, years), delivered)
+            spans = [draft.table(PRICE_SPANS).where(~F.col("year").isin(years))]
+        else:
+            years, revised, spans = [], fill_calendar(delivered.where("nav > 0")), []
+        self._write("fact_nav", revised, keep=lambda part: part.year not in years)
+        draft.write(PRICE_SPANS, stacked([*spans, revisions.price_spans(draft.read(name, draft.added(name)))]))
+
+    def transactions(self, delivered: DataFrame) -> None:
+        earlier = sum(part.rows for part in self._draft.parts("fact_transactions"))
+
+        def numbered(rows: DataFrame) -> DataFrame:
+            return star.fact_transactions(rows).withColumn("transaction_id", F.col("transaction_id") + earlier)
+
+        self._write("fact_transactions", delivered, keep=lambda part: True, build=numbered)
+
+    def asset_reports(self, delivered: DataFrame) -> None:
+        """There are only a few reports per fund house and year, so their table is rewritten whole."""
+        if (name := self._unchecked("fact_aum")) in self._draft.tables:
+            standing = self._draft.table(name).join(delivered, ["date_key", "fund_house"], "left_anti")
+            delivered = stacked([standing, delivered])
+        self._write("fact_aum", delivered, keep=lambda part: False)
+
+    def _unchecked(self, fact: str) -> str:
+        """The table that holds all rows of a fact, rule breakers included."""
+        return f"src_{FACTS[fact].dataset}" if self._is_loaded else fact
+
+    def _write(
+        self,
+        fact: str,
+        rows: DataFrame,
+        keep: Callable[[Part], bool],
+        build: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        draft, dataset = self._draft, FACTS[fact].dataset
+        kept = filter(keep, draft.parts(fact))
+        if self._is_loaded:
+            draft.write(f"src_{dataset}", rows, keep=filter(keep, draft.parts(f"src_{dataset}")))
+            draft.write_checked(fact, build(draft.new_source_rows(dataset)), self._schemes, keep=kept)
+        else:
+            draft.write(fact, build(EXTRACTS[dataset].without_undeclared(rows)), keep=kept)
+
+
+def _delivered_prices(raw: DataFrame) -> Cleaned:
+    """The last price per scheme and date. A withdrawal is no reject here, as it has to reach the stored prices."""
+    versions = nav_versions(raw)
+    return replace(versions, kept=versions.kept.drop(FILE_ORDER, "versions"))
 
 
 @dataclass(frozen=True)
@@ -66,139 +100,81 @@ class _Fact:
 
     dataset: str
     clean: Callable[[DataFrame], Cleaned]
-    revise: Callable[[DataFrame, DataFrame, int], Revision]
+    update: Callable[[_Update, DataFrame], None]
     entity: str
     value: str
-    schema: str
-    append_only: bool = False
-
-    def table(self, spark: SparkSession, root: str) -> UpsertTable:
-        return UpsertTable(spark, root, f"{self.schema}, delivery_no INT, deleted BOOLEAN", self._latest)
-
-    def rows(self, spark: SparkSession, root: str, layers: dict[str, Any] | None) -> DataFrame:
-        return self.table(spark, root).read_layers(layers).where("NOT deleted").drop("delivery_no", "deleted")
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        if self.append_only:
-            return rows
-        key = self.entity, "date_key"
-        others = ", ".join(column for column in rows.columns if column not in key)
-        return rows.groupBy(*key).agg(*exprs(f"max_by(struct({others}), delivery_no) AS kept")).select(*key, "kept.*")
 
 
 FACTS = {
-    "fact_nav": _Fact(
-        "nav_history",
-        nav_versions,
-        _revise_prices,
-        "amfi_code",
-        "nav",
-        "amfi_code BIGINT, nav_date DATE, date_key INT, nav DOUBLE, is_filled BOOLEAN",
-    ),
+    "fact_nav": _Fact("nav_history", _delivered_prices, _Update.prices, "amfi_code", "nav"),
     "fact_transactions": _Fact(
-        "investor_transactions",
-        clean_transactions,
-        _revise_transactions,
-        "transaction_id",
-        "amount_inr",
-        """transaction_id BIGINT, investor_id STRING, amfi_code BIGINT, date_key INT, transaction_type STRING,
-           amount_inr BIGINT, state STRING, city STRING, city_tier STRING, age_group STRING, gender STRING,
-           annual_income_lakh DOUBLE, payment_mode STRING, kyc_status STRING""",
-        append_only=True,
-    ),
-    "fact_aum": _Fact(
-        "aum_by_fund_house",
-        clean_aum,
-        _revise_reports,
-        "fund_house",
-        "aum_crore",
-        """date_key INT, fund_house STRING, report_date DATE, aum_lakh_crore DOUBLE, aum_crore BIGINT,
-           num_schemes BIGINT""",
+        "investor_transactions", clean_transactions, _Update.transactions, "transaction_id", "amount_inr"
     ),
+    "fact_aum": _Fact("aum_by_fund_house", clean_aum, _Update.asset_reports, "fund_house", "aum_crore"),
 }
 
 
-class FactStore:
-    """The facts at `root` as last published, with the changes and rejects of all their deliveries."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.versions = Versions(spark, root)
-        self.version = self.versions.latest()
-        if self.version and "facts" not in self.version:
-            raise SourceError(f"{root} was not built from deliveries; choose a folder of its own")
-        self.facts: dict[str, dict[str, Any]] = self.version["facts"] if self.version else {}
-
-    def table(self, name: str) -> DataFrame:
-        """One of `FACTS`, as it would be if built from all deliveries at once."""
-        return FACTS[name].rows(self.spark, self.root, self.facts.get(name))
+class FactStore(Snapshot):
+    """The facts at `root` as last published, with the changes and rejects of all deliveries since any load."""
 
     def changes(self) -> DataFrame:
         """The change logs of all deliveries."""
-        return _read_changes(self.spark, [folder for name in self.facts for folder in self._deliveries(name)])
+        return _read_changes(self, (part for name in FACTS for part in self.parts(f"changes_{name}")))
 
     def quarantined(self, name: str) -> DataFrame:
         """The invalid raw rows of all deliveries to a fact that has had any, as text, each with its reason."""
-        tables = (self.spark.read.parquet(f"{folder}/quarantine") for folder in self._deliveries(name))
-        return stacked(table.select(*(F.col(column).cast("string") for column in table.columns)) for table in tables)
-
-    def _deliveries(self, name: str) -> list[str]:
-        return [f"{self.root}/{folder}" for folder in self.facts[name]["deliveries"].values()]
+        return self.table(f"rejects_{name}")
 
 
 def apply_delivery(spark: SparkSession, delivery: str | Mapping[str, DataFrame], warehouse_dir: str) -> DataFrame:
     """Apply a folder, or mapping, of raw prices, transactions and asset reports; return the change log.
 
-    Any of the three datasets may be absent, and the first delivery creates the facts. No earlier raw
-    data is read. Each dataset is recognised by a digest of its rows, so applying it again changes nothing.
+    Any of the three datasets may be absent. No earlier raw data is read. Each dataset is recognised by a
+    digest of its rows, so applying it again changes nothing.
     """
     raw = RawSources(spark, delivery) if isinstance(delivery, str) else delivery
     present = {name: raw[fact.dataset] for name, fact in FACTS.items() if fact.dataset in raw}
     if not present:
         raise SourceError(f"The delivery has none of {', '.join(fact.dataset for fact in FACTS.values())}")
-    store = FactStore(spark, warehouse_dir)
-    folders = {name: store.versions.new_folder() for name in present}
-    steps = {name: partial(_apply, store, name, rows, folders[name]) for name, rows in present.items()}
-    revised = {name: state for name, state in concurrently(spark, steps).items() if state}
-    if revised:
-        facts = store.facts | revised
-        in_use = [folder for state in facts.values() for folder in (*state["folders"], *state["deliveries"].values())]
-        store.versions.commit({"folders": in_use, "facts": facts}, after=store.version)
-    return _read_changes(spark, [f"{warehouse_dir}/{folders[name]}" for name in revised])
-
-
-def _apply(store: FactStore, name: str, raw: DataFrame, folder: str) -> dict[str, Any] | None:
-    """Write one fact's new layer, log and quarantine; return its new state, or None if it has these rows already."""
-    fact, spark = FACTS[name], store.spark
-    before = store.facts.get(name, {"folders": [], "rows": [], "total": 0, "deliveries": {}})
-    digest = "{}:{}".format(*raw.selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
-    if digest in before["deliveries"]:
-        return None
-
+    draft = WarehouseDraft(spark, warehouse_dir)
+    applied = (draft.version or {}).get("deliveries", [])
+    digests = concurrently(spark, {name: partial(_digest, raw, FACTS[name].dataset) for name in present})
+    if fresh := {name: rows for name, rows in present.items() if digests[name] not in applied}:
+        update, is_loaded = _Update(draft), draft.is_loaded
+        steps = {name: partial(_apply, draft, update, name, rows) for name, rows in fresh.items()}
+        if is_loaded:
+            dated = {FACTS[name].dataset: EXTRACTS[FACTS[name].dataset].conform(rows) for name, rows in fresh.items()}
+            steps["dim_date"] = partial(draft.write, "dim_date", star.dim_date(dated, draft.table("dim_date")))
+        concurrently(spark, steps)
+        if is_loaded:
+            concurrently(spark, {"checks": draft.verify, "reports": partial(write_reports, draft)})
+        draft.commit(deliveries=[*applied, *(digests[name] for name in fresh)])
+    return _read_changes(draft, (part for name in fresh for part in draft.added(f"changes_{name}")))
+
+
+def _digest(raw: RawSources | Mapping[str, DataFrame], dataset: str) -> str:
+    count, checksum = raw[dataset].selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+    if isinstance(raw, RawSources) and dataset in raw.census:
+        raw.census[dataset].reconcile(dataset, count)
+    return f"{dataset}:{count}:{checksum}"
+
+
+def _apply(draft: WarehouseDraft, update: _Update, name: str, raw: DataFrame) -> None:
+    """Write one fact's rejects, rows and log, and reconcile the log with the rows stored."""
+    fact, log = FACTS[name], f"changes_{name}"
     cleaned = fact.clean(raw)
-    cleaned.rejects.write.parquet(f"{store.root}/{folder}/quarantine")
-    key = [fact.entity, "date_key"]
-    old, new = fact.revise(store.table(name), cleaned.rows, before["total"])
-    values = f"struct({', '.join(column for column in old.columns if column not in key)})"
-    differences = old.selectExpr(*key, f"{values} AS old").join(new.selectExpr(*key, f"{values} AS new"), key, "full")
-    with staged(differences.where("NOT old <=> new")) as changed:
-        changed.frame.selectExpr(
-            f"'{name}' AS table_name",
-            f"string({fact.entity}) AS entity",
-            "date_key",
-            "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS change_type",
-            *(f"double({side}.{fact.value}) AS {side}_value" for side in ("old", "new")),
-        ).write.parquet(f"{store.root}/{folder}/changes")
-        marks = f"{len(before['deliveries']) + 1} AS delivery_no", "new IS NULL AS deleted"
-        layers = fact.table(spark, store.root).add_layer(before, changed.frame.selectExpr(*key, "new.*", *marks))
+    rejects = cleaned.rejects.selectExpr(*(f"string({cell}) AS {cell}" for cell in cleaned.rejects.columns))
+    draft.write(f"rejects_{name}", rejects, keep=draft.parts(f"rejects_{name}"))
+    fact.update(update, EXTRACTS[fact.dataset].with_undeclared(cleaned.kept))
 
+    dropped, added = draft.dropped(name), draft.added(name)
+    changes = revisions.changed_rows(draft.read(name, dropped), draft.read(name, added), fact.entity, fact.value)
+    draft.write(log, changes.selectExpr(f"'{name}' AS table_name", "*"), keep=draft.parts(log))
     growth = "count_if(change_type = 'inserted') - count_if(change_type = 'deleted')"
-    expected = before["total"] + _read_changes(spark, [f"{store.root}/{folder}"]).selectExpr(growth).first()[0]
-    if (total := fact.rows(spark, store.root, layers).count()) != expected:
-        raise DataQualityError(f"By its log {name} should hold {expected} rows, but it holds {total}")
-    return {**layers, "total": total, "deliveries": {**before["deliveries"], digest: folder}}
+    logged = draft.read(log, draft.added(log)).selectExpr(growth).first()[0]
+    if logged != (stored := sum(part.rows for part in added) - sum(part.rows for part in dropped)):
+        raise DataQualityError(f"By its log {name} should have gained {logged} rows, but it has gained {stored}")
 
 
-def _read_changes(spark: SparkSession, folders: list[str]) -> DataFrame:
-    return spark.read.schema(CHANGE_SCHEMA).parquet(*(f"{folder}/changes" for folder in folders))
+def _read_changes(store: Snapshot, parts: Iterable[Part]) -> DataFrame:
+    return store.spark.read.schema(CHANGE_SCHEMA).parquet(*(f"{store.root}/{part.path}" for part in parts))

@@ -143,19 +143,28 @@ def nav_versions(raw: DataFrame, *, date_formats: Sequence[str] = DATE_FORMATS)
     return Cleaned(_last_versions(screening.valid(despite=withdrawals)), screening, despite=withdrawals)
 
 
-def clean_nav(raw: DataFrame, *, strict: bool = False, date_formats: Sequence[str] = DATE_FORMATS) -> Cleaned:
+def clean_nav(
+    raw: DataFrame,
+    *,
+    strict: bool = False,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    largest_scheme: int | None = None,
+) -> Cleaned:
     """Observed NAV: the last readable price per scheme and date, if it is positive.
 
     Corrections are settled before the sign is checked, so a later 0 withdraws a price while later
     junk leaves it standing. Strict mode stops on an unreadable date or if no price is left.
 
     Nearly every analysis sorts each scheme's prices by date, and settling corrections in that same
-    sort halves its cost. That is only safe while no scheme has very many raw rows, so the codes
-    are counted first. If one has, the copies are collapsed per date before any scheme is gathered.
+    sort halves its cost. That is only safe while no scheme has very many raw rows; if one has, the
+    copies are collapsed per date before any scheme is gathered. The rows are the same either way.
+    Unless the source's statistics give the rows of its `largest_scheme`, the codes are counted first.
     """
     screening = _screen_nav(raw, strict, date_formats)
     prices = screening.valid(despite=["not_positive"])
-    if largest_group(screening.raw, "amfi_code") > MAX_RAW_ROWS_PER_SCHEME:
+    if largest_scheme is None:
+        largest_scheme = largest_group(screening.raw, "amfi_code")
+    if largest_scheme > MAX_RAW_ROWS_PER_SCHEME:
         latest = _last_versions(prices).drop("versions")
     else:
         next_date = "lead(nav_date) OVER (PARTITION BY amfi_code ORDER BY nav_date, ingest_seq)"

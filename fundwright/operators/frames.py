@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from fundwright.functions.sql import text
 
+# The column in which a report can also give its main figure before rounding.
+UNROUNDED = "unrounded"
+
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name; a column that a frame lacks is null there."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fundwright.functions.dates import month_start
 from fundwright.functions.sql import exprs
 from fundwright.functions.stats import percent_change
-from fundwright.operators.frames import side_by_side
+from fundwright.operators.frames import UNROUNDED, side_by_side
 from fundwright.operators.market import NIFTY, quoted_closes
 from fundwright.operators.ranking import top_rows, with_row_number
 from fundwright.runtime import measure
@@ -90,11 +90,16 @@ def industry_kpis(aum: DataFrame, sip_months: DataFrame, folio_months: DataFrame
     )
 
 
-def sip_yoy_growth(sip_months: DataFrame) -> DataFrame:
+def sip_yoy_growth(sip_months: DataFrame, *, unrounded: bool = False) -> DataFrame:
     """Growth of the monthly inflow over the row twelve earlier, which assumes no missing month."""
+    exact = f"try_divide(100D * (double(sip_inflow_crore) - prior_year_inflow), prior_year_inflow) AS {UNROUNDED}"
     return sip_months.selectExpr(
         "report_month", "sip_inflow_crore", "lag(sip_inflow_crore, 12) OVER (ORDER BY month_date) AS prior_year_inflow"
-    ).selectExpr("*", f"{percent_change('sip_inflow_crore', 'prior_year_inflow')} AS calculated_yoy_growth_pct")
+    ).selectExpr(
+        "*",
+        f"{percent_change('sip_inflow_crore', 'prior_year_inflow')} AS calculated_yoy_growth_pct",
+        *([exact] if unrounded else []),
+    )
 
 
 def monthly_last_close(closes: DataFrame, index_name: str = NIFTY.calendar) -> DataFrame:

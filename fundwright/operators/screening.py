@@ -93,9 +93,10 @@ class Screening:
         """The other rows as they came, with a `reject_reason` such as `bad_date:nav_date|missing:nav`.
 
         Rows from CSV also have `raw_record`, the text of a malformed one. A `tally` receives the number
-        of all rows `screened`, which saves a pass to count them.
+        of rows that `passed`, which saves reading the table again to count them.
         """
-        rows = self.parsed if tally is None else self.parsed.observe(tally, *exprs("count(*) AS screened"))
+        passed = f"count_if({self.passes(despite)}) AS passed"
+        rows = self.parsed if tally is None else self.parsed.observe(tally, *exprs(passed))
         rules = (rule for rule in self._rules if rule.rejecting and rule.reason not in despite)
         reasons = (f"IF({rule.broken}, '{rule.reason}:{rule.column}', NULL)" for rule in rules)
         return rows.where(f"NOT ({self.passes(despite)})").selectExpr(

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fundwright.functions.dates import date_key
+from fundwright.functions.dates import date_key, month_start
 from fundwright.functions.sql import exprs
 
 BY_SCHEME_AND_DATE = "PARTITION BY amfi_code ORDER BY nav_date"
@@ -47,6 +47,16 @@ def fill_calendar(nav: DataFrame) -> DataFrame:
     )
 
 
+def monthly_returns(daily_nav: DataFrame) -> DataFrame:
+    """Each scheme's last price in every month of its life, and its return since the month before."""
+    last = "max(nav_date) AS nav_date", "max_by(nav, nav_date) AS nav"
+    return (
+        daily_nav.groupBy(*exprs("amfi_code", f"{month_start('nav_date')} AS month_date"))
+        .agg(*exprs(*last, "count_if(NOT is_filled) AS observed_days"))
+        .selectExpr("*", "nav / lag(nav) OVER (PARTITION BY amfi_code ORDER BY month_date) - 1 AS monthly_return")
+    )
+
+
 def with_rolling_moments(series: DataFrame, column: str, window: int) -> DataFrame:
     """Add the `rolling_mean` and sample `rolling_std` of each scheme's last `window` rows, once it has them.
 

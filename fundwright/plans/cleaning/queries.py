@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.jobs import clean
 from fundwright.operators import industry
-from fundwright.operators.cleaning import CLEANERS
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
 from fundwright.sources.raw import RawSources, landed_as_csv
@@ -15,17 +14,30 @@ from fundwright.tables import FundTables, read_tables
 
 def _valid_rows(spark: SparkSession, source_dir: str, dataset: str, output_dir: str | None, strict: bool) -> DataFrame:
     """Clean one dataset. Its invalid rows are quarantined with a reason, or stop a strict run."""
-    cleaned = CLEANERS[dataset](RawSources(spark, source_dir)[dataset], strict=strict)
-    write_table(cleaned.rejects, f"{output_dir or new_folder(spark, 'cleaning')}/quarantine", dataset)
-    return cleaned.rows
+    tables = FundTables(spark, RawSources(spark, source_dir), strict=strict)
+    tables.quarantine(dataset, f"{output_dir or new_folder(spark, 'cleaning')}/quarantine")
+    return tables.rows(dataset)
+
+
+def _ledger(spark: SparkSession, source_dir: str, output_dir: str | None, strict: bool) -> DataFrame:
+    with landed_as_csv(spark, source_dir) as raw_dir:
+        return clean.clean_sources(spark, raw_dir, output_dir or new_folder(spark, "processed"), strict=strict)
 
 
 def clean_sources(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Land the ten extracts as CSV and clean them; the rows in, dropped, added and out for each."""
-    with landed_as_csv(spark, source_dir) as raw_dir:
-        return clean.clean_sources(spark, raw_dir, output_dir or new_folder(spark, "processed"), strict=strict)
+    return _ledger(spark, source_dir, output_dir, strict).selectExpr(
+        "dataset", "rows_in", "rows_quarantined + rows_superseded AS rows_dropped", "rows_added", "rows_out"
+    )
+
+
+def ingest_ledger(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the ten extracts, and say what became of every line below the headers of their files."""
+    return _ledger(spark, source_dir, output_dir, False).selectExpr(
+        "dataset", "lines - header_lines AS data_lines", "* EXCEPT (dataset, files, bytes, lines, header_lines)"
+    )
 
 
 def nav_clean(

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.jobs.profile import profile_sources
 from fundwright.operators import audits, constraints, profiling, star
-from fundwright.runtime import new_folder
+from fundwright.operators.frames import report_rows, stacked
+from fundwright.runtime import concurrently, new_folder
 from fundwright.sources.raw import RawSources, landed_as_csv
+from fundwright.sources.schemas import EXTRACTS
 from fundwright.tables import FundTables, read_tables
 
+# The keys on which the large datasets are shuffled.
+_SHUFFLE_KEYS = (
+    ("nav_history", "amfi_code"),
+    ("investor_transactions", "amfi_code"),
+    ("investor_transactions", "investor_id"),
+    ("portfolio_holdings", "stock_symbol"),
+)
+
 
 def source_profile(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the ten extracts as CSV and profile them: shape, missing cells and repeated rows."""
@@ -17,6 +30,26 @@ def source_profile(spark: SparkSession, source_dir: str, output_dir: str | None
         return profile_sources(spark, raw_dir, output_dir or new_folder(spark, "profile"))["source_profile"]
 
 
+def repeated_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each extract, how many distinct rows were sent twice, three times and so on."""
+    raw = RawSources(spark, source_dir)
+
+    def sizes(name: str) -> DataFrame:
+        floating = [column for column, kind in EXTRACTS[name].types.items() if kind == "double"]
+        return profiling.repeat_sizes(name, raw.as_stored(name), floating)
+
+    return stacked(concurrently(spark, {name: partial(sizes, name) for name in EXTRACTS}).values())
+
+
+def key_skew(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How unevenly the large datasets are spread over their keys. Unchanged files are not counted again."""
+    raw = RawSources(spark, source_dir)
+    counted = concurrently(spark, {".".join(key): partial(raw.key_statistics, *key) for key in _SHUFFLE_KEYS})
+    figures = "row_count BIGINT, null_keys BIGINT, distinct_keys BIGINT, largest_group BIGINT"
+    rows = [(*key, *astuple(statistics)) for key, statistics in zip(_SHUFFLE_KEYS, counted.values())]
+    return report_rows(spark, rows, f"dataset STRING, key_column STRING, {figures}")
+
+
 def source_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every unreadable date, month, number and category, for the sources' owners to fix."""
     return profiling.source_rejects(RawSources(spark, source_dir).require())

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwright.jobs.warehouse import load_warehouse
-from fundwright.operators import industry, reports, star
+from fundwright.jobs.warehouse import Warehouse, load_warehouse
+from fundwright.operators import industry, investor_history, reports, star, timeseries
 from fundwright.operators.investors import EVERYONE, Segment
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
@@ -20,6 +20,14 @@ def warehouse_load(
     return load_warehouse(spark, source_dir, output_dir or new_folder(spark, "warehouse"), strict=strict)
 
 
+def stored_monthly_returns(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Month-end prices and returns from the bucketed NAV fact of `warehouse_dir`, or else of a new load."""
+    if warehouse_dir is None:
+        warehouse_dir = new_folder(spark, "warehouse")
+        load_warehouse(spark, source_dir, warehouse_dir)
+    return timeseries.monthly_returns(Warehouse.open(spark, warehouse_dir).table("fact_nav"))
+
+
 def dim_fund(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scheme dimension: each code's first row in the master list."""
     return read_tables(spark, source_dir).funds
@@ -30,6 +38,12 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.dim_date(RawSources(spark, source_dir).require(star.PERIOD_COLUMNS))
 
 
+def dim_investor(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the investor dimension, with a dated version for every change of an investor's details."""
+    versions = investor_history.dim_investor(read_tables(spark, source_dir).transactions)
+    return write_table(versions, output_dir or new_folder(spark, "star"), "dim_investor")
+
+
 def fact_transactions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the transaction fact, in which every cleaned row has a gap-free id in file order."""
     fact = star.fact_transactions(read_tables(spark, source_dir).transactions)

@@ -30,6 +30,7 @@ Result = TypeVar("Result")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.fundwright.rowsPerTask"
 BROADCAST_BYTES = "spark.fundwright.broadcastBytes"
+PRICE_BUCKETS = "spark.fundwright.priceBuckets"
 
 _BYTES_PER_CELL = 16
 _checkpoint_setup = threading.Lock()
@@ -46,6 +47,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, "-1" if switched_off else str(64 << 20)))
 
 
+def price_buckets(spark: SparkSession) -> int:
+    """The buckets that a load stores prices in, and so the tasks that later work on them scheme by scheme."""
+    return int(spark.conf.get(PRICE_BUCKETS, str(spark.sparkContext.defaultParallelism)))
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks to spread work over where its size in bytes understates its cost."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

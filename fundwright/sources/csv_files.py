@@ -1,13 +1,11 @@
-"""Headered CSV that keeps every value: padding, quotes, line breaks, and null apart from ''.
+"""Read headered CSV, keeping every value: padding, quotes, line breaks, and null apart from ''.
 
 A table is either one file or a folder of part files, named like `02_nav_history.csv`.
 """
 
 from __future__ import annotations
 
-import csv
 import re
-from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,24 +13,17 @@ from pyspark.sql import types as T
 
 from fundwright.errors import SourceError
 from fundwright.functions.sql import exprs, identifier
+from fundwright.operators.frames import with_computed
 from fundwright.operators.joins import lookup
 from fundwright.operators.ranking import with_preceding_total
-from fundwright.runtime import checkpoint, measure, parallelism
-from fundwright.sources.filesystem import FileSystem
+from fundwright.runtime import checkpoint, measure
+from fundwright.sources import csv_records
+from fundwright.sources.csv_export import DIALECT, current_tables
+from fundwright.sources.csv_records import Census, Counted, Header
 from fundwright.sources.schemas import EXTRACTS, FILE_ORDER, MALFORMED, Dataset
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n"}
 # With a null marker that no text holds, only an unquoted empty field is null and "" stays a value.
-_READ_OPTIONS = {**_DIALECT, "nullValue": chr(0xFFFF)}
-_BYTE_ORDER_MARK = chr(0xFEFF)
-# Whole fields, then a quoted one that is not cleanly closed on its line.
-_OPEN_QUOTE = r'^(?:"(?:[^"]++|"")*+"(?:,|\z)|(?!")[^,]*+,)*+"'
+_READ_OPTIONS = {**DIALECT, "nullValue": chr(0xFFFF), "multiLine": True}
 
 
 def numbered_name(dataset: str) -> str:
@@ -43,121 +34,82 @@ def numbered_name(dataset: str) -> str:
 def find_csv_tables(spark: SparkSession, folder: str) -> dict[str, str]:
     """The CSV tables directly in `folder`, keyed by file stem without its numeric prefix."""
     tables: dict[str, str] = {}
-    for file_name in FileSystem(spark, folder).names(folder):
+    for file_name, path in current_tables(spark, folder).items():
         match = re.fullmatch(r"(?:\d+[_-]*)?(.+)\.csv", file_name.lower())
         if not match:
             continue
         if match[1] in tables:
             raise SourceError(f"{folder} holds more than one file for {match[1]}")
-        tables[match[1]] = f"{folder}/{file_name}"
+        tables[match[1]] = path
     return tables
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names exactly as written, repeats included; none if the table is an empty file."""
-    files = FileSystem(spark, path)
-    first = files.first_data_file(path)
-    if first is None:
-        return []
-    with closing(files.lines(first)) as lines:
-        records = csv.reader(line.removeprefix(_BYTE_ORDER_MARK) for line in lines)
-        return next((record for record in records if record), [])
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, **options: object) -> DataFrame:
-    """Read a CSV table whose columns are those of `schema`, in that order."""
-    return spark.read.schema(schema).options(**{**_READ_OPTIONS, "multiLine": True, **options}).csv(path)
+    """Read back an exported table whose columns are those of `schema`. A task takes a file, as one wrote it."""
+    return spark.read.schema(schema).options(**_READ_OPTIONS, **options).csv(path)
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, header: list[str], *, numbered: bool = False, **options: object
-) -> DataFrame:
+    spark: SparkSession,
+    path: str,
+    header: Header,
+    *,
+    numbered: bool = False,
+    same_headers: bool = False,
+    empty_is_null: bool = False,
+) -> Counted:
     """Read a raw CSV table with every cell as text, and with `ingest_seq` added if it is to be `numbered`.
 
-    An empty or repeated name gets its position added. A record with more or fewer fields than the
-    header has its text in the column `MALFORMED`.
-
-    A large file is split among tasks if a pass over all its lines finds no quoted line break.
-    Otherwise one task has to read it, once, and its rows are then spread over many.
+    An empty or repeated name gets its position added. A record with faulty quotes, or with more or fewer
+    fields than the header, has its text in the column `MALFORMED`. See `csv_records` for the grammar.
     """
-    if not header:
-        return spark.range(0).selectExpr(f"string(NULL) AS {MALFORMED}")
-    lowered = [name.lower() for name in header]
-    names = [name if name and lowered.index(name.lower()) == n else f"{name}#{n}" for n, name in enumerate(header)]
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, MALFORMED)])
-    large = _has_large_file(spark, path)
-    multi_line = not large or _has_quoted_line_break(spark, path)
-    # A parser that skips unused columns would not notice surplus ones.
-    cells = read_csv(
-        spark, path, schema, multiLine=multi_line, columnNameOfCorruptRecord=MALFORMED, columnPruning=False, **options
+    if not header.names:
+        return Counted(spark.range(0).selectExpr(f"string(NULL) AS {MALFORMED}"), Census())
+    lowered = [name.lower() for name in header.names]
+
+    def cell(n: int, name: str) -> str:
+        value = csv_records.cell_of(f"get(fields, {n})")
+        unique = name if name and lowered.index(name.lower()) == n else f"{name}#{n}"
+        return f"{f"nullif({value}, '')" if empty_is_null else value} AS {identifier(unique)}"
+
+    found = csv_records.read_records(spark, path, header, ordered=numbered, same_headers=same_headers)
+    records = _with_file_order(checkpoint(found.rows)) if numbered else found.rows
+    cells = with_computed(records, {"fields": csv_records.fields_of("record")}).selectExpr(
+        *(cell(n, name) for n, name in enumerate(header.names)),
+        f"IF({csv_records.is_malformed('fields', len(lowered))}, record, NULL) AS {MALFORMED}",
+        *([FILE_ORDER] if numbered else []),
     )
-    if numbered:
-        cells = cells.selectExpr(
-            "*",
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _block",
-            "monotonically_increasing_id() AS _id",
-        )
-    if large and multi_line:
-        cells = checkpoint(cells.repartition(parallelism(spark)))
-    elif numbered:
-        cells = checkpoint(cells)
-    return _with_file_order(cells) if numbered else cells
-
-
-def read_raw_csv(spark: SparkSession, path: str, dataset: Dataset, **options: object) -> DataFrame:
+    return Counted(cells, found.census)
+
+
+def read_raw_csv(spark: SparkSession, path: str, dataset: Dataset, *, empty_is_null: bool = False) -> Counted:
     """Read a raw extract into its declared schema, numbering its rows if the file doesn't.
 
     The cells of a malformed record may have shifted, so all but its position are null.
     """
-    header = read_header(spark, path)
-    if len(set(header)) < len(header):
-        raise SourceError(f"{dataset.name} repeats a column name: {header}")
-    dataset.locate(header)
-    numbered = dataset.ordered and FILE_ORDER not in header
-    cells = read_csv_text(spark, path, header, numbered=numbered, enforceSchema=False, **options)
+    header = csv_records.read_header(spark, path)
+    if len(set(header.names)) < len(header.names):
+        raise SourceError(f"{dataset.name} repeats a column name: {header.names}")
+    dataset.locate(header.names)
+    numbered = dataset.ordered and FILE_ORDER not in header.names
+    table = read_csv_text(spark, path, header, numbered=numbered, same_headers=True, empty_is_null=empty_is_null)
 
     def trusted(name: str) -> str:
         cell = identifier(name)
         return cell if name in (FILE_ORDER, MALFORMED) else f"IF({MALFORMED} IS NULL, {cell}, NULL) AS {cell}"
 
-    return dataset.conform(cells.selectExpr(*map(trusted, cells.columns)))
-
-
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    """Whether Spark would cut some file of the table into several splits, if it could."""
-    settings, sizes = spark._jsparkSession.sessionState().conf(), FileSystem(spark, path).file_sizes(path)
-    per_core = max(settings.filesOpenCostInBytes(), sum(sizes) // spark.sparkContext.defaultParallelism)
-    return max(sizes) > 3 * min(settings.filesMaxPartitionBytes(), per_core)
+    return Counted(dataset.conform(table.rows.selectExpr(*map(trusted, table.rows.columns))), table.census)
 
 
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    line = F.col("value")
-    return not spark.read.text(path).where(line.contains('"') & line.rlike(_OPEN_QUOTE)).isEmpty()
-
-
-def _with_file_order(scanned: DataFrame) -> DataFrame:
-    """Number rows by file name, then by position in the file.
+def _with_file_order(records: DataFrame) -> DataFrame:
+    """Number records by file name, then by position in the file.
 
     Spark reads each split front to back but takes the splits in any order, so the checkpointed ids
-    are consecutive only within a split. They are shifted by the rows in all earlier splits.
+    are consecutive only within a split. They are shifted by the records in all earlier splits.
     """
-    split = ["_file", "_block"]
-    splits = measure(scanned.groupBy(*split).agg(*exprs("min(_id) AS _first_id", "count(*) AS _size")))
+    split = ["file", "block"]
+    splits = measure(records.groupBy(*split).agg(*exprs("min(id) AS first_id", "count(*) AS size")))
     order = [F.asc(column) for column in split]
-    offsets = with_preceding_total(splits.frame, "_offset", order, weight="_size", rows=splits.rows)
-    return (
-        lookup(scanned, measure(offsets), split, spread_by="_id")
-        .withColumn(FILE_ORDER, F.expr("_offset + _id - _first_id + 1"))
-        .drop("_id", *offsets.columns)
-    )
-
-
-def write_csv(frame: DataFrame, folder: str, file_name: str, **options: object) -> str:
-    """Replace the table `file_name` in `folder` and return its path.
-
-    Dates are written as yyyy-MM-dd. The part files of a sorted frame hold its rows in name order.
-    """
-    path = f"{folder}/{file_name}"
-    frame.write.mode("overwrite").options(**WRITE_OPTIONS, **options).csv(path)
-    return path
+    offsets = with_preceding_total(splits.frame, "earlier", order, weight="size", rows=splits.rows)
+    placed = lookup(records, measure(offsets), split, spread_by="id")
+    return placed.selectExpr("record", f"earlier + id - first_id + 1 AS {FILE_ORDER}")

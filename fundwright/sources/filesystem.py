@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
@@ -36,25 +37,31 @@ class FileSystem:
         names = (status.getPath().getName() for status in self.hadoop.listStatus(self.path(folder)))
         return sorted(name for name in names if _visible(name))
 
-    def first_data_file(self, location: str) -> str | None:
-        """The file at `location`, or a visible file in that folder. Empty files don't count."""
-        for status in self.hadoop.listStatus(self.path(location)):
-            if status.isFile() and status.getLen() and _visible(status.getPath().getName()):
-                return status.getPath().toString()
-        return None
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths below `folder` that fit the glob `pattern`."""
+        found = self.hadoop.globStatus(self.path(f"{glob_literal(folder)}/{pattern}")) or []
+        return sorted(status.getPath().toString() for status in found)
 
-    def file_sizes(self, location: str) -> list[int]:
-        """The bytes of the file at `location`, or of each file in that folder."""
-        return [status.getLen() for status in self.hadoop.listStatus(self.path(location))]
+    def data_files(self, location: str) -> Iterator[str]:
+        """The file at `location`, or the visible files in that folder by name."""
+        if self.hadoop.getFileStatus(self.path(location)).isFile():
+            return iter([location])
+        paths = (f"{location}/{name}" for name in self.names(location))
+        return (path for path in paths if self.hadoop.getFileStatus(self.path(path)).isFile())
 
-    def lines(self, location: str) -> Iterator[str]:
-        """The lines of a UTF-8 file, fetched one at a time."""
+    def modified_at(self, location: str) -> float:
+        return self.hadoop.getFileStatus(self.path(location)).getModificationTime() / 1000
+
+    def signature(self, location: str) -> str:
+        """A text that changes when the file at `location` does, or when that folder gains or loses data."""
+        content = self.hadoop.getContentSummary(self.path(location))
+        return f"{self.qualified(location)} {self.modified_at(location)} {content.getFileCount()} {content.getLength()}"
+
+    def read_bytes(self, location: str, limit: int = 1 << 30) -> bytes:
+        """The start of a file, or all of a small one."""
         stream = self.hadoop.open(self.path(location))
         try:
-            decoder = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-            reader = getattr(self._jvm, "java.io.BufferedReader")(decoder)
-            while (line := reader.readLine()) is not None:
-                yield line + "\n"
+            return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 
@@ -69,6 +76,16 @@ class FileSystem:
         """Give a finished file its final name, unless that name is taken."""
         return not self.exists(target) and self.hadoop.rename(self.path(source), self.path(target))
 
+    def rename(self, source: str, target: str) -> None:
+        """Move a file or folder to a free name."""
+        if not self.rename_if_absent(source, target):
+            raise OSError(f"Could not move {source} to {target}")
+
+
+def glob_literal(location: str) -> str:
+    """A glob pattern that matches only `location`."""
+    return re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", location)
+
 
 def _visible(name: str) -> bool:
     return not name.startswith(("_", "."))

@@ -9,22 +9,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.errors import SourceError
-from fundwright.runtime import concurrently, parallelism, scratch_folder
+from fundwright.runtime import concurrently, scratch_folder
 from fundwright.sources import csv_files
+from fundwright.sources.csv_export import csv_export
+from fundwright.sources.csv_records import Census, read_header
 from fundwright.sources.filesystem import FileSystem
+from fundwright.sources.key_statistics import KeyStatistics, stored_statistics
 from fundwright.sources.schemas import DATASETS, EXTRACTS, MALFORMED
 
-# One task reads a whole multi-line CSV file. Within these limits, a table is landed as a file per task.
-_FEWEST_ROWS_PER_FILE = 50_000
-_MOST_ROWS_PER_FILE = 2_000_000
-
 
 class RawSources:
-    """Opens each dataset in `folder` on first use, in its declared schema."""
+    """Opens each dataset in `folder` on first use, in its declared schema. One that is CSV then has a `census`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.census: dict[str, Census] = {}
         self._files = FileSystem(spark, folder)
         self._opened: dict[str, DataFrame] = {}
 
@@ -56,27 +56,30 @@ class RawSources:
         path = self.path(name)
         if path.endswith(".parquet"):
             return self.spark.read.parquet(path)
-        return csv_files.read_csv_text(self.spark, path, csv_files.read_header(self.spark, path)).drop(MALFORMED)
+        return csv_files.read_csv_text(self.spark, path, read_header(self.spark, path)).rows.drop(MALFORMED)
+
+    def key_statistics(self, name: str, key: str) -> KeyStatistics:
+        """How the dataset's rows are spread over `key`. They are counted only if its files have changed."""
+        return stored_statistics(self[name], key, self.path(name))
 
     def _open(self, name: str) -> DataFrame:
         path = self.path(name)
         if path.endswith(".parquet"):
             return DATASETS[name].conform(self.spark.read.parquet(path))
-        return csv_files.read_raw_csv(self.spark, path, DATASETS[name])
+        table = csv_files.read_raw_csv(self.spark, path, DATASETS[name])
+        self.census[name] = table.census
+        return table.rows
 
 
 def land_as_csv(spark: SparkSession, source_dir: str, raw_dir: str) -> None:
     """Export the ten extracts in `source_dir` to `raw_dir` as numbered CSV tables, value for value."""
-
-    def land(name: str, table: DataFrame) -> None:
-        rows_per_file = min(max(table.count() // parallelism(spark), _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
-        csv_files.write_csv(table, raw_dir, csv_files.numbered_name(name), maxRecordsPerFile=rows_per_file)
-
     sources = RawSources(spark, source_dir)
     tables = concurrently(spark, {name: partial(sources.as_stored, name) for name in EXTRACTS})
     for name, table in tables.items():
         EXTRACTS[name].conform(table)
-    concurrently(spark, {name: partial(land, name, table) for name, table in tables.items()})
+    with csv_export(spark, raw_dir) as export:
+        writes = {name: partial(export.write, table, csv_files.numbered_name(name)) for name, table in tables.items()}
+        concurrently(spark, writes)
 
 
 def holds_csv_extracts(spark: SparkSession, folder: str) -> bool:

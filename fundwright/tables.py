@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundwright.errors import SourceError
@@ -17,6 +17,7 @@ from fundwright.operators.market import align_to_market, index_returns
 from fundwright.operators.scorecard import fund_metrics, scorecard
 from fundwright.operators.timeseries import daily_returns, fill_calendar, price_lists
 from fundwright.runtime import Measured, concurrently, measure, staged
+from fundwright.sources.parquet_files import write_table
 from fundwright.sources.raw import RawSources
 from fundwright.sources.schemas import EXTRACTS, UNDECLARED
 
@@ -36,9 +37,27 @@ class FundTables:
     def cleaned(self, dataset: str) -> Cleaned:
         """A raw dataset after its cleaner, with its rejects."""
         if dataset not in self._cleaned:
-            self._cleaned[dataset] = CLEANERS[dataset](self.raw[dataset], strict=self._strict)
+            cleaner = CLEANERS[dataset]
+            if dataset == "nav_history" and isinstance(self.raw, RawSources):
+                cleaner = partial(cleaner, largest_scheme=self.raw.key_statistics(dataset, "amfi_code").largest_group)
+            self._cleaned[dataset] = cleaner(self.raw[dataset], strict=self._strict)
         return self._cleaned[dataset]
 
+    def quarantine(self, dataset: str, folder: str) -> int | None:
+        """Write a dataset's invalid rows to `folder`, each with its reason.
+
+        For CSV, these and the valid rows must be all the records counted in the files, or
+        `DataQualityError` is raised; the number set aside is then returned.
+        """
+        screening = self.cleaned(dataset).screening
+        if not isinstance(self.raw, RawSources) or dataset not in self.raw.census:
+            write_table(screening.rejects(), folder, dataset)
+            return None
+        tally = Observation()
+        rejected = write_table(screening.rejects(tally), folder, dataset).count()
+        self.raw.census[dataset].reconcile(dataset, tally.get["passed"] + rejected)
+        return rejected
+
     def require(self, datasets: Iterable[str] = EXTRACTS) -> None:
         """Open the datasets now, so that a missing or, in strict mode, invalid one stops a job early."""
         concurrently(self.spark, {dataset: partial(self.rows, dataset) for dataset in datasets})

@@ -13,6 +13,7 @@ from fundwright import runtime
 from fundwright.errors import SourceError
 from fundwright.functions.sql import exprs
 from fundwright.sources import csv_files
+from fundwright.sources.csv_export import write_csv
 from fundwright.sources.raw import RawSources, land_as_csv
 from fundwright.sources.schemas import EXTRACTS, TEXT_PREFIX
 from fundwright.sources.versions import UpsertTable, Versions
@@ -26,7 +27,7 @@ def test_csv_keeps_every_value(spark, tmp_path):
     numbers = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 5e-324]
     values = [(cell, n, numbers[n % 6], day(n) if n % 2 else None, cell) for n, cell in enumerate(cells)]
     table = frame(spark, "lead STRING, id BIGINT, number DOUBLE, day DATE, tail STRING", [*values, (None,) * 5])
-    path = csv_files.write_csv(table, str(tmp_path), "table.csv")
+    path = write_csv(table, str(tmp_path), "table.csv")
     assert_same(csv_files.read_csv(spark, path, table.schema).toArrow(), table.toArrow())
 
 
