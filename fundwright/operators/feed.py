@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from fundwright.functions.parsing import DAY_FIRST, parse_date, parse_number, words
@@ -13,22 +15,41 @@ _META = "meta STRUCT<scheme_code: STRING, scheme_name: STRING>"
 _RECORD = "STRUCT<date: STRING, nav: STRING>"
 PAYLOAD_SCHEMA = f"{_META}, data ARRAY<{_RECORD}>"
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 # Spark's JSON readers ignore whatever follows the first value; inside a list they have to read on.
 _IS_ONE_OBJECT = r"payload RLIKE r'^\s*[{]' AND json_array_length(concat('[', payload, ', 0]')) = 2"
 # Spark would rewrite a bare number when it reads it as text, 10.50000 as 10.5, so it is quoted first.
 _BARE_NUMBER = r'("(?:nav|date)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
-_ALL_TEXT = f"""regexp_replace(payload, {text(_BARE_NUMBER)}, '$1"$2"')"""
+_MAY_HAVE_BARE_NUMBER = r':(?=\s*+[-0-9])(?<=nav":|date":|\s:)'
+_ALL_TEXT = f"""IF(payload RLIKE {text(_MAY_HAVE_BARE_NUMBER)},
+                   regexp_replace(payload, {text(_BARE_NUMBER)}, '$1"$2"'), payload)"""
+# A key that no payload can know, and so can't forge.
+_ENVELOPE = f"e{uuid.uuid4().hex}"
 
 
 def _read_json(value: str, schema: str) -> str:
-    return f"from_json({value}, '{schema}', {_STRICT_JSON})"
+    return f"from_json({value}, '{schema}', map({_STRICT_JSON}))"
+
+
+def _read_if_sound() -> str:
+    """The payload after a single parse, or null unless it is one object with the declared types throughout.
+
+    It is read as the first of two elements in a list. Reaching the second proves that nothing follows it.
+    """
+    enveloped = f"""concat('{{"{_ENVELOPE}":[', {_ALL_TEXT}, ',{{"{_ENVELOPE}":true}}]}}')"""
+    schema = f"{_ENVELOPE} ARRAY<STRUCT<{PAYLOAD_SCHEMA}, {_ENVELOPE} BOOLEAN>>, fault STRING"
+    parsed = f"from_json({enveloped}, '{schema}', map({_STRICT_JSON}, 'columnNameOfCorruptRecord', 'fault'))"
+    sound = f"read.fault IS NULL AND size(read.{_ENVELOPE}) = 2 AND get(read.{_ENVELOPE}, 1).{_ENVELOPE}"
+    first = f"get(read.{_ENVELOPE}, 0)"
+    body = f"IF({sound} AND {first} IS NOT NULL, struct({first}.meta AS meta, {first}.data AS data), NULL)"
+    return f"transform(array({parsed}), read -> {body})[0]"
 
 
 def read_responses(feed: DataFrame) -> DataFrame:
     """Each landed response with its `status`, and with its name and `records` if that is 'ok'.
 
     This works row by row, on batches and streams alike. A response landed twice comes out twice.
+    A sound payload is parsed once. Only the others are read again, to tell what is wrong with them.
     """
     # One element that is no object voids the whole typed list, so such a list is read again singly.
     # As text, an object and a string that spells one look alike; as variants they don't.
@@ -45,7 +66,8 @@ def read_responses(feed: DataFrame) -> DataFrame:
             THEN 'missing_fields'
         WHEN NOT {returned_code} <=> requested_code THEN 'code_mismatch'
         ELSE 'ok' END"""
-    bodies = with_computed(feed, {"body": f"IF({_IS_ONE_OBJECT}, {_read_json(_ALL_TEXT, PAYLOAD_SCHEMA)}, NULL)"})
+    as_far_as_readable = f"IF({_IS_ONE_OBJECT}, {_read_json(_ALL_TEXT, PAYLOAD_SCHEMA)}, NULL)"
+    bodies = with_computed(feed, {"body": f"coalesce({_read_if_sound()}, {as_far_as_readable})"})
     parts = bodies.selectExpr("*", "body.meta AS meta", f"IF(body IS NULL, NULL, {records}) AS records")
     return with_computed(parts, {"status": status}).selectExpr(
         *feed.columns,
