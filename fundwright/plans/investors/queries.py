@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwright.operators import gains, investors, positions
+from fundwright.models import portfolio_risk
+from fundwright.operators import gains, investors, positions, rollforward
 from fundwright.operators.investors import EVERYONE, Segment
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
@@ -83,6 +84,19 @@ def realised_gains(spark: SparkSession, source_dir: str) -> DataFrame:
     return gains.realised_gains(tables.transactions, tables.prices)
 
 
+def asset_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each scheme's monthly books: opening assets, money in and out, market gain, closing assets and fees."""
+    tables = read_tables(spark, source_dir)
+    return rollforward.asset_rollforward(tables.transactions, tables.nav, tables.funds)
+
+
+def investor_tail_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each investor's present portfolio would have lost on the market's worst days."""
+    tables = read_tables(spark, source_dir)
+    held = positions.investor_positions(tables.transactions, tables.prices)
+    return portfolio_risk.investor_tail_risk(held, tables.aligned)
+
+
 def active_investors_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct active investors by fund house and month, with totals."""
     tables = read_tables(spark, source_dir)

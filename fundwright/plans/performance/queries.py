@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.jobs.dashboard import CHARTED_SCHEMES
 from fundwright.jobs.performance import TRACKED_SCHEMES, run_performance_analytics
+from fundwright.models.index_blends import closest_blends
 from fundwright.operators import comparison, distributions, market, performance, scorecard
 from fundwright.operators.comparison import Scheme
 from fundwright.runtime import new_folder
@@ -35,6 +36,12 @@ def aligned_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     return aligned.select("amfi_code", "nav_date", "nav", "daily_return", "nifty50_return", "nifty100_return")
 
 
+def benchmark_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The blend of market indices that each scheme follows most closely, as a benchmark that fits it."""
+    tables = read_tables(spark, source_dir)
+    return closest_blends(tables.aligned, tables.processed("benchmark_indices"))
+
+
 def return_summary_by_fund(spark: SparkSession, source_dir: str) -> DataFrame:
     """The moments, percentiles and box-plot whiskers of each scheme's daily returns."""
     return distributions.summary_by_fund(read_tables(spark, source_dir).aligned)

@@ -20,6 +20,7 @@ ROUNDED = {
     "aum_period_change": {"change_pct": 2},
     "category_returns": {f"average_{years}yr_return_pct": 2 for years in (1, 3, 5)},
     "investor_positions": {"market_value_inr": 2},
+    "asset_rollforward": {f"{name}_inr": 2 for name in ("opening", "market_gain", "adjustment", "closing", "fees")},
     "portfolio_turnover": {"turnover_pct": 6},
     "realised_gains": {"proceeds_inr": 2, "cost_inr": 2, "gain_inr": 2, "unmatched_inr": 2, "holding_days": 6},
 }
