@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwright.functions.sql import exprs, text
+from fundwright.llm.chains import chained
 from fundwright.llm.columns import TEXT, estimated_tokens
+from fundwright.operators.frames import with_computed
 from fundwright.operators.joins import lookup
 from fundwright.operators.ranking import with_preceding_total
-from fundwright.runtime import measure
+from fundwright.runtime import checkpoint, measure
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # The two markers, the role and the two line breaks.
 MARKUP_TOKENS = 5
 
+_IS_PINNED = "place = 0 AND turn.role = 'system'"
+
 
 def escape(value: str) -> str:
     """The SQL string `value` with nothing left in it that could open a control marker."""
@@ -46,21 +50,25 @@ def format_windows(
     """Render `turns` (`conv_id`, `turn`, `role`, `text`) as one row per window.
 
     Columns: `conv_id`; `first_turn`, the place from 0 of the window's first new turn; `repeated_turns`,
-    how many turns at its start are repeats; `n_tokens`; `over_budget`; `text`; and `loss_spans`, the
-    `start` and exclusive `end`, in code points, of each new assistant text. With `learn_turn_end` a
-    span includes the end marker. `tokens` is a SQL expression for the size of a turn's text, by
-    default an estimate.
+    how many turns at its start are repeats; `n_tokens`; `over_budget`; `lost_question`; `text`; and
+    `loss_spans`, the `start` and exclusive `end`, in code points, of each new assistant text. With
+    `learn_turn_end` a span includes the end marker. `tokens` is a SQL expression for the size of a
+    turn's text, by default an estimate.
 
     The system turn is the first turn, if it has that role. Up to `history_turns` earlier turns are
     repeated, as far as they fit beside the first new one. No turn is cut or dropped: one that can't fit
-    gets a window of its own, marked `over_budget`. A null role or text is empty, and rows without a
-    `conv_id` form one conversation. Null turn numbers come last, ties go by role and then text, and
-    repeated rows are repeated turns. Other columns are ignored; an empty table gives no windows.
+    gets a window of its own, marked `over_budget`. A window that leaves earlier turns out, and trains
+    an answer before it shows any user turn, is marked `lost_question`.
+
+    A null role or text is empty, and rows without a `conv_id` form one conversation. Null turn numbers
+    come last, ties go by role and then text, and repeated rows are repeated turns. Other columns are
+    ignored; an empty table gives no windows.
 
     Texts are shuffled once. A conversation of over `segment_turns` turns is first numbered in ranges
-    and cut into segments, each of which starts a window, so no task gathers more turns than that. The
-    column `segment` counts these from 0, and is null in a conversation that is not cut. The windows
-    stay partitioned by `conv_id` and `segment`, so grouping them by both needs no second shuffle.
+    and cut into segments, so that no task gathers all of it. It is cut only where a window opens anyway,
+    so `segment_turns` changes nothing but the column `segment`. That counts from 0, and is null in a
+    conversation that is not cut. The windows stay partitioned by `conv_id` and `segment`, so grouping
+    them by both needs no second shuffle.
     """
     if budget < 1 or not 0 <= history_turns < segment_turns:
         raise ValueError("The budget must be positive, and the history shorter than a segment")
@@ -69,20 +77,20 @@ def format_windows(
         f"""struct(turn IS NULL AS unnumbered, turn, coalesce(string(role), '') AS role, {TEXT} AS text,
             greatest(bigint({tokens or estimated_tokens(escape(TEXT))}), 0L) + {MARKUP_TOKENS} AS tokens) AS turn""",
     )
-    segment_start = f"coalesce(segment, 0L) * {segment_turns}"
     segments = (
-        _in_segments(rows, segment_turns, history_turns)
+        _in_segments(rows, segment_turns, budget, history_turns)
         .groupBy("conv_id", "segment")
         .agg(
             *exprs(
                 "sort_array(collect_list(struct(place, turn))) AS placed",
-                f"int(count_if(place < {segment_start})) AS carried",
+                "int(count_if(place < start)) AS carried",
+                "max(start) AS segment_start",
             )
         )
         .selectExpr(
             "conv_id",
             "segment",
-            f"{segment_start} AS segment_start",
+            "segment_start",
             "carried",
             "placed.turn AS turns",
             "int(placed[0].place = 0 AND placed[0].turn.role = 'system') AS pinned",
@@ -110,9 +118,12 @@ def read_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def _in_segments(rows: DataFrame, segment_turns: int, history_turns: int) -> DataFrame:
-    """Each turn under every `segment` that needs it. In short conversations that is null, and `place` is 0."""
-    whole = "conversation.conv_id", "turn", "0L AS place", "bigint(NULL) AS segment"
+def _in_segments(rows: DataFrame, segment_turns: int, budget: int, history_turns: int) -> DataFrame:
+    """Each turn under every `segment` that needs it, with the place of that segment's `start`.
+
+    In short conversations the segment is null, and `place` and `start` are 0.
+    """
+    whole = "conversation.conv_id", "turn", "0L AS place", "0L AS start", "bigint(NULL) AS segment"
     long = measure(rows.groupBy("conversation").agg(*exprs("count(*) AS length")).where(f"length > {segment_turns}"))
     if not long.rows:
         # A constant `segment` among the partition keys would hide the partitioning from later steps.
@@ -120,20 +131,72 @@ def _in_segments(rows: DataFrame, segment_turns: int, history_turns: int) -> Dat
 
     rows = lookup(rows, long, ["conversation"], spread_by="turn", how="left")
     distinct = rows.where("length IS NOT NULL").groupBy(*rows.columns).agg(*exprs("count(*) AS copies"))
-    needed_until = f"IF(place = 0 AND turn.role = 'system', length - 1, least(place + {history_turns}, length - 1))"
-    return (
+    numbered = checkpoint(
         with_preceding_total(distinct, "before", [F.asc("turn")], weight="copies", within=["conversation"])
-        .selectExpr("conversation", "length", "turn", "explode(sequence(before, before + copies - 1)) AS place")
-        .selectExpr(
-            "conversation.conv_id",
-            "turn",
-            "place",
-            f"explode(sequence(place div {segment_turns}, {needed_until} div {segment_turns})) AS segment",
-        )
+    )
+    placed = numbered.selectExpr("*", "explode(sequence(before, before + copies - 1)) AS place")
+    # No window has more new turns than a chunk, so every chunk but the last holds the start of a segment.
+    chunk = max(segment_turns, budget // MARKUP_TOKENS, 2)
+    spans = _segment_spans(placed, chunk, budget, history_turns).selectExpr(
+        "*", f"explode(sequence(greatest(start - {history_turns}, 0) div {chunk}, (stop - 1) div {chunk})) AS chunk_no"
+    )
+    chunks = f"explode(sequence(place div {chunk}, IF({_IS_PINNED}, length - 1, place) div {chunk})) AS chunk_no"
+    return (
+        lookup(placed.selectExpr("*", chunks), measure(spans), ["conversation", "chunk_no"], spread_by=None)
+        .where(f"IF({_IS_PINNED}, chunk_no = segment, place >= start - {history_turns} AND place < stop)")
+        .select("conversation.conv_id", "turn", "place", "start", "segment")
         .unionByName(rows.where("length IS NULL").selectExpr(*whole))
     )
 
 
+def _segment_spans(placed: DataFrame, chunk: int, budget: int, history_turns: int) -> DataFrame:
+    """Each `segment`'s `start`, where the first window of its chunk opens, and its `stop`; from sizes alone.
+
+    Where a window ends depends only on where it opens. So each chunk works out, for every turn at which its
+    first window might open, where that of the next chunk then would, and these answers are chained.
+    """
+    until = f"IF({_IS_PINNED}, length - 1, least(place + {history_turns}, length - 1))"
+    sizes = (
+        placed.selectExpr(
+            "*", f"explode(sequence(greatest(place div {chunk} - 1, 0), {until} div {chunk})) AS chunk_no"
+        )
+        .groupBy("conversation", "length", "chunk_no")
+        .agg(
+            *exprs(
+                "sort_array(collect_list(struct(place, turn.tokens))).tokens AS sizes",
+                f"int(count_if(place < chunk_no * {chunk})) AS carried",
+                f"int(count_if({_IS_PINNED})) AS pinned",
+            )
+        )
+    )
+    steps = f"array({', '.join(str(1 << bit) for bit in reversed(range(chunk.bit_length())))})"
+    longer = f"last + step < size(sizes) AND {_fits('since', 'last + step', budget)}"
+    last_turn = f"aggregate({steps}, greatest(carried + i, pinned), (last, step) -> IF({longer}, last + step, last))"
+    opener = "least(carried + i, size(sizes) - 1)"
+    reaches = f"transform(sequence(0, {chunk - 1}), i -> {_reach(opener, budget, history_turns)})"
+    hops = f"transform({reaches}, (since, i) -> {last_turn} + 1 - carried)"
+    exits = f"aggregate({steps}, {hops}, (hops, _) -> transform(hops, hop -> IF(hop < {chunk}, hops[hop], hop)))"
+    answers = with_computed(sizes, {"sums": _prefix_sums("sizes")}).selectExpr(
+        "conversation", "length", "chunk_no", f"transform({exits}, hop -> hop - {chunk}) AS outcomes"
+    )
+    stops = chained(answers, +1, 0, ["conversation", "length"]).selectExpr(
+        "conversation", "chunk_no AS segment", f"least((chunk_no + 1) * {chunk} + outcome, length) AS stop"
+    )
+    starts = stops.selectExpr("conversation", "segment + 1 AS segment", "stop AS start")
+    return stops.join(starts, ["conversation", "segment"], "left").fillna(0, "start").where("start < stop")
+
+
+def _fits(since: str, through: str, budget: int) -> str:
+    return f"sums[pinned] + sums[{through} + 1] - sums[{since}] <= {budget}"
+
+
+def _reach(opener: str, budget: int, history_turns: int) -> str:
+    """The earliest turn that the window opened by the turn `opener` repeats, or else that turn itself."""
+    history = f"sequence(greatest({opener} - {history_turns}, 0), {opener})"
+    fitting = f"filter({history}, early -> early = {opener} OR {_fits('early', opener, budget)})"
+    return f"greatest(pinned, array_min({fitting}))"
+
+
 def _prefix_sums(values: str) -> str:
     """An array whose element `n` is the sum of the first `n` of `values`."""
     return f"aggregate({values}, array(0L), (sums, value) -> array_append(sums, element_at(sums, -1) + value))"
@@ -141,17 +204,12 @@ def _prefix_sums(values: str) -> str:
 
 def _choose_windows(segments: DataFrame, budget: int, history_turns: int) -> DataFrame:
     """Fill each window with as many turns as fit. `pinned` is 1 if the first turn goes into all of them."""
-
-    def fits(since: str, through: str) -> str:
-        return f"sums[pinned] + sums[{through} + 1] - sums[{since}] <= {budget}"
-
-    history = f"filter(sequence(greatest(n - {history_turns}, 0), n), since -> since = n OR {fits('since', 'n')})"
-    stays = f"n <= greatest(carried, pinned) OR {fits('reach[element_at(opened, -1)]', 'n')}"
+    stays = f"n <= greatest(carried, pinned) OR {_fits('reach[element_at(opened, -1)]', 'n', budget)}"
     openers = f"aggregate(places, array(carried), (opened, n) -> IF({stays}, opened, array_append(opened, n)))"
     stop = "coalesce(get(openers, k + 1), size(turns))"
     return (
         segments.selectExpr("*", f"{_prefix_sums('turns.tokens')} AS sums", "sequence(0, size(turns) - 1) AS places")
-        .selectExpr("*", f"transform(places, n -> greatest(pinned, array_min({history}))) AS reach")
+        .selectExpr("*", f"transform(places, n -> {_reach('n', budget, history_turns)}) AS reach")
         .selectExpr("*", f"{openers} AS openers")
         .selectExpr(
             "conv_id",
@@ -168,12 +226,14 @@ def _render(windows: DataFrame, budget: int, learn_turn_end: bool) -> DataFrame:
     head = f"concat({text(TURN_START)}, url_encode(turn.role), '\\n')"
     lengths = f"transform(parts, part -> length(part.head) + length(part.body) + {len(TURN_END)})"
     targets = "filter(sequence(repeated_turns, size(turns) - 1), n -> turns[n].role = 'assistant')"
+    asked = "array_contains(slice(turns.role, 1, get(targets, 0)), 'user')"
     unlearned = len("\n" if learn_turn_end else TURN_END)
     return (
         windows.selectExpr(
             "*",
             f"transform(turns, turn -> struct({head} AS head, {escape('turn.text')} AS body)) AS parts",
             "aggregate(turns.tokens, 0L, (total, tokens) -> total + tokens) AS n_tokens",
+            f"{targets} AS targets",
         )
         .selectExpr("*", f"{_prefix_sums(lengths)} AS starts")
         .selectExpr(
@@ -183,8 +243,9 @@ def _render(windows: DataFrame, budget: int, learn_turn_end: bool) -> DataFrame:
             "repeated_turns",
             "n_tokens",
             f"n_tokens > {budget} AS over_budget",
+            f"first_turn > repeated_turns AND {asked} IS FALSE AS lost_question",
             f"array_join(transform(parts, part -> concat(part.head, part.body, {text(TURN_END)})), '') AS text",
-            f"""transform({targets}, n -> named_struct(
+            f"""transform(targets, n -> named_struct(
                 'start', starts[n] + length(parts[n].head), 'end', starts[n + 1] - {unlearned})) AS loss_spans""",
         )
     )

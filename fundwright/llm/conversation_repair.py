@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fundwright.functions.sql import exprs, texts
 from fundwright.llm.batches import small_batches
+from fundwright.llm.chains import chained
 from fundwright.llm.columns import TEXT
 from fundwright.llm.trellis import ENDED, FIRST_CODE, INITIALS, LAST, START, TRUNCATED, UNUSABLE, EditCosts, Trellis
 from fundwright.operators.frames import with_computed
@@ -62,7 +63,7 @@ def repair_conversations(
     parts = _sorted_parts(turns, chunk_turns)
     chunks = _with_backward_costs(_chunks(parts), trellis, fix_up_passes)
     ends = chunks.select("chunk_no", _per_chunk(trellis.last_states, "symbols", "vectors").alias("outcomes"))
-    entered = _with_handed(chunks, _resolved(ends, +1, START), +1, START)
+    entered = _with_handed(chunks, chained(ends, +1, START), +1, START)
     plan = _per_chunk(lambda *chunk: trellis.trace(*chunk)[0], "symbols", "vectors", "handed", kind="string")
     planned = lookup(parts, measure(entered.select("chunk", plan.alias("plan"))), ["chunk"], spread_by=None)
     return _edited(planned, trellis.scripts, costs)
@@ -100,13 +101,13 @@ def repair_report(repairs: DataFrame) -> DataFrame:
         return f"size(filter(parts, (later, i) -> IF(i = 0, false, {condition})))"
 
     totals = (f"sum({name}) AS {name}" for name in per_part.columns[1:-1])
-    distinct_numbers = f"numbered - {seams('parts[i - 1].high = later.low')}"
+    spread = "try_subtract(array_max(parts.high), array_min(parts.low))"
     return (
         per_part.groupBy("conv_id")
         .agg(*exprs(*totals, "sort_array(collect_list(outline)) AS parts"))
         .selectExpr(
             "conv_id",
-            f"coalesce(try_subtract(array_max(parts.high), array_min(parts.low)) - ({distinct_numbers} - 1), 0) AS gaps",
+            f"coalesce({spread} - numbered + {seams('parts[i - 1].high = later.low')} + 1, 0) AS gaps",
             *FAULTS,
             "illegal + " + seams("concat(parts[i - 1].closer, later.opener) NOT IN ('su', 'ua', 'au')") + " AS illegal",
             "cost",
@@ -210,7 +211,7 @@ def _with_backward_costs(chunks: DataFrame, trellis: Trellis, fix_up_passes: int
         if not fixed.figures["changed"]:
             return current
     answers = current.select("chunk_no", _per_chunk(trellis.first_vectors, "symbols").alias("outcomes"))
-    return checkpoint(rerun(_with_handed(current, _resolved(answers, -1, ENDED), -1, ENDED)).drop("was"))
+    return checkpoint(rerun(_with_handed(current, chained(answers, -1, ENDED), -1, ENDED)).drop("was"))
 
 
 def _with_handed(chunks: DataFrame, outcomes: DataFrame, direction: int, initial: int) -> DataFrame:
@@ -219,21 +220,6 @@ def _with_handed(chunks: DataFrame, outcomes: DataFrame, direction: int, initial
     return chunks.join(passed, "chunk_no", "left").fillna(initial, "handed")
 
 
-def _resolved(answers: DataFrame, direction: int, initial: int) -> DataFrame:
-    """Each chunk's `outcome`, given its `outcomes` for everything that it might be handed.
-
-    Most chunks have just one. The others are composed with chunks twice as far away in each pass.
-    """
-    undecided = "count_if(array_min(outcomes) < array_max(outcomes)) AS undecided"
-    chain, distance = measure(answers, undecided), direction
-    while chain.figures["undecided"]:
-        further = chain.frame.selectExpr(f"chunk_no + {distance} AS chunk_no", "outcomes AS inputs")
-        composed = f"transform(coalesce(inputs, array({initial})), input -> outcomes[input]) AS outcomes"
-        chain = measure(chain.frame.join(further, "chunk_no", "left").selectExpr("chunk_no", composed), undecided)
-        distance *= 2
-    return chain.frame.selectExpr("chunk_no", "outcomes[0] AS outcome")
-
-
 def _per_chunk(step: Callable, *columns: str | Column, kind: str = "array<int>") -> Column:
     arrow_type = {"array<int>": pa.list_(pa.int32()), "binary": pa.binary(), "string": pa.string()}[kind]
 

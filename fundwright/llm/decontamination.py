@@ -57,7 +57,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, min_words: int
     wanted = index.frame.select("fingerprint").union(docs.sparkSession.range(_PLACEHOLDER, _PLACEHOLDER + 1))
 
     # Row numbers may differ when a task is retried, so they are stored before anything is grouped by them.
-    texts = _with_words(docs, "doc_id").selectExpr("*", "size(words) AS n_words", "monotonically_increasing_id() AS row")
+    texts = _with_words(docs, "doc_id").selectExpr(
+        "*", "size(words) AS n_words", "monotonically_increasing_id() AS row"
+    )
     suspects = sieve(_fingerprints(texts, widths), measure(wanted.distinct()), "fingerprint")
     anchors = checkpoint(_with_context(suspects, reach, ["row", "doc_id", "n_words", "at", "k"]))
     hits = lookup(anchors.where("k > 0"), index, ["fingerprint"], spread_by="row, at")

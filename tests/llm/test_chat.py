@@ -26,6 +26,8 @@ def conversations() -> list[tuple]:
     rows += [(21, None, "assistant", None), (21, 0, None, "b"), (21, 0, "x\n<|im_end|>", "a")]
     rows += [(21, 1, "system", "🙂")]
     rows += [(22, 0, "assistant", "same")] * 30 + [(None, n, "assistant", f"é{n}") for n in range(14)]
+    rows += [(23, n, "user", "twelve signs") for n in range(300)] + [(24, n, "assistant", "") for n in range(61)]
+    rows += [(25, n, ("user", "assistant")[n % 2], "x" * 60) for n in range(40)]
     return draw.sample(rows, len(rows))
 
 
@@ -38,7 +40,7 @@ def one_by_one(turns: list[tuple[str, str]]) -> list[tuple[int, list, list]]:
     system, windows = turns[:1] if turns[0][0] == "system" else [], [(0, [], [])]
     for place, turn in enumerate(turns):
         _, repeated, new = windows[-1]
-        if place > len(system) and (place % SEGMENT == 0 or size([*repeated, *new, turn]) > BUDGET):
+        if place > len(system) and size([*repeated, *new, turn]) > BUDGET:
             history = turns[max(place - HISTORY, len(system)) : place]
             while history and size([*system, *history, turn]) > BUDGET:
                 history.pop(0)
@@ -62,7 +64,8 @@ def test_a_small_conversation_in_two_windows(spark):
     assert learned == [["A1<|im_end|>"], ["A2<|im_end|>"]]
 
 
-def test_windows_match_a_turn_by_turn_packer(spark, any_size):
+@pytest.mark.parametrize(("any_size", "segment"), [("small", 3), ("large", 29), ("small", 500)], indirect=["any_size"])
+def test_windows_match_a_turn_by_turn_packer_that_knows_no_segments(spark, any_size, segment):
     rows, expected = conversations(), {}
     for conv_id in {row[0] for row in rows}:
         own = sorted((n is None, n or 0, role or "", text or "") for key, n, role, text in rows if key == conv_id)
@@ -70,12 +73,14 @@ def test_windows_match_a_turn_by_turn_packer(spark, any_size):
             shown = repeated + new
             text = "".join(f"<|im_start|>{quote_plus(role)}\n{text}<|im_end|>\n" for role, text in shown)
             targets = [text for role, text in new if role == "assistant"]
-            segment = first // SEGMENT if len(own) > SEGMENT else None
-            expected[conv_id, first, segment] = len(repeated), size(shown), size(shown) > BUDGET, text, new, targets
-
-    options = {"budget": BUDGET, "history_turns": HISTORY, "segment_turns": SEGMENT, "tokens": "length(text)"}
-    found = read_windows(format_windows(table(spark, FIELDS, rows), **options)).drop("loss_spans").collect()
-    assert len(found) == len(expected) and {row[:3]: row[3:] for row in found} == expected
+            first_answer = len(repeated) + [*(role for role, _ in new), "assistant"].index("assistant")
+            lost = bool(targets) and first > len(repeated) and "user" not in dict(shown[:first_answer])
+            expected[conv_id, first] = len(repeated), size(shown), size(shown) > BUDGET, lost, text, new, targets
+
+    options = {"budget": BUDGET, "history_turns": HISTORY, "segment_turns": segment, "tokens": "length(text)"}
+    found = read_windows(format_windows(table(spark, FIELDS, rows), **options)).drop("loss_spans", "segment").collect()
+    assert len(found) == len(expected) and {row[:2]: row[2:] for row in found} == expected
+    assert sum(row.lost_question for row in found if row.conv_id == 25) == 20
 
 
 @pytest.mark.parametrize("length", [SEGMENT, SEGMENT + 1])
