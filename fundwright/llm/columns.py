@@ -15,8 +15,11 @@ DOCUMENT_KEY = "struct(doc_id IS NULL AS unnamed, doc_id AS id, xxhash64(string(
 
 
 def estimated_tokens(text: str) -> str:
-    """A tokenizer-free estimate: one token per run of up to four letters or three digits, or other sign."""
-    return rf"bigint(regexp_count({text}, r'\p{{L}}{{1,4}}|\p{{N}}{{1,3}}|\S'))"
+    """A tokenizer-free estimate: one token per run of up to three ASCII letters or digits, or other sign but a space.
+
+    It suits a byte-level vocabulary on words that it doesn't know, and errs on the high side for common English.
+    """
+    return f"bigint(regexp_count({text}, '[A-Za-z]{{1,3}}|[0-9]{{1,3}}|[^ ]'))"
 
 
 def unpacked(row: str, names: Sequence[str], *, without: Sequence[str] = ()) -> list[Column]:

@@ -19,7 +19,7 @@ from fundwright.functions.sql import double, exprs, text, translate
 from fundwright.llm.columns import TEXT, estimated_tokens, unpacked
 from fundwright.operators.joins import lookup
 from fundwright.operators.ranking import with_preceding_total
-from fundwright.runtime import measure, staged
+from fundwright.runtime import measure, parallelism, rows_per_task, staged
 
 LEVELS = ("domain", "lang", "source")
 ANY = "*"
@@ -27,6 +27,7 @@ UNKNOWN = "unknown"
 OTHER_DOMAIN = "other"
 
 _ADDED = ("domain", "tokens", "epoch", "draw")
+_PLACE = "struct(draw, tokens)"
 
 
 @dataclass(frozen=True)
@@ -80,8 +81,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe, *, tokens: str | None = None) -
     document's size, by default an estimate from its text plus an end token.
 
     Documents stay whole: the one in which a leaf's budget ends is included. Rows with the same id and
-    text have the same draw, so they are taken or left together. A null language or source is the node
-    `unknown`, a null text is empty, and a null or negative size is 0. An empty table gives no rows.
+    text have the same draw, and only as many of them are taken as the budget needs. So a leaf overshoots
+    by less than one document, however long that is. A null language or source is the node `unknown`, a
+    null text is empty, and a null or negative size is 0. An empty table gives no rows.
 
     Only sizes and hashes are put in order, in ranges, so a dominant source is no hot key. The texts
     are then filtered where they lie, by each leaf's last draw.
@@ -104,16 +106,22 @@ def mix_sources(docs: DataFrame, recipe: Recipe, *, tokens: str | None = None) -
         last_epochs = lookup(sizes.frame, budgets, ["leaf"], spread_by="identity")
         stops = measure(
             budgets.frame.join(_last_draws(last_epochs, recipe.seed), "leaf", "left").selectExpr(
-                "leaf", "epoch AS last_epoch", "last_draw"
-            )
+                "leaf", "epoch AS last_epoch", "last_draw", "quota"
+            ),
+            "count(quota) AS ties",
         )
-    return (
+    drawn = (
         lookup(rows, stops, ["leaf"], spread_by="identity")
         .withColumn("epoch", F.expr("explode(sequence(0, last_epoch))"))
         .withColumn("draw", F.expr(_draw(recipe.seed)))
-        .where("epoch < last_epoch OR draw <= last_draw")
-        .select(*unpacked("row", docs.columns, without=_ADDED), "leaf.domain", *_ADDED[1:])
     )
+    chosen = "row", "leaf", *_ADDED[1:]
+    in_prefix = f"epoch < last_epoch OR {_PLACE} < last_draw OR {_PLACE} = last_draw AND quota IS NULL"
+    taken = drawn.where(in_prefix).select(*chosen)
+    if stops.figures["ties"]:
+        tied = drawn.where(f"epoch = last_epoch AND {_PLACE} = last_draw AND quota IS NOT NULL")
+        taken = taken.unionByName(_up_to_quota(tied).select(*chosen))
+    return taken.select(*unpacked("row", docs.columns, without=_ADDED), "leaf.domain", *_ADDED[1:])
 
 
 def leaf_budgets(leaves: DataFrame, recipe: Recipe, total: int) -> DataFrame:
@@ -161,14 +169,40 @@ def _draw(seed: int) -> str:
 
 
 def _last_draws(rows: DataFrame, seed: int) -> DataFrame:
-    """For each leaf whose budget ends inside an epoch, the draw of the document in which it ends."""
+    """For each leaf whose budget ends inside an epoch, the place of the document in which it ends.
+
+    If more rows share that place than are needed, `quota` says how many are.
+    """
     drawn = (
         rows.where("rest > 0")
-        .groupBy("leaf", "rest", F.expr(_draw(seed)).alias("draw"))
-        .agg(*exprs("sum(tokens) AS tokens"))
+        .groupBy("leaf", "rest", F.expr(_draw(seed)).alias("draw"), "tokens")
+        .agg(*exprs("count(*) AS copies"))
+    )
+    needed = "(rest - before + tokens - 1) div tokens"
+    order = [F.asc("draw"), F.asc("tokens")]
+    return (
+        with_preceding_total(drawn, "before", order, weight="tokens * copies", within=["leaf"])
+        .where("before < rest AND rest <= before + tokens * copies")
+        .selectExpr("leaf", f"{_PLACE} AS last_draw", f"nullif({needed}, copies) AS quota")
+    )
+
+
+def _up_to_quota(tied: DataFrame) -> DataFrame:
+    """The first `quota` of each leaf's tied rows, by a hash of all their columns. Equal rows are only counted."""
+    variants = tied.groupBy("leaf", "quota", *_ADDED[1:], F.expr("xxhash64(string(row)) AS variant")).agg(
+        *exprs("first(row) AS row", "count(*) AS copies")
     )
+    numbered = with_preceding_total(variants, "before", [F.asc("variant")], weight="copies", within=["leaf"])
+    return _multiplied(numbered.where("before < quota"), "variant", "least(copies, quota - before)")
+
+
+def _multiplied(rows: DataFrame, key: str, count: str) -> DataFrame:
+    """Each row as often as its positive `count` says, made by many tasks. `key` tells the rows apart."""
+    spark = rows.sparkSession
+    lot = rows_per_task(spark)
     return (
-        with_preceding_total(drawn, "before", [F.asc("draw")], weight="tokens", within=["leaf"])
-        .where("before < rest AND rest <= before + tokens")
-        .selectExpr("leaf", "draw AS last_draw")
+        rows.withColumn("first", F.expr(f"explode(sequence(0L, {count} - 1, {lot}))"))
+        .repartition(parallelism(spark), key, "first")
+        .selectExpr(*rows.columns, f"explode(array_repeat(0, int(least({lot}, {count} - first)))) AS copy")
+        .drop("copy")
     )

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import product
 
 import pytest
 
+from fundwright.llm import queries
 from fundwright.llm.mixing import Recipe, leaf_budgets, mix_sources
 from tests.helpers import frame
 from tests.llm.corpus import documents, odd_texts, physical_plan, records
@@ -83,6 +85,39 @@ def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_meets_its_budget
     assert {epoch for epoch, _, _, source, _ in expected if source == "rare"} == {0, 1, 2}
 
 
+def test_only_as_many_copies_of_a_row_are_taken_as_the_budget_needs(spark, any_size):
+    copies = [(1, "x" * 7, "en", "copies", n % 3) for n in range(5000)]
+    few = [(2, "y" * 100, "en", "few")] * 3
+    mixed = mix_sources(documents(spark, copies + few), Recipe(total_tokens=1000), tokens="length(text)")
+    assert Counter(map(tuple, mixed.select("doc_id", "epoch").collect())) == {(1, 0): 72, (2, 0): 3, (2, 1): 2}
+
+
+def test_the_query_matches_a_walk_through_the_epochs(spark, data_dir):
+    recipe, docs = queries.TRAINING_MIX, queries.read_table(spark, str(data_dir / "sf0.01"), "documents")
+    domain_of = {source: domain for domain, sources in recipe.domains.items() for source in sources}
+    draws = docs.selectExpr("*", "explode(array(0, 1)) AS epoch").selectExpr(
+        "epoch", "xxhash64(0L, epoch, xxhash64(doc_id, text))", "doc_id", "lang", "source", "text"
+    )
+    walk, capacities = [], Counter()
+    for epoch, _, doc_id, lang, source, text in sorted(draws.collect()):
+        leaf, tokens = (domain_of[source], lang, source), len(re.findall("[A-Za-z]{1,3}|[0-9]{1,3}|[^ ]", text)) + 1
+        walk.append((leaf, tokens, epoch, doc_id))
+        capacities[leaf] += tokens
+
+    def weight(node: tuple) -> int:
+        paths = (path for path in recipe.weights if len(path) == len(node))
+        return next((recipe.weights[path] for path in paths if all(a in ("*", b) for a, b in zip(path, node))), 1)
+
+    weights = {leaf[:depth]: weight(leaf[:depth]) for leaf in capacities for depth in (1, 2, 3)}
+    left, surely, perhaps = hand_down(capacities, weights, Fraction(capacities.total(), 2)), Counter(), Counter()
+    for leaf, tokens, *row in walk:
+        # Whole-number budgets lie within three tokens of the exact ones.
+        surely[*row], perhaps[*row] = int(left[leaf] >= 3), int(left[leaf] > -3)
+        left[leaf] -= tokens
+    found = queries.training_mix(spark, str(data_dir / "sf0.01")).select("epoch", "doc_id").collect()
+    assert surely <= Counter(map(tuple, found)) <= perhaps and perhaps.total() - surely.total() < 5
+
+
 def test_odd_rows_are_budgeted_like_any_other(spark):
     docs = documents(spark, [*odd_texts(), (1, "a b", "en", "it's")])
     mixed = mix_sources(docs, Recipe(domains={"quoted": ["it's"]}, max_epochs=2, total_tokens=10**9))
