@@ -5,9 +5,10 @@ lines and sorted on each. Two vectors collide on a line if one lies in a window
 Close vectors collide on most lines, so only pairs that reach a count, chosen from the binomial law for
 the wanted recall, have their cosine computed.
 
-Counting is quadratic in the vectors that share an index, so an index never holds more than about
-`cell_size`. A larger label is cut into cells by random hyperplanes, several times over, and the
-misses that this causes are part of the same recall target.
+A window is a run of the sorted order, so its members are the difference of two prefix bit sets, and they
+are counted 64 to a word. That is still quadratic in the vectors of a label, though no task gets more than
+a tile of it. For very large labels, `planes` first cuts them into cells, at a price in recall. Whether two
+vectors are linked depends on them and on the settings alone, never on other rows.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,62 +38,108 @@ _DIGEST = "struct(xxhash64(1, label, embedding) AS high, xxhash64(2, label, embe
 _WINDOW = 1.6
 # The part of the allowed misses that counting may cause. The rest is left to the cells.
 _COUNTING_SHARE = 0.001
-_QUERIES_AT_ONCE = 64
+_SET_BITS = 256
 _VALUES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class CollisionIndex:
-    """Settings under which a pair at `min_cosine` is found with probability `recall`, and closer pairs more surely."""
+    """Settings under which a pair at `min_cosine` is found with probability `recall`, and closer pairs more surely.
+
+    With `planes` at 0, all vectors of a label meet, and only a thousandth of the allowed misses occur. A
+    `recall` of 1 then verifies every pair, which is exact. Each plane about halves the pairs of a cell, but
+    calls for more cuttings. The planes pass through `centre`: if the vectors share a direction, give the
+    mean of their unit vectors. `tile_size` only bounds a task.
+    """
 
     min_cosine: float = 0.93
     recall: float = 0.99
     projections: int = 48
-    cell_size: int = 8192
+    planes: int = 0
+    centre: tuple[float, ...] = ()
+    tile_size: int = 8192
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.min_cosine < 1 and 0 < self.recall < 1 and 0 < self.projections < 256 and self.cell_size > 0):
+        if not (0 < self.min_cosine < 1 and 0 < self.recall <= 1 and 0 < self.projections < 256 and self.tile_size > 0):
             raise ValueError(f"Cosine and recall lie between 0 and 1, and projections between 1 and 255: {self}")
+        if not 0 <= self.planes < 63 or self.planes and (self.recall == 1 or self._widest_angle >= math.pi):
+            raise ValueError(f"Planes can't give this recall around this centre: {self}")
 
     @property
     def min_collisions(self) -> int:
         """The highest count that a pair at the threshold reaches often enough."""
         hit, lines = math.erf(_WINDOW / math.sqrt(2)), self.projections
         at_most = accumulate(math.comb(lines, n) * hit**n * (1 - hit) ** (lines - n) for n in range(lines))
-        return sum(missed <= _COUNTING_SHARE * (1 - self.recall) for missed in at_most)
+        return sum(missed < _COUNTING_SHARE * (1 - self.recall) for missed in at_most)
 
-    def cuttings(self, planes: int) -> int:
-        """How often to cut by so many hyperplanes for a pair at the threshold to share a cell often enough."""
-        together = (1 - math.acos(self.min_cosine) / math.pi) ** planes
-        allowed = (1 - _COUNTING_SHARE) * (1 - self.recall)
-        return math.ceil(math.log(allowed) / math.log1p(-together)) if planes else 1
+    @property
+    def _widest_angle(self) -> float:
+        """The widest angle at which a pair at the threshold is seen from the centre."""
+        half = math.acos(self.min_cosine) / 2
+        return 2 * math.atan2(math.sin(half), math.cos(half) - math.hypot(*self.centre))
 
-    def cells(self, vectors: np.ndarray, planes: int) -> np.ndarray:
-        """Each vector's cell in each cutting."""
-        cuttings = self.cuttings(planes)
-        normals = np.random.default_rng([self.seed, 1]).standard_normal((vectors.shape[1], cuttings * planes))
-        return (vectors @ normals > 0).reshape(len(vectors), cuttings, planes) @ (1 << np.arange(planes))
+    @property
+    def cuttings(self) -> int:
+        """How often to cut by the planes for a pair at the threshold to share a cell often enough."""
+        if not self.planes:
+            return 1
+        together = (1 - self._widest_angle / math.pi) ** self.planes
+        return math.ceil(math.log((1 - _COUNTING_SHARE) * (1 - self.recall)) / math.log1p(-together))
+
+    def cells(self, vectors: np.ndarray) -> np.ndarray:
+        """Each unit vector's cell in each cutting. The centre applies to vectors of its own length."""
+        normals = np.random.default_rng([self.seed, 1]).standard_normal((vectors.shape[1], self.cuttings * self.planes))
+        sides = (vectors - (self.centre if len(self.centre) == vectors.shape[1] else 0)) @ normals > 0
+        return sides.reshape(len(vectors), self.cuttings, self.planes) @ (1 << np.arange(self.planes))
 
     def candidates(self, queries: np.ndarray, indexed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions in `queries` and in `indexed` of the unit vectors that collide often enough."""
         lines = np.random.default_rng([self.seed, 0]).standard_normal((self.projections, queries.shape[1]))
-        reach, needed = _WINDOW * math.sqrt(2 - 2 * self.min_cosine), self.min_collisions
-        place_type = np.min_scalar_type(2 * len(indexed))
-        windows = []
+        reach, windows = _WINDOW * math.sqrt(2 - 2 * self.min_cosine), []
         for positions, centres in zip(lines @ indexed.T, lines @ queries.T):
             order = np.argsort(positions)
-            first = np.searchsorted(positions[order], centres - reach, "left").astype(place_type)
-            stop = np.searchsorted(positions[order], centres + reach, "right").astype(place_type)
-            windows.append((np.argsort(order).astype(place_type), first[:, None], (stop - first)[:, None]))
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
-            collisions = np.zeros((len(queries[some]), len(indexed)), np.uint8)
-            for places, first, width in windows:
-                # Places before a window wrap around to large numbers, so one comparison tests both ends.
-                collisions += (places - first[some] < width[some]).view(np.uint8)
-            left, right = np.nonzero(collisions >= needed)
-            yield left + start, right
+            first = np.searchsorted(positions[order], centres - reach, "left")
+            windows.append((order, first, np.searchsorted(positions[order], centres + reach, "right")))
+        for start in range(0, len(indexed), _SET_BITS):
+            passed = _in_enough((_window_sets(*window, start) for window in windows), self.min_collisions)
+            asking, words = np.nonzero(passed)
+            hits, bits = np.nonzero(np.unpackbits(passed[asking, words, None].view(np.uint8), 1, bitorder="little"))
+            found = start + 64 * words[hits] + bits
+            yield asking[hits][found < len(indexed)], found[found < len(indexed)]
+
+
+def _window_sets(order: np.ndarray, first: np.ndarray, stop: np.ndarray, start: int) -> np.ndarray:
+    """For each window of one line, a bit set of its members among the next vectors from `start`."""
+    counted = (order >= start) & (order < start + _SET_BITS)
+    words, bits = np.divmod(order[counted] - start, 64)
+    prefixes = np.zeros((len(words) + 1, words.max() + 1), "<u8")
+    prefixes[np.arange(len(words)) + 1, words] = np.uint64(1) << bits.astype(np.uint64)
+    prefixes, before = np.bitwise_or.accumulate(prefixes), np.append(0, np.cumsum(counted))
+    return prefixes.take(before[stop], axis=0) ^ prefixes.take(before[first], axis=0)
+
+
+def _in_enough(sets: Iterator[np.ndarray], needed: int) -> np.ndarray:
+    """The bits that are in at least `needed` of fewer than 256 `sets`.
+
+    Three sets of one weight add up to one of that weight and a carry of twice as much. The count starts at
+    256 less `needed`, so the answer is what is carried to the weight 256.
+    """
+    first = next(sets)
+    digits = [[first | ~first] * (256 - needed >> place & 1) for place in range(9)]
+
+    def add(bits: np.ndarray, place: int) -> None:
+        while len(digits[place]) == 2:
+            one, other = digits[place]
+            odd = one ^ other
+            digits[place], bits, place = [odd ^ bits], one & other | odd & bits, place + 1
+        digits[place].append(bits)
+
+    for bits in chain([first], sets):
+        add(bits, 0)
+    for place in range(8):
+        add(np.zeros_like(first), place)
+    return digits[8][0] if digits[8] else np.zeros_like(first)
 
 
 def embedding_groups(embeddings: DataFrame, index: CollisionIndex = CollisionIndex()) -> DataFrame:
@@ -103,7 +150,8 @@ def embedding_groups(embeddings: DataFrame, index: CollisionIndex = CollisionInd
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths never link. Repeated rows count as links of each
-    other, and a null id leads a group only if all its ids are null. Other columns are ignored.
+    other, and a null id leads a group only if all its ids are null. Other columns are ignored, and an
+    empty table gives no rows.
 
     Exact copies are collapsed first. A crowded cell is cut into parts, and each two parts meet in a
     task of their own, which returns counts and a spanning forest rather than pairs.
@@ -122,7 +170,7 @@ def embedding_groups(embeddings: DataFrame, index: CollisionIndex = CollisionInd
         return _links_in_tile(members, index)
 
     found = measure(
-        with_parts(placed, cell, index.cell_size)
+        with_parts(placed, cell, index.tile_size)
         .selectExpr("*", "explode(sequence(0, parts - 1)) AS other")
         .selectExpr("* EXCEPT (parts, other)", "least(part, other) AS low", "greatest(part, other) AS high")
         .withColumn("cells", F.expr("slice(cells, 1, cutting)"))
@@ -144,24 +192,22 @@ def embedding_groups(embeddings: DataFrame, index: CollisionIndex = CollisionInd
 
 
 def _with_cells(usable: DataFrame, index: CollisionIndex) -> DataFrame:
-    """One row per distinct label and vector, with its `cells`: one for each cutting that its label needs."""
+    """One row per distinct label and vector, with its `cells`: one for each cutting."""
 
     @F.arrow_udf("array<bigint>")
-    def cells_of(vectors: pa.Array, planes: pa.Array) -> pa.Array:
-        shapes = np.column_stack([pc.list_value_length(vectors), planes])
-        cells = [None] * len(vectors)
-        for shape in np.unique(shapes, axis=0):
-            alike = np.flatnonzero((shapes == shape).all(axis=1))
-            for row, found in zip(alike, index.cells(_unit_vectors(vectors.take(alike)), int(shape[1]))):
+    def cells_of(vectors: pa.Array) -> pa.Array:
+        lengths, cells = pc.list_value_length(vectors).to_numpy(), [None] * len(vectors)
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            for row, found in zip(alike, index.cells(_unit_vectors(vectors.take(alike)))):
                 cells[row] = found
         return pa.array(cells, pa.list_(pa.int64()))
 
-    distinct = usable.groupBy("label", "embedding").agg(*exprs("count(*) AS copies", "min(vec_id) AS first"))
-    planes = distinct.groupBy("label").agg(*exprs(f"int(ceil(log2(count(*) / {index.cell_size}))) AS planes"))
     return (
-        lookup(distinct, measure(planes.where("planes > 0")), ["label"], spread_by="embedding", how="left")
-        .withColumn("cells", cells_of("embedding", F.expr("coalesce(planes, 0)")))
-        .selectExpr("* EXCEPT (planes)", "size(embedding) AS dimensions")
+        usable.groupBy("label", "embedding")
+        .agg(*exprs("count(*) AS copies", "min(vec_id) AS first"))
+        .withColumn("cells", cells_of("embedding") if index.planes else F.expr("array(0L)"))
+        .withColumn("dimensions", F.size("embedding"))
     )
 
 

@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from fundwright.llm import queries
 from fundwright.llm.embedding_dedup import CollisionIndex, embedding_groups
@@ -58,8 +59,9 @@ def test_the_query_matches_brute_force_and_its_sql(spark, tmp_path):
         assert found == Counter(connection.execute(queries.EMBEDDING_GROUPS_SQL).fetchall())
 
 
-def test_labels_cut_into_cells_and_parts_count_every_link_once(spark):
-    result = embedding_groups(table(spark, FIELDS, planted()), CollisionIndex(cell_size=40, recall=0.9999))
+@pytest.mark.parametrize("settings", [{}, {"recall": 1}, {"planes": 3, "recall": 0.9999}], ids=str)
+def test_labels_cut_into_cells_and_parts_count_every_link_once(spark, settings):
+    result = embedding_groups(table(spark, FIELDS, planted()), CollisionIndex(tile_size=40, **settings))
     assert Counter(map(tuple, result.collect())) == brute_force(planted())
 
 
@@ -70,7 +72,36 @@ def test_recall_at_the_threshold_is_as_calibrated_and_strangers_are_not_verified
     queried, indexed = map(np.concatenate, zip(*index.candidates(left, right)))
     assert (queried == indexed).sum() >= 0.999 * len(left) and (queried != indexed).sum() < 1e-4 * len(left) ** 2
     for planes in (1, 6, 14):
-        assert (index.cells(left, planes) == index.cells(right, planes)).any(axis=1).mean() > 0.98
+        cut = CollisionIndex(planes=planes)
+        assert (cut.cells(left) == cut.cells(right)).any(axis=1).mean() > 0.98
+
+
+@pytest.mark.parametrize(("projections", "recall"), [(48, 0.99), (255, 0.5), (9, 0.5), (1, 0.99), (5, 1)])
+def test_candidates_are_the_pairs_that_share_enough_windows(projections, recall):
+    draw, index = np.random.default_rng(2), CollisionIndex(projections=projections, recall=recall)
+    asked, indexed = unit(draw.standard_normal((70, 4))), unit(draw.standard_normal((600, 4)))
+    lines = np.random.default_rng([0, 0]).standard_normal((projections, 4))
+    collisions = (np.abs((asked[:, None] - indexed) @ lines.T) <= 1.6 * math.sqrt(0.14)).sum(axis=2)
+    found = sorted(pair for left, right in index.candidates(asked, indexed) for pair in zip(left, right))
+    assert found == list(zip(*np.nonzero(collisions >= index.min_collisions)))
+
+
+def test_a_label_of_more_than_one_tile_loses_no_link(spark):
+    draw = np.random.default_rng(3)
+    left = unit(draw.standard_normal((4097, 64)))
+    vectors = [*left, *at_cosine(left[:-1], 0.931, draw)]
+    found = embedding_groups(table(spark, FIELDS, [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]))
+    assert dict(found.groupBy("n_links").count().collect()) == {1: 8192, 0: 1}
+
+
+def test_planes_through_the_centre_split_vectors_with_a_common_direction():
+    draw = np.random.default_rng(4)
+    left = unit(draw.standard_normal((2000, 64)) + 1)
+    right = at_cosine(left, 0.93, draw)
+    plain, centred = CollisionIndex(planes=4), CollisionIndex(planes=4, centre=tuple(left.mean(axis=0)))
+    assert (centred.cells(left) == centred.cells(right)).any(axis=1).mean() > 0.99
+    strangers_together = [(index.cells(left) == index.cells(left[::-1])).mean() for index in (plain, centred)]
+    assert strangers_together[1] < 0.07 < 0.15 < strangers_together[0]
 
 
 def test_odd_rows(spark, any_size):
