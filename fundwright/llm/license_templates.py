@@ -2,50 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license. A license may have many."""
+    """One wording of a license. A license may have many.
+
+    `telling` are the phrases of the text that set it apart from its relatives, and that a notice must hold in full.
+    """
 
     license: str
     category: str
     text: str
+    telling: tuple[str, ...] = ()
 
 
 # Licenses with their category and the names that notices call them by.
 _NAMED = [
     ("MIT", "permissive", ["the MIT License"]),
-    ("Apache-2.0", "permissive", ["the Apache License, Version 2.0", "the Apache 2.0 License"]),
-    ("BSD-2-Clause", "permissive", ["the BSD 2-Clause License"]),
-    ("BSD-3-Clause", "permissive", ["the BSD 3-Clause License"]),
+    ("Apache-2.0", "permissive", ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"]),
+    ("BSD-2-Clause", "permissive", ["BSD 2-Clause", "2-Clause BSD"]),
+    ("BSD-3-Clause", "permissive", ["BSD 3-Clause", "3-Clause BSD"]),
     ("ISC", "permissive", ["the ISC License"]),
-    ("BSL-1.0", "permissive", ["the Boost Software License, Version 1.0"]),
-    ("MPL-2.0", "copyleft", ["the Mozilla Public License, Version 2.0"]),
-    ("GPL-2.0", "copyleft", ["the GNU General Public License, version 2"]),
-    ("GPL-3.0", "copyleft", ["the GNU General Public License, version 3"]),
-    ("LGPL-2.1", "copyleft", ["the GNU Lesser General Public License, version 2.1"]),
-    ("LGPL-3.0", "copyleft", ["the GNU Lesser General Public License, version 3"]),
-    ("AGPL-3.0", "copyleft", ["the GNU Affero General Public License, version 3"]),
+    ("BSL-1.0", "permissive", ["Boost Software License, Version 1.0"]),
+    ("MPL-2.0", "copyleft", ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"]),
     ("CC0-1.0", "public-domain", ["CC0 1.0"]),
-    ("CC-BY-4.0", "permissive", ["CC BY 4.0", "a Creative Commons Attribution 4.0"]),
-    ("CC-BY-SA-4.0", "copyleft", ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"]),
-    ("CC-BY-ND-4.0", "restricted", ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0"]),
-    ("CC-BY-NC-4.0", "restricted", ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"]),
-    ("CC-BY-NC-SA-4.0", "restricted", ["CC BY-NC-SA 4.0"]),
-    ("CC-BY-NC-ND-4.0", "restricted", ["CC BY-NC-ND 4.0"]),
+    ("Unlicense", "public-domain", ["under the Unlicense"]),
 ]
 
-_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public
-    License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
+# The GNU licenses: short name, what precedes "Public License", and versions.
+_GNU = [
+    ("GPL", "General", ["1.0", "2.0", "3.0"]),
+    ("LGPL", "Library General", ["2.0"]),
+    ("LGPL", "Lesser General", ["2.0", "2.1", "3.0"]),
+    ("AGPL", "Affero General", ["3.0"]),
+]
+_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the {}
+    as published by the Free Software Foundation, either version {} of the License, or (at your option) any
     later version."""
-_GNU_LICENSES = [
-    ("GPL-2.0", "General", "2"),
-    ("GPL-3.0", "General", "3"),
-    ("LGPL-2.1", "Lesser General", "2.1"),
-    ("LGPL-3.0", "Lesser General", "3"),
-    ("AGPL-3.0", "Affero General", "3"),
+
+# The Creative Commons licenses: short name, category and titles; and their versions.
+_CREATIVE_COMMONS = [
+    ("BY", "permissive", ["Attribution"]),
+    ("BY-SA", "copyleft", ["Attribution-ShareAlike", "Attribution-Share Alike"]),
+    ("BY-ND", "restricted", ["Attribution-NoDerivatives", "Attribution-NoDerivs"]),
+    ("BY-NC", "restricted", ["Attribution-NonCommercial", "Attribution-Non-Commercial"]),
+    ("BY-NC-SA", "restricted", ["Attribution-NonCommercial-ShareAlike", "Attribution-NonCommercial-Share Alike"]),
+    ("BY-NC-ND", "restricted", ["Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"]),
 ]
+_CREATIVE_COMMONS_VERSIONS = ["2.0", "2.5", "3.0", "4.0"]
 
 _BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
     that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
@@ -68,6 +74,7 @@ _PASSAGES = [
         "permissive",
         """under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
         the License. You may obtain a copy of the License at""",
+        ("Apache License, Version 2.0",),
     ),
     Template("BSD-2-Clause", "permissive", _BSD_GRANT),
     Template(
@@ -86,18 +93,39 @@ _PASSAGES = [
         "MPL-2.0",
         "copyleft",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        ("Mozilla Public License, v. 2.0",),
     ),
     Template("Unlicense", "public-domain", "This is free and unencumbered software released into the public domain."),
     Template("LicenseRef-All-Rights-Reserved", "restricted", "All rights reserved."),
 ]
 
-TEMPLATES = (
-    *_PASSAGES,
-    *(Template(license, "copyleft", _GNU_HEADER.format(*details)) for license, *details in _GNU_LICENSES),
-    *(
-        Template(license, category, f"{verb} under {name}")
-        for license, category, names in _NAMED
-        for name in names
-        for verb in ("licensed", "released", "distributed")
-    ),
-)
+
+def _by_name(license: str, category: str, names: list[str]) -> Iterator[Template]:
+    """A name counts whatever verb leads up to it, and so does the identifier in a tag."""
+    for wording in (*names, f"SPDX-License-Identifier: {license}", f"License: {license}"):
+        yield Template(license, category, wording, (wording,))
+
+
+def _gnu(short: str, kind: str, version: str) -> Iterator[Template]:
+    license, title, spoken = f"{short}-{version}", f"GNU {kind} Public License", version.removesuffix(".0")
+    published = f"{title} as published by the Free Software Foundation"
+    yield Template(license, "copyleft", _GNU_HEADER.format(title, spoken), (title, f"either version {spoken} of"))
+    names = [f"{lead} version {spoken}" for lead in (f"{title},", f"{published};", f"{published}; either")]
+    names += [f"{title} v{spoken}", f"GNU {short} v{spoken}", f"version {spoken} of the {title}"]
+    yield from _by_name(license, "copyleft", names)
+
+
+def _templates() -> Iterator[Template]:
+    yield from _PASSAGES
+    for named in _NAMED:
+        yield from _by_name(*named)
+    for short, kind, versions in _GNU:
+        for version in versions:
+            yield from _gnu(short, kind, version)
+    for short, category, titles in _CREATIVE_COMMONS:
+        for version in _CREATIVE_COMMONS_VERSIONS:
+            names = [f"CC {short} {version}", *(f"Creative Commons {title} {version}" for title in titles)]
+            yield from _by_name(f"CC-{short}-{version}", category, names)
+
+
+TEMPLATES = tuple(dict.fromkeys(_templates()))

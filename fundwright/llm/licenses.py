@@ -15,14 +15,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundwright.functions.sql import double, exprs, texts
 from fundwright.llm.columns import DOCUMENT_KEY, TEXT
 from fundwright.llm.license_templates import TEMPLATES, Template
-from fundwright.operators.joins import lookup
+from fundwright.operators.frames import with_computed
 from fundwright.runtime import Measured, measure
 
-_WORDS = rf"regexp_extract_all(lower({TEXT}), r'[\p{{L}}\p{{N}}]+', 0)"
+# The colon of a "License:" field counts as a word, which tells the field from a sentence.
+_WORDS = rf"""regexp_extract_all(lower({TEXT}), r'[\p{{L}}\p{{N}}]+|:(?<=license"?:)', 0)"""
 
 
 @dataclass(frozen=True)
@@ -98,48 +100,45 @@ def scan_licenses(
     do, only the one that shares the most shingles counts, or on a tie the most complete, or else both.
 
     Documents without a notice, null and empty texts among them, have no row. Rows with the same id and
-    text are one document, and the id may be null. Other columns are ignored.
+    text are one document, and the id may be null. Other columns are ignored; an empty table gives no rows.
 
-    The bands are probed in the task that reads a text. Only retrieved places are shuffled, and only
-    their documents are split into words a second time.
+    Each text is read once, in time linear in its length and in its notices. The templates, which are few,
+    are broadcast, and only the words around a retrieved place are shuffled.
     """
     known = _template_table(docs.sparkSession, templates, banding)
     bands = banding.bands(known.figures["shortest"])
     wordings = known.frame.selectExpr("template", "span", "wording AS words")
     index = measure(banding.band_keys(wordings, bands, width=banding.piece, stride=1).drop("start").distinct())
 
-    keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text")
+    keyed = with_computed(docs.select("doc_id", "text"), {"document": DOCUMENT_KEY, "words": _WORDS})
     windows = banding.band_keys(
-        keyed.selectExpr("document", f"{_WORDS} AS words"), bands, width=banding.window, stride=banding.stride
-    )
-    retrieved = measure(
-        lookup(windows, index, ["band_key"], spread_by="document")
-        .groupBy("document")
-        .agg(*exprs("collect_set(struct(template, span, greatest(start - start % span - span, 0) AS since)) AS places"))
+        keyed.selectExpr("document", "words", "words AS whole"), bands, width=banding.window, stride=banding.stride
     )
     places = (
-        lookup(keyed, retrieved, ["document"], spread_by=None)
-        .selectExpr("document", "places", f"{_WORDS} AS words")
-        .selectExpr(
-            "document",
-            f"""inline(transform(places, place -> struct(place.template AS template, place.since AS since,
-                slice(words, place.since + 1, 3 * place.span + {banding.window}) AS nearby)))""",
-        )
+        windows.join(F.broadcast(index.frame), "band_key")
+        .selectExpr("*", "greatest(start - start % span - span, 0) AS since")
+        .selectExpr("document", "template", "since", f"slice(whole, since + 1, 3 * span + {banding.window}) AS nearby")
+        .distinct()
+        .join(F.broadcast(known.frame), "template")
     )
-    places = lookup(places, known, ["template"], spread_by="document")
-    return _best_matches(_verified(places, banding, min_containment))
+    return _best_matches(_verified(places, banding, min_containment), 3 * known.figures["longest"] + banding.window)
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template], banding: Banding) -> Measured:
     if not templates:
         raise ValueError("A scan needs at least one template")
-    listed = ", ".join(f"struct({n}, {texts(template)})" for n, template in enumerate(templates))
+    listed = ", ".join(
+        f"struct({n}, {texts(template[:3])}, CAST(array({texts(template.telling)}) AS ARRAY<STRING>))"
+        for n, template in enumerate(templates)
+    )
+    required = f"flatten(transform(transform(telling, text -> {_WORDS}), phrase -> {banding.shingles('phrase')}))"
     table = measure(
         spark.range(1, numPartitions=1)
-        .selectExpr(f"inline(array({listed})) AS (template, license, category, text)")
-        .selectExpr("* EXCEPT (text)", f"{_WORDS} AS wording")
+        .selectExpr(f"inline(array({listed})) AS (template, license, category, text, telling)")
+        .selectExpr("* EXCEPT (text, telling)", f"{_WORDS} AS wording", f"{required} AS required")
         .selectExpr("*", "size(wording) AS span", f"array_distinct({banding.shingles('wording')}) AS wanted"),
         "min(size(wanted)) AS shortest",
+        "max(span) AS longest",
     )
     if not table.figures["shortest"]:
         raise ValueError(f"Every template needs at least {banding.shingle_words} words")
@@ -151,7 +150,7 @@ def _verified(places: DataFrame, banding: Banding, min_containment: float) -> Da
     match = f"""struct(size(shared) AS shared, size(shared) / size(wanted) AS containment,
         since + array_min(found) - 1 AS first_word, since + array_max(found) + {banding.shingle_words - 1} AS end_word,
         license, category)"""
-    enough = f"size(shared) / size(wanted) >= {double(min_containment)}"
+    enough = f"size(shared) / size(wanted) >= {double(min_containment)} AND size(array_except(required, present)) = 0"
     return (
         places.selectExpr("*", f"{banding.shingles('nearby')} AS present")
         .selectExpr("*", "array_intersect(wanted, present) AS shared")
@@ -160,19 +159,21 @@ def _verified(places: DataFrame, banding: Banding, min_containment: float) -> Da
     )
 
 
-def _best_matches(matches: DataFrame) -> DataFrame:
-    """Drop matches that a better one overlaps, and keep the best, then earliest, of each license."""
+def _best_matches(matches: DataFrame, longest: int) -> DataFrame:
+    """Drop matches that a better one overlaps, and keep the best, then earliest, of each license.
+
+    A document's matches are swept in text order. None has over `longest` words, so only near ones are compared.
+    """
 
     def quality(match: str) -> str:
         return f"struct({match}.shared, {match}.containment)"
 
-    overlapping = "other.first_word < m.end_word AND m.first_word < other.end_word"
-    better = f"{quality('other')} > {quality('m')}"
-    unbeaten = f"filter(matches, m -> NOT exists(matches, other -> {overlapping} AND {better}))"
+    overlapping = "other.first_word < match.end_word AND match.first_word < other.end_word"
+    better = f"{quality('other')} > {quality('match')}"
+    near = f"PARTITION BY document ORDER BY match.first_word RANGE BETWEEN {longest} PRECEDING AND {longest} FOLLOWING"
     return (
-        matches.groupBy("document")
-        .agg(*exprs("collect_set(match) AS matches"))
-        .selectExpr("document", f"explode({unbeaten}) AS match")
+        matches.selectExpr("*", f"collect_list(match) OVER ({near}) AS rivals")
+        .where(f"NOT exists(rivals, other -> {overlapping} AND {better})")
         .groupBy("document", "match.license")
         .agg(*exprs(f"max_by(match, struct({quality('match')}, -match.first_word, -match.end_word)) AS best"))
         .selectExpr(
