@@ -57,10 +57,12 @@ _PATTERNS = {
 # Sensitive contexts, each with the candidate as its group: after a telling name, with a well-known
 # key prefix, as the password in a URL, and as the body of a private key.
 _NAMES = "key|secret|token|passw|passphrase|pwd|auth|bearer|basic|credential|signature|session|cookie|salt"
+_NAMED = rf"""(?i:{_NAMES})[\w-]{{0,24}}(?: is)?[\s"'`:=>(\[\],]{{1,8}}"""
+_NAME_BEFORE, _NAME_REACH = re.compile(rf"{_NAMED}\Z", re.A), 48
 _CONTEXTS = tuple(
     re.compile(pattern, re.A)
     for pattern in (
-        rf"""(?i:{_NAMES})[\w-]{{0,24}}(?: is)?[\s"'`:=>(\[\],]{{1,8}}([\w+/~!@#$%^&*.-]{{15,}}[\w+/]=*)""",
+        rf"{_NAMED}([\w+/~!@#$%^&*.-]{{15,}}[\w+/]=*)",
         r"\b((?:gh[opsu]_|github_pat_|glpat-|xox[abps]-|sk-|[rs]k_live_|AIza|ASIA|eyJ)[\w.-]{15,}\w)",
         r"://[\w.%-]{1,64}:([\w+~!$%^&*.=-]{12,})@",
         r"BEGIN [A-Z ]{0,12}PRIVATE KEY-----\s+([A-Za-z0-9+/=\r\n]{15,}[A-Za-z0-9+/=])",
@@ -90,13 +92,13 @@ _SPANS = pa.list_(
 
 
 class Span(NamedTuple):
-    """A finding in code points, end exclusive. The secret itself begins at `value_start`."""
+    """A finding in code points, end exclusive. The value begins at `value_start`; a `novel` one has `novelty`."""
 
     kind: str
     start: int
     end: int
     value_start: int
-    novelty: float
+    novelty: float | None = None
 
 
 @dataclass(frozen=True)
@@ -131,7 +133,7 @@ class Scanner:
     def spans(self, text: str) -> list[Span]:
         """All findings, by start and then in the order of `KINDS`."""
         found = [
-            Span(kind, *match.span(), match.start(1), self.novelty(text, *match.span(1)))
+            Span(kind, *match.span(), match.start(1))
             for kind, (pattern, shortest) in _PATTERNS.items()
             for match in pattern.finditer(text)
             if len(match[1]) >= shortest
@@ -145,6 +147,23 @@ class Scanner:
                 covered[start:end] = b"\1" * (end - start)
         return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
 
+    def is_credential(self, text: str, span: Span) -> bool:
+        """Whether a finding is more than code, a common word or a checksum.
+
+        A hexadecimal run needs a telling name just before it. An assigned value must not be a call, and
+        must be quoted, hold a digit or be novel.
+        """
+        if span.kind == "hex":
+            return bool(_NAME_BEFORE.search(text, max(span.start - _NAME_REACH, 0), span.start))
+        if span.kind != "assign":
+            return True
+        value = text[span.value_start : span.end]
+        if text.startswith(("(", "["), span.end):
+            return False
+        if text[span.value_start - 1] in "'\"" or any(map(str.isdigit, value)):
+            return True
+        return self.novelty(text, span.value_start, span.end) >= self._rule.min_novelty
+
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
         """The position, text and findings of each of `texts` in which one linear pass sees any pattern."""
         rows = pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_PATTERN))
@@ -160,7 +179,8 @@ def with_secrets(docs: DataFrame, rule: NoveltyRule = NoveltyRule()) -> DataFram
     overlap within a kind. `novel` adds incompressible candidates that they don't cover.
 
     Each row is scanned by itself and nothing is shuffled, so repeated rows get the same findings. A null
-    or empty text has none. Other columns pass through; one named `secrets` is replaced.
+    or empty text has none, and a long one takes linear time. Other columns pass through; one named
+    `secrets` is replaced. An empty table stays empty.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))
@@ -172,7 +192,7 @@ def with_secrets(docs: DataFrame, rule: NoveltyRule = NoveltyRule()) -> DataFram
 
 
 def redact_secrets(docs: DataFrame, rule: NoveltyRule = NoveltyRule(), *, placeholder: str = "[REDACTED]") -> DataFrame:
-    """`docs` with each secret that `with_secrets` finds in `text` replaced by `placeholder`.
+    """`docs` with each finding of `with_secrets` that `Scanner.is_credential` replaced by `placeholder`.
 
     Overlapping secrets become one placeholder, and the name that a secret was given to stays. Every row
     is kept, and texts without secrets, null ones included, are unchanged.
@@ -180,7 +200,10 @@ def redact_secrets(docs: DataFrame, rule: NoveltyRule = NoveltyRule(), *, placeh
 
     @F.arrow_udf("string")
     def redacted_texts(texts: pa.Array) -> pa.Array:
-        changed = {row: _redacted(text, spans, placeholder) for row, text, spans in Scanner(rule).scan(texts) if spans}
+        scanner, changed = Scanner(rule), {}
+        for row, text, spans in scanner.scan(texts):
+            if secrets := [span for span in spans if scanner.is_credential(text, span)]:
+                changed[row] = _redacted(text, secrets, placeholder)
         return pa.array(map(changed.get, range(len(texts))), pa.string())
 
     return docs.withColumn("text", F.coalesce(redacted_texts(F.expr(TEXT_BYTES)), "text"))

@@ -10,10 +10,11 @@ import string
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundwright.llm import queries
+from fundwright.llm import queries, secret_scan
 from fundwright.llm.secret_scan import NoveltyRule, Scanner, redact_secrets, with_secrets
 from tests.llm.corpus import documents, odd_texts, physical_plan, prose, records
 
@@ -104,6 +105,41 @@ def test_odd_rows_pass_through_and_only_secrets_change(spark):
     assert with_secrets(redact_secrets(documents(spark, []))).collect() == []
 
 
+def test_redaction_spares_code_words_and_checksums_but_no_credential(spark):
+    digest, access = hashlib.sha1(b"made up").hexdigest(), "AKIA" + "Q7" * 8
+    harmless = ["token = tokenizer.next_token()", "password: required", f"commit {digest}"]
+    harmless += ["3.14159265358979323846264338327950288"]
+    leaks = {"api_key: {}": digest, "the signing key is {}": digest, "passwd={}": "qZxvKjwRfy", "id {}": access}
+    docs = documents(spark, enumerate([*harmless, *(line.format(value) for line, value in leaks.items())]))
+    expected = [*harmless, *(line.format("[REDACTED]") for line in leaks)]
+    assert [row["text"] for row in records(redact_secrets(docs))] == expected
+
+
+def test_pattern_findings_cost_no_compression(monkeypatch):
+    monkeypatch.delattr(Scanner, "novelty")
+    assert len(findings("\n".join(hashlib.md5(bytes(n)).hexdigest() for n in range(50)))) == 50
+
+
+def test_the_query_reports_the_candidates_whose_recomputed_novelty_is_high(spark, tmp_path):
+    words, draw, rows, expected = secret_scan.IDENTIFIER_WORDS, random.Random(0), [], []
+    primer = " ".join(["_".join(words).upper(), "".join(map(str.capitalize, words)), "-".join(words), "_".join(words)])
+
+    def size(text: str) -> int:
+        known = zstandard.ZstdCompressionDict(primer.encode(), zstandard.DICT_TYPE_RAWCONTENT)
+        fresh = zstandard.ZstdCompressor(level=15, dict_data=known, write_content_size=False)
+        return len(fresh.compress(secret_scan._PREAMBLE + text.encode() + b"\n" * 16))
+
+    for n in range(120):
+        value = "_".join([*draw.choices(words[:150], k=3), random_key(n, n // 3 + 4)])
+        before, after = f"{prose(n, 40)}\nAuthorization: Bearer ", f"\n{prose(-n, 30)}"
+        novelty = (size(after + before + value) - size(after + before)) / len(value)
+        rows.append((n, before + value + after))
+        expected.append((n, f"novel:{len(before)}:{len(before + value)}" * (novelty >= 0.7)))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert 20 < sum(bool(spans) for _, spans in expected) < 100
+    assert sorted(queries.secret_findings(spark, str(tmp_path)).select("doc_id", "spans").collect()) == expected
+
+
 def test_the_query_digests_the_pattern_findings(spark, data_dir):
     expected = []
     for doc in pq.read_table(data_dir / "sf0.01" / "documents.parquet").to_pylist():
