@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fundwright.llm.batches import decoded
 
 _SLOT_BYTES = 4
+_KMERS_AT_ONCE = 1 << 21
 _LOW, _HIGH = np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF << 32)
 _BEYOND_UNICODE = 0x110000
 # The increment and the multipliers of the SplitMix64 generator.
@@ -32,7 +33,9 @@ class OrderMinHash:
     """Signatures of `slots` tuples, each of `picks` k-mers of `kmer_length` code points.
 
     The whole text counts, and equal texts have equal signatures. A null text is empty. A text shorter
-    than a k-mer is padded to one, and a text with fewer k-mers than `picks` uses all it has.
+    than a k-mer is padded to one, and a text with fewer k-mers than `picks` uses all it has. A long
+    text is hashed in stretches, with about twelve bytes of memory per distinct k-mer. Rows are signed one
+    by one, so repeats stay and an empty table gives no rows.
     """
 
     kmer_length: int = 8
@@ -64,9 +67,21 @@ class OrderMinHash:
 
     def sign(self, text: str) -> bytes:
         """The signature of one text."""
-        kmers = self.kmers(text)
+        count, earlier = max(len(text) - self.kmer_length + 1, 1), Occurrences()
+        kmers = elements = np.empty(0, np.uint64)
+        for start in range(0, count, _KMERS_AT_ONCE):
+            stretch = self.kmers(text[start : start + _KMERS_AT_ONCE + self.kmer_length - 1])
+            elements = np.concatenate([elements, numbered(stretch, earlier) + np.uint64(len(kmers))])
+            kmers = np.concatenate([kmers, stretch])
+            if start + _KMERS_AT_ONCE < count:
+                # A k-mer that no slot picks now can never be picked later.
+                earlier.add(stretch)
+                kept = np.unique(self.pick(elements))
+                hashes = elements[np.isin(elements & _LOW, kept)]
+                hashes = hashes[np.argsort(hashes & _LOW)] & _HIGH
+                kmers, elements = kmers[kept], hashes | np.arange(len(kept), dtype=np.uint64)
         tuples = np.arange(self.slots, dtype=np.uint64)
-        for picked in kmers[np.sort(self.pick(numbered(kmers)), axis=1)].T:
+        for picked in kmers[np.sort(self.pick(elements), axis=1)].T:
             tuples = scrambled(tuples * _STEP + picked)
         return (tuples >> 32).astype(">u4").tobytes()
 
@@ -96,7 +111,28 @@ class OrderMinHash:
         return (elements[chosen] & _LOW).astype(np.intp)
 
 
-def numbered(kmers: np.ndarray) -> np.ndarray:
+class Occurrences:
+    """How often each k-mer has occurred in the earlier stretches of a text."""
+
+    def __init__(self) -> None:
+        self.hashes = self._counts = np.empty(0, np.uint32)
+
+    def of(self, kmers: np.ndarray) -> np.ndarray:
+        """The count of each of the sorted `kmers`."""
+        wanted = (kmers >> 32).astype(np.uint32)
+        places = self.hashes.searchsorted(wanted).clip(max=len(self.hashes) - 1)
+        return self._counts[places] * (self.hashes[places] == wanted)
+
+    def add(self, kmers: np.ndarray) -> None:
+        distinct, counts = np.unique((kmers >> 32).astype(np.uint32), return_counts=True)
+        places = self.hashes.searchsorted(distinct)
+        new = places == self.hashes.searchsorted(distinct, "right")
+        self._counts[places[~new]] += counts[~new].astype(np.uint32)
+        self._counts = np.insert(self._counts, places[new], counts[new])
+        self.hashes = np.insert(self.hashes, places[new], distinct[new])
+
+
+def numbered(kmers: np.ndarray, earlier: Occurrences | None = None) -> np.ndarray:
     """One word per k-mer: a hash of it and its occurrence number in the high half, its position in the low."""
     places = np.arange(len(kmers), dtype=np.uint64)
     by_kmer = np.sort(kmers | places)
@@ -104,6 +140,8 @@ def numbered(kmers: np.ndarray) -> np.ndarray:
     run_starts = places.copy()
     run_starts[1:] *= kmers[1:] != kmers[:-1]
     occurrences = places - np.maximum.accumulate(run_starts)
+    if earlier and len(earlier.hashes):
+        occurrences += earlier.of(kmers)
     return scrambled(kmers | occurrences) & _HIGH | by_kmer & _LOW
 
 
