@@ -156,7 +156,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Adds `lang_pred`, its posterior probability `score`, and `coverage`: the share of the text's n-grams
     that training has seen, which is low for a script that the model doesn't know. Columns with these
     names are replaced. A tie goes to the first language by name. A text that is null or has no letter
-    is `und` with a score of 0, as is every text if the model knows no language. Nothing is shuffled.
+    is `und` with a score of 0, as is every text if the model knows no language. Nothing is shuffled,
+    so repeated rows stay and an empty table stays empty.
     """
     predicted = docs.select(F.struct("*").alias("row"), model.prediction(docs.sparkSession).alias("found"))
     return predicted.select(*unpacked("row", docs.columns, without=_ADDED), "found.*")

@@ -20,6 +20,7 @@ from fundwright.llm.importance import HashedNgrams, resample
 from fundwright.llm.tokenizing import ID_TYPE, vocabulary_file
 from fundwright.runtime import new_folder
 
+TRAINING_VOCABULARY = "byte_bpe_50k.json"
 TRAINING_MIX = mixing.Recipe(
     domains={
         "web": [f"src{n}" for n in range(0, 10)],
@@ -42,7 +43,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def pack_for_training(docs: DataFrame) -> packing.Packing:
     """`docs` in sequences of 256, 512 and 1024 byte-level BPE tokens, each document ending in id 0."""
-    return packing.pack_documents(docs, vocabulary_file("byte_bpe_50k.json"), end_id=0, tiers=(256, 512, 1024))
+    return packing.pack_documents(docs, vocabulary_file(TRAINING_VOCABULARY), end_id=0, tiers=(256, 512, 1024))
 
 
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:

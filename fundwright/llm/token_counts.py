@@ -1,0 +1,38 @@
+"""Exact token counts, for budgets that an estimate would get wrong."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fundwright.llm.batches import releasing_memory, small_batches
+from fundwright.llm.columns import TEXT_BYTES
+from fundwright.llm.tokenizing import Encoder, share_vocabulary
+from fundwright.runtime import new_folder
+from fundwright.sources.parquet_files import write_table
+
+
+def with_token_counts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+    """Each row as the struct `whole`, with the `tokens` of its `text`, end token included. A null text is empty.
+
+    The result is stored in the shared folder, so later passes encode nothing again.
+    """
+    spark = docs.sparkSession
+    vocabulary = share_vocabulary(spark, vocabulary_path)
+
+    def lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = None
+        for texts in batches:
+            encoder = encoder or Encoder(vocabulary.value, end_id=0)
+            yield pa.array(map(len, encoder.encode(texts)), pa.int64())
+
+    @F.arrow_udf("bigint")
+    def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return releasing_memory(lengths)(batches)
+
+    counted = docs.select(F.struct("*").alias("whole"), count_tokens(F.expr(TEXT_BYTES)).alias("tokens"))
+    with small_batches(spark):
+        return write_table(counted, new_folder(spark, "token-counts"), "documents")
