@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)` and works on `docs` alone: `doc_id`, `text`, `lang`, `source`
-and `n_chars`. All but the last return the columns they were given, extra ones included, and an empty
-table stays empty. Stages that pass texts to Python lower the session's Arrow batch size, and leave it
-so, because their result is computed only when it is written. `run` puts it back at its end.
+and `n_chars`. All but the last return the columns they were given, extra ones included. An empty table
+stays empty, and a text of any length is read whole. Stages whose result passes texts to Python lower the
+session's Arrow batch size, and leave it so, because that result is computed only when it is written.
+`run` puts it back at its end.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from fundwright.llm import language_id, mixing, secret_scan, simhash
 from fundwright.llm.batches import SMALL_BATCHES, small_batches
-from fundwright.llm.queries import TRAINING_MIX, pack_for_training, read_table
+from fundwright.llm.queries import TRAINING_MIX, TRAINING_VOCABULARY, pack_for_training, read_table
+from fundwright.llm.token_counts import with_token_counts
+from fundwright.llm.tokenizing import vocabulary_file
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
 
@@ -21,11 +24,14 @@ from fundwright.sources.parquet_files import write_table
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, set `lang` to the prediction and drop what can't be identified.
 
-    Null and empty texts go, as do texts without letters or in a script that no labelled row has. If no
-    row has a label, all go. Repeated rows are all kept or all dropped.
+    Null and empty texts go, as do texts without letters or in a script that no labelled row has. Rows of
+    which none has a label raise `ValueError`. Repeated rows are all kept or all dropped.
     """
     spark.conf.set(*SMALL_BATCHES)
-    return language_id.keep_identified(docs, language_id.train_language_model(docs))
+    model = language_id.train_language_model(docs)
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("No document has a lang to learn from, so all of them would be dropped")
+    return language_id.keep_identified(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and count `n_chars` again. All rows stay; a null text stays null."""
+    """Replace every credential by a placeholder and count `n_chars` again. All rows stay; a null text stays null."""
     spark.conf.set(*SMALL_BATCHES)
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -46,10 +52,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out and repeat documents to the weights of `TRAINING_MIX`. A repeat keeps its `doc_id`.
 
+    Budgets are in the tokens that packing will produce; they are counted once and stored with the rows.
     A null language or source is budgeted as `unknown`, and a null text as one token.
     """
-    rows = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("whole"))
-    return mixing.mix_sources(rows, TRAINING_MIX).select("whole.*")
+    sized = with_token_counts(docs, vocabulary_file(TRAINING_VOCABULARY))
+    rows = sized.select("whole.doc_id", "whole.text", "whole.lang", "whole.source", "*")
+    return mixing.mix_sources(rows, TRAINING_MIX, tokens="tokens").select("whole.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
