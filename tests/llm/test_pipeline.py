@@ -72,3 +72,30 @@ def test_an_empty_table_passes_all_stages_and_the_session_keeps_its_batch_size(s
     with session_setting(spark, batch_size, "9m"):
         assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
         assert spark.conf.get(batch_size) == "9m"
+
+
+def test_a_corpus_without_labels_is_refused_rather_than_emptied(spark):
+    with pytest.raises(ValueError, match="lang to learn from"):
+        corpus_pipeline.identify_languages(spark, documents(spark, odd_texts()), "")
+
+
+def test_each_later_stage_takes_odd_rows_by_itself(spark):
+    docs, given = documents(spark, odd_texts()), Counter(odd_texts())
+
+    def texts_after(stage) -> Counter:
+        result = stage(spark, docs, "")
+        assert result.columns == docs.columns
+        return Counter((row["doc_id"], row["text"]) for row in records(result))
+
+    blanks = {(1001, ""), (1002, " \t\n "), (None, None)}
+    assert texts_after(corpus_pipeline.drop_near_duplicates) == Counter(given.keys() - blanks)
+    assert texts_after(corpus_pipeline.redact_secrets) == texts_after(corpus_pipeline.mix_sources) == given
+    packed = records(corpus_pipeline.pack_sequences(spark, docs, ""))
+    assert ids([piece for row in packed for piece in row["pieces"] if piece["start"] == 0]) == ids(records(docs))
+
+
+def test_the_mix_balances_real_tokens(spark):
+    # Both texts have twenty tokens, but any estimate from their letters would put the first at over twice as many.
+    texts = {"de": " information" * 20, "es": " the" * 20}
+    docs = documents(spark, [(n, texts[lang], lang, "src1") for n, lang in enumerate(["de"] * 40 + ["es"] * 60)])
+    assert Counter(row["lang"] for row in records(corpus_pipeline.mix_sources(spark, docs, ""))) == {"de": 50, "es": 50}
