@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from fundwright.llm import language_id, mixing, secret_scan, simhash
 from fundwright.llm.batches import SMALL_BATCHES, small_batches
-from fundwright.llm.queries import TRAINING_MIX, TRAINING_VOCABULARY, pack_for_training, read_table
-from fundwright.llm.token_counts import with_token_counts
-from fundwright.llm.tokenizing import vocabulary_file
+from fundwright.llm.queries import TRAINING_MIX, pack_for_training, read_table
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
 
@@ -52,12 +50,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out and repeat documents to the weights of `TRAINING_MIX`. A repeat keeps its `doc_id`.
 
-    Budgets are in the tokens that packing will produce; they are counted once and stored with the rows.
+    Budgets are in estimated tokens, so that this stage needs built-in Spark functions only.
     A null language or source is budgeted as `unknown`, and a null text as one token.
     """
-    sized = with_token_counts(docs, vocabulary_file(TRAINING_VOCABULARY))
-    rows = sized.select("whole.doc_id", "whole.text", "whole.lang", "whole.source", "*")
-    return mixing.mix_sources(rows, TRAINING_MIX, tokens="tokens").select("whole.*")
+    rows = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("whole"))
+    return mixing.mix_sources(rows, TRAINING_MIX).select("whole.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
