@@ -8,9 +8,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fundwright.llm.batches import SMALL_BATCHES
+from fundwright.llm.columns import estimated_tokens
 from fundwright.llm.tokenizing import vocabulary_file
 from fundwright.runtime import session_setting
-from tests.llm.corpus import documents, odd_texts, prose, records
+from tests.llm.corpus import documents, odd_texts, physical_plan, prose, records
 
 LANGS = ["en", "de", "es"]
 CLEAN = [(n, prose(50 + n, 150, LANGS[n % 3]), LANGS[n % 3], "src0" if n < 45 else "src10") for n in range(60)]
@@ -94,8 +95,12 @@ def test_each_later_stage_takes_odd_rows_by_itself(spark):
     assert ids([piece for row in packed for piece in row["pieces"] if piece["start"] == 0]) == ids(records(docs))
 
 
-def test_the_mix_balances_real_tokens(spark):
-    # Both texts have twenty tokens, but any estimate from their letters would put the first at over twice as many.
-    texts = {"de": " information" * 20, "es": " the" * 20}
-    docs = documents(spark, [(n, texts[lang], lang, "src1") for n, lang in enumerate(["de"] * 40 + ["es"] * 60)])
-    assert Counter(row["lang"] for row in records(corpus_pipeline.mix_sources(spark, docs, ""))) == {"de": 50, "es": 50}
+def test_the_mix_needs_no_python_and_its_estimate_favours_no_language(spark, data_dir):
+    docs = spark.read.parquet(str(data_dir / "sf0.01/documents.parquet"))
+    assert "Python" not in physical_plan(corpus_pipeline.mix_sources(spark, docs, ""))
+    tokenizer, real, estimated = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json")), Counter(), Counter()
+    for lang, text, estimate in docs.selectExpr("lang", "text", estimated_tokens("text")).collect():
+        real[lang] += len(tokenizer.encode(text).ids)
+        estimated[lang] += estimate
+    ratios = [real[lang] / estimated[lang] for lang in real]
+    assert max(ratios) < 1.1 * min(ratios) and real.total() == pytest.approx(estimated.total(), rel=0.1)
