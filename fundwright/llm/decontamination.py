@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 
@@ -70,29 +71,36 @@ def _with_words(table: DataFrame, key: str) -> DataFrame:
     return with_computed(table.select(key, "text"), {"words": _WORDS}).drop("text")
 
 
-def _sliding(array: str, width: int, combined: str) -> str:
-    """`combined` for each `width` consecutive elements of `array`, which replace its `{}`; `i` is the first."""
-    elements = ", ".join(f"{array}[i + {n}]" for n in range(width))
-    firsts = f"slice({array}, 1, greatest(size({array}) - {width - 1}, 0))"
-    return f"transform({firsts}, (_, i) -> {combined.format(elements)})"
-
-
 def _fingerprints(texts: DataFrame, widths: Mapping[int, int]) -> DataFrame:
     """A row per winnowed gram of `words`: its length `k`, the word it starts `at` and its `fingerprint`.
 
-    `widths` gives the window for each gram length. A gram's position replaces the low half of its hash,
-    so that the least value of a window also says where it is, and ties go to the left.
+    `widths` gives the window for each gram length. Each window is a row, which Spark compiles, whereas it
+    would interpret a loop over an array. A row also sees the window before its own, and reports its least
+    gram only if that one didn't. A gram's position replaces the low half of its hash, so that the least
+    value also says where it is, and ties go to the left.
     """
-    hashes = {f"hashes_{k}": _sliding("words", k, "shiftleft(xxhash64({}), 32) + i") for k in widths}
-    picks = ["array(struct(0 AS k, 0 AS at))"]
-    for k, width in widths.items():
-        minima = _sliding(f"hashes_{k}", width, "least({})") if width > 1 else f"hashes_{k}"
-        picks.append(f"transform(array_distinct({minima}), kept -> struct({k} AS k, int(kept & 2147483647) AS at))")
-    hashed = with_computed(texts, hashes) if hashes else texts
+
+    def gram(k: int, n: int) -> str:
+        words = ", ".join(f"word_{n + offset}" for offset in range(k))
+        return f"shiftleft(xxhash64({words}), 32) | (first + {n - 1}) AS gram_{k}_{n}"
+
+    def pick(k: int, width: int) -> str:
+        grams = [f"gram_{k}_{n}" for n in range(width + 1)]
+        earlier, own = (f"least({', '.join(some)})" for some in (grams[:-1], grams[1:])) if width > 1 else grams
+        is_new = f"first BETWEEN 0 AND size(words) - {k + width - 1} AND (first = 0 OR {own} <> {earlier})"
+        return f"IF({is_new}, int({own} & {2**31 - 1}), NULL)"
+
+    longest = max(map(sum, widths.items()), default=0)
+    picks = ", ".join(["IF(first < 0, 0, NULL)", *starmap(pick, widths.items())])
     return (
-        with_computed(hashed, {"picks": f"concat({', '.join(picks)})"})
-        .selectExpr(*texts.columns, "inline(picks)")
-        .selectExpr("*", f"IF(k = 0, {_PLACEHOLDER}, xxhash64(slice(words, at + 1, k))) AS fingerprint")
+        with_computed(texts, {"hashes": "transform(words, word -> xxhash64(word))"})
+        .selectExpr("*", "explode(sequence(-1, size(words) - 1)) AS first")
+        .selectExpr("*", *(f"get(hashes, first + {n - 1}) AS word_{n}" for n in range(longest)))
+        .selectExpr("*", *(gram(k, n) for k, width in widths.items() for n in range(width + 1)))
+        .selectExpr(*texts.columns, "hashes", f"posexplode(array({picks})) AS (kind, at)")
+        .where("at IS NOT NULL")
+        .selectExpr("*", f"array({', '.join(map(str, [0, *widths]))})[kind] AS k")
+        .selectExpr("*", f"IF(k = 0, {_PLACEHOLDER}, xxhash64(slice(hashes, at + 1, k))) AS fingerprint")
     )
 
 
