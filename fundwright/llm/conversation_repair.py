@@ -120,8 +120,8 @@ def _sorted_parts(turns: DataFrame, chunk_turns: int) -> DataFrame:
     """Sort the turns and store a row per `chunk` and conversation, with its `turns` and the place of the `first`."""
     spark = turns.sparkSession
     rows = turns.selectExpr("conv_id", "bigint(turn) AS turn", "coalesce(string(role), '') AS role", f"{TEXT} AS text")
-    # The last key lets the copies of one row go to different tasks.
-    ranged = rows.withColumn("copy", F.monotonically_increasing_id())
+    # The last key lets copies of one row go to different tasks. Sorted first, they get the same one on a retry.
+    ranged = rows.sortWithinPartitions(*rows.columns).withColumn("copy", F.monotonically_increasing_id())
     ordered = (
         ranged.repartitionByRange(parallelism(spark), *ranged.columns)
         .sortWithinPartitions(*rows.columns)
