@@ -15,11 +15,11 @@ DOCUMENT_KEY = "struct(doc_id IS NULL AS unnamed, doc_id AS id, xxhash64(string(
 
 
 def estimated_tokens(text: str) -> str:
-    """A tokenizer-free estimate: one token per run of up to three ASCII letters or digits, or other sign but a space.
+    """A tokenizer-free estimate: three tokens per eight characters, and one for every further byte of UTF-8.
 
     It suits a byte-level vocabulary on words that it doesn't know, and errs on the high side for common English.
     """
-    return f"bigint(regexp_count({text}, '[A-Za-z]{{1,3}}|[0-9]{{1,3}}|[^ ]'))"
+    return f"least((3L * length({text}) + 10) div 8 - length({text}), 0) + octet_length({text})"
 
 
 def unpacked(row: str, names: Sequence[str], *, without: Sequence[str] = ()) -> list[Column]:

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import random
-import re
 from collections import Counter
 from fractions import Fraction
 from itertools import product
@@ -100,7 +99,8 @@ def test_the_query_matches_a_walk_through_the_epochs(spark, data_dir):
     )
     walk, capacities = [], Counter()
     for epoch, _, doc_id, lang, source, text in sorted(draws.collect()):
-        leaf, tokens = (domain_of[source], lang, source), len(re.findall("[A-Za-z]{1,3}|[0-9]{1,3}|[^ ]", text)) + 1
+        leaf = domain_of[source], lang, source
+        tokens = (3 * len(text) + 10) // 8 + len(text.encode()) - len(text) + 1
         walk.append((leaf, tokens, epoch, doc_id))
         capacities[leaf] += tokens
 
