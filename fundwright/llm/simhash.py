@@ -92,7 +92,8 @@ def simhash_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     `component_id` is the least id reachable through linked fingerprints, the row's own included. Null,
     empty and blank texts have the fingerprint 0 and are linked like any other. Repeated rows are each
     returned, and rows that only share an id are not linked by that. A null id leads a group only if all
-    its ids are null. Other columns are ignored, and an empty table gives no rows.
+    its ids are null. Other columns are ignored, a text of any length is read whole, and an empty table
+    gives no rows.
     """
     return _with_group_leaders(docs, settings).selectExpr(
         "document.id AS doc_id", "node AS fingerprint", "coalesce(leader, document).id AS component_id"
