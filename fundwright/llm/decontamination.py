@@ -3,7 +3,8 @@
 Of every `w` consecutive hashes of `k`-word grams, the least is kept as a fingerprint (Schleimer, Wilkerson
 and Aiken, 2003). Two texts that share `w + k - 1` words keep the same gram there, so a join on fingerprints
 meets every such passage. Each hit is then extended to both sides on the words themselves, which makes
-the result exact.
+the result exact. The extension is part of the join key, so a stock phrase that many items and documents
+share never pairs each with each.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from fundwright.functions.sql import exprs
 from fundwright.llm.columns import TEXT
 from fundwright.operators.frames import with_computed
 from fundwright.operators.joins import lookup, sieve
-from fundwright.runtime import checkpoint, measure
+from fundwright.runtime import Measured, checkpoint, measure
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # `lower` is far quicker, but would change letters beyond A-Z.
@@ -28,6 +29,8 @@ _WORDS = f"regexp_extract_all({_FOLDED}, r'{_WORD}', 0)"
 
 # Every text has one row of no words, with this fingerprint, so that a text without hits is not lost.
 _PLACEHOLDER = 0
+_DOCUMENT = "row", "doc_id", "n_words"
+_PASSAGE = "fingerprint", "leftwards", "passage"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, min_words: int = 10, gram_words: int = 6) -> DataFrame:
@@ -51,10 +54,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, min_words: int
         .where("size(words) > 0")
         .selectExpr("*", f"least(size(words), {min_words}) AS needed", f"least(size(words), {gram_words}) AS own_k")
     )
-    widths = dict(items.groupBy("own_k").agg(*exprs("min(needed - own_k + 1)")).collect())
+    lengths = sorted(needed for (needed,) in items.select("needed").distinct().collect())
+    gram_of = {length: min(length, gram_words) for length in lengths or [min_words]}
+    widths = {k: length - k + 1 for length, k in reversed(gram_of.items())}
     reach = min_words - gram_words
-    of_items = _fingerprints(items, widths).where("k = own_k")
-    index = measure(_with_context(of_items, reach, ["item_id", "needed"], "item_").distinct())
+    of_items = _with_context(_fingerprints(items, widths).where("k = own_k"), reach, ["item_id", "needed"])
+    index, owner_lists = _index(_extended(of_items, gram_of).where("span.end - span.start = needed"))
     wanted = index.frame.select("fingerprint").union(docs.sparkSession.range(_PLACEHOLDER, _PLACEHOLDER + 1))
 
     # Row numbers may differ when a task is retried, so they are stored before anything is grouped by them.
@@ -62,9 +67,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, min_words: int
         "*", "size(words) AS n_words", "monotonically_increasing_id() AS row"
     )
     suspects = sieve(_fingerprints(texts, widths), measure(wanted.distinct()), "fingerprint")
-    anchors = checkpoint(_with_context(suspects, reach, ["row", "doc_id", "n_words", "at", "k"]))
-    hits = lookup(anchors.where("k > 0"), index, ["fingerprint"], spread_by="row, at")
-    return _per_document(anchors.where("k = 0").select("row", "doc_id", "n_words"), _extended(hits, reach))
+    anchors = checkpoint(_with_context(suspects, reach, _DOCUMENT))
+    shared = lookup(_extended(anchors, gram_of), index, _PASSAGE, spread_by="row, at")
+    per_owners = shared.groupBy(*_DOCUMENT, "owners").agg(*exprs("collect_set(span) AS found"))
+    quotes = lookup(per_owners, owner_lists, ["owners"], spread_by="row")
+    return _per_document(anchors.where("k = 0").select(*_DOCUMENT), quotes)
 
 
 def _with_words(table: DataFrame, key: str) -> DataFrame:
@@ -104,41 +111,53 @@ def _fingerprints(texts: DataFrame, widths: Mapping[int, int]) -> DataFrame:
     )
 
 
-def _with_context(grams: DataFrame, reach: int, keep: Sequence[str], prefix: str = "") -> DataFrame:
-    """Swap a text's words for those of the gram and up to `reach` on each side, nearest first.
+def _with_context(grams: DataFrame, reach: int, keep: Sequence[str]) -> DataFrame:
+    """Swap a text's words for a `context` of the gram and up to `reach` on each side, `lead` of them before it.
 
     That is as far as a hit needs extending: the next window of a longer passage has a fingerprint too.
     """
-    return grams.selectExpr(
-        *keep,
-        "fingerprint",
-        f"reverse(slice(words, greatest(at - {reach}, 0) + 1, least(at, {reach}))) AS {prefix}before",
-        f"slice(words, at + 1, k) AS {prefix}gram",
-        f"slice(words, at + k + 1, IF(k = 0, 0, {reach})) AS {prefix}after",
-    )
-
+    lead = f"least(at, {reach})"
+    context = f"slice(words, at - {lead} + 1, IF(k = 0, 0, {lead} + k + {reach}))"
+    return grams.selectExpr(*keep, "fingerprint", "at", "k", f"{lead} AS lead", f"{context} AS context")
 
-def _extended(hits: DataFrame, reach: int) -> DataFrame:
-    """Grow each hit for as long as the words agree, and keep those that get long enough."""
 
-    def agreeing(side: str) -> str:
-        stops = [f"IF(get({side}, {n}) = get(item_{side}, {n}), NULL, {n})" for n in range(reach)]
-        return f"coalesce({', '.join([*stops, str(reach)])})"
+def _extended(anchors: DataFrame, gram_of: Mapping[int, int]) -> DataFrame:
+    """Grow each gram, by some words `leftwards` and the rest to the right, into every `passage` that could count.
 
-    span = f"struct(at - {agreeing('before')} AS start, at + k + {agreeing('after')} AS end)"
+    `gram_of` gives the length of a gram for each length that a passage may need.
+    """
+    ways = (f"struct({k}, {length}, {left})" for length, k in gram_of.items() for left in range(length - k + 1))
     return (
-        hits.where("gram = item_gram")
-        .selectExpr("row", "doc_id", "n_words", "item_id", "needed", f"{span} AS span")
-        .where("span.end - span.start >= needed")
+        anchors.selectExpr("*", f"inline(array({', '.join(ways)})) AS (for_k, length, leftwards)")
+        .where("k = for_k AND lead - leftwards BETWEEN 0 AND size(context) - length")
+        .selectExpr(
+            "* EXCEPT (for_k, length, lead, context)",
+            "array_join(slice(context, lead - leftwards + 1, length), ' ') AS passage",
+            "struct(at - leftwards AS start, at - leftwards + length AS end) AS span",
+        )
+    )
+
+
+def _index(passages: DataFrame) -> tuple[Measured, Measured]:
+    """Each distinct passage of the items with its `owners`, and the `item_ids` that each such digest stands for.
+
+    A preamble of many items thus has one row per passage, and its list of items is stored once.
+    """
+    listed = checkpoint(
+        passages.groupBy(*_PASSAGE)
+        .agg(*exprs("sort_array(collect_set(item_id)) AS item_ids"))
+        .selectExpr("*", "unhex(sha2(to_json(item_ids), 256)) AS owners")
     )
+    return measure(listed.drop("item_ids")), measure(listed.select("owners", "item_ids").distinct())
 
 
-def _per_document(documents: DataFrame, passages: DataFrame) -> DataFrame:
+def _per_document(documents: DataFrame, quotes: DataFrame) -> DataFrame:
     """Gather and merge each row's passages. They are bounded by its own words, and its items by the benchmark."""
+    item_ids = "sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids"
     gathered = (
-        documents.unionByName(passages, allowMissingColumns=True)
-        .groupBy(*documents.columns)
-        .agg(*exprs("collect_set(span) AS found", "sort_array(collect_set(item_id)) AS item_ids"))
+        documents.unionByName(quotes, allowMissingColumns=True)
+        .groupBy(*_DOCUMENT)
+        .agg(*exprs("flatten(collect_list(found)) AS found", item_ids))
     )
     hit = "sort_array(array_distinct(flatten(transform(found, span -> sequence(span.start, span.end - 1)))))"
     firsts = "filter(hit, (word, i) -> NOT get(hit, i - 1) <=> word - 1)"

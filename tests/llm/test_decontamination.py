@@ -9,8 +9,9 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from fundwright.llm import queries
+from fundwright.llm import decontamination, queries
 from fundwright.llm.decontamination import _fingerprints, _with_words, find_contamination
+from fundwright.operators.joins import lookup
 from tests.llm.corpus import documents, odd_texts, plain_words, prose, records, table
 
 
@@ -74,6 +75,21 @@ def test_a_very_long_text_is_read_to_its_end(spark):
     assert (n_words, hit) == (400_012, tuple(range(400_000, 400_012)))
 
 
+@pytest.mark.parametrize("shared_words", [9, 30])
+def test_a_phrase_of_all_items_and_documents_does_not_pair_each_with_each(spark, any_size, monkeypatch, shared_words):
+    phrase, count = " ".join(f"w{n}" for n in range(shared_words)), 200
+    docs, benchmark = ([(n, f"{side}{n} {phrase} {n}{side}") for n in range(count)] for side in "di")
+    joined = []
+
+    def recorded(*tables, **options):
+        joined.append(lookup(*tables, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(decontamination, "lookup", recorded)
+    assert Counter(found(spark, docs, benchmark)) == Counter(brute_force(docs, benchmark))
+    assert max(rows.count() for rows in joined) <= 5 * shared_words * count
+
+
 def test_empty_tables(spark):
     assert list(found(spark, [], [(1, "a b")])) == []
     assert list(found(spark, [(1, "a b")], [])) == [(1, 2, (), ())]
