@@ -1,6 +1,7 @@
 """Read headered CSV, keeping every value: padding, quotes, line breaks, and null apart from ''.
 
-A table is either one file or a folder of part files, named like `02_nav_history.csv`.
+A table is either one file or a folder of part files, named like `02_nav_history.csv`. Files may also end
+in `.gz` or `.bz2`.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from fundwright.runtime import checkpoint, measure
 from fundwright.sources import csv_records
 from fundwright.sources.csv_export import DIALECT, current_tables
 from fundwright.sources.csv_records import Census, Counted, Header
+from fundwright.sources.filesystem import COMPRESSED
 from fundwright.sources.schemas import EXTRACTS, FILE_ORDER, MALFORMED, Dataset
 
 # With a null marker that no text holds, only an unquoted empty field is null and "" stays a value.
@@ -35,7 +37,8 @@ def find_csv_tables(spark: SparkSession, folder: str) -> dict[str, str]:
     """The CSV tables directly in `folder`, keyed by file stem without its numeric prefix."""
     tables: dict[str, str] = {}
     for file_name, path in current_tables(spark, folder).items():
-        match = re.fullmatch(r"(?:\d+[_-]*)?(.+)\.csv", file_name.lower())
+        unpacked = file_name.rpartition(".")[0] if file_name.endswith(COMPRESSED) else file_name
+        match = re.fullmatch(r"(?:\d+[_-]*)?(.+)\.csv", unpacked.lower())
         if not match:
             continue
         if match[1] in tables:
@@ -60,8 +63,8 @@ def read_csv_text(
 ) -> Counted:
     """Read a raw CSV table with every cell as text, and with `ingest_seq` added if it is to be `numbered`.
 
-    An empty or repeated name gets its position added. A record with faulty quotes, or with more or fewer
-    fields than the header, has its text in the column `MALFORMED`. See `csv_records` for the grammar.
+    An empty or repeated name gets its position added. A record with faulty quotes or bytes, or with more or
+    fewer fields than the header, has its text in the column `MALFORMED`. See `csv_records` for the grammar.
     """
     if not header.names:
         return Counted(spark.range(0).selectExpr(f"string(NULL) AS {MALFORMED}"), Census())
@@ -74,9 +77,10 @@ def read_csv_text(
 
     found = csv_records.read_records(spark, path, header, ordered=numbered, same_headers=same_headers)
     records = _with_file_order(checkpoint(found.rows)) if numbered else found.rows
+    malformed = csv_records.is_malformed("record", "fields", len(lowered))
     cells = with_computed(records, {"fields": csv_records.fields_of("record")}).selectExpr(
         *(cell(n, name) for n, name in enumerate(header.names)),
-        f"IF({csv_records.is_malformed('fields', len(lowered))}, record, NULL) AS {MALFORMED}",
+        f"IF({malformed}, {csv_records.legible('record')}, NULL) AS {MALFORMED}",
         *([FILE_ORDER] if numbered else []),
     )
     return Counted(cells, found.census)

@@ -7,6 +7,7 @@ One grammar holds for every file:
 - A quote opens a quoted field only as the field's first character, and is doubled inside it. A quoted
   field that is never closed, or goes on after its closing quote, makes its record malformed.
 - Empty lines are skipped, but a line of spaces is a record. The first record of each file is its header.
+- Text is UTF-8, and a record with any other bytes is malformed. A file may be compressed by gzip or bzip2.
 
 Spark splits a file at any line end, so a task can't know whether its split starts inside quotes. Each
 split therefore answers for both cases, and the answers are chained from the start of the file.
@@ -14,6 +15,7 @@ split therefore answers for both cases, and the answers are chained from the sta
 
 from __future__ import annotations
 
+import codecs
 import re
 from dataclasses import dataclass
 
@@ -24,10 +26,15 @@ from fundwright.functions.sql import exprs, text, texts
 from fundwright.operators.frames import with_computed
 from fundwright.operators.joins import lookup
 from fundwright.runtime import checkpoint, measure, parallelism
-from fundwright.sources.filesystem import FileSystem
+from fundwright.sources.filesystem import COMPRESSED, FileSystem
 
 # A quote that is never closed would gather the rest of its file in one row. Reading stops instead.
 MAX_RECORD_BYTES = 16 << 20
+# The lines of compressed files are dealt out to tasks in runs of this length.
+LINES_PER_BLOCK = 1 << 16
+
+# A bzip2 stream ends with these 48 bits, a 32-bit checksum and up to seven bits of padding.
+_BZIP2_END = 0x177245385090
 
 _IN_QUOTES = '(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = text(rf'^(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z')
@@ -37,6 +44,7 @@ _HEADER_FIELD = rf'(?:"{_IN_QUOTES}")?+[^,\r\n]*+'
 _HEADER = re.compile(rf"[\r\n]*+(?P<record>{_HEADER_FIELD}(?:,{_HEADER_FIELD})*+)(?P<end>\r*+\n?)")
 
 _WITHOUT_RETURNS = r"trim(TRAILING '\r' FROM {})"
+_IS_COMPRESSED = "(" + " OR ".join(f"endswith(file, '{ending}')" for ending in COMPRESSED) + ")"
 _FILLED = _WITHOUT_RETURNS.format("line") + " <> ''"
 _TALLIES = (
     "count(*) AS lines",
@@ -48,10 +56,11 @@ _TALLIES = (
 
 @dataclass(frozen=True)
 class Header:
-    """A table's first record as written, and the character that ends its lines."""
+    """A table's first record as written, the character that ends its lines, and whether its file is compressed."""
 
     record: str = ""
     line_end: str = "\n"
+    compressed: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -62,7 +71,7 @@ class Header:
 
 @dataclass(frozen=True)
 class Census:
-    """What a table's files hold, counted on their bytes and lines without parsing a field."""
+    """What a table's files hold, counted on their bytes as stored and their lines, without parsing a field."""
 
     files: int = 0
     bytes: int = 0
@@ -96,12 +105,14 @@ def read_header(spark: SparkSession, path: str) -> Header:
     for file in files.data_files(path):
         for size in (1 << 16, MAX_RECORD_BYTES):
             start = files.read_bytes(file, size)
+            if start.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE, codecs.BOM_UTF32_BE)):
+                raise SourceError(f"{file} is UTF-16 or UTF-32, but has to be UTF-8")
             content = start.decode("utf-8-sig", "replace")
             found = _HEADER.match(content)
             if found.end() < len(content) or len(start) < size:
                 break
         if found["record"]:
-            return Header(found["record"], found["end"][-1:] or "\n")
+            return Header(found["record"], found["end"][-1:] or "\n", file.endswith(COMPRESSED))
     return Header()
 
 
@@ -117,9 +128,14 @@ def cell_of(field: str) -> str:
     return f"""CASE WHEN startswith({field}, '"') THEN {inner} WHEN {field} <> '' THEN {field} END"""
 
 
-def is_malformed(fields: str, expected: int) -> str:
-    """Whether a record has faulty quotes or another number of `fields` than `expected`."""
-    return f"""(size({fields}) <> {expected} OR array_contains({fields}, '"'))"""
+def is_malformed(record: str, fields: str, expected: int) -> str:
+    """Whether `record` is not UTF-8, or has faulty quotes or another number of `fields` than `expected`."""
+    return f"""(size({fields}) <> {expected} OR array_contains({fields}, '"') OR NOT is_valid_utf8({record}))"""
+
+
+def legible(record: str) -> str:
+    """`record` as valid text. One that is not UTF-8 is read as Latin-1, which gives each byte a character."""
+    return f"IF(is_valid_utf8({record}), {record}, decode(binary({record}), 'ISO-8859-1'))"
 
 
 def read_records(spark: SparkSession, path: str, header: Header, *, ordered: bool, same_headers: bool) -> Counted:
@@ -129,27 +145,45 @@ def read_records(spark: SparkSession, path: str, header: Header, *, ordered: boo
     within that split. `same_headers` refuses a part file with other columns than `header`.
 
     One pass counts the lines. If each is a record, nothing is copied or shuffled. Otherwise the lines
-    are checkpointed, and those of records with line breaks are brought together.
+    are checkpointed, and those of records with line breaks are brought together. Compressed tables always
+    go that way, so that they are unpacked only once.
     """
+    _require_bzip2_ends(FileSystem(spark, path), path)
     lines = spark.read.text(path, lineSep=header.line_end).selectExpr(
         "_metadata.file_path AS file", "_metadata.file_block_start AS block", "_metadata.file_size", "value AS line"
     )
     numbered = lines.selectExpr("*", "monotonically_increasing_id() AS id")
-    if census := _census_if_plain(numbered, header):
+    if not header.compressed and (census := _census_if_plain(numbered, header)):
         records = lines.selectExpr("file", "block", f"{_WITHOUT_RETURNS.format('line')} AS record")
         records, place = records.where(f"record NOT IN ('', {text(header.record)})"), "monotonically_increasing_id()"
     else:
-        records, census = _assembled(checkpoint(numbered), header, same_headers)
+        stored = checkpoint(_dealt_out(numbered) if header.compressed else numbered)
+        records, census = _assembled(stored, header, same_headers)
         records = records.repartition(parallelism(spark), "file", "block") if ordered else records
         place = "row_number() OVER (PARTITION BY file, block ORDER BY first_line)"
     columns = ["file", "block", f"{place} AS id"] if ordered else []
     return Counted(records.selectExpr("record", *columns), census)
 
 
+def _require_bzip2_ends(files: FileSystem, path: str) -> None:
+    """Spark reads bzip2 block by block, so it would take a file that is cut off after a block for a whole one."""
+    for file in [path] if path.endswith(".bz2") else files.matching(path, "*.bz2"):
+        end = int.from_bytes(files.last_bytes(file, 11))
+        if all((end >> 32 + padding) % 2**48 != _BZIP2_END for padding in range(8)):
+            raise DataQualityError(f"{file} is cut off")
+
+
+def _dealt_out(lines: DataFrame) -> DataFrame:
+    """Cut the lines of gzip files, which Spark can't split, into blocks that stand in for splits from here on."""
+    block = f"IF(endswith(file, '.gz'), id DIV {LINES_PER_BLOCK}, block) AS block"
+    return lines.selectExpr("* EXCEPT (block)", block).repartition(parallelism(lines.sparkSession), "file", "block")
+
+
 def _totals(files: DataFrame, *figures: str) -> dict[str, int]:
     """Sum up each file's `_TALLIES`, making sure that its lines add up to its size.
 
-    A byte order mark is in no line, and the last line may lack its end.
+    A byte order mark is in no line, and the last line may lack its end. The size of a compressed file says
+    nothing of its lines; its own checksums and end mark show that it is whole.
     """
     totals = files.selectExpr(
         "count(*) AS files",
@@ -157,7 +191,7 @@ def _totals(files: DataFrame, *figures: str) -> dict[str, int]:
         "coalesce(sum(lines), 0) AS lines",
         "count_if(filled > 0) AS header_lines",
         "coalesce(sum(lines - filled), 0) AS empty_lines",
-        "max(IF(file_size - seen IN (0, -1, 3, 2), NULL, file)) AS misread",
+        f"max(IF(file_size - seen IN (0, -1, 3, 2) OR {_IS_COMPRESSED}, NULL, file)) AS misread",
         *figures,
     )
     found = totals.collect()[0].asDict()

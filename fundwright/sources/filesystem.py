@@ -8,6 +8,9 @@ from collections.abc import Iterator
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The endings of files that are unpacked as they are read.
+COMPRESSED = (".gz", ".bz2")
+
 
 class FileSystem:
     """The Hadoop file system that holds `location`: local, HDFS or an object store."""
@@ -15,7 +18,8 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self.hadoop = self.path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self.hadoop = self.path(location).getFileSystem(self._settings)
 
     def path(self, location: str) -> JavaObject:
         return self._path_class(location)
@@ -58,9 +62,21 @@ class FileSystem:
         return f"{self.qualified(location)} {self.modified_at(location)} {content.getFileCount()} {content.getLength()}"
 
     def read_bytes(self, location: str, limit: int = 1 << 30) -> bytes:
-        """The start of a file, or all of a small one."""
+        """The start of a file, or all of a small one. A `COMPRESSED` file is unpacked."""
+        stream = self.hadoop.open(self.path(location))
+        try:
+            if location.endswith(COMPRESSED):
+                codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+                stream = codecs.getCodec(self.path(location)).createInputStream(stream)
+            return bytes(stream.readNBytes(limit))
+        finally:
+            stream.close()
+
+    def last_bytes(self, location: str, limit: int) -> bytes:
+        """The end of a file as it is stored."""
         stream = self.hadoop.open(self.path(location))
         try:
+            stream.seek(max(self.hadoop.getFileStatus(self.path(location)).getLen() - limit, 0))
             return bytes(stream.readNBytes(limit))
         finally:
             stream.close()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
+import gzip
 import io
 import random
 from pathlib import Path
@@ -112,6 +114,62 @@ def test_line_ends_late_or_repeated_headers_and_open_quotes(spark, tmp_path, con
     assert read(with_splits(spark, 4), tmp_path / "t.csv")[0] == expected
 
 
+PACKERS = {"": bytes, ".gz": gzip.compress, ".bz2": lambda content: bz2.compress(content, 1)}
+
+
+def long_table(count: int) -> tuple[list[tuple], bytes]:
+    draw, content = random.Random(count), io.StringIO()
+    values = [(str(n), f'"{draw.randbytes(12).hex()}",\n' * (n % 4) + ".") for n in range(count)]
+    csv.writer(content).writerows([("id", "note"), *values])
+    return [(*row, None) for row in values], content.getvalue().encode()
+
+
+@pytest.mark.parametrize("ending", [".gz", ".bz2"])
+def test_a_compressed_file_keeps_its_order_and_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch, ending):
+    monkeypatch.setattr(csv_records, "LINES_PER_BLOCK", 101)
+    expected, content = long_table(12_000)
+    session, path = with_splits(spark, 20_000), tmp_path / f"t.csv{ending}"
+    path.write_bytes(PACKERS[ending](content))
+    found, census = read(session, path)
+    assert found == expected
+    assert (census.bytes, census.lines) == (path.stat().st_size, content.count(b"\n"))
+    cells = csv_files.read_csv_text(session, str(path), read_header(session, str(path))).rows
+    assert cells.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
+@pytest.mark.parametrize("endings", [("", ".gz", ".bz2"), (".gz", ".bz2", "")])
+def test_plain_and_compressed_parts_make_one_table(spark, tmp_path, endings):
+    for part, ending in enumerate(endings):
+        (tmp_path / f"{part}.csv{ending}").write_bytes(PACKERS[ending](f"a,b\n{part},x\n{part},y".encode()))
+    assert read(spark, tmp_path, same_headers=True)[0] == [(part, cell, None) for part in "012" for cell in "xy"]
+
+
+@pytest.mark.parametrize("ending", [".gz", ".bz2"])
+@pytest.mark.parametrize("lost", [6, 30_000])
+def test_a_compressed_file_that_is_cut_off_stops_the_read(spark, tmp_path, ending, lost):
+    path = tmp_path / f"t.csv{ending}"
+    path.write_bytes(PACKERS[ending](long_table(12_000)[1])[:-lost])
+    with pytest.raises(Exception, match=path.name):
+        read(spark, path)
+
+
+def test_bytes_of_another_encoding_are_quarantined_and_can_be_restored(spark, tmp_path):
+    sound, foreign = "7,2024-01-01,10,Café".encode(), [b"7,2024-01-02,11,Caf\xe9", b'7,2024-01-03,12,"\xf0\n\xa3"']
+    (tmp_path / "raw").mkdir()
+    content = b"\n".join([b"amfi_code,date,nav,desk", sound, *foreign])
+    (tmp_path / "raw" / "02_nav_history.csv.gz").write_bytes(gzip.compress(content))
+    assert rows(nav_clean(spark, f"{tmp_path}/raw", str(tmp_path))) == [(7, day(1), 10, 1)]
+    quarantined = rows(spark.read.parquet(f"{tmp_path}/quarantine/nav_history"), "reject_reason", "raw_record")
+    assert quarantined == [("malformed_row:record", record.decode("latin-1")) for record in foreign]
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "utf-32"])
+def test_wide_encodings_are_refused(spark, tmp_path, encoding):
+    (tmp_path / "t.csv").write_text("a,b\n1,2\n", encoding)
+    with pytest.raises(SourceError, match="t.csv is UTF-16 or UTF-32"):
+        read(spark, tmp_path)
+
+
 def test_runaway_quotes_and_foreign_part_files_are_refused(spark, tmp_path, monkeypatch):
     (tmp_path / "0.csv").write_text("a,b\n1,2\n")
     (tmp_path / "1.csv").write_text('"a","b"\n3,"4\n' + "5,6\n" * 30)
