@@ -26,7 +26,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_DIR, None):
-        session.conf.set(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("checkpoints")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 

@@ -99,7 +99,7 @@ def test_upserts_merge_by_key_without_rewriting_a_large_table(spark, tmp_path):
 
 def test_a_scratch_folder_lies_in_the_shared_folder_and_is_removed(spark):
     with runtime.scratch_folder(spark, "test") as folder:
-        assert folder.startswith(spark.conf.get(runtime.CHECKPOINT_DIR))
+        assert folder.startswith(spark.conf.get(runtime.CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir())
         assert Path(folder).is_dir()
     assert not Path(folder).exists()
 
