@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundwright.errors import SourceError
 from fundwright.jobs.outputs import row_counts, write_tables
 from fundwright.operators.cleaning import CLEANERS
+from fundwright.runtime import staged
 from fundwright.sources.csv_files import read_raw_csv
 from fundwright.sources.schemas import EXTRACTS
 
@@ -35,13 +36,14 @@ def screen_delivery(
         raise SourceError(f"Unknown dataset {dataset!r}; choose from {', '.join(EXTRACTS)}")
     declared = EXTRACTS[dataset]
     received = read_raw_csv(spark, path, declared, empty_is_null=True)
-    cleaned = CLEANERS[dataset](received.rows)
-    if strict:
-        cleaned.screening.enforce(also=["bad_number"])
-    recipes = {
-        "accepted": lambda: declared.with_undeclared(cleaned.accepted),
-        "quarantined": lambda: declared.with_undeclared(cleaned.screening.rejects()),
-    }
-    written = write_tables(spark, recipes, output_dir)
+    with staged(received.rows) as parsed:
+        cleaned = CLEANERS[dataset](parsed.frame)
+        if strict:
+            cleaned.screening.enforce(also=["bad_number"])
+        recipes = {
+            "accepted": lambda: declared.with_undeclared(cleaned.accepted),
+            "quarantined": lambda: declared.with_undeclared(cleaned.screening.rejects()),
+        }
+        written = write_tables(spark, recipes, output_dir)
     received.census.reconcile(dataset, sum(row_counts(written).values()))
     return ScreenedDelivery(**written)

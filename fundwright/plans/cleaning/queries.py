@@ -14,7 +14,9 @@ from fundwright.tables import FundTables, read_tables
 
 def _valid_rows(spark: SparkSession, source_dir: str, dataset: str, output_dir: str | None, strict: bool) -> DataFrame:
     """Clean one dataset. Its invalid rows are quarantined with a reason, or stop a strict run."""
-    tables = FundTables(spark, RawSources(spark, source_dir), strict=strict)
+    sources = RawSources(spark, source_dir)
+    sources.require([dataset])
+    tables = FundTables(spark, sources.parsed_into(new_folder(spark, "parsed")), strict=strict)
     tables.quarantine(dataset, f"{output_dir or new_folder(spark, 'cleaning')}/quarantine")
     return tables.rows(dataset)
 

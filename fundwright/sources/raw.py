@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from copy import copy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from fundwright.sources.csv_export import csv_export
 from fundwright.sources.csv_records import Census, read_header
 from fundwright.sources.filesystem import FileSystem
 from fundwright.sources.key_statistics import KeyStatistics, stored_statistics
+from fundwright.sources.parquet_files import write_table
 from fundwright.sources.schemas import DATASETS, EXTRACTS, MALFORMED
 
 
@@ -51,6 +53,23 @@ class RawSources:
         """Open the datasets now, so that a missing table or column stops a job before it writes."""
         return concurrently(self.spark, {name: partial(self.__getitem__, name) for name in names})
 
+    def parsed_into(self, folder: str) -> RawSources:
+        """These sources, for a job that reads them several times.
+
+        The CSV datasets that are open are cut into cells once and kept as Parquet in `folder`, so that each
+        later pass reads only the columns that it needs.
+        """
+        writes = {name: partial(write_table, self[name], folder, name) for name in self.census}
+        parsed = copy(self)
+        parsed._opened = self._opened | concurrently(self.spark, writes)
+        return parsed
+
+    @contextmanager
+    def parsed_once(self) -> Iterator[RawSources]:
+        """`parsed_into` a scratch folder that lasts for a `with` block."""
+        with scratch_folder(self.spark, "parsed") as folder:
+            yield self.parsed_into(folder)
+
     def as_stored(self, name: str) -> DataFrame:
         """The dataset under its own column names, whatever they are, for profiling. CSV cells stay text."""
         path = self.path(name)

@@ -7,6 +7,7 @@ import csv
 import gzip
 import io
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -15,13 +16,16 @@ from pyspark.sql import DataFrameReader
 from fundwright.errors import DataQualityError, SourceError
 from fundwright.jobs import clean
 from fundwright.jobs.delivery import screen_delivery
+from fundwright.operators.cleaning import CLEANERS, clean_nav
 from fundwright.plans.cleaning.queries import nav_clean
 from fundwright.plans.quality.queries import source_profile
 from fundwright.sources import csv_files, csv_records
 from fundwright.sources.csv_export import csv_export, current_tables, replaced_tables, write_csv
 from fundwright.sources.csv_records import Census, Counted, read_header
 from fundwright.sources.filesystem import FileSystem
+from fundwright.sources.raw import RawSources
 from fundwright.sources.schemas import EXTRACTS
+from fundwright.tables import read_tables
 from tests.helpers import AS_IF_LARGE, Stopped, day, rows, stop
 
 PRICES = (
@@ -233,6 +237,39 @@ def test_a_record_that_the_parser_skips_stops_the_jobs_and_replaces_nothing(spar
     assert not list(output.glob("_export*"))
 
 
+def test_a_valid_row_that_a_cleaner_loses_does_not_pass_for_superseded(spark, extracts, tmp_path, monkeypatch):
+    def losing_a_price(*arguments, **options):
+        cleaned = clean_nav(*arguments, **options)
+        return replace(cleaned, kept=cleaned.kept.where("nav <> 12.5"))
+
+    monkeypatch.setitem(CLEANERS, "nav_history", losing_a_price)
+    with pytest.raises(DataQualityError, match="nav_history hold 8 records, but 7"):
+        clean.clean_sources(spark, extracts, str(tmp_path / "out"))
+    assert not list(tmp_path.glob("out/*.csv"))
+
+
+@pytest.mark.parametrize(
+    ("versions", "superseded"), [("1", 0), ("1 2 3", 2), ("1 2 0", 2), ("1 0 3", 1), ("1 junk", 0), ("0 0", 0)]
+)
+def test_prices_are_superseded_by_corrections_and_withdrawals_but_not_by_junk(spark, tmp_path, versions, superseded):
+    lines = (f"{n},7,2024-01-01,{nav}" for n, nav in enumerate(versions.split()))
+    (tmp_path / "nav_history.csv").write_text("\n".join(["ingest_seq,amfi_code,date,nav", *lines]))
+    assert clean.count_superseded(read_tables(spark, str(tmp_path)), "nav_history") == superseded
+
+
+def test_sources_that_are_parsed_once_no_longer_read_their_files(spark, tmp_path):
+    path = tmp_path / "nav_history.csv"
+    path.write_text('ingest_seq,amfi_code,date,nav,"a desk, (b)"\n1,7,2024-01-01,10,""\n2,x,,11,\n3,7\n')
+    sources = RawSources(spark, str(tmp_path))
+    expected = rows(sources["nav_history"])
+    with sources.parsed_once() as parsed:
+        path.write_text("")
+        assert rows(parsed["nav_history"]) == expected
+        assert parsed.census["nav_history"].records == 3
+        copies = parsed["nav_history"].inputFiles()
+    assert copies and not any(map(FileSystem(spark, copies[0]).exists, copies))
+
+
 def test_a_line_that_the_scan_loses_is_missed_in_the_bytes(spark, extracts, monkeypatch):
     scan = DataFrameReader.text
     monkeypatch.setattr(DataFrameReader, "text", lambda *args, **kw: scan(*args, **kw).where("value NOT LIKE '%nav'"))
