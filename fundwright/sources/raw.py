@@ -57,11 +57,16 @@ class RawSources:
         """These sources, for a job that reads them several times.
 
         The CSV datasets that are open are cut into cells once and kept as Parquet in `folder`, so that each
-        later pass reads only the columns that it needs.
+        later pass reads only the columns that it needs. Their rows must add up to their `census`.
         """
-        writes = {name: partial(write_table, self[name], folder, name) for name in self.census}
+
+        def store(name: str) -> DataFrame:
+            rows = write_table(self[name], folder, name)
+            self.census[name].reconcile(name, rows.count())
+            return rows
+
         parsed = copy(self)
-        parsed._opened = self._opened | concurrently(self.spark, writes)
+        parsed._opened = self._opened | concurrently(self.spark, {name: partial(store, name) for name in self.census})
         return parsed
 
     @contextmanager

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrameReader
 from fundwright.errors import DataQualityError, SourceError
 from fundwright.jobs import clean
 from fundwright.jobs.delivery import screen_delivery
+from fundwright.jobs.warehouse import load_warehouse
 from fundwright.operators.cleaning import CLEANERS, clean_nav
 from fundwright.plans.cleaning.queries import nav_clean
 from fundwright.plans.quality.queries import source_profile
@@ -229,6 +230,7 @@ def test_a_record_that_the_parser_skips_stops_the_jobs_and_replaces_nothing(spar
     for job in (
         lambda: clean.clean_sources(spark, extracts, str(output)),
         lambda: nav_clean(spark, extracts),
+        lambda: load_warehouse(spark, extracts, str(tmp_path / "warehouse")),
         lambda: screen_delivery(spark, f"{extracts}/02_nav_history.csv", "nav_history", str(tmp_path / "screened")),
     ):
         with pytest.raises(DataQualityError, match="nav_history hold 8 records, but 7"):
