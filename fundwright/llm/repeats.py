@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from fundwright.functions.sql import exprs
 from fundwright.llm.columns import TEXT_BYTES
-from fundwright.runtime import checkpoint, parallelism, rows_per_task, staged
+from fundwright.operators.joins import lookup
+from fundwright.runtime import Measured, checkpoint, parallelism, rows_per_task, staged
 
 # Fewer rows than this can each be over a millionth of the corpus, so their hashes are safe to broadcast.
 _MOST_HEAVY_ROWS = 1_000_000
 _ROW_BYTES = "(octet_length(text) + 1L)"
 
+COPY_FIGURES = "sum(copies) AS all_copies", "max(copies) AS most_copies"
+
 
 class SizedTexts(NamedTuple):
     """`rows` of `doc_id`, binary `text` and `copy`, and the `bytes` of all texts with one more for the end of each."""
@@ -49,6 +52,20 @@ def number_repeats(docs: DataFrame, max_bytes: int) -> SizedTexts:
     return SizedTexts(light.unionByName(_numbered(marked.where("repeated"), limit)), total)
 
 
+def with_verdicts(rows: DataFrame, verdicts: Measured, key: str) -> DataFrame:
+    """Left-join `rows` to `verdicts` on `key`, without bringing the copies of a much repeated row together.
+
+    `verdicts` gives each key's `copies`, and has the `COPY_FIGURES`. Rows with very many meet their verdict
+    where they lie, even if the others have to be shuffled.
+    """
+    limit = max(rows_per_task(rows.sparkSession), (verdicts.figures["all_copies"] or 0) // _MOST_HEAVY_ROWS)
+    if (verdicts.figures["most_copies"] or 0) <= limit:
+        return lookup(rows, verdicts, [key], spread_by=None, how="left")
+    heavy = F.broadcast(verdicts.frame.where(f"copies > {limit}"))
+    light = lookup(rows.join(heavy, key, "left_anti"), verdicts, [key], spread_by=None, how="left")
+    return light.unionByName(rows.join(heavy, key))
+
+
 def _numbered(rows: DataFrame, lot_bytes: int) -> DataFrame:
     """Collapse equal rows, and let many tasks make them again in lots of about `lot_bytes`."""
     spark = rows.sparkSession

@@ -26,6 +26,7 @@ from fundwright.functions.sql import exprs
 from fundwright.llm.bk_tree import BKTree
 from fundwright.llm.columns import DOCUMENT_KEY, TEXT_BYTES, unpacked
 from fundwright.llm.groups import join_roots, with_leaders, with_parts
+from fundwright.llm.repeats import COPY_FIGURES, with_verdicts
 from fundwright.operators.joins import lookup
 from fundwright.runtime import Measured, measure, parallelism
 
@@ -106,12 +107,9 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     If several rows of a group have that id, hashes of their contents choose one.
     """
     grouped = _with_group_leaders(docs, settings).where("leader IS NOT NULL")
-    verdicts = measure(
-        grouped.groupBy("document").agg(*exprs("count_if(document = leader) AS winners")).where("winners <> 1"),
-        "count_if(winners > 1) AS tied",
-    )
-    rows = docs.selectExpr("struct(*) AS row", f"{DOCUMENT_KEY} AS document")
-    judged = lookup(rows, verdicts, ["document"], spread_by=None, how="left")
+    counted = grouped.groupBy("document").agg(*exprs("count_if(document = leader) AS winners", "count(*) AS copies"))
+    verdicts = measure(counted.where("winners <> 1"), "count_if(winners > 1) AS tied", *COPY_FIGURES)
+    judged = with_verdicts(docs.selectExpr("struct(*) AS row", f"{DOCUMENT_KEY} AS document"), verdicts, "document")
     kept = judged.where("winners IS NULL").select("row")
     if verdicts.figures["tied"]:
         tied = judged.where("winners > 1").groupBy("document").agg(*exprs("min_by(row, xxhash64(string(row))) AS row"))
