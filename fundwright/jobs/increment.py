@@ -12,6 +12,7 @@ which has no dimensions and therefore keeps rule breakers and orphans.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwright.errors import DataQualityError, SourceError
+from fundwright.functions.sql import identifier
 from fundwright.jobs.standing_reports import write_reports
 from fundwright.jobs.warehouse import PRICE_SPANS, WarehouseDraft
 from fundwright.operators import revisions, star
@@ -130,15 +132,24 @@ def apply_delivery(spark: SparkSession, delivery: str | Mapping[str, DataFrame],
     """Apply a folder, or mapping, of raw prices, transactions and asset reports; return the change log.
 
     Any of the three datasets may be absent. No earlier raw data is read. Each dataset is recognised by a
-    digest of its rows, so applying it again changes nothing.
+    digest of its rows, so applying it again changes nothing. CSV files are parsed once.
     """
     raw = RawSources(spark, delivery) if isinstance(delivery, str) else delivery
-    present = {name: raw[fact.dataset] for name, fact in FACTS.items() if fact.dataset in raw}
-    if not present:
+    datasets = {name: fact.dataset for name, fact in FACTS.items() if fact.dataset in raw}
+    if not datasets:
         raise SourceError(f"The delivery has none of {', '.join(fact.dataset for fact in FACTS.values())}")
+    with ExitStack() as scratch:
+        if isinstance(raw, RawSources):
+            raw.require(datasets.values())
+            raw = scratch.enter_context(raw.parsed_once())
+        return _publish(spark, {name: raw[dataset] for name, dataset in datasets.items()}, warehouse_dir)
+
+
+def _publish(spark: SparkSession, present: Mapping[str, DataFrame], warehouse_dir: str) -> DataFrame:
+    """Apply the raw rows that are `present` for each fact in one commit, unless they were applied before."""
     draft = WarehouseDraft(spark, warehouse_dir)
     applied = (draft.version or {}).get("deliveries", [])
-    digests = concurrently(spark, {name: partial(_digest, raw, FACTS[name].dataset) for name in present})
+    digests = concurrently(spark, {name: partial(_digest, name, rows) for name, rows in present.items()})
     if fresh := {name: rows for name, rows in present.items() if digests[name] not in applied}:
         update, is_loaded = _Update(draft), draft.is_loaded
         steps = {name: partial(_apply, draft, update, name, rows) for name, rows in fresh.items()}
@@ -152,11 +163,11 @@ def apply_delivery(spark: SparkSession, delivery: str | Mapping[str, DataFrame],
     return _read_changes(draft, (part for name in fresh for part in draft.added(f"changes_{name}")))
 
 
-def _digest(raw: RawSources | Mapping[str, DataFrame], dataset: str) -> str:
-    count, checksum = raw[dataset].selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
-    if isinstance(raw, RawSources) and dataset in raw.census:
-        raw.census[dataset].reconcile(dataset, count)
-    return f"{dataset}:{count}:{checksum}"
+def _digest(name: str, raw: DataFrame) -> str:
+    """Spark's hash skips nulls, so their places are hashed too. Hashes are summed, so equal rows don't cancel."""
+    nulls = ", ".join(f"{identifier(column)} IS NULL" for column in raw.columns)
+    count, checksum = raw.selectExpr("count(*)", f"sum(CAST(xxhash64(*, {nulls}) AS DECIMAL(28, 0)))").first()
+    return f"{name}:{count}:{checksum}"
 
 
 def _apply(draft: WarehouseDraft, update: _Update, name: str, raw: DataFrame) -> None:

@@ -1,18 +1,26 @@
-"""The warehouse's ten standing reports, made from its stored tables and published with them."""
+"""The warehouse's ten standing reports, made from its stored tables and published with them.
+
+No report reads the prices or transactions. It reads their rollups, into which each delivery merges only the
+rows that it has written, so keeping the reports current costs no more as the history grows.
+"""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundwright.errors import SourceError
+from fundwright.errors import DataQualityError, SourceError
 from fundwright.jobs.warehouse import Warehouse, WarehouseDraft
 from fundwright.operators import industry, reports
 from fundwright.operators.frames import UNROUNDED, stacked
+from fundwright.operators.rollups import FACT_ROWS, LAST_PRICES, PAYMENT_TOTALS, PRICE_MONTHS, ROLLUPS
 from fundwright.runtime import concurrently
+from fundwright.sources.snapshots import ACCEPTED
 
 
 @dataclass(frozen=True)
@@ -29,19 +37,25 @@ def _rounded(build: Callable[..., DataFrame], tables: tuple[str, ...], key: str)
     return Report(partial(build, unrounded=True), tables, (key,), UNROUNDED)
 
 
-_VENDOR, _PAYMENTS, _SCHEME = ("fact_performance", "dim_fund"), ("fact_transactions",), ("amfi_code",)
+def _of_payments(build: Callable[..., DataFrame], key: str) -> Report:
+    return Report(partial(build, count=FACT_ROWS), (PAYMENT_TOTALS,), (key,), "total_amount_inr")
+
+
+_VENDOR, _SCHEME = ("fact_performance", "dim_fund"), ("amfi_code",)
 REPORTS = {
     "top_schemes_by_aum": Report(reports.top_schemes_by_aum, _VENDOR, _SCHEME, "aum_crore"),
-    "monthly_average_nav": _rounded(reports.monthly_average_nav, ("fact_nav",), "nav_month"),
+    "monthly_average_nav": _rounded(
+        partial(reports.monthly_average_nav, count=FACT_ROWS), (PRICE_MONTHS,), "nav_month"
+    ),
     "sip_yoy_growth": _rounded(industry.sip_yoy_growth, ("src_monthly_sip_inflows",), "report_month"),
-    "transactions_by_state": Report(reports.transactions_by_state, _PAYMENTS, ("state",), "total_amount_inr"),
+    "transactions_by_state": _of_payments(reports.transactions_by_state, "state"),
     "low_expense_funds": Report(reports.low_expense_funds, ("dim_fund",), _SCHEME, "expense_ratio_pct"),
     "benchmark_outperformers": _rounded(reports.benchmark_outperformers, _VENDOR, "amfi_code"),
     "aum_period_change": Report(
         industry.aum_period_change, ("fact_aum",), ("fund_house", "report_date"), "change_crore"
     ),
-    "transactions_by_type": Report(reports.transactions_by_type, _PAYMENTS, ("transaction_type",), "total_amount_inr"),
-    "latest_nav": Report(reports.latest_nav, ("fact_nav", "dim_fund"), _SCHEME, "nav"),
+    "transactions_by_type": _of_payments(reports.transactions_by_type, "transaction_type"),
+    "latest_nav": Report(reports.latest_nav, (LAST_PRICES, "dim_fund"), _SCHEME, "nav"),
     "category_returns": _rounded(reports.category_returns, _VENDOR, "category"),
 }
 
@@ -49,14 +63,38 @@ REPORTS = {
 def write_reports(draft: WarehouseDraft) -> list[str]:
     """Build the reports that `draft` lacks or whose tables it has changed; return their names."""
 
-    def is_stale(name: str) -> bool:
-        changed = (draft.added(table) or draft.dropped(table) for table in REPORTS[name].tables)
-        return f"report_{name}" not in draft.tables or any(changed)
+    def is_stale(name: str, *inputs: str) -> bool:
+        return name not in draft.tables or any(draft.added(table) or draft.dropped(table) for table in inputs)
 
     def write(name: str) -> None:
         draft.write(f"report_{name}", REPORTS[name].build(*map(draft.table, REPORTS[name].tables)))
 
-    return list(concurrently(draft.spark, {name: partial(write, name) for name in REPORTS if is_stale(name)}))
+    behind = (name for name, rollup in ROLLUPS.items() if is_stale(name, rollup.fact))
+    concurrently(draft.spark, {name: partial(_update_rollup, draft, name) for name in behind})
+    stale = (name for name, report in REPORTS.items() if is_stale(f"report_{name}", *report.tables))
+    return list(concurrently(draft.spark, {name: partial(write, name) for name in stale}))
+
+
+def _update_rollup(draft: WarehouseDraft, name: str) -> None:
+    """Merge a fact's new rows into its rollup, and check that this then stands for every row of every year.
+
+    A year that has lost rows is summed anew, as a withdrawn last price can't be subtracted.
+    """
+    rollup = ROLLUPS[name]
+    parts = [part for part in draft.parts(rollup.fact) if part.fault == ACCEPTED]
+    unread, standing = parts, []
+    if name in draft.tables:
+        added, rewritten = set(draft.added(rollup.fact)), {part.year for part in draft.dropped(rollup.fact)}
+        unread = [part for part in parts if part in added or part.year in rewritten]
+        standing = [draft.table(name).where(~F.col("year").isin(rewritten))]
+    draft.write(name, rollup.merged(*standing, rollup.of(draft.read(rollup.fact, unread))))
+
+    missed = Counter()
+    for part in parts:
+        missed[part.year] += part.rows
+    missed.subtract(dict(draft.table(name).groupBy("year").agg(F.expr(FACT_ROWS)).collect()))
+    if years := sorted(year for year, rows in missed.items() if rows):
+        raise DataQualityError(f"{name} does not add up to the rows of {rollup.fact} in {years}")
 
 
 def publish_reports(spark: SparkSession, warehouse_dir: str) -> Warehouse:

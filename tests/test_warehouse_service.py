@@ -16,8 +16,9 @@ from fundwright.jobs import increment
 from fundwright.jobs.increment import FACTS, FactStore, apply_delivery
 from fundwright.jobs.standing_reports import REPORTS, compare_reports, publish_reports, read_report
 from fundwright.jobs.warehouse import PRICE_SPANS, TABLES, Warehouse, load_warehouse, publish
-from fundwright.operators import risk
+from fundwright.operators import reports, risk
 from fundwright.operators.constraints import STAR_RULES
+from fundwright.operators.rollups import ROLLUPS, Rollup
 from fundwright.operators.timeseries import daily_returns, monthly_returns
 from fundwright.runtime import concurrently
 from fundwright.sources import versions as version_files
@@ -80,7 +81,7 @@ def test_deliveries_leave_what_a_load_of_everything_would(spark, awkward_dir, tm
         return publish_reports(spark, f"{tmp_path}/whole")
 
     updated, loaded = concurrently(spark, {"updated": stepwise, "loaded": at_once}).values()
-    for name in (*TABLES, PRICE_SPANS, *(f"report_{report}" for report in REPORTS)):
+    for name in (*TABLES, PRICE_SPANS, *ROLLUPS, *(f"report_{report}" for report in REPORTS)):
         assert_same(updated.table(name).toArrow(), loaded.table(name).toArrow())
     for name in STAR_RULES:
         assert_same(updated.quarantined(name).toArrow(), loaded.quarantined(name).toArrow())
@@ -99,7 +100,7 @@ def test_a_delivery_shows_in_the_reports_once_and_opens_no_untouched_year(spark,
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Snapshot, "read", watched)
-        patch.setattr(increment, "write_reports", stop)
+        patch.setattr(Draft, "commit", stop)
         apply_delivery(spark, delivery, root)
     assert opened == {("src_nav_history", 2024), ("fact_nav", 2024)}
     assert Warehouse.open(spark, root).version == before.version
@@ -129,6 +130,49 @@ def test_a_delivery_shows_in_the_reports_once_and_opens_no_untouched_year(spark,
     assert daily_returns(after.table("fact_nav")).count() == after.table("fact_nav").count() - 7
 
 
+def test_reports_from_rollups_equal_those_from_the_facts_after_a_withdrawal(spark, root):
+    last_day = rows(read_report(Warehouse.open(spark, root), "latest_nav"), "amfi_code", "nav_date")[0][1]
+    delivery = prices(spark, (101, str(last_day), "0"), (102, "2025-01-02", "8"))
+    late = [payment("N", "2019-06-01", state=None), payment("N", "2023-06-01")]
+    delivery["investor_transactions"] = raw(spark, "investor_transactions", late)
+    apply_delivery(spark, delivery, root)
+
+    after = Warehouse.open(spark, root)
+    nav, payments = after.table("fact_nav"), after.table("fact_transactions")
+    for name, direct in {
+        "latest_nav": reports.latest_nav(nav, after.table("dim_fund")),
+        "monthly_average_nav": reports.monthly_average_nav(nav),
+        "transactions_by_state": reports.transactions_by_state(payments),
+        "transactions_by_type": reports.transactions_by_type(payments),
+    }.items():
+        assert_same(read_report(after, name).toArrow(), direct.toArrow())
+    assert rows(read_report(after, "latest_nav"), "amfi_code", "nav_date")[0][1] < last_day
+
+
+def test_a_rollup_that_misses_rows_is_not_published(spark, root, monkeypatch):
+    summarise = Rollup.of
+    monkeypatch.setattr(Rollup, "of", lambda rollup, facts: summarise(rollup, facts.where("date_key <> 20240304")))
+    delivery = {"investor_transactions": raw(spark, "investor_transactions", [payment("N", "2024-03-04")])}
+    with pytest.raises(DataQualityError, match=r"fact_transactions in \[2024\]"):
+        apply_delivery(spark, delivery, root)
+    assert Versions(spark, root).latest()["number"] == 2
+
+
+def test_an_empty_warehouse_has_empty_reports(spark, empty_dir, tmp_path):
+    load_warehouse(spark, empty_dir, str(tmp_path))
+    warehouse = publish_reports(spark, str(tmp_path))
+    assert all(read_report(warehouse, name).isEmpty() for name in REPORTS)
+
+
+@pytest.mark.parametrize("copies, restated", [(1, {"aum_crore": 40}), (2, {"aum_crore": 40, "num_schemes": 3})])
+def test_a_restatement_is_not_taken_for_the_delivery_before_it(spark, tmp_path, copies, restated):
+    report = {"ingest_seq": 1, "report_date": "2024-03-31", "fund_house": "Acorn"}
+    for figures in ({"num_schemes": 40}, restated):
+        delivery = {"aum_by_fund_house": raw(spark, "aum_by_fund_house", [report | figures] * copies)}
+        apply_delivery(spark, delivery, str(tmp_path))
+    assert rows(FactStore(spark, str(tmp_path)).table("fact_aum"), "aum_crore") == [(40,)]
+
+
 def test_each_price_file_holds_whole_schemes_of_one_year_in_order(spark, published):
     warehouse = Warehouse.open(spark.newSession(), published)
     for part in warehouse.parts("fact_nav"):
