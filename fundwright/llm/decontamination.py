@@ -14,18 +14,23 @@ from collections.abc import Mapping, Sequence
 from itertools import starmap
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fundwright.functions.sql import exprs
+from fundwright.functions.sql import exprs, text
 from fundwright.llm.columns import TEXT
+from fundwright.llm.repeats import COPY_FIGURES, with_verdicts
 from fundwright.operators.frames import with_computed
 from fundwright.operators.joins import lookup, sieve
-from fundwright.runtime import Measured, checkpoint, measure
+from fundwright.runtime import Measured, checkpoint, measure, rows_per_task
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # `lower` is far quicker, but would change letters beyond A-Z.
 _FOLDED = f"""IF(length({TEXT}) = octet_length({TEXT}), lower({TEXT}),
     translate({TEXT}, '{string.ascii_uppercase}', '{string.ascii_lowercase}'))"""
 _WORDS = f"regexp_extract_all({_FOLDED}, r'{_WORD}', 0)"
+# The same words in a text that keeps its capitals, alternating with what stands between them.
+_BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_RUN = f"[{_BETWEEN}]+|[^{_BETWEEN}]+"
 
 # Every text has one row of no words, with this fingerprint, so that a text without hits is not lost.
 _PLACEHOLDER = 0
@@ -74,6 +79,43 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, min_words: int
     return _per_document(anchors.where("k = 0").select(*_DOCUMENT), quotes)
 
 
+def remove_contamination(
+    docs: DataFrame, benchmark: DataFrame, *, placeholder: str = "[removed]", min_words: int = 10, gram_words: int = 6
+) -> DataFrame:
+    """`docs` with `placeholder` for each span of `find_contamination`, from its first word to its last.
+
+    One quoted question thus doesn't cost a whole book. All rows and other columns stay as they are, and so
+    do the rest of a text, clean texts and null ones. Spans meet their rows by a digest of the text, so ids
+    may be null, repeated or absent. A placeholder without a word lets the two sides of a cut touch, where
+    they can form another passage.
+    """
+    rows = docs.selectExpr("struct(*) AS whole", f"unhex(sha2({TEXT}, 256)) AS digest")
+    by_digest = rows.selectExpr("digest AS doc_id", "whole.text")
+    cuts = (
+        find_contamination(by_digest, benchmark, min_words=min_words, gram_words=gram_words)
+        .groupBy(*exprs("doc_id AS digest"))
+        .agg(*exprs("first(spans) AS spans", "count(*) AS copies"))
+        .where(f"size(spans) > 0 OR copies > {rows_per_task(docs.sparkSession)}")
+    )
+    # After the added space, word n is run 2n + 1.
+    runs = f"IF(size(spans) > 0, regexp_extract_all(concat(' ', whole.text), r'{_RUN}', 0), NULL)"
+    first, stop = "coalesce(2 * get(spans, n - 1).end, 0)", "coalesce(2 * get(spans, n).start + 1, size(runs))"
+    kept = f"transform(sequence(0, size(spans)), n -> array_join(slice(runs, {first} + 1, {stop} - {first}), ''))"
+    cleaned = F.expr(f"IF(runs IS NULL, whole.text, substr(array_join({kept}, {text(placeholder)}), 2))")
+    marked = with_computed(with_verdicts(rows, measure(cuts, *COPY_FIGURES), "digest"), {"runs": runs})
+    return marked.select(F.col("whole").withField("text", cleaned).alias("whole")).select("whole.*")
+
+
+def item_exposure(contamination: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Each distinct, non-null `item_id` with `n_documents`, the rows of `find_contamination` that quote it.
+
+    A model that was trained on those documents can still be scored fairly on the items with none.
+    """
+    listed = benchmark.where("item_id IS NOT NULL").selectExpr("item_id", "0L AS quotes")
+    quoted = contamination.selectExpr("explode(item_ids) AS item_id", "1L AS quotes")
+    return listed.union(quoted).groupBy("item_id").agg(*exprs("sum(quotes) AS n_documents"))
+
+
 def _with_words(table: DataFrame, key: str) -> DataFrame:
     return with_computed(table.select(key, "text"), {"words": _WORDS}).drop("text")
 

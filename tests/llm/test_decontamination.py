@@ -4,15 +4,22 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
 
 from fundwright.llm import decontamination, queries
-from fundwright.llm.decontamination import _fingerprints, _with_words, find_contamination
+from fundwright.llm.decontamination import (
+    _fingerprints,
+    _with_words,
+    find_contamination,
+    item_exposure,
+    remove_contamination,
+)
 from fundwright.operators.joins import lookup
-from tests.llm.corpus import documents, odd_texts, plain_words, prose, records, table
+from tests.llm.corpus import documents, odd_texts, physical_plan, plain_words, prose, records, table
 
 
 def items(spark, rows):
@@ -90,7 +97,39 @@ def test_a_phrase_of_all_items_and_documents_does_not_pair_each_with_each(spark,
     assert max(rows.count() for rows in joined) <= 5 * shared_words * count
 
 
+def without_words(text: str | None, hit: tuple[int, ...]) -> str | None:
+    """`text` with a placeholder for each run of the words at the positions `hit`."""
+    words = list(re.finditer(r"(?:[0-9A-Za-z]|[^\x00-\x7F])+", text or ""))
+    for at in reversed(hit):
+        start, mark = (words[at - 1].end(), "") if at - 1 in hit else (words[at].start(), "[removed]")
+        text = text[:start] + mark + text[words[at].end() :]
+    return text
+
+
+def test_removal_cuts_the_passages_and_nothing_else(spark, any_size):
+    texts = [*odd_texts(), (1, "(ONE,\ttwo) 🙂 One two! one-two x one_two"), *[(2, "one two?")] * 9, *[(3, "Clean")] * 9]
+    benchmark = [(3, "One, two!"), (5, prose(2, 40)), (6, prose(1, 30_000)[5000:9000]), (7, None)]
+    docs, quoted = documents(spark, texts), items(spark, benchmark)
+    cleaned = remove_contamination(docs, quoted)
+    assert cleaned.columns == docs.columns and "Python" not in physical_plan(cleaned)
+
+    hits = (hit for _, _, hit, _ in brute_force(texts, benchmark))
+    expected = Counter((doc_id, without_words(text, hit), "x`y") for (doc_id, text), hit in zip(texts, hits))
+    assert (1, "([removed]) 🙂 [removed] x [removed]", "x`y") in expected
+    assert Counter((row["doc_id"], row["text"], row["x`y"]) for row in records(cleaned)) == expected
+    assert find_contamination(cleaned, quoted).where("size(spans) > 0").isEmpty()
+
+
+def test_exposure_counts_the_documents_that_quote_each_item(spark):
+    docs = documents(spark, [(1, "a b, a b"), (1, "a b, a b"), (None, "c d a b"), (4, None)])
+    benchmark = items(spark, [(1, "a b"), (1, "a b"), (2, "c d"), (3, "e f"), (None, "a b")])
+    exposure = item_exposure(find_contamination(docs, benchmark), benchmark)
+    assert sorted(map(tuple, exposure.collect())) == [(1, 3), (2, 1), (3, 0)]
+
+
 def test_empty_tables(spark):
+    assert remove_contamination(documents(spark, []), items(spark, [(1, "a b")])).isEmpty()
+    assert remove_contamination(documents(spark, [(1, "a b")]), items(spark, [])).first()["text"] == "a b"
     assert list(found(spark, [], [(1, "a b")])) == []
     assert list(found(spark, [(1, "a b")], [])) == [(1, 2, (), ())]
 
