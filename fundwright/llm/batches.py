@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.runtime import session_setting
 
@@ -22,6 +23,25 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, *SMALL_BATCHES)
 
 
+def in_small_batches(result: DataFrame) -> DataFrame:
+    """`result`, such that `SMALL_BATCHES` applies whenever it is computed, but to nothing else.
+
+    Spark takes the setting from a frame's session. If that has another value, the frame is handed to a
+    twin session, which shares the cluster and the other settings but not the temporary views.
+    """
+    spark, (key, value) = result.sparkSession, SMALL_BATCHES
+    if spark.conf.get(key) == value:
+        return result
+    twin, view = spark.newSession(), f"handed_{uuid.uuid4().hex}"
+    for setting in (spark.conf.getAll | {key: value}).items() - twin.conf.getAll.items():
+        twin.conf.set(*setting)
+    result.createGlobalTempView(view)
+    try:
+        return twin.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def releasing_memory(task: Task) -> Task:
     """`task`, handing back what it has freed when it ends. Spark keeps idle Python workers for later stages."""
 
