@@ -2,9 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on `docs` alone: `doc_id`, `text`, `lang`, `source`
 and `n_chars`. All but the last return the columns they were given, extra ones included. An empty table
-stays empty, and a text of any length is read whole. Stages whose result passes texts to Python lower the
-session's Arrow batch size, and leave it so, because that result is computed only when it is written.
-`run` puts it back at its end.
+stays empty, and a text of any length is read whole. Texts go to Python in small Arrow batches, and
+every stage leaves the session's settings as it found them.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwright.llm import language_id, mixing, secret_scan, simhash
-from fundwright.llm.batches import SMALL_BATCHES, small_batches
+from fundwright.llm.batches import in_small_batches, small_batches
 from fundwright.llm.queries import TRAINING_MIX, pack_for_training, read_table
 from fundwright.runtime import new_folder
 from fundwright.sources.parquet_files import write_table
@@ -25,11 +24,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null and empty texts go, as do texts without letters or in a script that no labelled row has. Rows of
     which none has a label raise `ValueError`. Repeated rows are all kept or all dropped.
     """
-    spark.conf.set(*SMALL_BATCHES)
-    model = language_id.train_language_model(docs)
+    with small_batches(spark):
+        model = language_id.train_language_model(docs)
     if not model.languages and not docs.isEmpty():
         raise ValueError("No document has a lang to learn from, so all of them would be dropped")
-    return language_id.keep_identified(docs, model)
+    return in_small_batches(language_id.keep_identified(docs, model))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows are one group, and so are all null, empty and blank texts. Null ids lose to any other.
     """
-    spark.conf.set(*SMALL_BATCHES)
-    return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=3, max_distance=3))
+    with small_batches(spark):
+        return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=3, max_distance=3))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential by a placeholder and count `n_chars` again. All rows stay; a null text stays null."""
-    spark.conf.set(*SMALL_BATCHES)
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return in_small_batches(secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +60,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, each repeat under its own `row_id`. A null text is just the end token.
     """
-    packed = pack_for_training(docs)
-    return packed.scheduled(packed.sequences)
+    with small_batches(spark):
+        packed = pack_for_training(docs)
+        return packed.scheduled(packed.sequences)
 
 
 STAGES = [
