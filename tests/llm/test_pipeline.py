@@ -75,6 +75,19 @@ def test_an_empty_table_passes_all_stages_and_the_session_keeps_its_batch_size(s
         assert spark.conf.get(batch_size) == "9m"
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_called_alone_leaves_the_session_as_it_was(spark, name):
+    batch_size, small = SMALL_BATCHES
+    with session_setting(spark, batch_size, "9m"), session_setting(spark, "spark.sql.shuffle.partitions", "3"):
+        before = spark.conf.getAll
+        result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, CLEAN), "")
+        assert spark.conf.getAll == before and records(result)
+        assert result.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
+        if "Arrow" in physical_plan(result):
+            assert result.sparkSession.conf.get(batch_size) == small
+    assert spark.sql("SHOW VIEWS IN global_temp LIKE 'handed*'").isEmpty()
+
+
 def test_a_corpus_without_labels_is_refused_rather_than_emptied(spark):
     with pytest.raises(ValueError, match="lang to learn from"):
         corpus_pipeline.identify_languages(spark, documents(spark, odd_texts()), "")
