@@ -1,7 +1,7 @@
 """The warehouse's ten standing reports, made from its stored tables and published with them.
 
 No report reads the prices or transactions. It reads their rollups, into which each delivery merges only the
-rows that it has written, so keeping the reports current costs no more as the history grows.
+rows that it has written, so keeping the reports current never opens the rest of the history.
 """
 
 from __future__ import annotations

@@ -1,24 +1,13 @@
-"""Replace CSV tables without ever leaving a half-written one.
-
-An export writes its tables to a hidden folder beside their final places, where they can be checked. One
-rename of that folder then decides for all of them, and each is swapped in by two more. A run that stops
-before the decision has changed nothing. If it stops after it, `current_tables` finds the new tables where
-they wait, and the next export of a table completes its swap.
-
-A replaced table is not deleted: it stays in the hidden folder, and `replaced_tables` lists it. A table has
-one writer at a time, and the file system must rename folders atomically.
-"""
+"""Write CSV tables so that a stopped export leaves the previous ones. See `exports` for how."""
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwright.sources.filesystem import FileSystem
+from fundwright.sources.exports import replacing
 
 DIALECT = {
     "header": True,
@@ -28,8 +17,6 @@ DIALECT = {
 }
 WRITE_OPTIONS = {**DIALECT, "lineSep": "\n"}
 
-_EXPORT = "_export-"
-
 
 class CsvExport:
     """Tables that are written but not yet visible."""
@@ -50,24 +37,8 @@ class CsvExport:
 @contextmanager
 def csv_export(spark: SparkSession, folder: str) -> Iterator[CsvExport]:
     """Publish to `folder` all tables written in the `with` block, or none if the block raises."""
-    files = FileSystem(spark, folder)
-    own = f"{folder}/{_EXPORT}{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex}"
-    files.make_folder(f"{own}/staged")
-    try:
-        yield CsvExport(f"{own}/staged")
-    except BaseException:
-        files.hadoop.delete(files.path(own), True)
-        raise
-
-    names = files.names(f"{own}/staged")
-    for name, export in _waiting(files, folder).items():
-        if name in names:
-            _swap(files, folder, export, name)
-    files.rename(f"{own}/staged", f"{own}/ready")
-    for name in names:
-        _swap(files, folder, own, name)
-    if not files.exists(f"{own}/replaced"):
-        files.hadoop.delete(files.path(own), True)
+    with replacing(spark, folder) as staging:
+        yield CsvExport(staging)
 
 
 def write_csv(frame: DataFrame, folder: str, file_name: str, **options: object) -> str:
@@ -75,28 +46,3 @@ def write_csv(frame: DataFrame, folder: str, file_name: str, **options: object)
     with csv_export(frame.sparkSession, folder) as export:
         export.write(frame, file_name, **options)
     return f"{folder}/{file_name}"
-
-
-def current_tables(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Where to read each table of `folder`, by file name."""
-    files = FileSystem(spark, folder)
-    waiting = {name: f"{export}/ready/{name}" for name, export in _waiting(files, folder).items()}
-    return dict(sorted(({name: f"{folder}/{name}" for name in files.names(folder)} | waiting).items()))
-
-
-def replaced_tables(spark: SparkSession, folder: str) -> list[str]:
-    """The earlier tables that exports to `folder` have set aside, oldest first. Nothing reads them any more."""
-    return FileSystem(spark, folder).matching(folder, f"{_EXPORT}*/replaced/*")
-
-
-def _waiting(files: FileSystem, folder: str) -> dict[str, str]:
-    """The tables that are decided on but not swapped in, each with the folder of its export."""
-    paths = (path.rsplit("/", 2) for path in files.matching(folder, f"{_EXPORT}*/ready/*"))
-    return {name: export for export, _, name in paths}
-
-
-def _swap(files: FileSystem, folder: str, export: str, name: str) -> None:
-    if files.exists(f"{folder}/{name}"):
-        files.make_folder(f"{export}/replaced")
-        files.rename(f"{folder}/{name}", f"{export}/replaced/{name}")
-    files.rename(f"{export}/ready/{name}", f"{folder}/{name}")

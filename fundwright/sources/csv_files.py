@@ -19,8 +19,9 @@ from fundwright.operators.joins import lookup
 from fundwright.operators.ranking import with_preceding_total
 from fundwright.runtime import checkpoint, measure
 from fundwright.sources import csv_records
-from fundwright.sources.csv_export import DIALECT, current_tables
+from fundwright.sources.csv_export import DIALECT
 from fundwright.sources.csv_records import Census, Counted, Header
+from fundwright.sources.exports import current_tables
 from fundwright.sources.filesystem import COMPRESSED
 from fundwright.sources.schemas import EXTRACTS, FILE_ORDER, MALFORMED, Dataset
 

@@ -1,17 +1,33 @@
-"""Parquet outputs."""
+"""Parquet outputs. A table is never overwritten in place, so a rerun that fails leaves the previous one."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import DataFrame, SparkSession
+
+from fundwright.sources.exports import has_any, replacing
 from fundwright.sources.filesystem import FileSystem
 
 
+@contextmanager
+def output_folder(spark: SparkSession, folder: str, names: Collection[str]) -> Iterator[str]:
+    """Where to write the tables `names` of `folder`: there if all are new, or else aside, to be swapped in together."""
+    if not has_any(spark, folder, names):
+        yield folder
+        return
+    with replacing(spark, folder) as staging:
+        yield staging
+    for name in names:
+        spark.catalog.refreshByPath(f"{folder}/{name}")
+
+
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the table `name` in `folder`, and return a frame that reads the written files."""
-    path = f"{folder}/{name}"
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    with output_folder(frame.sparkSession, folder, [name]) as target:
+        frame.write.parquet(f"{target}/{name}")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
 
 def append_new(frame: DataFrame, folder: str, name: str, key: list[str]) -> None:

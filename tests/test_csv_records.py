@@ -21,8 +21,9 @@ from fundwright.operators.cleaning import CLEANERS, clean_nav
 from fundwright.plans.cleaning.queries import nav_clean
 from fundwright.plans.quality.queries import source_profile
 from fundwright.sources import csv_files, csv_records
-from fundwright.sources.csv_export import csv_export, current_tables, replaced_tables, write_csv
+from fundwright.sources.csv_export import csv_export, write_csv
 from fundwright.sources.csv_records import Census, Counted, read_header
+from fundwright.sources.exports import current_tables, replaced_tables
 from fundwright.sources.filesystem import FileSystem
 from fundwright.sources.raw import RawSources
 from fundwright.sources.schemas import EXTRACTS

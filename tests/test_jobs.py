@@ -180,7 +180,7 @@ def test_a_restarted_refresh_resumes_at_the_unfinished_stage(refreshed, awkward_
 
 def test_every_published_table_holds_the_rows_of_its_query(spark, refreshed, awkward_dir):
     output, _, _ = refreshed
-    patterns = ("profile/source_profile", "analytics/*", "dashboard/*/*", "report/*")
+    patterns = ("profile/source_profile", "analytics/*", "dashboard/*/*", "report/[!_]*")
     tables = [path for pattern in patterns for path in output.glob(pattern) if path.suffix != ".csv"]
     assert len(tables) == 28
     for table in tables:
