@@ -89,12 +89,14 @@ class HashedNgrams:
 
     def counts(self, corpus: DataFrame) -> np.ndarray:
         """The features of all texts per bucket. Each task adds up its own before the shuffle."""
+        # A task that held `self` would need everything that this class imports on its executor.
+        longest, size = self.longest, self.buckets
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(self.buckets, np.int64)
+            totals = np.zeros(size, np.int64)
             for texts in (part for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
-                for _, checksums in _Words(texts).checksums(self.longest):
-                    np.add.at(totals, checksums % self.buckets, 1)
+                for _, checksums in _Words(texts).checksums(longest):
+                    np.add.at(totals, checksums % size, 1)
             yield pa.record_batch({"bucket": np.flatnonzero(totals), "features": totals[totals > 0]})
 
         counted = corpus.selectExpr(f"{TEXT_BYTES} AS text").mapInArrow(count, "bucket BIGINT, features BIGINT")
@@ -111,13 +113,14 @@ class HashedNgrams:
 
     def weigh(self, docs: DataFrame, gains: np.ndarray) -> DataFrame:
         """`doc_id`, `n_words`, `n_features` and `weight`: the floored mean gain, or 0 without features."""
+        longest, size = self.longest, self.buckets
         shared = docs.sparkSession.sparkContext.broadcast(gains)
 
         def weigh_slice(texts: pa.Array) -> pa.Array:
             words, (features, total) = _Words(texts), np.zeros((2, len(texts)), np.int64)
-            for owners, checksums in words.checksums(self.longest):
+            for owners, checksums in words.checksums(longest):
                 np.add.at(features, owners, 1)
-                np.add.at(total, owners, shared.value[checksums % self.buckets])
+                np.add.at(total, owners, shared.value[checksums % size])
             figures = [words.per_text, features, total // np.maximum(features, 1)]
             return pa.StructArray.from_arrays(figures, ["n_words", "n_features", "weight"])
 
