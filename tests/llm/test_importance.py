@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import math
+import pickle
 import zlib
 from collections import Counter
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from fundwright.llm import queries
@@ -93,3 +96,23 @@ def test_the_query_matches_the_brute_force(spark, data_dir):
     result = queries.benchmark_like_draw(spark, folder)
     assert result.dtypes == [(name, "bigint") for name in COLUMNS]
     assert counted(result) == brute_force(docs, targets, 10, 1)
+
+
+def test_tasks_load_on_an_executor_without_the_package(spark, monkeypatch):
+    class BareExecutor(pickle.Unpickler):
+        def find_class(self, module, name):
+            assert not module.startswith("fundwright")
+            # Only a real worker can look up a broadcast, so here it stays its number.
+            return int if module == "pyspark.core.broadcast" else super().find_class(module, name)
+
+    sent, dumps = [], CloudPickleSerializer.dumps
+
+    def recorded(serializer, task):
+        sent.append(dumps(serializer, task))
+        return sent[-1]
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", recorded)
+    docs = documents(spark, [(1, prose(1, 30))])
+    assert resample(docs, docs, percent=100).first()["rank"] == 1 and sent
+    for task in sent:
+        BareExecutor(io.BytesIO(task)).load()
