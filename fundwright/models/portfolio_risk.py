@@ -1,29 +1,34 @@
 """Historical simulation: replay every market day on each investor's present portfolio.
 
 An outcome is needed per investor and day, so each scheme's returns travel as one array and NumPy adds
-them up. An investor's holdings stream through one task, which keeps only their running sum.
+them up. Investors are dealt into a group per core, and a history goes once to each group that holds the
+scheme, never along with a holding. An investor's holdings stream through one task, which keeps only their
+running sum.
 """
 
 from __future__ import annotations
 
 import sys
+import tempfile
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundwright.functions.sql import double, exprs
+from fundwright.operators.frames import stacked
 from fundwright.operators.joins import lookup
-from fundwright.runtime import broadcast_bytes, checkpoint, measure, parallelism
+from fundwright.runtime import Measured, checkpoint, measure
 
 # The task function travels with its code, so executors don't need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TAIL = Fraction(1, 20)
+_HOLDINGS_AT_ONCE = 512
 
 
 def investor_tail_risk(positions: DataFrame, aligned: DataFrame) -> DataFrame:
@@ -32,7 +37,6 @@ def investor_tail_risk(positions: DataFrame, aligned: DataFrame) -> DataFrame:
     Only holdings in schemes with a price on every market date are covered. `undiversified_var_inr` adds up
     what each of them would risk alone. The three measures are null if nothing is covered.
     """
-    spark = positions.sparkSession
     histories = measure(
         aligned.groupBy("amfi_code")
         .agg(
@@ -45,19 +49,10 @@ def investor_tail_risk(positions: DataFrame, aligned: DataFrame) -> DataFrame:
         .where("complete")
     )
     held = positions.selectExpr("investor_id", "amfi_code", "market_value_inr AS value").where("value > 0")
-    by_scheme = partial(lookup, keys=["amfi_code"], spread_by="investor_id")
-    holdings = checkpoint(by_scheme(held, measure(histories.frame.drop("returns")), how="left"))
+    own_risks = measure(histories.frame.drop("returns"))
+    holdings = checkpoint(lookup(held, own_risks, ["amfi_code"], spread_by="investor_id", how="left"))
     covered = holdings.where("own_var IS NOT NULL").select(*held.columns)
-    tasks = parallelism(spark)
-    if histories.bytes <= broadcast_bytes(spark):
-        # There are few schemes, so an investor's holdings fit in a list, and the histories join them after the shuffle.
-        lists = covered.repartition(tasks, "investor_id").groupBy("investor_id")
-        together = lists.agg(*exprs("sort_array(collect_list(struct(amfi_code, value))) AS portfolio"))
-        in_order = by_scheme(together.selectExpr("investor_id", "inline(portfolio)"), histories)
-    else:
-        joined = by_scheme(covered, histories).repartition(tasks, "investor_id")
-        in_order = joined.sortWithinPartitions("investor_id", "amfi_code")
-    tails = in_order.select("investor_id", "value", "returns").mapInArrow(
+    tails = _in_groups(covered, histories).mapInArrow(
         _replay, "investor_id STRING, var_95_inr DOUBLE, cvar_95_inr DOUBLE"
     )
     return (
@@ -75,12 +70,49 @@ def investor_tail_risk(positions: DataFrame, aligned: DataFrame) -> DataFrame:
     )
 
 
+def _in_groups(holdings: DataFrame, histories: Measured) -> DataFrame:
+    """A partition per group of investors: the `returns` of their schemes by code, then their holdings by investor.
+
+    Investors who share their first scheme are neighbours, which spares a group some histories.
+    """
+    groups = holdings.sparkSession.sparkContext.defaultParallelism
+    # Range boundaries come from a sample, so they are pinned before two branches depend on them.
+    grouped = checkpoint(
+        holdings.selectExpr("*", "min(amfi_code) OVER (PARTITION BY investor_id) AS first_code")
+        .repartitionByRange(groups, "first_code", "investor_id")
+        .selectExpr(*holdings.columns, "spark_partition_id() AS group_no")
+    )
+    needed = lookup(grouped.select("group_no", "amfi_code").distinct(), histories, ["amfi_code"], spread_by=None)
+    return (
+        stacked([grouped, needed.select("group_no", "amfi_code", "returns")])
+        .repartitionById(groups, F.col("group_no"))
+        .sortWithinPartitions(F.isnull("returns"), "investor_id", "amfi_code")
+    )
+
+
+def _outcomes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The investors and daily outcomes of a group's holdings. Its histories wait in a file, so any number fits."""
+    with tempfile.TemporaryFile() as spool:
+        codes, returns = [], None
+        for batch in batches:
+            first_holding = len(batch) - batch["returns"].null_count
+            if first_holding:
+                codes += batch["amfi_code"][:first_holding].to_pylist()
+                spool.write(batch["returns"].flatten().to_numpy().data)
+                spool.flush()
+            for start in range(first_holding, len(batch), _HOLDINGS_AT_ONCE):
+                if returns is None:
+                    codes, returns = np.array(codes), np.memmap(spool, np.float64, "r").reshape(len(codes), -1)
+                held = batch.slice(start, _HOLDINGS_AT_ONCE)
+                own = np.asarray(returns)[np.searchsorted(codes, held["amfi_code"].to_numpy())]
+                own *= held["value"].to_numpy()[:, None]
+                yield held["investor_id"].to_numpy(zero_copy_only=False), own
+
+
 def _replay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum each investor's outcomes. The last investor of a batch may go on in the next, and is carried over."""
     carried = None
-    for batch in batches:
-        investors = batch["investor_id"].to_numpy(zero_copy_only=False)
-        outcomes = batch["returns"].flatten().to_numpy().reshape(len(batch), -1) * batch["value"].to_numpy()[:, None]
+    for investors, outcomes in _outcomes(batches):
         if carried and carried[0][0] == investors[0]:
             outcomes[0] += carried[1][0]
         elif carried:
