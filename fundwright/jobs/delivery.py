@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fundwright.errors import SourceError
 from fundwright.jobs.outputs import row_counts, write_tables
 from fundwright.operators.cleaning import CLEANERS
-from fundwright.runtime import staged
+from fundwright.runtime import scratch_folder
 from fundwright.sources.csv_files import read_raw_csv
+from fundwright.sources.parquet_files import write_table
 from fundwright.sources.schemas import EXTRACTS
 
 
@@ -36,8 +37,8 @@ def screen_delivery(
         raise SourceError(f"Unknown dataset {dataset!r}; choose from {', '.join(EXTRACTS)}")
     declared = EXTRACTS[dataset]
     received = read_raw_csv(spark, path, declared, empty_is_null=True)
-    with staged(received.rows) as parsed:
-        cleaned = CLEANERS[dataset](parsed.frame)
+    with scratch_folder(spark, "parsed") as folder:
+        cleaned = CLEANERS[dataset](write_table(received.rows, folder, dataset))
         if strict:
             cleaned.screening.enforce(also=["bad_number"])
         recipes = {
