@@ -30,7 +30,7 @@ from fundwright.operators.timeseries import fill_calendar
 from fundwright.runtime import checkpoint, concurrently
 from fundwright.sources.raw import RawSources
 from fundwright.sources.schemas import EXTRACTS, FILE_ORDER
-from fundwright.sources.snapshots import Part, Snapshot
+from fundwright.sources.snapshots import Part, Snapshot, unsorted_writes
 
 CHANGE_SCHEMA = "table_name STRING, entity STRING, date_key INT, change_type STRING, old_value DOUBLE, new_value DOUBLE"
 
@@ -45,8 +45,8 @@ class _Update:
 
     def prices(self, delivered: DataFrame) -> None:
         draft, name = self._draft, self._unchecked("fact_nav")
-        delivered = checkpoint(delivered)
         if name in draft.tables:
+            delivered = checkpoint(delivered)
             years = revisions.touched_years(draft.table(PRICE_SPANS), delivered)
             revised = revisions.revise_prices(draft.table(name, years), delivered)
             spans = [draft.table(PRICE_SPANS).where(~F.col("year").isin(years))]
@@ -156,7 +156,8 @@ def _publish(spark: SparkSession, present: Mapping[str, DataFrame], warehouse_di
         if is_loaded:
             dated = {FACTS[name].dataset: EXTRACTS[FACTS[name].dataset].conform(rows) for name, rows in fresh.items()}
             steps["dim_date"] = partial(draft.write, "dim_date", star.dim_date(dated, draft.table("dim_date")))
-        concurrently(spark, steps)
+        with unsorted_writes(spark):
+            concurrently(spark, steps)
         if is_loaded:
             concurrently(spark, {"checks": draft.verify, "reports": partial(write_reports, draft)})
         draft.commit(deliveries=[*applied, *(digests[name] for name in fresh)])
