@@ -156,6 +156,8 @@ def _publish(spark: SparkSession, present: Mapping[str, DataFrame], warehouse_di
         if is_loaded:
             dated = {FACTS[name].dataset: EXTRACTS[FACTS[name].dataset].conform(rows) for name, rows in fresh.items()}
             steps["dim_date"] = partial(draft.write, "dim_date", star.dim_date(dated, draft.table("dim_date")))
+        if "fact_nav" in fresh:
+            draft.expect_prices(fresh["fact_nav"])
         with unsorted_writes(spark):
             concurrently(spark, steps)
         if is_loaded:

@@ -5,10 +5,13 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from fundwright import runtime
 from fundwright.jobs.increment import apply_delivery
+from fundwright.jobs.warehouse import Warehouse, load_warehouse
 from fundwright.operators import audits, cleaning, star
+from fundwright.operators.timeseries import monthly_returns
 from tests.helpers import day, raw_table, rows
-from tests.sample_data import payment
+from tests.sample_data import payment, price, scheme, write_parquet
 from tests.workload import shuffled
 
 PAYMENTS = [payment(f"investor {n}", day(1 + n % 3)) for n in range(5000)]
@@ -44,3 +47,13 @@ def test_transaction_ids_follow_file_positions_however_rows_are_stored(spark, an
     fact = star.fact_transactions(cleaning.clean_transactions(spark.read.parquet(str(tmp_path))).rows)
     in_order = sorted(position for positions in files for position in positions)
     assert rows(fact, "transaction_id", "investor_id") == list(enumerate(map(str, in_order), 1))
+
+
+def test_more_prices_are_stored_in_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "_PRICES_PER_BUCKET", 1)
+    count = 2 * spark.sparkContext.defaultParallelism
+    tables = {"fund_master": [scheme(101)], "nav_history": [price(101, day(1), "10")] * count}
+    load_warehouse(spark, write_parquet(tables, tmp_path), f"{tmp_path}/warehouse")
+    warehouse = Warehouse.open(spark, f"{tmp_path}/warehouse")
+    assert warehouse.tables["fact_nav"].buckets.count >= count
+    assert rows(monthly_returns(warehouse.table("fact_nav")), "amfi_code", "nav") == [(101, 10)]
