@@ -10,7 +10,7 @@ from fundwright.jobs.increment import apply_delivery
 from fundwright.jobs.warehouse import Warehouse, load_warehouse
 from fundwright.operators import audits, cleaning, star
 from fundwright.operators.timeseries import monthly_returns
-from tests.helpers import day, raw_table, rows
+from tests.helpers import day, raw, raw_table, rows
 from tests.sample_data import payment, price, scheme, write_parquet
 from tests.workload import shuffled
 
@@ -57,3 +57,14 @@ def test_more_prices_are_stored_in_more_buckets(spark, tmp_path, monkeypatch):
     warehouse = Warehouse.open(spark, f"{tmp_path}/warehouse")
     assert warehouse.tables["fact_nav"].buckets.count >= count
     assert rows(monthly_returns(warehouse.table("fact_nav")), "amfi_code", "nav") == [(101, 10)]
+
+
+def test_a_published_warehouse_takes_transactions_without_shuffling_them(spark, tmp_path):
+    tables = {"fund_master": [scheme(101)], "investor_transactions": PAYMENTS[:2]}
+    load_warehouse(spark, write_parquet(tables, tmp_path), f"{tmp_path}/warehouse")
+    delivery = {"investor_transactions": raw(spark, "investor_transactions", PAYMENTS).coalesce(1)}
+    with shuffled(spark) as moved:
+        apply_delivery(spark, delivery, f"{tmp_path}/warehouse")
+    stored = Warehouse.open(spark, f"{tmp_path}/warehouse").table("fact_transactions")
+    assert rows(stored, "transaction_id") == [(n + 1,) for n in range(len(PAYMENTS) + 2)]
+    assert moved["rows"] < len(PAYMENTS) / 2
