@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 
 from fundwright.models.portfolio_risk import investor_tail_risk
-from tests.helpers import AS_IF_LARGE, day, frame, rows
+from fundwright.operators.gains import realised_gains
+from fundwright.operators.timeseries import price_lists
+from fundwright.runtime import measure
+from tests.helpers import AS_IF_LARGE, day, frame, nav_frame, rows, transactions_frame
 from tests.workload import session_with, shuffled
 
 POSITIONS = "investor_id STRING, amfi_code BIGINT, market_value_inr DOUBLE"
@@ -27,3 +30,13 @@ def test_a_history_is_not_shuffled_with_every_holding(large):
     expected = [np.quantile((n + 1) * returns[n % 3] + 500 * returns[(n + 1) % 3], 0.05) for n in investors]
     assert [risk for _, risk in found] == pytest.approx(expected)
     assert moved["bytes"] < 1_000_000
+
+
+def test_accounts_that_never_redeem_are_not_shuffled_for_gains(large):
+    trades = [(f"saver {n}", day(1), 1, "SIP", 100) for n in range(3000)]
+    trades += [("A", day(1), 1, "SIP", 100), ("A", day(3), 1, "Redemption", 300), ("A", day(4), 1, "SIP", 100)]
+    prices = measure(price_lists(nav_frame(large, [(1, day(1), 10), (1, day(3), 20)])))
+    with shuffled(large) as moved:
+        gains = rows(realised_gains(transactions_frame(large, trades), prices).drop("ingest_seq"))
+    assert gains == [("A", 1, day(3), 300, 200, 100, 100, 100, 2)]
+    assert moved["rows"] < 1000
