@@ -12,7 +12,7 @@ from fundwright.functions.dates import month_start, months_apart
 from fundwright.functions.sql import double, exprs
 from fundwright.operators.frames import stacked
 from fundwright.operators.investors import IS_PURCHASE, IS_REDEMPTION
-from fundwright.operators.joins import lookup
+from fundwright.operators.joins import SALT, gathering_lookup, lookup
 from fundwright.operators.timeseries import price_lists, price_on
 from fundwright.runtime import Measured, checkpoint, measure
 
@@ -60,7 +60,7 @@ def _is_open(units: str, price: str) -> str:
 
 def _movements(transactions: DataFrame, prices: Measured) -> DataFrame:
     """Per scheme and `day`: money in and out, and the change in held `units` and in open `accounts`."""
-    by_day = "PARTITION BY investor_id, amfi_code ORDER BY day"
+    by_day = f"PARTITION BY investor_id, amfi_code, {SALT} ORDER BY day"
     trades = (
         transactions.where("investor_id IS NOT NULL")
         .groupBy(*exprs("investor_id", "amfi_code", "transaction_date AS day"))
@@ -75,9 +75,10 @@ def _movements(transactions: DataFrame, prices: Measured) -> DataFrame:
     # Only a holding worth a few paise can open or close through prices alone; such `dust` is followed monthly.
     is_dust = f"{_is_open('held', 'lowest')} < {_is_open('held', 'highest')}"
     opened = f"{_is_open('held', 'month_end')} - {_is_open('had', 'month_end')}"
+    # An account has one row per day by now, so it can stay in the task that prices it.
     changes = checkpoint(
-        lookup(trades, prices, ["amfi_code"], spread_by="investor_id, day")
-        .selectExpr(*trades.columns, *quotes)
+        gathering_lookup(trades, prices, ["amfi_code"], spread_by="investor_id", sized_like=transactions)
+        .selectExpr(*trades.columns, SALT, *quotes)
         .where("price IS NOT NULL")
         .selectExpr("*", f"greatest(sum((purchases_inr - redemptions_inr) / price) OVER ({by_day}), 0D) AS held")
         .selectExpr("*", f"lag(held, 1, 0D) OVER ({by_day}) AS had", f"lead(day) OVER ({by_day}) AS until")

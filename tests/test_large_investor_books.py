@@ -7,6 +7,7 @@ import pytest
 
 from fundwright.models.portfolio_risk import investor_tail_risk
 from fundwright.operators.gains import realised_gains
+from fundwright.operators.rollforward import asset_rollforward
 from fundwright.operators.timeseries import price_lists
 from fundwright.runtime import measure
 from tests.helpers import AS_IF_LARGE, day, frame, nav_frame, rows, transactions_frame
@@ -40,3 +41,13 @@ def test_accounts_that_never_redeem_are_not_shuffled_for_gains(large):
         gains = rows(realised_gains(transactions_frame(large, trades), prices).drop("ingest_seq"))
     assert gains == [("A", 1, day(3), 300, 200, 100, 100, 100, 2)]
     assert moved["rows"] < 1000
+
+
+def test_accounts_are_priced_and_balanced_in_one_shuffle(large):
+    trades = [(str(n), day(when), 1, "SIP", 100) for n in range(2000) for when in (1, 2)]
+    nav = nav_frame(large, [(1, day(1), 10), (1, day(2), 20)])
+    funds = frame(large, "amfi_code BIGINT, expense_ratio_pct DOUBLE", [(1, 1)])
+    with shuffled(large) as moved:
+        books = asset_rollforward(transactions_frame(large, trades), nav, funds)
+        assert rows(books, "market_gain_inr", "closing_inr", "open_accounts") == [(200_000, 600_000, 2000)]
+    assert moved["rows"] < 2.5 * len(trades)
