@@ -7,11 +7,12 @@ import pytest
 
 from fundwright.models.portfolio_risk import investor_tail_risk
 from fundwright.operators.gains import realised_gains
+from fundwright.operators.portfolios import investor_concentration
 from fundwright.operators.rollforward import asset_rollforward
 from fundwright.operators.timeseries import price_lists
 from fundwright.runtime import measure
 from tests.helpers import AS_IF_LARGE, day, frame, nav_frame, rows, transactions_frame
-from tests.workload import session_with, shuffled
+from tests.workload import plan_text, session_with, shuffled
 
 POSITIONS = "investor_id STRING, amfi_code BIGINT, market_value_inr DOUBLE"
 
@@ -33,6 +34,14 @@ def test_a_history_is_not_shuffled_with_every_holding(large):
     assert moved["bytes"] < 1_000_000
 
 
+def test_sector_exposures_are_summed_only_once_an_investors_rows_are_together(large):
+    ddl = "amfi_code BIGINT, portfolio_date DATE, sector STRING, weight_pct DOUBLE"
+    holdings = frame(large, ddl, [(1, day(1), "Banks", 50), (1, day(1), "Steel", 50), (2, day(1), "Banks", 100)])
+    result = investor_concentration(frame(large, POSITIONS, [("A", 1, 100), ("A", 2, 100)]), holdings)
+    assert plan_text(result).partition("Exchange")[0].count("HashAggregate") == 4
+    assert rows(result) == [("A", 2, 2, 200, 75, 6250)]
+
+
 def test_accounts_that_never_redeem_are_not_shuffled_for_gains(large):
     trades = [(f"saver {n}", day(1), 1, "SIP", 100) for n in range(3000)]
     trades += [("A", day(1), 1, "SIP", 100), ("A", day(3), 1, "Redemption", 300), ("A", day(4), 1, "SIP", 100)]
