@@ -92,7 +92,7 @@ class _Update:
 
 def _delivered_prices(raw: DataFrame) -> Cleaned:
     """The last price per scheme and date. A withdrawal is no reject here, as it has to reach the stored prices."""
-    versions = nav_versions(raw)
+    versions = nav_versions(raw, by_scheme=True)
     return replace(versions, kept=versions.kept.drop(FILE_ORDER, "versions"))
 
 

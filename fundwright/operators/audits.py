@@ -21,7 +21,7 @@ def cleaning_audit(raw_nav: DataFrame, raw_transactions: DataFrame, raw_performa
     """One row: prices dropped, superseded and filled, transactions dropped, and schemes flagged."""
     kept_date = "IF(nav > 0, nav_date, NULL)"
     prices = (
-        nav_versions(raw_nav)
+        nav_versions(raw_nav, by_scheme=True)
         .rows.groupBy("amfi_code")
         .agg(
             *exprs(

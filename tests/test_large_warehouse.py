@@ -12,7 +12,7 @@ from fundwright.operators import audits, cleaning, star
 from fundwright.operators.timeseries import monthly_returns
 from tests.helpers import day, raw, raw_table, rows
 from tests.sample_data import payment, price, scheme, write_parquet
-from tests.workload import shuffled
+from tests.workload import plan_text, shuffled
 
 PAYMENTS = [payment(f"investor {n}", day(1 + n % 3)) for n in range(5000)]
 EARLY, LATE = list(range(0, 3000, 2)), list(range(4000, 5200))
@@ -68,3 +68,13 @@ def test_a_published_warehouse_takes_transactions_without_shuffling_them(spark,
     stored = Warehouse.open(spark, f"{tmp_path}/warehouse").table("fact_transactions")
     assert rows(stored, "transaction_id") == [(n + 1,) for n in range(len(PAYMENTS) + 2)]
     assert moved["rows"] < len(PAYMENTS) / 2
+
+
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_the_audit_hashes_every_date_only_for_a_hot_scheme(spark, monkeypatch, is_hot):
+    monkeypatch.setattr(cleaning, "MAX_RAW_ROWS_PER_SCHEME", 3 if is_hot else 100)
+    quotes = [(1, 1, "9"), (1, 1, "10"), (1, 1, "junk"), (1, 2, "11"), (1, 2, "0"), (1, 4, "12"), (2, 4, "5")]
+    nav = raw(spark, "nav_history", [price(code, day(when), value) for code, when, value in quotes])
+    audit = audits.cleaning_audit(nav, raw(spark, "investor_transactions", []), raw(spark, "scheme_performance", []))
+    assert ("partial_max_by" in plan_text(audit)) == is_hot
+    assert rows(audit)[0][:5] == (1, 2, 1, 3, 2)
