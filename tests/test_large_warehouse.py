@@ -78,3 +78,13 @@ def test_the_audit_hashes_every_date_only_for_a_hot_scheme(spark, monkeypatch, i
     audit = audits.cleaning_audit(nav, raw(spark, "investor_transactions", []), raw(spark, "scheme_performance", []))
     assert ("partial_max_by" in plan_text(audit)) == is_hot
     assert rows(audit)[0][:5] == (1, 2, 1, 3, 2)
+
+
+def test_a_load_does_not_shuffle_transactions_and_leaves_the_session_as_it_was(spark, tmp_path):
+    source = write_parquet({"fund_master": [scheme(101)]}, tmp_path)
+    pq.write_table(raw_table("investor_transactions", PAYMENTS), tmp_path / "investor_transactions.parquet")
+    with shuffled(spark) as moved:
+        account = load_warehouse(spark, source, f"{tmp_path}/warehouse")
+    assert rows(account.where("table_name = 'fact_transactions'"), "stored_rows") == [(len(PAYMENTS),)]
+    assert moved["rows"] < len(PAYMENTS) / 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
