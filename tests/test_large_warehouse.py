@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fundwright import runtime
 from fundwright.jobs.increment import apply_delivery
@@ -12,7 +15,7 @@ from fundwright.operators import audits, cleaning, star
 from fundwright.operators.timeseries import monthly_returns
 from tests.helpers import day, raw, raw_table, rows
 from tests.sample_data import payment, price, scheme, write_parquet
-from tests.workload import plan_text, shuffled
+from tests.workload import plan_text, session_with, shuffled
 
 PAYMENTS = [payment(f"investor {n}", day(1 + n % 3)) for n in range(5000)]
 EARLY, LATE = list(range(0, 3000, 2)), list(range(4000, 5200))
@@ -88,3 +91,34 @@ def test_a_load_does_not_shuffle_transactions_and_leaves_the_session_as_it_was(s
     assert rows(account.where("table_name = 'fact_transactions'"), "stored_rows") == [(len(PAYMENTS),)]
     assert moved["rows"] < len(PAYMENTS) / 2
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_load_shuffles_the_prices_once(spark, tmp_path):
+    # The calendar and the key checks shuffle rows per date and per scheme, so there are few of both.
+    expected = [(code, day(1) + timedelta(days=n), 10 + n % 7) for code in range(101, 201) for n in range(100)]
+    quotes = [price(code, when, str(nav)) for code, when, nav in expected]
+    source = write_parquet({"fund_master": [scheme(code) for code in range(101, 201)], "nav_history": quotes}, tmp_path)
+    session = session_with(spark, {runtime.PRICE_BUCKETS: "3"})
+    with shuffled(session) as moved:
+        load_warehouse(session, source, f"{tmp_path}/warehouse")
+    stored = Warehouse.open(session, f"{tmp_path}/warehouse").table("fact_nav")
+    assert rows(stored, "amfi_code", "nav_date", "nav") == expected
+    assert moved["rows"] < 1.5 * len(quotes)
+
+
+@pytest.mark.parametrize(
+    ("files", "in_place"),
+    [([LATE, EARLY], True), ([[*EARLY, *LATE[600:], *LATE[:600]]], False), ([[*EARLY, *LATE], [3500]], False)],
+    ids=["in order", "row groups swapped", "file between row groups"],
+)
+def test_whole_files_are_numbered_however_tasks_split_them(spark, tmp_path, files, in_place):
+    for part, positions in enumerate(files):
+        paid = [payment(str(position), day(1), ingest_seq=position) for position in positions]
+        pq.write_table(raw_table("investor_transactions", paid), tmp_path / f"{part}.parquet", row_group_size=300)
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4000"})
+    stored = session.read.parquet(str(tmp_path)).withColumn("transaction_date", F.to_date("transaction_date"))
+    fact = star.fact_transactions(stored, whole_files=True)
+    in_order = sorted(position for positions in files for position in positions)
+    assert rows(fact, "transaction_id", "investor_id") == list(enumerate(map(str, in_order), 1))
+    assert ("Window" not in plan_text(fact)) == in_place
+    assert "investor_id" not in plan_text(fact.select("transaction_id"))
